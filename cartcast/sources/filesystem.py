@@ -1,0 +1,104 @@
+"""Paths on any file system that Spark can reach: HDFS, object stores or a local disk."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+COPY_BUFFER_BYTES = 1 << 20
+
+
+class Location:
+    """A file or folder, accessed with the session's Hadoop settings and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of this folder's entries; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def make_temporary_folder(self, label: str) -> Location:
+        """Create a new, uniquely named folder in this one. It is removed when Spark exits."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    def rename(self, target: Location) -> None:
+        """Move this file or folder to a name that is still free."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._fs.mkdirs(target.parent._path)
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def read_json(self) -> Any:
+        with closing(self._fs.open(self._path)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def write_json(self, value: Any) -> None:
+        """Create this file. It appears complete or not at all."""
+        draft = self.parent / f".{self.name}-{uuid.uuid4().hex}"
+        with closing(self._fs.create(draft._path, False)) as stream:
+            stream.write(json.dumps(value, indent=2).encode())
+        draft.rename(self)
+
+    def concatenate(self, parts: Sequence[Location]) -> None:
+        """Create this file from the bytes of `parts`, which may be used up.
+
+        Where the file system can splice files, as HDFS does, no data moves. Elsewhere the parts
+        are streamed through a fixed-size buffer.
+        """
+        filled = [part for part in parts if self._fs.getFileStatus(part._path).getLen() > 0]
+        can_splice = self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+        if len(filled) == 1:
+            filled[0].rename(self)
+        elif filled and can_splice:
+            filled[0]._splice(filled[1:])
+            filled[0].rename(self)
+        else:
+            self._copy_from(filled)
+
+    def _splice(self, parts: Sequence[Location]) -> None:
+        gateway = self._spark.sparkContext._gateway
+        paths = gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(parts))
+        for position, part in enumerate(parts):
+            paths[position] = part._path
+        self._fs.concat(self._path, paths)
+
+    def _copy_from(self, parts: Sequence[Location]) -> None:
+        copy_bytes = self._java("org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path, False)) as target:
+            for part in parts:
+                with closing(self._fs.open(part._path)) as source:
+                    copy_bytes(source, target, COPY_BUFFER_BYTES)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)

@@ -1,0 +1,44 @@
+"""Intermediate data, kept on shared storage so that it outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartcast.sources.filesystem import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session, whose executors share one disk, may do without and use the machine's
+    temporary folder.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder that lasts as long as the application."""
+    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"cartcast-{label}"))
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative algorithms cut their lineage, unless that is already set up."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into the shared folder and continue from the written table.
+
+    This cuts the lineage, and it gives the optimizer the true size in place of an estimate.
+    """
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
