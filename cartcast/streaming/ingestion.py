@@ -1,0 +1,127 @@
+"""Streams that sort arriving rows into tables: good from bad, new from known, on time from late."""
+
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cartcast.functions.behaviors import sum_each
+from cartcast.operators.events import (
+    clustered_by_date,
+    dedupe_events,
+    observed_dates,
+    unseen_events,
+    with_event_date,
+)
+from cartcast.schema import EVENT
+from cartcast.session import concurrently
+from cartcast.sources.lines import BEHAVIOR_LINES, bad_lines, good_rows, parse_lines
+from cartcast.sources.tables import Table
+from cartcast.streaming.runner import RunningStream, append_once, run_batches
+
+BY_DATE = ["event_date"]
+LATENESS_SCHEMA = "delivery_no int, cutoff timestamp_ntz, on_time bigint, late bigint"
+
+
+def load_behavior_lines(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
+    """Append good lines to the table `log`, divided by date, and bad ones to `log_quarantine`."""
+    spark = lines.sparkSession
+    parsed = parse_lines(lines, BEHAVIOR_LINES)
+    schema = with_event_date(good_rows(parsed)).schema
+    log = Table.ensure(spark, f"{output}/log", schema, partition_by=BY_DATE)
+    quarantine = Table.ensure(spark, f"{output}/log_quarantine", bad_lines(parsed).schema)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        append_once(quarantine, bad_lines(batch), batch_id)
+        append_once(log, clustered_by_date(good_rows(batch)), batch_id)
+
+    return run_batches(parsed, load, log, interval)
+
+
+def event_table(rows: DataFrame, path: str) -> Table:
+    """A table for the distinct events of `rows`, divided by date."""
+    schema = with_event_date(rows.select(*EVENT)).schema
+    return Table.ensure(rows.sparkSession, path, schema, partition_by=BY_DATE)
+
+
+def append_new_events(table: Table, batch: DataFrame, batch_id: int, *known: DataFrame) -> None:
+    """Append the events of a batch that are neither in the table nor in any `known` log.
+
+    A repeat may come any time later, so streaming state would have to hold every event for good.
+    The table is that memory instead, and a batch reads only its own dates of it.
+    """
+    days = observed_dates(batch)
+    new = dedupe_events(batch)
+    for stored in (table.read(), *known):
+        new = unseen_events(new, stored, days)
+    append_once(table, clustered_by_date(new), batch_id)
+
+
+def pass_on_new_events(
+    rows: DataFrame, log: DataFrame, output: str, interval: str | None = None
+) -> RunningStream:
+    """Append to the table `new_events` each event that neither the stream nor `log` had before."""
+    table = event_table(rows, f"{output}/new_events")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_events(table, batch, batch_id, log)
+
+    return run_batches(rows.select(*EVENT), append, table, interval)
+
+
+def divert_late_rows(
+    deliveries: DataFrame,
+    output: str,
+    interval: str | None = None,
+    allowed_delay: timedelta = timedelta(hours=24),
+) -> RunningStream:
+    """Append delivered rows to the table `on_time` or `late`, and count both in `lateness`.
+
+    A row is late if it is more than `allowed_delay` older than the latest row of all earlier
+    deliveries. Deliveries must arrive in order, but a micro-batch may hold several or part of one.
+    """
+    spark = deliveries.sparkSession
+    on_time = Table.ensure(spark, f"{output}/on_time", deliveries.schema)
+    late = Table.ensure(spark, f"{output}/late", deliveries.schema)
+    schema = StructType.fromDDL(LATENESS_SCHEMA)
+    report = Table.ensure(spark, f"{output}/lateness", schema)
+
+    def divert(batch: DataFrame, batch_id: int) -> None:
+        progress = _Progress(**report.properties.get("progress", {}))
+        earlier = F.when(F.lit(False), None)
+        for number, time in sorted(batch.groupBy("delivery_no").agg(F.max("event_time")).collect()):
+            progress = progress.advance(number, time)
+            earlier = earlier.when(F.col("delivery_no") == number, progress.latest_before)
+        rows = batch.withColumn("cutoff", earlier.cast("timestamp_ntz") - F.lit(allowed_delay))
+        is_late = (F.col("event_time") < F.col("cutoff")).eqNullSafe(True)
+        concurrently(
+            spark,
+            partial(append_once, on_time, rows.where(~is_late), batch_id),
+            partial(append_once, late, rows.where(is_late), batch_id),
+        )
+        counts = rows.groupBy("delivery_no", "cutoff").agg(
+            F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
+        )
+        totals = counts.unionByName(report.read()).groupBy("delivery_no", "cutoff")
+        totals = totals.agg(*sum_each("on_time", "late"))
+        report.replace(totals, batch_id=batch_id, progress=asdict(progress))
+
+    return run_batches(deliveries, divert, report, interval)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The newest delivery so far, and the latest row time before it and up to it, as ISO text."""
+
+    delivery_no: int | None = None
+    latest_before: str | None = None
+    latest: str | None = None
+
+    def advance(self, delivery_no: int, latest_row: datetime) -> "_Progress":
+        if self.delivery_no is not None and delivery_no < self.delivery_no:
+            raise ValueError(f"delivery {delivery_no} arrived after delivery {self.delivery_no}")
+        before = self.latest_before if delivery_no == self.delivery_no else self.latest
+        return _Progress(delivery_no, before, max(self.latest or "", latest_row.isoformat()))
