@@ -1,0 +1,276 @@
+"""The command line: one subcommand per job. A missing argument ends with the usage text."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartcast import settings
+from cartcast.jobs import features, ingestion, prediction, recommendation, refresh, report
+from cartcast.jobs.daily import DailyRun
+from cartcast.operators.backtests import backtest_cart_rule
+from cartcast.operators.scoring import FactorModel
+from cartcast.session import build_session
+from cartcast.sources import readers
+from cartcast.sources.models import load_factor_model
+from cartcast.sources.shop import Shop
+
+
+def decay_tiers(text: str) -> settings.DecayTiers:
+    """Parse tiers written as `2014-11-27=0.9025,2014-12-07=0.95`."""
+    tiers = (tier.split("=") for tier in text.split(","))
+    return tuple((date.fromisoformat(day), float(rate)) for day, rate in tiers)
+
+
+def _location(text: str) -> dict[str, Any]:
+    return {"required": True, "metavar": "PATH", "help": text}
+
+
+def _value(kind: Callable[[str], Any], default: Any, text: str) -> dict[str, Any]:
+    return {"type": kind, "default": default, "help": f"{text} (default: %(default)s)"}
+
+
+def _choice(choices: Sequence[str], text: str) -> dict[str, Any]:
+    return _value(str, choices[0], text) | {"choices": choices}
+
+
+def _switch(text: str) -> dict[str, Any]:
+    return {"action": "store_true", "help": text}
+
+
+OPTIONS = {
+    "log": _location("the behavior log"),
+    "catalog": _location("the item catalog"),
+    "deliveries": _location("later log rows with their delivery_no, as Parquet"),
+    "files": _location("comma-separated text files as they were delivered"),
+    "tables": _location("the folder with the shop's tables"),
+    "category-model": _location("the stored category model"),
+    "item-model": _location("the stored item model"),
+    "output": _location("the folder to write into"),
+    "holdout-day": {"required": True, "type": date.fromisoformat, "help": "the day to grade on"},
+    "input-format": _choice(["parquet", "csv"], "the format of log and catalog"),
+    "output-format": _choice(["parquet", "csv", "json"], "the format of the tables"),
+    "day": _value(date.fromisoformat, settings.TARGET_DAY, "the day to predict"),
+    "as-of": _value(date.fromisoformat, settings.LAST_DAY, "the day that recency is counted to"),
+    "stride": _value(int, settings.WINDOW_STRIDE, "observed dates between window starts"),
+    "decay": {
+        "type": decay_tiers,
+        "default": settings.DECAY_TIERS,
+        "metavar": "DAY=RATE,...",
+        "help": "the rate at which actions up to each day count",
+    },
+    "slot": _choice(["hour", "day"], "the unit of active time"),
+    "purchase": _choice(["first", "last"], "the purchase that recency refers to"),
+    "rank": _value(int, settings.DEFAULT_ALS.rank, "the length of the feature vectors"),
+    "iterations": _value(int, settings.DEFAULT_ALS.iterations, "training iterations"),
+    "regularization": _value(float, settings.DEFAULT_ALS.regularization, "the penalty on features"),
+    "seed": _value(int, settings.DEFAULT_ALS.seed, "the seed of the random start"),
+    "categories": _value(int, settings.TOP_CATEGORIES, "categories to keep per user"),
+    "lift": _value(float, settings.LIFT, "the multiple of the user's mean that a score must beat"),
+    "order": _choice(["id", "score"], "which categories stay if there are too many"),
+    "batches": _value(int, settings.USER_BATCHES, "the number of user batches"),
+    "single-file": _switch("write each result as one file"),
+    "exclude-holdout-hour": _switch("keep hour 00 of the holdout day out of the windows"),
+}
+TRAINING = "decay rank iterations regularization seed"
+RECOMMENDING = "log catalog category-model item-model output input-format categories lift"
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What the parsed arguments name, as the objects that the jobs take."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    @property
+    def log(self) -> DataFrame:
+        return readers.read_behavior_log(self.spark, self.args.log, self.args.input_format)
+
+    @property
+    def catalog(self) -> DataFrame:
+        return readers.read_item_catalog(self.spark, self.args.catalog, self.args.input_format)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return readers.read_deliveries(self.spark, self.args.deliveries)
+
+    @property
+    def lines(self) -> DataFrame:
+        return readers.read_lines(self.spark, self.args.files, "csv")
+
+    @property
+    def category_model(self) -> FactorModel:
+        return load_factor_model(self.spark, self.args.category_model, "category_id")
+
+    @property
+    def item_model(self) -> FactorModel:
+        return load_factor_model(self.spark, self.args.item_model, "item_id")
+
+    @property
+    def als(self) -> settings.AlsSettings:
+        args = self.args
+        return settings.AlsSettings(args.rank, args.iterations, args.regularization, seed=args.seed)
+
+
+Job = Callable[[Inputs, argparse.Namespace], None]
+COMMANDS: dict[str, tuple[Job, list[str]]] = {}
+
+
+def command(options: str) -> Callable[[Job], Job]:
+    """Offer a function as a subcommand of the same name, with the given `OPTIONS`."""
+
+    def register(job: Job) -> Job:
+        COMMANDS[job.__name__.replace("_", "-")] = (job, options.split())
+        return job
+
+    return register
+
+
+@command("files output")
+def load_log(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Load behavior files into a typed log, setting bad lines aside."""
+    ingestion.load_behavior_lines(inputs.lines, args.output)
+
+
+@command("files output")
+def load_catalog(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Load catalog files into a typed catalog, setting bad lines aside."""
+    ingestion.load_catalog_lines(inputs.lines, args.output)
+
+
+@command("catalog files output input-format")
+def merge_catalog(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Upsert a newer catalog export into the stored catalog."""
+    ingestion.merge_catalog_export(inputs.catalog, inputs.lines, args.output)
+
+
+@command("log output input-format decay")
+def affinity(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Write the time-decayed affinity of each user and item."""
+    features.publish_affinity(inputs.log, args.output, args.decay)
+
+
+@command("log output input-format output-format as-of slot purchase single-file")
+def extract_features(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Write the pair, user and item feature tables."""
+    totals = features.extract_feature_tables(
+        inputs.log,
+        args.output,
+        settings.FeatureOptions(args.as_of, args.slot, args.purchase),
+        file_format=args.output_format,
+        single_file=args.single_file,
+    )
+    report.show_summary("Feature tables", totals)
+
+
+@command("log output input-format")
+def export_audiences(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Write the distinct users and items of each behavior."""
+    features.export_audiences(inputs.log, args.output)
+
+
+@command("log catalog output input-format day stride")
+def predict(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Predict a day's purchases from the carts that are still open."""
+    prediction.predict_purchases(inputs.log, inputs.catalog, args.output, args.day, args.stride)
+
+
+@command("log catalog holdout-day input-format exclude-holdout-hour")
+def backtest(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Show precision and recall of the cart rule for every window start."""
+    measures = backtest_cart_rule(
+        inputs.log, inputs.catalog, args.holdout_day, exclude_holdout_hour=args.exclude_holdout_hour
+    )
+    report.show_summary("Backtest", measures)
+
+
+@command(f"log output input-format {TRAINING}")
+def train(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Train and store the category model and the item model."""
+    recommendation.train_models(inputs.log, args.output, inputs.als, args.decay)
+
+
+@command(f"log output input-format single-file {TRAINING}")
+def category_preferences(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Learn a category model and rank the categories that each user touched."""
+    recommendation.learn_category_preferences(
+        inputs.log, args.output, inputs.als, args.decay, single_file=args.single_file
+    )
+
+
+@command("log catalog category-model output input-format categories lift order")
+def recommend_categories(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Recommend catalog categories that clearly beat the user's mean score."""
+    sources = (inputs.log, inputs.catalog, inputs.category_model)
+    recommendation.recommend_categories(*sources, args.output, args.categories, args.lift, args.order)
+
+
+@command(RECOMMENDING)
+def recommend_items(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Recommend catalog items from each user's best categories."""
+    sources = (inputs.log, inputs.catalog, inputs.category_model, inputs.item_model)
+    recommendation.recommend_items(*sources, args.output, args.categories, args.lift)
+
+
+@command(f"{RECOMMENDING} batches")
+def recommend_items_batched(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Deliver the item recommendations in batches of users, resuming after a stop."""
+    sources = (inputs.log, inputs.catalog, inputs.category_model, inputs.item_model)
+    recommendation.recommend_items_batched(
+        *sources, args.output, args.categories, args.lift, batches=args.batches
+    )
+
+
+@command("log deliveries output input-format")
+def merge_deliveries(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Merge deliveries into the de-duplicated event store."""
+    refresh.merge_deliveries(inputs.log, inputs.deliveries, args.output)
+
+
+@command("log deliveries output input-format decay")
+def refresh_affinity(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Upsert deliveries into the stored affinities."""
+    refresh.refresh_affinity(inputs.log, inputs.deliveries, args.output, args.decay)
+
+
+@command("log deliveries output input-format as-of")
+def refresh_user_features(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Bring the stored user features forward with the deliveries."""
+    refresh.refresh_user_features(inputs.log, inputs.deliveries, args.output, args.as_of)
+
+
+@command("log deliveries catalog output input-format day")
+def refresh_prediction(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Move the stored prediction to a new day and write what changed."""
+    sources = (inputs.log, inputs.deliveries, inputs.catalog)
+    refresh.refresh_purchase_prediction(*sources, args.output, args.day)
+
+
+@command("tables output day decay")
+def daily(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Load, merge, rebuild features, retrain and predict, resuming after a stop."""
+    DailyRun(Shop(inputs.spark, args.tables), args.output, args.day, args.decay).run()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cartcast", description="Shop behavior analytics on Spark.")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in COMMANDS.items():
+        subparser = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for option in options:
+            subparser.add_argument(f"--{option}", **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(stream=sys.stdout, format="%(message)s")
+    report.logger.setLevel(logging.INFO)
+    job, _ = COMMANDS[args.command]
+    job(Inputs(build_session(f"cartcast {args.command}"), args), args)

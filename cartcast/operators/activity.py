@@ -89,10 +89,14 @@ def mark_after_first_purchase(hourly: DataFrame) -> DataFrame:
     )
 
 
+def user_totals(log: DataFrame) -> DataFrame:
+    """`total_*`: each user's rows of each behavior."""
+    return behavior_counts(log, USER).toDF(*USER, *per_behavior("total"))
+
+
 def attach_user_totals(groups: DataFrame, log: DataFrame) -> DataFrame:
-    """Add `total_*`: the rows of each behavior that the group's user has in the whole log."""
-    totals = behavior_counts(log, USER).toDF(*USER, *per_behavior("total"))
-    return lookup_join(groups, totals, USER, skewed_like=log)
+    """Add the totals that each group's user has in the whole log."""
+    return lookup_join(groups, user_totals(log), USER, skewed_like=log)
 
 
 def buyer_counts(log: DataFrame, key: str) -> DataFrame:

@@ -16,12 +16,12 @@ LIST_ENTRY = ["list_name", *PAIR]
 
 def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose item is in `catalog`, which may be any table with an `item_id`."""
-    return lookup_join(rows, distinct_keys(catalog, ITEM), ITEM, "left_semi").select(*rows.columns)
+    return lookup_join(rows, distinct_keys(catalog, ITEM), ITEM, "left_semi")
 
 
 def filter_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows whose user is in `users`, which may be any table with a `user_id`."""
-    return lookup_join(rows, distinct_keys(users, USER), USER, "left_semi").select(*rows.columns)
+    return lookup_join(rows, distinct_keys(users, USER), USER, "left_semi")
 
 
 def exclude_purchased(pairs: DataFrame, log: DataFrame) -> DataFrame:

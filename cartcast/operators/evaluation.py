@@ -94,11 +94,8 @@ def sweep_recommender_settings(
         before(log, day), catalog, category_model, item_model, max(category_counts)
     )
     lifts = [percent / 100 for percent in lift_percents]
-    contenders = (
-        candidates.where(beats_mean(min(lifts)) | beats_mean(max(lifts)))
-        .groupBy(*PAIR, "score", "mean_score")
-        .agg(F.min("category_rank").alias("category_rank"))
-    )
+    # The lowest bar is that of the smallest lift, or of the largest if the mean is negative.
+    contenders = candidates.where(beats_mean(min(lifts)) | beats_mean(max(lifts)))
     settings = [
         ({"k": k, "lift_percent": percent}, (F.col("category_rank") <= k) & beats_mean(lift))
         for k, (percent, lift) in product(category_counts, zip(lift_percents, lifts))

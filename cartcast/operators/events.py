@@ -50,7 +50,9 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """The distinct events. Rows that differ only in geohash or category are one event."""
-    return distinct_keys(log, EVENT)
+    # Ids are never null. Saying so keeps joins by user and by item from each pushing down a null
+    # check of its own, so a query that needs the events for both shuffles them once.
+    return distinct_keys(log.where(F.isnotnull("user_id") & F.isnotnull("item_id")), EVENT)
 
 
 def purchases(log: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Tables for modeling: pair, user and item features side by side in one row per pair."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,24 +9,32 @@ from cartcast.functions import features as feature
 from cartcast.functions.behaviors import count_behaviors
 from cartcast.functions.dates import event_date
 from cartcast.functions.decay import squared_weight
-from cartcast.operators.activity import behavior_counts
+from cartcast.operators.activity import behavior_counts, user_totals
 from cartcast.operators.affinity import user_category_affinity
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.evaluation import holdout_purchases, mark_bought
 from cartcast.operators.events import before, dedupe_events
-from cartcast.operators.features import item_features, pair_features, user_features
+from cartcast.operators.features import (
+    item_features,
+    pair_feature_columns,
+    pair_summary,
+    user_features,
+)
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.scoring import FactorModel, score_pairs
-from cartcast.schema import CATEGORY, PAIR, USER_CATEGORY
+from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.settings import DECAY_TIERS, DEFAULT_FEATURES, LAST_DAY, DecayTiers, FeatureOptions
 
 
+def prefixed(table: DataFrame, side: str) -> DataFrame:
+    """A table of "user" or "item" features with that word before each feature's name."""
+    features = [column for column in table.columns if column != f"{side}_id"]
+    return table.withColumnsRenamed({column: f"{side}_{column}" for column in features})
+
+
 def attach_features(pairs: DataFrame, table: DataFrame, side: str, log: DataFrame) -> DataFrame:
-    """Append the features of each pair's "user" or "item", with that word as a name prefix."""
-    key = f"{side}_id"
-    names = {column: f"{side}_{column}" for column in table.columns if column != key}
-    joined = lookup_join(pairs, table.withColumnsRenamed(names), [key], skewed_like=log)
-    return joined.select(*pairs.columns, *names.values())
+    """Append the prefixed features of each pair's "user" or "item"."""
+    return lookup_join(pairs, prefixed(table, side), [f"{side}_id"], skewed_like=log)
 
 
 def holdout_feature_table(log: DataFrame, catalog: DataFrame, day: date = LAST_DAY) -> DataFrame:
@@ -45,7 +52,7 @@ def holdout_feature_table(log: DataFrame, catalog: DataFrame, day: date = LAST_D
             f"{side}_id", feature.total_actions().alias("events"), feature.buy_rate()
         )
         table = attach_features(table, volume, side, history)
-    return _with_last(table, ["bought"])
+    return table.select(*table.drop("bought").columns, "bought")
 
 
 def wide_feature_table(
@@ -58,31 +65,39 @@ def wide_feature_table(
     """Every pair, user and item feature, both affinities and both scores of each logged pair.
 
     A pair's `category_id` is the one it was logged with last. A score is null if its model lacks
-    one of the ids.
+    one of the ids. All that belongs to a user, or to an item, is put together first, so that the
+    pairs are joined to each only once.
     """
+    user_table = prefixed(user_features(log, options), "user")
+    item_table = prefixed(item_features(log, options), "item")
+    users = user_table.join(user_totals(log), USER).join(item_model.user_vectors, USER, "left")
+    items = item_table.join(item_model.product_vectors, ITEM, "left")
     categories = score_pairs(
         user_category_affinity(log, tiers), category_model, keep_unknown=True, skewed_like=log
     ).withColumnsRenamed({"affinity": "category_affinity", "score": "category_score"})
-    items = score_pairs(
-        _affinity_and_category(log, tiers), item_model, keep_unknown=True, skewed_like=log
-    ).withColumnsRenamed({"affinity": "item_affinity", "score": "item_score"})
-    tastes = lookup_join(items, categories, USER_CATEGORY, skewed_like=log)
 
-    table = pair_features(log, options).join(tastes, PAIR)
-    table = attach_features(table, user_features(log, options), "user", log)
-    return attach_features(table, item_features(log, options), "item", log)
+    table = pair_summary(log, options.slot).join(_affinity_and_category(log, tiers), PAIR)
+    for lookup, keys in ((categories, USER_CATEGORY), (items, ITEM), (users, USER)):
+        table = lookup_join(table, lookup, keys, skewed_like=log)
+    return table.select(
+        *PAIR,
+        *pair_feature_columns(options),
+        *CATEGORY,
+        "item_affinity",
+        item_model.score().alias("item_score"),
+        "category_affinity",
+        "category_score",
+        *user_table.drop(*USER).columns,
+        *item_table.drop(*ITEM).columns,
+    )
 
 
 def _affinity_and_category(log: DataFrame, tiers: DecayTiers) -> DataFrame:
-    """Each pair's `affinity` and latest `category_id`; within one hour, the highest id."""
+    """Each pair's `item_affinity` and latest `category_id`; within one hour, the highest id."""
     per_category = log.groupBy(*PAIR, *CATEGORY).agg(
         F.sum(squared_weight(tiers)).alias("squared_weight"), F.max("event_time").alias("last_time")
     )
     return per_category.groupBy(*PAIR).agg(
         F.max(F.struct("last_time", "category_id"))["category_id"].alias("category_id"),
-        F.sqrt(F.sum("squared_weight")).alias("affinity"),
+        F.sqrt(F.sum("squared_weight")).alias("item_affinity"),
     )
-
-
-def _with_last(table: DataFrame, last: Sequence[str]) -> DataFrame:
-    return table.select(*(column for column in table.columns if column not in last), *last)

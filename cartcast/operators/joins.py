@@ -7,7 +7,7 @@ side is usually an aggregate on the join key, which rules that out, so heavy key
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.sources.workspace import materialize
@@ -32,15 +32,23 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distribute rows that are about to be multiplied over all shuffle partitions.
+
+    Adaptive execution sizes tasks by their input and would leave the large output to a few. The
+    keys are hashed so that Spark doesn't skip this step for rows already grouped by them.
+    """
+    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*keys))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would crowd a shuffle partition, with the `_slices` to cut each into.
 
     A key is listed only if it fills more than one of a fixed number of slices. So the result has
     fewer rows than there are slices, however large `rows` is, and is safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / rows.select(F.count("*")).scalar()
-    slices = F.ceil(share * partitions / SLICE_OF_PARTITION).alias("_slices")
+    slices = F.ceil(share * _shuffle_partitions(rows) / SLICE_OF_PARTITION).alias("_slices")
     return rows.groupBy(*keys).count().select(*keys, slices).where(F.col("_slices") > 1)
 
 
@@ -52,7 +60,7 @@ def lookup_join(
     *,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts`, where a key may be heavy, to a `lookup` table.
+    """Join `facts`, where a key may be heavy, to a `lookup` table, whose columns are appended.
 
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled, with the facts
     of each heavy key spread over several tasks and only that key's lookup rows repeated for them.
@@ -64,19 +72,15 @@ def lookup_join(
         how: "inner", "left", "left_semi" or "left_anti".
         skewed_like: The table that `facts` was reduced from, if it is cheaper to count keys there.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
     key_source = facts if skewed_like is None else skewed_like
-    if fits_broadcast(key_source):
-        return facts.join(lookup, keys, how)
-
-    heavy = F.broadcast(heavy_keys(key_source, keys))
-    own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
-    spread = facts.join(heavy, keys, "left").withColumn("_slice", own_slice).drop("_slices")
-    repeated = lookup.join(heavy, keys, "left").withColumn("_slice", every_slice).drop("_slices")
-    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    if fits_broadcast(lookup):
+        joined = facts.join(F.broadcast(lookup), list(keys), how)
+    elif fits_broadcast(key_source):
+        # So few rows can't overload a task, whatever their keys.
+        joined = facts.join(lookup, list(keys), how)
+    else:
+        joined = _salted_join(facts, lookup, list(keys), how, heavy_keys(key_source, keys))
+    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,3 +113,22 @@ def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) ->
     packed = axis.groupBy(block).agg(F.collect_list(F.struct(*axis.columns)).alias("_members"))
     numbered = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return lookup_join(numbered, packed, ["_block"]).select(*rows.columns, F.inline("_members"))
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame
+) -> DataFrame:
+    """Join on the keys and a slice number, which is 0 for all but the heavy keys."""
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(heavy), keys, "left")
+        return marked.select(*rows.columns, number.alias("_slice"))
+
+    own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
+    joined = sliced(facts, own_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how)
+    return joined.drop("_slice")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartcast.operators.activity import buyer_counts
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.events import distinct_keys, purchases
-from cartcast.operators.joins import lookup_join, measured
+from cartcast.operators.joins import lookup_join, measured, spread
 from cartcast.operators.ranking import rank_within, top_within
 from cartcast.operators.retrieval import best_products
 from cartcast.operators.scoring import FactorModel, mean_scores, score_observed, touched_categories
@@ -31,10 +31,14 @@ def top_categories(log: DataFrame, model: FactorModel, k: int = TOP_CATEGORIES)
     return rank_categories(score_observed(log, model)).where(F.col("rank") <= k)
 
 
-def category_lists(ranked: DataFrame) -> DataFrame:
-    """Per user: `categories` and their `scores` in `rank` order, one entry per category at most."""
-    entries = F.sort_array(F.collect_list(F.struct("rank", "category_id", "score")))
-    return ranked.groupBy(*USER).agg(
+def category_lists(scores: DataFrame, order: Column | None = None) -> DataFrame:
+    """Per user: `categories` and their `scores`, best first or else by ascending `order`.
+
+    A list has one entry per category at most, however active the user is.
+    """
+    place = (-F.col("score") if order is None else order).alias("place")
+    entries = F.sort_array(F.collect_list(F.struct(place, "category_id", "score")))
+    return scores.groupBy(*USER).agg(
         entries["category_id"].alias("categories"), entries["score"].alias("scores")
     )
 
@@ -49,7 +53,7 @@ def category_rows(lists: DataFrame) -> DataFrame:
 def expand_categories(user_categories: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeat each row for every distinct item that the catalog lists under its category."""
     listings = distinct_keys(catalog, [*CATEGORY, *ITEM])
-    return lookup_join(user_categories, listings, CATEGORY).select(*user_categories.columns, *ITEM)
+    return lookup_join(spread(user_categories, USER), listings, CATEGORY)
 
 
 def beats_mean(lift: float = LIFT) -> Column:
@@ -59,37 +63,42 @@ def beats_mean(lift: float = LIFT) -> Column:
 
 def attach_user_mean(scored: DataFrame, means: DataFrame) -> DataFrame:
     """Add each user's `mean_score`. Users without one drop out."""
-    joined = lookup_join(scored, means.select(*USER, "mean_score"), USER)
-    return joined.select(*scored.columns, "mean_score")
+    return lookup_join(scored, means.select(*USER, "mean_score"), USER)
 
 
 def shortlist(
     log: DataFrame, category_model: FactorModel, item_model: FactorModel, k: int = TOP_CATEGORIES
 ) -> DataFrame:
-    """The first stage: each user's `k` best categories, with all that the second stage needs.
+    """The first stage: one row per user, with their `k` best `categories` in order.
 
-    The user's item-model features and mean are attached here, while a user has at most `k` rows,
-    so the far larger set of candidates needs no join by user.
+    The user's item-model features and mean are attached here, so that the far larger set of
+    candidates needs no join by user.
     """
-    best = top_categories(log, category_model, k)
-    return best.join(mean_scores(log, item_model), USER).select(
-        *USER_CATEGORY, F.col("rank").alias("category_rank"), "user_features", "mean_score"
-    )
+    lists = category_lists(score_observed(log, category_model))
+    best = lists.select(*USER, F.slice("categories", 1, k).alias("categories"))
+    return best.join(mean_scores(log, item_model).drop("scored"), USER)
 
 
 def catalog_offers(catalog: DataFrame, item_model: FactorModel) -> DataFrame:
-    """The distinct (category, item) listings that the model can score, with their features."""
-    listings = distinct_keys(catalog, [*CATEGORY, *ITEM])
-    return measured(listings.join(item_model.product_vectors, ITEM), "offers")
+    """The distinct listings that the model can score, with the item's features and categories."""
+    items = catalog.groupBy(*ITEM).agg(F.collect_set("category_id").alias("listed_under"))
+    offers = items.join(item_model.product_vectors, ITEM)
+    return measured(offers.withColumn("category_id", F.explode("listed_under")), "offers")
 
 
-def score_shortlist(shortlisted: DataFrame, offers: DataFrame, model: FactorModel) -> DataFrame:
-    """The second stage: the `score` of each offer in each shortlisted category.
+def score_shortlist(users: DataFrame, offers: DataFrame, item_model: FactorModel) -> DataFrame:
+    """The second stage: the `score` of each user for each item of their shortlisted categories.
 
-    An item comes once for every shortlisted category that lists it.
+    An item is offered only under the best of its categories, whose place is the `category_rank`.
+    So every pair comes once, and the candidates need no shuffle to make them distinct.
     """
-    return lookup_join(shortlisted, offers, CATEGORY).select(
-        *PAIR, "category_rank", model.score(), "mean_score"
+    entries = spread(users, USER).select("*", F.posexplode("categories").alias("place", "category_id"))
+    entries = entries.withColumn("better", F.slice("categories", 1, F.col("place"))).drop("categories")
+    is_repeat = (F.size("listed_under") > 1) & F.arrays_overlap("listed_under", "better")
+    return (
+        lookup_join(entries, offers, CATEGORY)
+        .where(~is_repeat)
+        .select(*PAIR, item_model.score(), "mean_score", (F.col("place") + 1).alias("category_rank"))
     )
 
 
@@ -101,13 +110,8 @@ def scored_candidates(
     k: int = TOP_CATEGORIES,
 ) -> DataFrame:
     """Both stages, before any threshold."""
-    shortlisted = shortlist(log, category_model, item_model, k)
-    return score_shortlist(shortlisted, catalog_offers(catalog, item_model), item_model)
-
-
-def keep_above_mean(candidates: DataFrame, lift: float = LIFT) -> DataFrame:
-    """The distinct scored pairs that clearly beat their user's mean."""
-    return distinct_keys(candidates.where(beats_mean(lift)), [*PAIR, "score", "mean_score"])
+    users = shortlist(log, category_model, item_model, k)
+    return score_shortlist(users, catalog_offers(catalog, item_model), item_model)
 
 
 def recommend_items(
@@ -122,7 +126,8 @@ def recommend_items(
 
     The mean is over the items the user touched. Items already bought stay.
     """
-    return keep_above_mean(scored_candidates(log, catalog, category_model, item_model, k), lift)
+    candidates = scored_candidates(log, catalog, category_model, item_model, k)
+    return candidates.where(beats_mean(lift)).drop("category_rank")
 
 
 def best_unbought(

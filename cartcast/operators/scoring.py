@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.vectors import dot
 from cartcast.operators.events import distinct_keys
-from cartcast.operators.joins import grid, lookup_join, measured
+from cartcast.operators.joins import grid, lookup_join, measured, spread
 from cartcast.schema import USER
 
 
@@ -120,7 +120,7 @@ def touched_categories(log: DataFrame) -> DataFrame:
 
 def score_all_categories(log: DataFrame, catalog: DataFrame, model: FactorModel) -> DataFrame:
     """Score every logged user against every catalog category, and tell if they `touched` it."""
-    users = touched_categories(log).join(model.user_vectors, USER)
+    users = spread(touched_categories(log).join(model.user_vectors, USER), USER)
     return grid(users, model.for_products(catalog).product_vectors).select(
         *model.pair,
         model.score(),

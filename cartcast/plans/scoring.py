@@ -45,8 +45,7 @@ def user_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per user of all the categories they touched, best first."""
-    ranked = recommend.rank_categories(score_observed_categories(spark, data_dir))
-    return recommend.category_lists(ranked).drop("scores")
+    return recommend.category_lists(score_observed_categories(spark, data_dir)).drop("scores")
 
 
 def top_k_categories(spark: SparkSession, data_dir: str) -> DataFrame:
