@@ -13,7 +13,7 @@ def per_behavior(prefix: str) -> list[str]:
 
 def is_behavior(*codes: int) -> Column:
     """Whether a row has one of the given behaviors."""
-    return F.col("behavior").isin(*codes)
+    return F.expr(f"behavior IN ({', '.join(map(str, codes))})")
 
 
 def time_of(code: int) -> Column:
@@ -21,9 +21,12 @@ def time_of(code: int) -> Column:
     return F.when(is_behavior(code), F.col("event_time"))
 
 
-def count_behaviors() -> list[Column]:
-    """Aggregates `n_view` to `n_buy`: the rows of each behavior."""
-    return [F.count_if(is_behavior(code)).alias(f"n_{name}") for name, code in BEHAVIORS.items()]
+def count_behaviors(where: Column | None = None) -> list[Column]:
+    """Aggregates `n_view` to `n_buy`: the rows of each behavior, or those that meet a condition."""
+    counted = {name: is_behavior(code) for name, code in BEHAVIORS.items()}
+    if where is not None:
+        counted = {name: matches & where for name, matches in counted.items()}
+    return [F.count_if(matches).alias(f"n_{name}") for name, matches in counted.items()]
 
 
 def sum_each(*columns: str) -> list[Column]:

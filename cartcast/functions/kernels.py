@@ -1,10 +1,11 @@
-"""The two steps that Spark has no function for: a top-k matrix product and a linear solve.
+"""The few numeric steps that Spark has no function for.
 
-They run inside tasks, with NumPy, on Arrow batches that Spark has already partitioned.
+They run inside tasks, with NumPy and Arrow, on batches that Spark has already partitioned.
 """
 
 import sys
-from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,86 +15,114 @@ from pyspark import cloudpickle
 # Tasks receive this code with their closure, so the package needn't be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are computed in pieces of about this many, which fit the processor's cache.
-SCORES_AT_ONCE = 1 << 16
+# Users are compared with this many products at a time.
+PRODUCTS_AT_ONCE = 256
+# Relative allowance for rounding where a score is only compared with a bound.
+SLACK = 1e-12
 WINNERS = pa.schema(
     [("user_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64()), ("rank", pa.int32())]
 )
 
-Products = tuple[np.ndarray, np.ndarray]
+# Positions in a matrix of users by products, as their rows and their columns.
+Cells = tuple[np.ndarray, np.ndarray]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+class Factors(NamedTuple):
+    """Ids and their features, one row each."""
+
+    ids: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, rank: int) -> "Factors":
+        """From rows that have an id as their first column, and `features`."""
+        return cls(np.asarray(rows.column(0), dtype=np.int64), to_matrix(rows["features"], rank))
+
+    def take(self, rows: np.ndarray) -> "Factors":
+        return Factors(self.ids[rows], self.features[rows])
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), width)
-
-
-def solve_ridge(gram: pa.Array, moment: pa.Array, penalty: pa.Array, rank: int) -> pa.Array:
-    """Solve (gram + penalty * I) x = moment for each row; `gram` holds the upper triangle."""
-    rows, columns = np.triu_indices(rank)
-    systems = np.zeros((len(gram), rank, rank))
-    systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(gram, len(rows))
-    systems += np.asarray(penalty)[:, None, None] * np.eye(rank)
-    solutions = np.linalg.solve(systems, to_matrix(moment, rank)[:, :, None])
-    offsets = np.arange(len(gram) + 1, dtype=np.int32) * rank
-    return pa.ListArray.from_arrays(offsets, solutions.ravel())
-
-
-@dataclass(frozen=True)
-class TopProducts:
-    """Finds the first `k` products of each user, by descending score or by descending id."""
-
-    rank: int
-    k: int
-    by_score: bool
-
-    def prepare(self, products: pa.Table) -> Products:
-        """The ids and the feature matrix, with a column per product, in tie-breaking order."""
-        ordered = products.sort_by([("id", "ascending" if self.by_score else "descending")])
-        features = to_matrix(ordered["features"], self.rank)
-        return np.asarray(ordered["id"], dtype=np.int64), np.ascontiguousarray(features.T)
-
-    def run(self, users: pa.RecordBatch | pa.Table, products: Products) -> pa.Table:
-        """The winners of the given users."""
-        ids, _ = products
-        if not len(ids):
-            return WINNERS.empty_table()
-        step = max(1, SCORES_AT_ONCE // len(ids))
-        pieces = [
-            self._winners(users.slice(start, step), products)
-            for start in range(0, users.num_rows, step)
-        ]
-        return pa.Table.from_batches(pieces, WINNERS).combine_chunks()
-
-    def _winners(self, users: pa.RecordBatch | pa.Table, products: Products) -> pa.RecordBatch:
-        ids, _ = products
-        scores = self._scores(users, products)
-        contending = scores > -np.inf
-        if self.by_score and len(ids) > self.k:
-            contending &= scores >= np.partition(scores, -self.k, axis=1)[:, [-self.k]]
-        rows, columns = np.nonzero(contending)
-        if self.by_score:
-            columns = columns[np.lexsort((-scores[rows, columns], rows))]
-        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-        rows, columns, ranks = (values[ranks <= self.k] for values in (rows, columns, ranks))
-        winners = [np.asarray(users["user_id"])[rows], ids[columns], scores[rows, columns], ranks]
-        return pa.record_batch(winners, schema=WINNERS)
-
-    def _scores(self, users: pa.RecordBatch | pa.Table, products: Products) -> np.ndarray:
-        """All scores of the users, with minus infinity where a product is ruled out.
-
-        The terms are added in order, not by a matrix routine, so that equal features give equal
-        scores wherever they stand.
-        """
-        ids, product_features = products
-        user_features = to_matrix(users["features"], self.rank)
-        scores = np.zeros((users.num_rows, len(ids)))
-        for position in range(self.rank):
-            scores += user_features[:, [position]] * product_features[position]
-        if "floor" in users.column_names:
-            scores[scores <= np.asarray(users["floor"])[:, None]] = -np.inf
-        if "excluded" in users.column_names:
-            columns = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(ids))
-            rows = pc.filter(pc.list_parent_indices(users["excluded"]), pc.is_valid(columns))
-            scores[np.asarray(rows), np.asarray(pc.drop_null(columns))] = -np.inf
-        return scores
+    return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The inverse of `to_matrix`."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def equation_width(rank: int) -> int:
+    """The numbers in one id's normal equations.
+
+    They are the upper triangle of the Gram matrix, the right-hand side and the rating count.
+    """
+    return rank * (rank + 1) // 2 + rank + 1
+
+
+def normal_equations(
+    owners: np.ndarray, size: int, features: np.ndarray, affinities: np.ndarray
+) -> np.ndarray:
+    """The equations of `size` ids, from each rating's owner and the other side's features."""
+    columns = np.ascontiguousarray(features.T)
+    gram = (columns[i] * columns[j] for i, j in zip(*np.triu_indices(len(columns))))
+    terms = chain(gram, (column * affinities for column in columns), [np.ones(len(owners))])
+    return np.stack([np.bincount(owners, term, size) for term in terms], axis=1)
+
+
+def solve_ridge(equations: np.ndarray, rank: int, regularization: float) -> np.ndarray:
+    """Solve each id's equations with a penalty of `regularization` per rating."""
+    i, j = np.triu_indices(rank)
+    systems = np.zeros((len(equations), rank, rank))
+    systems[:, i, j] = systems[:, j, i] = equations[:, : len(i)]
+    systems += regularization * equations[:, -1, None, None] * np.eye(rank)
+    return np.linalg.solve(systems, equations[:, len(i) : -1, None])[:, :, 0]
+
+
+def top_products(users: pa.Table | pa.RecordBatch, products: Factors, k: int) -> pa.Table:
+    """Each user's `k` best products by score, then id, apart from any that are `excluded`.
+
+    A score can't exceed the product of the two vectors' lengths. So the products are visited from
+    the longest down, and a user drops out once the rest are too short to reach their k-th best.
+    """
+    user_ids, tastes = Factors.of(users, products.features.shape[1])
+    ids, features = products.take(np.argsort(-np.linalg.norm(products.features, axis=1)))
+    rows, columns = _contenders(tastes, features, _excluded_cells(users, ids), k)
+
+    # Adding the terms in order gives equal features equal scores, which a matrix product doesn't.
+    scores = sum(taste[rows] * feature[columns] for taste, feature in zip(tastes.T, features.T))
+    order = np.lexsort((ids[columns], -scores, rows))
+    ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
+    best = order[ranks <= k]
+    winners = [user_ids[rows[best]], ids[columns[best]], scores[best], ranks[ranks <= k]]
+    return pa.table(winners, schema=WINNERS)
+
+
+def _contenders(tastes: np.ndarray, features: np.ndarray, excluded: Cells, k: int) -> Cells:
+    """The (user, product) positions whose score is, up to rounding, among the user's `k` best."""
+    reach = np.linalg.norm(tastes, axis=1)
+    slack = SLACK * reach * np.linalg.norm(features[:1])
+    best = np.full((len(tastes), k), -np.inf)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for start in range(0, len(features), PRODUCTS_AT_ONCE):
+        active = np.flatnonzero(reach * np.linalg.norm(features[start]) >= best[:, 0] - slack)
+        if not len(active):
+            break
+        scores = tastes[active] @ features[start : start + PRODUCTS_AT_ONCE].T
+        hidden = np.isin(excluded[0], active) & ((excluded[1] - start) // PRODUCTS_AT_ONCE == 0)
+        scores[np.searchsorted(active, excluded[0][hidden]), excluded[1][hidden] - start] = -np.inf
+        best[active] = np.partition(np.hstack([best[active], scores]), -k)[:, -k:]
+        rows, columns = np.nonzero((scores >= (best[:, 0] - slack)[active, None]) & (scores > -np.inf))
+        found.append((active[rows], columns + start, scores[rows, columns]))
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    still_good = scores >= (best[:, 0] - slack)[rows]
+    return rows[still_good], columns[still_good]
+
+
+def _excluded_cells(users: pa.Table | pa.RecordBatch, ids: np.ndarray) -> Cells:
+    if "excluded" not in users.column_names:
+        return np.empty(0, int), np.empty(0, int)
+    columns = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(ids))
+    rows = pc.filter(pc.list_parent_indices(users["excluded"]), pc.is_valid(columns))
+    return np.asarray(rows, dtype=int), np.asarray(pc.drop_null(columns), dtype=int)

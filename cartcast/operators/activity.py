@@ -55,13 +55,10 @@ def activity_summary(log: DataFrame, keys: Sequence[str], slot: str = "hour") ->
 
 def boundary_days() -> list[Column]:
     """Aggregates over counts: the dates of the first and last action and purchase."""
-    buy_day = F.when(F.col("n_buy") > 0, event_date())
-    return [
-        F.min(event_date()).alias("first_day"),
-        F.max(event_date()).alias("last_day"),
-        F.min(buy_day).alias("first_buy_day"),
-        F.max(buy_day).alias("last_buy_day"),
-    ]
+    time = F.col("event_time")
+    buy_time = F.when(F.col("n_buy") > 0, time)
+    extremes = [F.min(time), F.max(time), F.min(buy_time), F.max(buy_time)]
+    return [extreme.cast("date").alias(name) for extreme, name in zip(extremes, BOUNDARY_DAYS)]
 
 
 def merged_boundary_days() -> list[Column]:

@@ -77,19 +77,19 @@ def wide_feature_table(
     ).withColumnsRenamed({"affinity": "category_affinity", "score": "category_score"})
 
     table = pair_summary(log, options.slot).join(_affinity_and_category(log, tiers), PAIR)
-    for lookup, keys in ((categories, USER_CATEGORY), (items, ITEM), (users, USER)):
-        table = lookup_join(table, lookup, keys, skewed_like=log)
-    return table.select(
+    table = lookup_join(table, categories, USER_CATEGORY, skewed_like=log)
+    table = lookup_join(table, users, USER, skewed_like=log).select(
         *PAIR,
         *pair_feature_columns(options),
         *CATEGORY,
         "item_affinity",
-        item_model.score().alias("item_score"),
         "category_affinity",
         "category_score",
         *user_table.drop(*USER).columns,
-        *item_table.drop(*ITEM).columns,
+        "user_features",
     )
+    table = lookup_join(table, items, ITEM, skewed_like=log)
+    return table.withColumn("item_score", item_model.score()).drop("user_features", "product_features")
 
 
 def _affinity_and_category(log: DataFrame, tiers: DecayTiers) -> DataFrame:

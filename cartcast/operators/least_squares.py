@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.kernels import solve_ridge
+from cartcast.functions import kernels
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import USER
-from cartcast.session import cached
 from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.sources.workspace import materialize
 
@@ -41,25 +40,19 @@ def fold_in_users(
     return fit_users(newcomers, model, settings)
 
 
-def refine_category_model(
-    ratings: DataFrame, model: FactorModel, settings: AlsSettings = DEFAULT_ALS
-) -> FactorModel:
-    """Adapt a model to new category ratings, starting from its category features.
+def refit_users(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> FactorModel:
+    """The model with its users fitted anew. They are written down, which cuts the lineage."""
+    users = fit_users(ratings, model, settings).drop("ratings")
+    return dataclasses.replace(model, users=materialize(users, "user-features"))
 
-    Each iteration refits all users and then all categories. A user has one rating per category at
-    most, so the ratings can be partitioned by user once, and from then on only the categories'
-    sums are shuffled.
-    """
-    with cached(ratings.repartition(*USER).sortWithinPartitions(*USER)) as by_user:
-        for iteration in range(1, settings.iterations + 1):
-            users = fit_users(by_user, model, settings).drop("ratings")
-            if iteration == settings.iterations:
-                users = materialize(users, "user-features")
-            rated = by_user.join(users.hint("merge"), USER)
-            categories = _best_fit(rated, model.product_key, users, model.rank, settings)
-            categories = materialize(categories.drop("ratings"), "category-features")
-            model = dataclasses.replace(model, users=users, products=categories)
-    return model
+
+def refit_products(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> FactorModel:
+    """The model with its rated products fitted anew. The others keep their features."""
+    fitted = fit_products(ratings, model, settings).select(model.product_key, F.col("features").alias("new"))
+    products = model.products.join(fitted, model.product_key, "left").select(
+        model.product_key, F.coalesce("new", "features").alias("features")
+    )
+    return dataclasses.replace(model, products=materialize(products, "product-features"))
 
 
 def _best_fit(
@@ -70,28 +63,26 @@ def _best_fit(
     Each row of `rated` holds an `affinity` and the `features` of the other side. The squared length
     of the result is penalized by the regularization times the number of ratings.
     """
-    if settings.regularization <= 0:
-        raise ValueError("regularization must be positive, or ids with few ratings have no fit")
     weight, target = ("affinity * ", "(1 + affinity)") if settings.implicit else ("", "affinity")
     moment = ", ".join(f"sum({target} * features[{row}])" for row in range(rank))
-    equations = rated.groupBy(key).agg(
+    sums = rated.groupBy(key).agg(
         _gram(rank, weight).alias("gram"),
         F.expr(f"array({moment})").alias("moment"),
         F.count("*").alias("ratings"),
     )
     if settings.implicit:
         # Every id of the other side counts with confidence 1, whether it was rated or not.
-        unrated = other_side.agg(_gram(rank)).scalar()
-        equations = equations.withColumn("unrated", unrated).withColumn(
-            "gram", F.zip_with("gram", "unrated", lambda own, shared: own + shared)
-        )
+        sums = sums.withColumn("unrated", other_side.agg(_gram(rank)).scalar())
+        sums = sums.withColumn("gram", F.zip_with("gram", "unrated", lambda a, b: a + b))
+    regularization = settings.regularization
 
     @F.arrow_udf("array<double>")
-    def solve(gram: pa.Array, moment: pa.Array, penalty: pa.Array) -> pa.Array:
-        return solve_ridge(gram, moment, penalty, rank)
+    def solve(equations: pa.Array) -> pa.Array:
+        matrix = kernels.to_matrix(equations, kernels.equation_width(rank))
+        return kernels.to_lists(kernels.solve_ridge(matrix, rank, regularization))
 
-    features = solve("gram", "moment", float(settings.regularization) * F.col("ratings"))
-    return equations.select(key, features.alias("features"), "ratings")
+    features = solve(F.concat("gram", "moment", F.array(F.col("ratings").cast("double"))))
+    return sums.select(key, features.alias("features"), "ratings")
 
 
 def _gram(rank: int, weight: str = "") -> Column:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from cartcast.operators.activity import buyer_counts
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.events import distinct_keys, purchases
-from cartcast.operators.joins import lookup_join, measured, spread
+from cartcast.operators.joins import grid, lookup_join, measured, spread
 from cartcast.operators.ranking import rank_within, top_within
 from cartcast.operators.retrieval import best_products
 from cartcast.operators.scoring import FactorModel, mean_scores, score_observed, touched_categories
 from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.settings import DEFAULT_MEAN_SCORE, LIFT, TOP_CATEGORIES, USER_BATCHES
 
+LIST_COLUMNS = ["categories", "scores"]
+
 
 def rank_categories(scores: DataFrame) -> DataFrame:
     """Add each category's `rank` among its user's, best score first; ties go to the lower id."""
@@ -31,16 +33,19 @@ def top_categories(log: DataFrame, model: FactorModel, k: int = TOP_CATEGORIES)
     return rank_categories(score_observed(log, model)).where(F.col("rank") <= k)
 
 
-def category_lists(scores: DataFrame, order: Column | None = None) -> DataFrame:
-    """Per user: `categories` and their `scores`, best first or else by ascending `order`.
+def category_lists(
+    scores: DataFrame, place: Column | None = None, limit: int | None = None
+) -> DataFrame:
+    """Per user: up to `limit` `categories` and their `scores`, best first or by ascending `place`.
 
     A list has one entry per category at most, however active the user is.
     """
-    place = (-F.col("score") if order is None else order).alias("place")
+    place = -F.col("score") if place is None else place
     entries = F.sort_array(F.collect_list(F.struct(place, "category_id", "score")))
-    return scores.groupBy(*USER).agg(
-        entries["category_id"].alias("categories"), entries["score"].alias("scores")
-    )
+    if limit is not None:
+        entries = F.slice(entries, 1, limit)
+    lists = scores.groupBy(*USER).agg(entries.alias("entries"))
+    return lists.select(*USER, "entries.category_id", "entries.score").toDF(*USER, *LIST_COLUMNS)
 
 
 def category_rows(lists: DataFrame) -> DataFrame:
@@ -74,8 +79,7 @@ def shortlist(
     The user's item-model features and mean are attached here, so that the far larger set of
     candidates needs no join by user.
     """
-    lists = category_lists(score_observed(log, category_model))
-    best = lists.select(*USER, F.slice("categories", 1, k).alias("categories"))
+    best = category_lists(score_observed(log, category_model), limit=k).drop("scores")
     return best.join(mean_scores(log, item_model).drop("scored"), USER)
 
 
@@ -152,17 +156,19 @@ def recommend_categories(
     lift: float = LIFT,
     order: Literal["id", "score"] = "id",
 ) -> DataFrame:
-    """The catalog categories, touched or not, that score above `lift` times a logged user's mean.
+    """Per logged user, a list of the catalog categories that score above `lift` times their mean.
 
-    A user with more than `limit` keeps those with the highest ids, or with the best scores if
-    `order` is "score".
+    The mean is over the categories the user touched. A user with more than `limit` such categories
+    keeps those with the highest ids, or with the best scores if `order` is "score".
     """
+    places = {"id": F.bitwise_not("category_id"), "score": -F.col("score")}
+    if order not in places:
+        raise ValueError(f"order must be 'id' or 'score', not {order!r}")
     means = mean_scores(log, model).select(*USER, "mean_score")
-    floor = lift * F.coalesce("mean_score", F.lit(DEFAULT_MEAN_SCORE))
-    users = model.for_users(log).users.join(means, USER, "left")
-    users = users.select(*USER, "features", floor.alias("floor"))
-    offer = dataclasses.replace(model.for_products(catalog), users=users)
-    return best_products(offer, limit, order=order)
+    users = model.for_users(log).user_vectors.join(means, USER, "left")
+    users = spread(users.fillna({"mean_score": DEFAULT_MEAN_SCORE}), USER)
+    scores = grid(users, model.for_products(catalog).product_vectors).select("*", model.score())
+    return category_lists(scores.where(beats_mean(lift)), places[order], limit)
 
 
 def recommend_unseen_categories(

@@ -6,13 +6,13 @@ only the winners. The result is exact, and the scores equal those of `scoring` b
 
 import math
 from collections.abc import Iterator
-from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions import kernels
+from cartcast.functions.kernels import Factors, top_products
+from cartcast.operators.joins import spread
 from cartcast.operators.ranking import top_within
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import USER
@@ -21,50 +21,39 @@ from cartcast.schema import USER
 BLOCK_ROWS = 100_000
 
 
-def best_products(
-    model: FactorModel,
-    k: int,
-    *,
-    order: Literal["score", "id"] = "score",
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """The first `k` products of each of the model's users, with `score` and `rank`.
+def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The `k` best products of each of the model's users, ranked; ties go to the lower id.
 
     Args:
-        model: Its `users` may have two more columns: a `floor` that a score must exceed, and an
-            array of `excluded` product ids.
+        model: Its `users` may have one more column, an array of `excluded` product ids.
         k: How many products to keep per user.
-        order: "score" ranks by descending score, ties by ascending id; "id" by descending id.
         block_rows: Up to this many products are broadcast. More are cut into blocks of about this
             size, and the winners of all blocks compete again.
     """
-    if order not in ("score", "id"):
-        raise ValueError(f"order must be 'score' or 'id', not {order!r}")
-    key = model.product_key
+    key, rank = model.product_key, model.rank
     schema = f"user_id bigint, {key} bigint, score double, rank int"
-    products = model.products.select(F.col(key).alias("id"), "features")
-    search = kernels.TopProducts(model.rank, k, by_score=order == "score")
+    blocks = math.ceil(model.products.count() / block_rows)
 
-    blocks = math.ceil(products.count() / block_rows)
     if blocks <= 1:
-        shared = products.sparkSession.sparkContext.broadcast(search.prepare(products.toArrow()))
+        context = model.products.sparkSession.sparkContext
+        shared = context.broadcast(model.products.toArrow())
 
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = Factors.of(shared.value, rank)
             for users in batches:
-                yield from search.run(users, shared.value).to_batches()
+                yield from top_products(users, products, k).to_batches()
 
-        return model.users.mapInArrow(search_all, schema)
+        return spread(model.users, USER).mapInArrow(search_all, schema)
 
-    def search_block(users: pa.Table, block: pa.Table) -> pa.Table:
-        return search.run(users, search.prepare(block)).rename_columns({"id": key})
+    def search_block(users: pa.Table, products: pa.Table) -> pa.Table:
+        return top_products(users, Factors.of(products, rank), k).rename_columns({"id": key})
 
     user_blocks = max(1, math.ceil(model.users.count() / block_rows))
     tile = ["_user_block", "_product_block"]
     users = _tiled(model.users, "user_id", own=(tile[0], user_blocks), every=(tile[1], blocks))
-    products = _tiled(products, "id", own=(tile[1], blocks), every=(tile[0], user_blocks))
+    products = _tiled(model.products, key, own=(tile[1], blocks), every=(tile[0], user_blocks))
     winners = users.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(search_block, schema)
-    ranking = [F.desc("score"), key] if order == "score" else [F.desc(key)]
-    return top_within(winners.drop("rank"), USER, *ranking, k=k)
+    return top_within(winners.drop("rank"), USER, F.desc("score"), key, k=k)
 
 
 def _tiled(rows: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:

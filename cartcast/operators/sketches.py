@@ -1,9 +1,10 @@
 """Estimates from mergeable sketches, which shuffle a bounded summary in place of the ids."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,25 +76,28 @@ def approx_affinity_quantiles(
 
 
 def approx_heavy_keys(log: DataFrame, share: float = 0.002) -> DataFrame:
-    """The users, items and categories that hold at least `share` of the rows.
+    """The users, items and categories that hold at least `share` of the rows, in one scan.
 
-    A frequent-items sketch names a bounded number of suspects, and a second scan counts only
-    those. Keys a little below `share` may be reported too, but none below half of it.
+    Each batch of rows reports only the ids that hold more than a quarter of that share of the
+    batch. What goes unreported is therefore at most a quarter of the share of all rows, and that
+    is by how much `est_rows` may fall short. Keys down to two thirds of `share` may appear.
     """
-    columns = [f"{kind}_id" for kind in KEY_KINDS]
-    suspects = log.stat.freqItems(columns, share / 2).first()
-    total = log.count()
-    entries = [
-        F.struct(F.lit(kind).alias("kind"), F.when(F.col(key).isin(ids), F.col(key)).alias("id"))
-        for kind, key, ids in zip(KEY_KINDS, columns, suspects)
-    ]
+    schema = pa.schema([("kind", pa.string()), ("id", pa.int64()), ("rows", pa.int64())])
+
+    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, ids in zip(KEY_KINDS, batch.columns):
+                tallies = ids.value_counts()
+                frequent = tallies.filter(pc.greater(tallies.field("counts"), share / 4 * len(ids)))
+                yield pa.record_batch([pa.repeat(kind, len(frequent)), *frequent.flatten()], schema)
+
     return (
-        log.select(F.inline(F.array(*entries)))
-        .dropna()
+        log.select(*(f"{kind}_id" for kind in KEY_KINDS))
+        .mapInArrow(frequent_in_batch, "kind string, id bigint, rows bigint")
         .groupBy("kind", "id")
-        .agg(F.count("*").alias("est_rows"))
-        .where(F.col("est_rows") >= math.ceil(0.75 * share * total))
-        .withColumn("total_rows", F.lit(total).cast("long"))
+        .agg(F.sum("rows").alias("est_rows"))
+        .withColumn("total_rows", log.select(F.count("*")).scalar())
+        .where(F.col("est_rows") >= share * 2 / 3 * F.col("total_rows"))
     )
 
 

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.behaviors import count_behaviors, is_behavior
-from cartcast.functions.dates import date_array, event_date
+from cartcast.functions.behaviors import count_behaviors, is_behavior, per_behavior
+from cartcast.functions.dates import date_array, event_date, midnight
+from cartcast.functions.features import total_actions
 from cartcast.operators.events import observed_dates, through
 from cartcast.schema import BUY, CART, PAIR, USER
 from cartcast.settings import TARGET_DAY, WINDOW_STRIDE
@@ -51,8 +52,19 @@ def tally(groups: DataFrame, *parts: DataFrame) -> DataFrame:
 
 
 def pair_window_counts(log: DataFrame, starts: Sequence[date], end: date = TARGET_DAY) -> DataFrame:
-    """The rows of each behavior per window, user and item."""
-    return assign_windows(log, starts, end).groupBy(*WINDOW, *PAIR).agg(*count_behaviors())
+    """The rows of each behavior per window, user and item, for the pairs that a window holds.
+
+    All windows are counted side by side, so a pair is shuffled once and not once per window.
+    """
+    if not starts:
+        return assign_windows(log, starts, end).groupBy(*WINDOW, *PAIR).agg(*count_behaviors())
+    each_window = [
+        F.struct(F.lit(start).alias("window_start"), *count_behaviors(F.col("event_time") >= midnight(start)))
+        for start in starts
+    ]
+    counts = through(log, end).groupBy(*PAIR).agg(F.array(*each_window).alias("windows"))
+    rows = counts.select(*PAIR, F.inline("windows")).where(total_actions() > 0)
+    return rows.select(*WINDOW, *PAIR, *per_behavior("n"))
 
 
 def window_activity(log: DataFrame, starts: Sequence[date], end: date = TARGET_DAY) -> DataFrame:

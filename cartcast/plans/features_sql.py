@@ -101,9 +101,9 @@ WITH latest AS (
     FROM behavior_log GROUP BY user_id, item_id),
 users AS (SELECT user_id, COLUMNS(* EXCLUDE (user_id)) AS 'user_\0' FROM ({USER_FEATURES})),
 items AS (SELECT item_id, COLUMNS(* EXCLUDE (item_id)) AS 'item_\0' FROM ({ITEM_FEATURES}))
-SELECT pairs.*, category_id, by_item.affinity AS item_affinity, item_scores.score AS item_score,
+SELECT pairs.*, category_id, by_item.affinity AS item_affinity,
        by_category.affinity AS category_affinity, category_scores.score AS category_score,
-       users.* EXCLUDE (user_id), items.* EXCLUDE (item_id)
+       users.* EXCLUDE (user_id), items.* EXCLUDE (item_id), item_scores.score AS item_score
 FROM ({PAIR_FEATURES}) pairs
 JOIN latest USING (user_id, item_id)
 JOIN {affinities("item")} by_item USING (user_id, item_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs import recommendation as jobs
 from cartcast.jobs.prediction import estimate_purchase_probabilities
-from cartcast.operators import least_squares, tuning
+from cartcast.operators import least_squares, refinement, tuning
 from cartcast.operators.affinity import user_category_affinity, user_item_affinity
 from cartcast.operators.candidates import concat_results
 from cartcast.operators.evaluation import mark_bought
@@ -70,7 +70,7 @@ def refine_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the stored category model to the log, save it, and score the ratings with it."""
     shop = Shop(spark, data_dir)
     ratings = user_category_affinity(shop.log)
-    refined = least_squares.refine_category_model(ratings, shop.category_model)
+    refined = refinement.refine_category_model(ratings, shop.category_model)
     stored = jobs.publish_model(refined, scratch_folder(spark, "models"))
     return score_pairs(ratings, stored, skewed_like=shop.log)
 

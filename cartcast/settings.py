@@ -63,6 +63,10 @@ class AlsSettings:
     implicit: bool = False
     seed: int = 20141219
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.regularization) <= 0:
+            raise ValueError("rank, iterations and regularization must be positive")
+
 
 DEFAULT_FEATURES = FeatureOptions()
 DEFAULT_ALS = AlsSettings()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Sequence
@@ -18,14 +19,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = self._java("org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._java("org.apache.hadoop.fs.Path")(path)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._at(self._java("org.apache.hadoop.fs.Path")(self._path, name))
 
     @property
     def name(self) -> str:
@@ -33,7 +35,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+        return self._at(self._path.getParent())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -100,5 +102,11 @@ class Location:
                 with closing(self._fs.open(part._path)) as source:
                     copy_bytes(source, target, COPY_BUFFER_BYTES)
 
+    def _at(self, path: Any) -> Location:
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other._path = path
+        return other
+
     def _java(self, class_name: str) -> Any:
         return getattr(self._spark._jvm, class_name)

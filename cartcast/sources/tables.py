@@ -131,8 +131,13 @@ class Table:
 
     def upsert(self, rows: DataFrame, *, delete: Column | None = None, **properties: Any) -> None:
         """Insert or update `rows`, one per key. Rows for which `delete` holds are taken out."""
-        if not self._current().key:
+        state = self._current()
+        if not state.key:
             raise ValueError(f"{self._root} has no key; append to it instead")
+        if not state.base_versions:
+            kept = rows if delete is None else rows.where(~delete.eqNullSafe(True))
+            self.replace(kept, **properties)
+            return
         state = self._write(rows, properties, delete)
         versions = [*state.upsert_versions, state.version]
         self._commit(dataclasses.replace(state, upsert_versions=versions))

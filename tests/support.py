@@ -1,10 +1,16 @@
 """Building small inputs and comparing results."""
 
+import io
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 SQL_TYPES = {
@@ -60,6 +66,36 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(frame), sql_rows(sql, data_dir))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str) -> list[Path]:
+    """The data files under a folder, in name order."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short just before the given call of a function or method."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, interrupted), pytest.raises(Exception) as stopped:
+        yield
+    assert "Stop" in repr(stopped.value) + str(stopped.value)
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
