@@ -9,16 +9,19 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cartcast import settings
+import cartcast
+from cartcast import schema, settings
 from cartcast.jobs import features, ingestion, prediction, recommendation, refresh, report
 from cartcast.jobs.daily import DailyRun
 from cartcast.operators.backtests import backtest_cart_rule
 from cartcast.operators.scoring import FactorModel
 from cartcast.session import build_session
 from cartcast.sources import readers
-from cartcast.sources.models import load_factor_model
+from cartcast.sources.models import load_factor_model, read_factor_tables
 from cartcast.sources.shop import Shop
+from cartcast.streaming import aggregates, carts, routing, scoring
 
 
 def decay_tiers(text: str) -> settings.DecayTiers:
@@ -49,8 +52,9 @@ OPTIONS = {
     "deliveries": _location("later log rows with their delivery_no, as Parquet"),
     "files": _location("comma-separated text files as they were delivered"),
     "tables": _location("the folder with the shop's tables"),
-    "category-model": _location("the stored category model"),
-    "item-model": _location("the stored item model"),
+    "source": _location("the folder in which Parquet files arrive"),
+    "category-model": _location("a saved model, or its user and category tables") | {"nargs": "+"},
+    "item-model": _location("a saved model, or its user and item tables") | {"nargs": "+"},
     "output": _location("the folder to write into"),
     "holdout-day": {"required": True, "type": date.fromisoformat, "help": "the day to grade on"},
     "input-format": _choice(["parquet", "csv"], "the format of log and catalog"),
@@ -74,6 +78,7 @@ OPTIONS = {
     "lift": _value(float, settings.LIFT, "the multiple of the user's mean that a score must beat"),
     "order": _choice(["id", "score"], "which categories stay if there are too many"),
     "batches": _value(int, settings.USER_BATCHES, "the number of user batches"),
+    "interval": {"help": 'keep running, with batches this far apart, such as "1 minute"'},
     "single-file": _switch("write each result as one file"),
     "exclude-holdout-hour": _switch("keep hour 00 of the holdout day out of the windows"),
 }
@@ -106,17 +111,26 @@ class Inputs:
 
     @property
     def category_model(self) -> FactorModel:
-        return load_factor_model(self.spark, self.args.category_model, "category_id")
+        return self._model(self.args.category_model, "category_id")
 
     @property
     def item_model(self) -> FactorModel:
-        return load_factor_model(self.spark, self.args.item_model, "item_id")
+        return self._model(self.args.item_model, "item_id")
 
     @property
     def als(self) -> settings.AlsSettings:
         args = self.args
         return settings.AlsSettings(args.rank, args.iterations, args.regularization, seed=args.seed)
 
+    def stream(self, columns: StructType = schema.BEHAVIOR_LOG) -> DataFrame:
+        return readers.read_stream(self.spark, self.args.source, columns)
+
+    def _model(self, paths: Sequence[str], product_key: str) -> FactorModel:
+        if len(paths) == 1:
+            return load_factor_model(self.spark, paths[0], product_key)
+        users, products = paths
+        return read_factor_tables(self.spark, users, products, product_key)
+
 
 Job = Callable[[Inputs, argparse.Namespace], None]
 COMMANDS: dict[str, tuple[Job, list[str]]] = {}
@@ -208,7 +222,9 @@ def category_preferences(inputs: Inputs, args: argparse.Namespace) -> None:
 def recommend_categories(inputs: Inputs, args: argparse.Namespace) -> None:
     """Recommend catalog categories that clearly beat the user's mean score."""
     sources = (inputs.log, inputs.catalog, inputs.category_model)
-    recommendation.recommend_categories(*sources, args.output, args.categories, args.lift, args.order)
+    recommendation.recommend_categories(
+        *sources, args.output, args.categories, args.lift, args.order
+    )
 
 
 @command(RECOMMENDING)
@@ -258,8 +274,64 @@ def daily(inputs: Inputs, args: argparse.Namespace) -> None:
     DailyRun(Shop(inputs.spark, args.tables), args.output, args.day, args.decay).run()
 
 
+@command("source output interval")
+def stream_lines(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Load arriving tables of behavior lines into a typed log."""
+    routing.load_behavior_lines(inputs.stream(schema.TEXT_LINES), args.output, args.interval).wait()
+
+
+@command("source log output input-format interval")
+def stream_new_events(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Pass on the arriving events that neither the stream nor the log has had."""
+    routing.pass_on_new_events(inputs.stream(), inputs.log, args.output, args.interval).wait()
+
+
+@command("source output interval")
+def stream_late_rows(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Divert delivered rows that are more than a day late."""
+    routing.divert_late_rows(inputs.stream(schema.DELIVERIES), args.output, args.interval).wait()
+
+
+@command("source output interval decay")
+def stream_affinity(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Keep the category affinities current."""
+    rows = inputs.stream()
+    aggregates.maintain_category_affinity(rows, args.output, args.interval, args.decay).wait()
+
+
+@command("source output interval")
+def stream_weekly_counts(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Keep behavior counts per category and sliding week current."""
+    aggregates.maintain_weekly_category_counts(inputs.stream(), args.output, args.interval).wait()
+
+
+@command("source output interval")
+def stream_item_features(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Keep the items' counts, conversion and buyers current."""
+    aggregates.maintain_item_features(inputs.stream(), args.output, args.interval).wait()
+
+
+@command("source catalog output input-format interval")
+def stream_open_carts(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Maintain the live set of catalog items in carts."""
+    carts.maintain_open_carts(inputs.stream(), inputs.catalog, args.output, args.interval).wait()
+
+
+@command("source output interval")
+def stream_cart_outcomes(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Follow each cart until it is bought or abandoned."""
+    carts.follow_carts(inputs.stream(), args.output, args.interval).wait()
+
+
+@command("source log catalog item-model output input-format interval lift")
+def stream_scores(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Score arriving actions and flag those that beat the user's mean."""
+    sources = (inputs.stream(), inputs.log, inputs.catalog, inputs.item_model)
+    scoring.score_actions(*sources, args.output, args.interval, args.lift).wait()
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cartcast", description="Shop behavior analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="cartcast", description=cartcast.__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in COMMANDS.items():
         subparser = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -41,6 +41,37 @@ class Factors(NamedTuple):
     def take(self, rows: np.ndarray) -> "Factors":
         return Factors(self.ids[rows], self.features[rows])
 
+    def to_table(self, key: str) -> pa.Table:
+        return pa.table({key: self.ids, "features": to_lists(self.features)})
+
+
+class Ratings(NamedTuple):
+    """The ratings of a batch of users, as row numbers in the batch and in `products`."""
+
+    user_rows: np.ndarray
+    product_rows: np.ndarray
+    affinities: np.ndarray
+    user_count: int
+    products: Factors
+
+    @classmethod
+    def of(cls, lists: pa.Array, products: Factors) -> "Ratings":
+        """From a list of (product id, affinity) per user. `products` must be sorted by id."""
+        ids, affinities = map(np.asarray, pc.list_flatten(lists).flatten())
+        user_rows = np.asarray(pc.list_parent_indices(lists))
+        return cls(user_rows, np.searchsorted(products.ids, ids), affinities, len(lists), products)
+
+    def fit_users(self, regularization: float) -> np.ndarray:
+        """The features that reproduce each user's ratings best."""
+        rated = self.products.features[self.product_rows]
+        equations = normal_equations(self.user_rows, self.user_count, rated, self.affinities)
+        return solve_ridge(equations, rated.shape[1], regularization)
+
+    def product_equations(self, user_features: np.ndarray) -> np.ndarray:
+        """What these ratings add to the equations of each product."""
+        raters = user_features[self.user_rows]
+        return normal_equations(self.product_rows, len(self.products.ids), raters, self.affinities)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
@@ -104,19 +135,21 @@ def _contenders(tastes: np.ndarray, features: np.ndarray, excluded: Cells, k: in
     reach = np.linalg.norm(tastes, axis=1)
     slack = SLACK * reach * np.linalg.norm(features[:1])
     best = np.full((len(tastes), k), -np.inf)
+    bar = best[:, 0] - slack
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for start in range(0, len(features), PRODUCTS_AT_ONCE):
-        active = np.flatnonzero(reach * np.linalg.norm(features[start]) >= best[:, 0] - slack)
+        active = np.flatnonzero(reach * np.linalg.norm(features[start]) >= bar)
         if not len(active):
             break
         scores = tastes[active] @ features[start : start + PRODUCTS_AT_ONCE].T
         hidden = np.isin(excluded[0], active) & ((excluded[1] - start) // PRODUCTS_AT_ONCE == 0)
         scores[np.searchsorted(active, excluded[0][hidden]), excluded[1][hidden] - start] = -np.inf
         best[active] = np.partition(np.hstack([best[active], scores]), -k)[:, -k:]
-        rows, columns = np.nonzero((scores >= (best[:, 0] - slack)[active, None]) & (scores > -np.inf))
+        bar = best[:, 0] - slack
+        rows, columns = np.nonzero((scores >= bar[active, None]) & (scores > -np.inf))
         found.append((active[rows], columns + start, scores[rows, columns]))
     rows, columns, scores = map(np.concatenate, zip(*found))
-    still_good = scores >= (best[:, 0] - slack)[rows]
+    still_good = scores >= bar[rows]
     return rows[still_good], columns[still_good]
 
 

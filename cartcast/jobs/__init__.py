@@ -1 +1 @@
-"""Whole batch jobs: each takes its inputs and an output folder, and can be run again after a stop."""
+"""Whole batch jobs. Each takes its inputs and an output folder, and is safe to run again."""

@@ -7,7 +7,7 @@ are waiting, they share one pass over the table, with the same result as one aft
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.decay import squared_weight
@@ -18,10 +18,12 @@ from cartcast.operators.carts import predict_purchases
 from cartcast.operators.events import (
     clustered_by_date,
     dedupe_events,
-    unseen_events,
+    observed_dates,
+    on_days,
     with_deliveries,
 )
 from cartcast.operators.features import user_feature_columns
+from cartcast.operators.joins import absent_rows, measured
 from cartcast.schema import EVENT, PAIR, USER
 from cartcast.settings import DECAY_TIERS, TARGET_DAY, DecayTiers, FeatureOptions
 from cartcast.sources.results import read_result, write_result
@@ -36,11 +38,11 @@ def merge_deliveries(log: DataFrame, deliveries: DataFrame, output: str) -> Tabl
     Late events go under their own `event_date`. `first_delivery` tells which delivery brought an
     event; it is null for those of the log.
     """
-    logged = dedupe_events(log).withColumn("first_delivery", F.lit(None).cast("int"))
-    events = Table.seeded(f"{output}/events", clustered_by_date(logged), partition_by=["event_date"])
+    logged = clustered_by_date(dedupe_events(log)).withColumn("first_delivery", _no_delivery())
+    events = Table.seeded(f"{output}/events", logged, partition_by=["event_date"])
     if backlog := Backlog.of(events, deliveries):
         arrived = backlog.rows.groupBy(*EVENT).agg(F.min("delivery_no").alias("first_delivery"))
-        new = unseen_events(arrived, events.read(), backlog.days)
+        new = absent_rows(arrived, on_days(events.read(), backlog.days), EVENT)
         events.append(clustered_by_date(new), deliveries=backlog.applied_after)
     return events
 
@@ -60,7 +62,7 @@ def refresh_affinity(
         )
 
     affinity = F.sqrt("squared_weight").alias("affinity")
-    logged = pair_sums(log.withColumn("delivery_no", F.lit(None).cast("int")))
+    logged = pair_sums(log.withColumn("delivery_no", _no_delivery()))
     table = Table.seeded(f"{output}/affinity", logged.select("*", affinity), key=PAIR)
     if backlog := Backlog.of(table, deliveries):
         updated = merges.add_affinities(table.lookup(backlog.rows), pair_sums(backlog.rows))
@@ -89,8 +91,9 @@ def refresh_user_features(
 
     if applied_deliveries(table) != applied_deliveries(store):
         counted = from_log | F.col("first_delivery").isin(applied_deliveries(table))
-        new_events = events.where(~counted)
-        increments = merges.user_summary_increments(new_events, events.where(counted))
+        new_events = measured(events.where(~counted), "new-events")
+        old_events = on_days(events.where(counted), observed_dates(new_events))
+        increments = merges.user_summary_increments(new_events, old_events)
         updated = merges.add_user_summaries(table.lookup(new_events), increments)
         table.upsert(with_features(updated, as_of), deliveries=applied_deliveries(store))
     if as_of != day:
@@ -126,3 +129,7 @@ def refresh_purchase_prediction(
             deliveries=backlog.applied_after,
         )
     return read_result(spark, report)
+
+
+def _no_delivery() -> Column:
+    return F.lit(None).cast("int")

@@ -14,7 +14,13 @@ from cartcast.functions.behaviors import is_behavior
 from cartcast.functions.dates import event_date
 from cartcast.functions.ratios import f1, precision, recall
 from cartcast.operators.candidates import restrict_to_catalog
-from cartcast.operators.carts import SPAN, in_open_windows, is_open_from, is_open_from_any, open_spans
+from cartcast.operators.carts import (
+    SPAN,
+    in_open_windows,
+    is_open_from,
+    is_open_from_any,
+    open_spans,
+)
 from cartcast.operators.evaluation import count_hits, holdout_purchases, with_measures
 from cartcast.operators.events import (
     before,
@@ -52,7 +58,7 @@ def backtest_cart_rule(
 
 
 def backtest_holdout_items(log: DataFrame, day: date = LAST_DAY) -> DataFrame:
-    """The backtest limited to items that anyone bought in the holdout: what hindsight would gain."""
+    """The backtest limited to items that anyone bought in the holdout: the gain of hindsight."""
     return backtest_cart_rule(log, holdout_purchases(log, day), day)
 
 
@@ -74,8 +80,10 @@ def evaluate_prediction(
     covers = {start.isoformat(): is_open_from(F.lit(start)) for start in starts}
     covers["all"] = is_open_from_any(starts)
 
-    own_scopes = F.array_compact(F.array(*(F.when(cover, scope) for scope, cover in covers.items())))
-    counts = count_hits(spans, truth, SPAN).withColumn("scope", F.explode(own_scopes)).drop(*SPAN)
+    own_scopes = F.array(*(F.when(is_open, scope) for scope, is_open in covers.items()))
+    counts = count_hits(spans, truth, SPAN).select(
+        F.explode(F.array_compact(own_scopes)).alias("scope"), "predicted", "hits"
+    )
     scopes = log.sparkSession.tvf.explode(F.lit(list(covers))).toDF("scope")
     return with_measures(tally(scopes, counts), truth).select("*", f1())
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior, time_of
 from cartcast.functions.dates import day_offset, event_date, midnight
-from cartcast.operators.joins import absent_rows
 from cartcast.schema import BEHAVIORS, BUY, EVENT, PAIR
 from cartcast.settings import PERIOD_START
 
@@ -33,6 +32,14 @@ def on_day(log: DataFrame, day: date) -> DataFrame:
     return before(since(log, day), day + timedelta(days=1))
 
 
+def on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows with one of the given dates. Other files and `event_date` folders are skipped."""
+    if not days:
+        return log.where(F.lit(False))
+    day = F.col("event_date") if "event_date" in log.columns else event_date()
+    return before(since(log, min(days)), max(days) + timedelta(days=1)).where(day.isin(list(days)))
+
+
 def within_window(log: DataFrame, start: date, end: date) -> DataFrame:
     """The rows from hour 00 of `start` through hour 00 of `end`, both included."""
     return through(since(log, start), end)
@@ -65,20 +72,6 @@ def observed_dates(log: DataFrame) -> list[date]:
     return sorted(log.agg(F.collect_set(event_date())).first()[0])
 
 
-def unseen_events(arrivals: DataFrame, stored: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The `arrivals`, one row per event, whose event isn't in `stored`.
-
-    `days` are the dates of the arrivals. Only they are read of `stored`, by partition if it is
-    divided by `event_date`.
-    """
-    if not days:
-        return arrivals
-    stored = before(since(stored, min(days)), max(days) + timedelta(days=1))
-    if "event_date" in stored.columns:
-        stored = stored.where(F.col("event_date").isin(list(days)))
-    return absent_rows(arrivals, stored, EVENT)
-
-
 def with_event_date(log: DataFrame) -> DataFrame:
     """Add `event_date`, the column that stored logs are divided by."""
     return log.withColumn("event_date", event_date())

@@ -89,7 +89,8 @@ def wide_feature_table(
         "user_features",
     )
     table = lookup_join(table, items, ITEM, skewed_like=log)
-    return table.withColumn("item_score", item_model.score()).drop("user_features", "product_features")
+    table = table.withColumn("item_score", item_model.score())
+    return table.drop("user_features", "product_features")
 
 
 def _affinity_and_category(log: DataFrame, tiers: DecayTiers) -> DataFrame:

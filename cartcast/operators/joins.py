@@ -47,9 +47,10 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key is listed only if it fills more than one of a fixed number of slices. So the result has
     fewer rows than there are slices, however large `rows` is, and is safe to broadcast.
     """
-    share = F.col("count") / rows.select(F.count("*")).scalar()
+    counts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
     slices = F.ceil(share * _shuffle_partitions(rows) / SLICE_OF_PARTITION).alias("_slices")
-    return rows.groupBy(*keys).count().select(*keys, slices).where(F.col("_slices") > 1)
+    return counts.select(*keys, slices).where(F.col("_slices") > 1)
 
 
 def lookup_join(
@@ -85,8 +86,8 @@ def lookup_join(
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `stored` rows whose key is in `wanted`. If that is small, `stored` isn't shuffled."""
-    wanted = wanted.select(*keys)
-    probe = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+    wanted = wanted.select(*keys).distinct()
+    probe = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
     return stored.join(probe, list(keys), "left_semi")
 
 

@@ -48,9 +48,9 @@ def refit_users(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -
 
 def refit_products(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> FactorModel:
     """The model with its rated products fitted anew. The others keep their features."""
-    fitted = fit_products(ratings, model, settings).select(model.product_key, F.col("features").alias("new"))
-    products = model.products.join(fitted, model.product_key, "left").select(
-        model.product_key, F.coalesce("new", "features").alias("features")
+    fitted = fit_products(ratings, model, settings)
+    products = model.product_vectors.join(fitted, model.product_key, "left").select(
+        model.product_key, F.coalesce("features", "product_features").alias("features")
     )
     return dataclasses.replace(model, products=materialize(products, "product-features"))
 

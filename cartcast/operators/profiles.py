@@ -42,10 +42,10 @@ def catalog_coverage(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     filing = [*ITEM, *CATEGORY]
     filings = (
-        log.select(*filing, F.lit(False).alias("in_catalog"))
-        .unionByName(catalog.select(*filing, F.lit(True).alias("in_catalog")))
+        log.select(*filing, F.lit(False).alias("listed"))
+        .unionByName(catalog.select(*filing, F.lit(True).alias("listed")))
         .groupBy(*filing)
-        .agg(F.bool_or(~F.col("in_catalog")).alias("logged"), F.bool_or("in_catalog").alias("listed"))
+        .agg(F.bool_or(~F.col("listed")).alias("logged"), F.bool_or("listed").alias("listed"))
     )
     known_items = catalog.select(*ITEM, F.lit(True).alias("known")).distinct()
     logged, listed = F.col("logged"), F.col("listed")

@@ -16,33 +16,33 @@ from cartcast.operators.activity import COUNTS, behavior_counts
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.carts import is_in_cart
 from cartcast.operators.evaluation import mark_bought
-from cartcast.operators.events import before, dedupe_events, on_day, purchases
+from cartcast.operators.events import before, on_day, purchases
 from cartcast.operators.examples import attach_features
-from cartcast.schema import BUY, CART, PAIR
+from cartcast.schema import BUY, CART, ITEM, PAIR, USER
 from cartcast.sources.workspace import materialize
 
 # Recency enters as a signal that halves after each of these numbers of hours.
 HALF_LIVES = (6, 24, 96)
-REGULARIZATION = 0.001
-MAX_ITERATIONS = 50
+REGULARIZATION = 0.01
+# Every iteration is a pass over the examples; a tighter tolerance doesn't improve the ranking.
+TOLERANCE = 1e-3
 
 
 def describe_pairs(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """The model's inputs for the catalog pairs known before `day`, from those earlier rows only."""
     history = before(log, day)
-    events = dedupe_events(history)
-    pairs = events.groupBy(*PAIR).agg(
+    pairs = history.groupBy(*PAIR).agg(
         *count_behaviors(),
         F.max("event_time").alias("last_time"),
         F.max(time_of(CART)).alias("last_cart_time"),
         F.max(time_of(BUY)).alias("last_buy_time"),
         midnight(day).alias("now"),
     )
+    users = behavior_counts(history, USER).select(*USER, *_habit_inputs())
+    items = behavior_counts(history, ITEM).select(*ITEM, *_habit_inputs())
     inputs = restrict_to_catalog(pairs, catalog).select(*PAIR, *_pair_inputs())
-    for side in ("user", "item"):
-        habits = behavior_counts(events, [f"{side}_id"]).select(f"{side}_id", *_habit_inputs())
-        inputs = attach_features(inputs, habits, side, history)
-    return inputs
+    inputs = attach_features(inputs, users, "user", history)
+    return attach_features(inputs, restrict_to_catalog(items, catalog), "item", history)
 
 
 def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> PipelineModel:
@@ -55,7 +55,7 @@ def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> Pipel
     names = [column for column in inputs.columns if column not in PAIR]
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS),
+        LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=TOLERANCE),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -50,8 +50,8 @@ def category_lists(
 
 def category_rows(lists: DataFrame) -> DataFrame:
     """The inverse of `category_lists`: a row per user and category, with `score` and `rank`."""
-    entries = lists.select(*USER, "scores", F.posexplode("categories").alias("index", "category_id"))
-    score, rank = F.col("scores")[F.col("index")], F.col("index") + 1
+    entries = lists.select("*", _each_category())
+    score, rank = F.col("scores")[F.col("place")], F.col("place") + 1
     return entries.select(*USER_CATEGORY, score.alias("score"), rank.alias("rank"))
 
 
@@ -96,14 +96,16 @@ def score_shortlist(users: DataFrame, offers: DataFrame, item_model: FactorModel
     An item is offered only under the best of its categories, whose place is the `category_rank`.
     So every pair comes once, and the candidates need no shuffle to make them distinct.
     """
-    entries = spread(users, USER).select("*", F.posexplode("categories").alias("place", "category_id"))
-    entries = entries.withColumn("better", F.slice("categories", 1, F.col("place"))).drop("categories")
-    is_repeat = (F.size("listed_under") > 1) & F.arrays_overlap("listed_under", "better")
-    return (
-        lookup_join(entries, offers, CATEGORY)
-        .where(~is_repeat)
-        .select(*PAIR, item_model.score(), "mean_score", (F.col("place") + 1).alias("category_rank"))
+    entries = (
+        spread(users, USER)
+        .select("*", _each_category())
+        .withColumn("better_categories", F.slice("categories", 1, F.col("place")))
+        .withColumn("category_rank", F.col("place") + 1)
+        .drop("categories", "place")
     )
+    is_repeat = (F.size("listed_under") > 1) & F.arrays_overlap("listed_under", "better_categories")
+    candidates = lookup_join(entries, offers, CATEGORY).where(~is_repeat)
+    return candidates.select(*PAIR, item_model.score(), "mean_score", "category_rank")
 
 
 def scored_candidates(
@@ -202,3 +204,8 @@ def blend(cart_pairs: DataFrame, model_pairs: DataFrame) -> DataFrame:
     carts = cart_pairs.select(*PAIR, F.lit(True).alias("by_cart"))
     models = model_pairs.select(*PAIR, F.lit(True).alias("by_model"))
     return carts.join(models, PAIR, "full").fillna(False)
+
+
+def _each_category() -> Column:
+    """Unpack the list `categories` into `category_id` and its `place`, counted from 0."""
+    return F.posexplode("categories").alias("place", "category_id")

@@ -7,20 +7,18 @@ are refitted by joins, with the same result.
 
 import dataclasses
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions import kernels
+from cartcast.functions.kernels import Factors
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.least_squares import refit_products, refit_users
 from cartcast.operators.scoring import FactorModel
-from cartcast.schema import CATEGORY, USER, factor_schema
+from cartcast.schema import CATEGORY, USER
 from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.sources.workspace import materialize
 
@@ -38,53 +36,66 @@ def refine_category_model(
     Ratings of categories that the model lacks are left out, and unrated categories stay as stored.
     """
     ratings = lookup_join(ratings, model.products.select(*CATEGORY), CATEGORY, "left_semi")
-    if not settings.implicit and model.products.count() <= max_broadcast:
-        return _refine_by_broadcast(ratings, model, settings)
+    if settings.implicit or model.products.count() > max_broadcast:
+        return _refine_by_joins(ratings, model, settings)
+    return _refine_by_broadcast(ratings, model, settings)
+
+
+def _refine_by_joins(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> FactorModel:
     ratings = materialize(ratings, "ratings")
     for _ in range(settings.iterations):
         model = refit_products(ratings, refit_users(ratings, model, settings), settings)
     return model
 
 
-def _refine_by_broadcast(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> FactorModel:
-    spark, rank, regularization = ratings.sparkSession, model.rank, settings.regularization
-    # A user's lists are no longer than there are categories, whose number was just checked.
+def _refine_by_broadcast(
+    ratings: DataFrame, model: FactorModel, settings: AlsSettings
+) -> FactorModel:
+    # A user's list is no longer than there are categories, whose number has been checked.
     entries = F.collect_list(F.struct("category_id", "affinity")).alias("ratings")
     by_user = materialize(ratings.groupBy(*USER).agg(entries), "ratings")
-    stored = model.products.toArrow().sort_by("category_id")
-    ids, features = kernels.Factors.of(stored, rank)
-    shape = (len(ids), kernels.equation_width(rank))
-
-    def fit_users(batch: pa.RecordBatch, categories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features of a batch of users, and what they add to the categories' equations."""
-        users = np.asarray(pc.list_parent_indices(batch["ratings"]))
-        rated, affinities = map(np.asarray, pc.list_flatten(batch["ratings"]).flatten())
-        rated = np.searchsorted(ids, rated)
-        equations = kernels.normal_equations(users, len(batch), categories[rated], affinities)
-        tastes = kernels.solve_ridge(equations, rank, regularization)
-        return tastes, kernels.normal_equations(rated, len(ids), tastes[users], affinities)
-
-    def category_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((fit_users(batch, shared.value)[1] for batch in batches), np.zeros(shape)).ravel()
+    categories = Factors.of(model.products.toArrow().sort_by("category_id"), model.rank)
+    for _ in range(settings.iterations):
+        previous = categories
+        categories = _next_categories(by_user, previous, settings.regularization)
+
+    users = _users_fitted_to(by_user, previous, settings.regularization)
+    products = ratings.sparkSession.createDataFrame(categories.to_table("category_id"))
+    return dataclasses.replace(model, users=materialize(users, "user-features"), products=products)
+
+
+def _next_categories(by_user: DataFrame, categories: Factors, regularization: float) -> Factors:
+    """One iteration: each task fits its users and sums up what they say about the categories."""
+    shared = by_user.sparkSession.sparkContext.broadcast(tuple(categories))
+    count, rank = categories.features.shape
+    shape = (count, kernels.equation_width(rank))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fixed, sums = Factors(*shared.value), np.zeros(shape)
+        for batch in batches:
+            ratings = kernels.Ratings.of(batch["ratings"], fixed)
+            sums += ratings.product_equations(ratings.fit_users(regularization))
         yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    def user_features(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = by_user.mapInArrow(partial_sums, "cell long, value double").groupBy("cell")
+    cells, values = map(np.asarray, totals.sum("value").toArrow().columns)
+    shared.destroy()
+
+    equations = np.zeros(shape)
+    equations.flat[cells] = values
+    is_rated = equations[:, -1] > 0
+    features = categories.features.copy()
+    features[is_rated] = kernels.solve_ridge(equations[is_rated], rank, regularization)
+    return Factors(categories.ids, features)
+
+
+def _users_fitted_to(by_user: DataFrame, categories: Factors, regularization: float) -> DataFrame:
+    shared = by_user.sparkSession.sparkContext.broadcast(tuple(categories))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tastes, _ = fit_users(batch, shared.value)
-            yield pa.record_batch({"user_id": batch["user_id"], "features": kernels.to_lists(tastes)})
+            ratings = kernels.Ratings.of(batch["ratings"], Factors(*shared.value))
+            users = Factors(batch["user_id"], ratings.fit_users(regularization))
+            yield from users.to_table("user_id").to_batches()
 
-    for _ in range(settings.iterations):
-        shared = spark.sparkContext.broadcast(features)
-        partial_sums = by_user.mapInArrow(partial(category_sums, shared), "cell long, value double")
-        cells, values = partial_sums.groupBy("cell").sum("value").toArrow().columns
-        equations = np.zeros(shape)
-        equations.flat[np.asarray(cells)] = np.asarray(values)
-        is_rated = equations[:, -1] > 0
-        features = features.copy()
-        features[is_rated] = kernels.solve_ridge(equations[is_rated], rank, regularization)
-
-    users = by_user.mapInArrow(partial(user_features, shared), factor_schema("user_id").toNullable())
-    categories = pa.table({"category_id": ids, "features": kernels.to_lists(features)})
-    return dataclasses.replace(
-        model, users=materialize(users, "user-features"), products=spark.createDataFrame(categories)
-    )
+    return by_user.mapInArrow(fit, "user_id bigint, features array<double>")

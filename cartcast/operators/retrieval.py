@@ -52,8 +52,9 @@ def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> D
     tile = ["_user_block", "_product_block"]
     users = _tiled(model.users, "user_id", own=(tile[0], user_blocks), every=(tile[1], blocks))
     products = _tiled(model.products, key, own=(tile[1], blocks), every=(tile[0], user_blocks))
-    winners = users.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(search_block, schema)
-    return top_within(winners.drop("rank"), USER, F.desc("score"), key, k=k)
+    tiles = users.groupBy(*tile).cogroup(products.groupBy(*tile))
+    winners = tiles.applyInArrow(search_block, schema).drop("rank")
+    return top_within(winners, USER, F.desc("score"), key, k=k)
 
 
 def _tiled(rows: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:

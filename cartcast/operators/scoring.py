@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.vectors import dot
+from cartcast.operators.affinity import affinity
 from cartcast.operators.events import distinct_keys
 from cartcast.operators.joins import grid, lookup_join, measured, spread
 from cartcast.schema import USER
+from cartcast.settings import DECAY_TIERS, DecayTiers
 
 
 @dataclasses.dataclass(frozen=True)
@@ -107,7 +109,9 @@ def mean_scores(log: DataFrame, model: FactorModel) -> DataFrame:
         distinct_keys(log, model.pair), model.products, [model.product_key], skewed_like=log
     )
     summed = F.array(*(F.sum(F.col("features")[position]) for position in range(model.rank)))
-    sums = touched.groupBy(*USER).agg(F.count("*").alias("scored"), summed.alias("product_features"))
+    sums = touched.groupBy(*USER).agg(
+        F.count("*").alias("scored"), summed.alias("product_features")
+    )
     return sums.join(model.user_vectors, USER).select(
         *USER, "user_features", "scored", (model.score() / F.col("scored")).alias("mean_score")
     )
@@ -128,11 +132,11 @@ def score_all_categories(log: DataFrame, catalog: DataFrame, model: FactorModel)
     )
 
 
-def audit_model(ratings: DataFrame, model: FactorModel) -> DataFrame:
-    """One row: how many of the affinities in `ratings` the model can score, and its `rmse`."""
+def audit_model(log: DataFrame, model: FactorModel, tiers: DecayTiers = DECAY_TIERS) -> DataFrame:
+    """One row: how many of the log's affinities the model can score, and its `rmse` on them."""
     has_user = F.col("user_features").isNotNull()
     has_product = F.col("product_features").isNotNull()
-    return _with_vectors(ratings, model, "left").agg(
+    return _with_vectors(affinity(log, model.pair, tiers), model, "left", log).agg(
         F.lit(model.product).alias("model"),
         F.count("*").alias("ratings"),
         F.count_if(~has_user).alias("unknown_user"),
@@ -148,7 +152,7 @@ def root_mean_square(error: Column) -> Column:
 
 
 def _with_vectors(
-    pairs: DataFrame, model: FactorModel, how: str, skewed_like: DataFrame | None = None
+    pairs: DataFrame, model: FactorModel, how: str, skewed_like: DataFrame | None
 ) -> DataFrame:
     like = pairs if skewed_like is None else skewed_like
     rows = lookup_join(pairs, model.product_vectors, [model.product_key], how, skewed_like=like)

@@ -43,7 +43,8 @@ def tune_category_model(
 
     grid = list(product(sorted(ranks), sorted(map(float, regularizations))))
     trials = [dataclasses.replace(DEFAULT_ALS, rank=rank, regularization=reg) for rank, reg in grid]
-    errors = concurrently(log.sparkSession, *(partial(_errors, training, unseen, t) for t in trials))
+    fits = (partial(_errors, training, unseen, settings) for settings in trials)
+    errors = concurrently(log.sparkSession, *fits)
 
     tested = [(e.test_rmse, point) for point, e in zip(grid, errors) if e.test_rmse is not None]
     _, best = min(tested, default=(None, None))

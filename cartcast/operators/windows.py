@@ -58,11 +58,13 @@ def pair_window_counts(log: DataFrame, starts: Sequence[date], end: date = TARGE
     """
     if not starts:
         return assign_windows(log, starts, end).groupBy(*WINDOW, *PAIR).agg(*count_behaviors())
-    each_window = [
-        F.struct(F.lit(start).alias("window_start"), *count_behaviors(F.col("event_time") >= midnight(start)))
-        for start in starts
-    ]
-    counts = through(log, end).groupBy(*PAIR).agg(F.array(*each_window).alias("windows"))
+
+    def counts_from(start: date) -> Column:
+        inside = F.col("event_time") >= midnight(start)
+        return F.struct(F.lit(start).alias("window_start"), *count_behaviors(inside))
+
+    each_window = F.array(*map(counts_from, starts)).alias("windows")
+    counts = through(log, end).groupBy(*PAIR).agg(each_window)
     rows = counts.select(*PAIR, F.inline("windows")).where(total_actions() > 0)
     return rows.select(*WINDOW, *PAIR, *per_behavior("n"))
 

@@ -4,3 +4,24 @@ Each takes a session and the folder of the tables, uses the default settings and
 DataFrame. Those that run a whole job write its output to a scratch folder. Beside each module,
 `*_sql` states the same results in DuckDB's SQL, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name."""
+    names = [info.name for info in pkgutil.iter_modules(__path__) if not info.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

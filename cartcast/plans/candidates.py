@@ -25,7 +25,8 @@ def eligible_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def restrict_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list entries whose item is in the catalog."""
     shop = Shop(spark, data_dir)
-    return candidates.restrict_to_catalog(candidates.list_entries(shop.candidate_lists), shop.catalog)
+    entries = candidates.list_entries(shop.candidate_lists)
+    return candidates.restrict_to_catalog(entries, shop.catalog)
 
 
 def exclude_purchased(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cartcast.sources.workspace import scratch_folder
 
 
 def predict_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the next day's likely purchases: catalog items carted but not bought in any window."""
+    """Publish the next day's likely purchases: catalog items left in the cart in any window."""
     shop = Shop(spark, data_dir)
     return prediction.predict_purchases(shop.log, shop.catalog, scratch_folder(spark, "prediction"))
 

@@ -70,14 +70,16 @@ BACKTEST_CART_RULE = _backtest(IN_CATALOG)
 BACKTEST_HOLDOUT_ITEMS = _backtest(f"item_id IN (SELECT item_id FROM {HOLDOUT})")
 
 ROLLING_CART_BACKTEST = f"""
-WITH trials AS (SELECT window_start AS holdout_day, unnest([1, 3, 7, 14]) AS lookback_days FROM {_DATES}),
+WITH trials AS (
+    SELECT window_start AS holdout_day, unnest([1, 3, 7, 14]) AS lookback_days FROM {_DATES}),
 listed AS (FROM behavior_log WHERE behavior IN (3, 4) AND {IN_CATALOG}),
 guess AS (
     SELECT holdout_day, lookback_days, user_id, item_id FROM trials JOIN listed
       ON event_time::DATE >= holdout_day - lookback_days AND event_time::DATE < holdout_day
     GROUP BY ALL HAVING {IS_OPEN}),
 bought AS (
-    SELECT DISTINCT event_time::DATE AS holdout_day, user_id, item_id FROM listed WHERE behavior = 4),
+    SELECT DISTINCT event_time::DATE AS holdout_day, user_id, item_id
+    FROM listed WHERE behavior = 4),
 counts AS (
     SELECT holdout_day, lookback_days, count(guess.user_id) AS predicted,
            count(bought.user_id) AS hits

@@ -8,7 +8,8 @@ DISTINCT_PAIRS = "SELECT DISTINCT user_id, item_id FROM behavior_log"
 
 LAST_ACTION = """
 SELECT user_id, item_id, behavior, event_time FROM behavior_log
-QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_time DESC, behavior DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, item_id ORDER BY event_time DESC, behavior DESC) = 1
 """
 
 EVENT_BOUNDARIES = """

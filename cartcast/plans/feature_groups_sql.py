@@ -29,9 +29,11 @@ AFTER_FIRST_BUY = """
     coalesce(count(*) - min(place) FILTER (behavior = 4), 0) AS events_after_first_buy"""
 
 USER_TOTALS = f"""(
-    SELECT user_id, {each_behavior(_ROWS + " AS total_{name}")} FROM behavior_log GROUP BY user_id)"""
+    SELECT user_id, {each_behavior(_ROWS + " AS total_{name}")}
+    FROM behavior_log GROUP BY user_id)"""
 ORDERED_LOG = """(
-    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_time, behavior) AS place
+    SELECT *, row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY event_time, behavior) AS place
     FROM behavior_log)"""
 
 

@@ -12,8 +12,9 @@ from cartcast.sources.workspace import scratch_folder
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog items of each user's best categories that clearly beat their mean."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "recommendations")
-    pairs = jobs.recommend_items(shop.log, shop.catalog, shop.category_model, shop.item_model, output)
-    return pairs.drop("mean_score")
+    return jobs.recommend_items(
+        shop.log, shop.catalog, shop.category_model, shop.item_model, output
+    ).drop("mean_score")
 
 
 def recommend_items_batched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ FROM ({SCORE_ALL_CATEGORIES}) WHERE NOT touched QUALIFY rank <= 10
 COLD_START_RECOMMENDATIONS = f"""
 WITH offered AS (
     SELECT DISTINCT user_id, item_id
-    FROM (SELECT DISTINCT user_id, category_id FROM behavior_log) JOIN item_catalog USING (category_id)
+    FROM (SELECT DISTINCT user_id, category_id FROM behavior_log)
+    JOIN item_catalog USING (category_id)
     WHERE user_id NOT IN (SELECT user_id FROM item_model_users)),
 sales AS (
     SELECT item_id, count(DISTINCT user_id) AS n FROM behavior_log WHERE behavior = 4 GROUP BY ALL)
@@ -45,7 +46,8 @@ FROM offered LEFT JOIN sales USING (item_id) QUALIFY rank <= 10
 """
 
 _EVERY_ITEM = f"""(
-    SELECT user_id, unnest((SELECT list(item_id) FROM item_model_items WHERE {IN_CATALOG})) AS item_id
+    SELECT user_id,
+           unnest((SELECT list(item_id) FROM item_model_items WHERE {IN_CATALOG})) AS item_id
     FROM item_model_users)"""
 TOP_CATALOG_ITEMS = f"""
 SELECT user_id, {_rank_by("score DESC, item_id")}, item_id, score

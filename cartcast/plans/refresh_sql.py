@@ -15,7 +15,8 @@ FROM {LOG_AND_DELIVERIES} GROUP BY user_id, item_id
 """
 
 REFRESH_USER_FEATURES = f"""
-SELECT user_id, {COUNTS}, {CONVERSION}, {INTENSITIES}, {FLAGS}, {REPEAT_BUY}, {recency("2014-12-19")}
+SELECT user_id, {COUNTS}, {CONVERSION}, {INTENSITIES}, {FLAGS}, {REPEAT_BUY},
+       {recency("2014-12-19")}
 FROM ({MERGE_BEHAVIOR_DELTA}) GROUP BY user_id
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import affinity, recommend, scoring
+from cartcast.operators import recommend, scoring
 from cartcast.operators.candidates import concat_results, filter_users
 from cartcast.schema import USER, USER_CATEGORY
 from cartcast.sources.shop import Shop
@@ -63,8 +63,5 @@ def expand_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the log each stored model can score, and how far off its scores are."""
     shop = Shop(spark, data_dir)
-    audits = (
-        scoring.audit_model(affinity.affinity(shop.log, model.pair), model)
-        for model in (shop.item_model, shop.category_model)
-    )
-    return concat_results(*audits)
+    models = (shop.item_model, shop.category_model)
+    return concat_results(*(scoring.audit_model(shop.log, model) for model in models))

@@ -1,6 +1,12 @@
 """The results of the scoring queries, stated in SQL."""
 
-from cartcast.plans.shared_sql import affinities, observed_scores, scores, top_categories, user_means
+from cartcast.plans.shared_sql import (
+    affinities,
+    observed_scores,
+    scores,
+    top_categories,
+    user_means,
+)
 
 SCORE_OBSERVED_ITEMS = f"FROM {observed_scores('item')}"
 

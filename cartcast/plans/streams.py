@@ -5,45 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.schema import BEHAVIOR_LOG, DELIVERIES, EVENT, TEXT_LINES
 from cartcast.sources.shop import Shop
 from cartcast.sources.workspace import scratch_folder
-from cartcast.streaming import aggregates, carts, ingestion, scoring
+from cartcast.streaming import aggregates, carts, routing, scoring
 
 
 def stream_behavior_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving behavior lines into a typed log divided by date, each line exactly once."""
     lines = Shop(spark, data_dir).stream("behavior_lines", TEXT_LINES)
-    return ingestion.load_behavior_lines(lines, scratch_folder(spark, "stream")).finish()
+    return routing.load_behavior_lines(lines, scratch_folder(spark, "stream")).wait()
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the delivered events that neither the stream nor the log has had before."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "stream")
     rows = shop.stream("behavior_delta", DELIVERIES)
-    return ingestion.pass_on_new_events(rows, shop.log, output).finish().select(*EVENT)
+    return routing.pass_on_new_events(rows, shop.log, output).wait().select(*EVENT)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert delivered rows that are more than a day late, and report on each delivery."""
     # The table's files needn't be in delivery order, so the backlog isn't cut between files.
     rows = Shop(spark, data_dir).stream("behavior_delta", DELIVERIES, bytes_per_batch=None)
-    return ingestion.divert_late_rows(rows, scratch_folder(spark, "stream")).finish()
+    return routing.divert_late_rows(rows, scratch_folder(spark, "stream")).wait()
 
 
 def stream_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's category affinities current while the log streams in."""
     rows = Shop(spark, data_dir).stream("behavior_log", BEHAVIOR_LOG)
-    return aggregates.maintain_category_affinity(rows, scratch_folder(spark, "stream")).finish()
+    return aggregates.maintain_category_affinity(rows, scratch_folder(spark, "stream")).wait()
 
 
 def stream_weekly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep behavior counts per category over sliding seven-day windows."""
     rows = Shop(spark, data_dir).stream("behavior_log", BEHAVIOR_LOG)
-    return aggregates.maintain_weekly_category_counts(rows, scratch_folder(spark, "stream")).finish()
+    output = scratch_folder(spark, "stream")
+    return aggregates.maintain_weekly_category_counts(rows, output).wait()
 
 
 def stream_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's de-duplicated counts, conversion and buyers current."""
     rows = Shop(spark, data_dir).stream("behavior_log", BEHAVIOR_LOG)
-    features = aggregates.maintain_item_features(rows, scratch_folder(spark, "stream")).finish()
+    features = aggregates.maintain_item_features(rows, scratch_folder(spark, "stream")).wait()
     return features.drop("buyer_count")
 
 
@@ -51,17 +52,17 @@ def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the live set of catalog items that sit in carts."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "stream")
     rows = shop.stream("behavior_log", BEHAVIOR_LOG)
-    return carts.maintain_open_carts(rows, shop.catalog, output).finish()
+    return carts.maintain_open_carts(rows, shop.catalog, output).wait()
 
 
 def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each cart until it is bought within 24 hours or counts as abandoned."""
     rows = Shop(spark, data_dir).stream("behavior_log", BEHAVIOR_LOG)
-    return carts.follow_carts(rows, scratch_folder(spark, "stream")).finish()
+    return carts.follow_carts(rows, scratch_folder(spark, "stream")).wait()
 
 
 def stream_score_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score delivered actions on catalog items and flag those that beat the user's mean."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "stream")
     rows = shop.stream("behavior_delta", DELIVERIES)
-    return scoring.score_actions(rows, shop.log, shop.catalog, shop.item_model, output).finish()
+    return scoring.score_actions(rows, shop.log, shop.catalog, shop.item_model, output).wait()

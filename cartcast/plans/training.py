@@ -43,7 +43,8 @@ def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store both models, and publish the two-stage recommendations they give."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "recommendations")
-    return jobs.recommend_items(shop.log, shop.catalog, *jobs.train_models(shop.log, output), output)
+    category_model, item_model = jobs.train_models(shop.log, output)
+    return jobs.recommend_items(shop.log, shop.catalog, category_model, item_model, output)
 
 
 def implicit_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,6 @@ USER_CATEGORY = ["user_id", "category_id"]
 # Log rows that agree in these columns are one event, whatever their geohash and category.
 EVENT = ["user_id", "item_id", "behavior", "event_time"]
 
-# How text files write the hour of an action.
-HOUR_FORMAT = "yyyy-MM-dd HH"
-
 BEHAVIOR_LOG = StructType(
     [
         StructField("user_id", LongType(), nullable=False),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 
-def build_session(app_name: str = "cartcast", config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Master and sizing come from `spark-submit`."""
     settings = {
         "spark.ui.enabled": "false",
@@ -49,7 +49,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that one fills the cores another leaves idle."""
+    """Submit independent Spark actions together, so that they fill each other's idle cores."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

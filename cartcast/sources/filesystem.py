@@ -40,6 +40,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it doesn't exist."""
         if not self.exists():
@@ -83,8 +86,7 @@ class Location:
         if len(filled) == 1:
             filled[0].rename(self)
         elif filled and can_splice:
-            filled[0]._splice(filled[1:])
-            filled[0].rename(self)
+            self._splice(filled)
         else:
             self._copy_from(filled)
 
@@ -93,6 +95,7 @@ class Location:
         paths = gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(parts))
         for position, part in enumerate(parts):
             paths[position] = part._path
+        self._fs.create(self._path, False).close()
         self._fs.concat(self._path, paths)
 
     def _copy_from(self, parts: Sequence[Location]) -> None:

@@ -76,6 +76,14 @@ def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     return _evaluate_once(typed, reason.alias("reason")).drop("width")
 
 
+def parse_strictly(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """The typed rows of all lines. A bad one fails the query, even if a filter would drop it."""
+    complaint = F.format_string("%s in %s: %s", "reason", "file_name", "line")
+    row = F.when(F.isnull("reason"), F.struct(*line_format.schema.names))
+    checked = row.otherwise(F.raise_error(complaint))
+    return parse_lines(lines, line_format).select(F.inline(F.array(checked)))
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of the good lines."""
     return parsed.where(F.isnull("reason")).drop("line", "reason")

@@ -3,20 +3,23 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.schema import DELIVERIES, TEXT_LINES
 from cartcast.sources.lines import (
     BEHAVIOR_LINES,
     CATALOG_LINES,
     LineFormat,
-    parse_lines,
+    parse_strictly,
     read_text_lines,
 )
 from cartcast.sources.tables import Table
 
 InputFormat = Literal["parquet", "csv"]
 
+# How much of a backlog one micro-batch of a stream takes on.
+BYTES_PER_BATCH = 16 << 30
+
 
 def read_behavior_log(
     spark: SparkSession, path: str, file_format: InputFormat = "parquet"
@@ -47,13 +50,24 @@ def read_lines(spark: SparkSession, path: str, file_format: InputFormat = "parqu
     return spark.read.schema(TEXT_LINES).parquet(path)
 
 
+def read_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Watch a folder for Parquet files. Without a batch size, a batch takes all that wait."""
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
+
+
 def _read(spark: SparkSession, path: str, file_format: str, line_format: LineFormat) -> DataFrame:
     columns = line_format.schema.names
     if file_format == "csv":
-        lines = spark.read.text(path).select("_metadata.file_path", F.col("value").alias("line"))
-        complaint = F.format_string("%s in %s: %s", "reason", "file_path", "line")
-        checked = F.isnull(F.assert_true(F.isnull("reason"), complaint))
-        return parse_lines(lines, line_format).where(checked).select(*columns)
+        lines = spark.read.text(path).select("_metadata.file_path", "value")
+        return parse_strictly(lines.toDF("file_name", "line"), line_format)
     if file_format != "parquet":
         raise ValueError(f"the format must be 'parquet' or 'csv', not {file_format!r}")
     table = Table(spark, path)

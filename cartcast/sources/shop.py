@@ -11,9 +11,6 @@ from cartcast.schema import CANDIDATE_LISTS
 from cartcast.sources import readers
 from cartcast.sources.models import read_factor_tables
 
-# How much of a backlog one micro-batch of a stream takes on.
-BYTES_PER_BATCH = 16 << 30
-
 
 @dataclass(frozen=True)
 class Shop:
@@ -51,20 +48,18 @@ class Shop:
 
     @cached_property
     def item_model(self) -> FactorModel:
-        users, items = self.path("item_model_users"), self.path("item_model_items")
-        return read_factor_tables(self.spark, users, items, "item_id")
+        tables = self.path("item_model_users"), self.path("item_model_items")
+        return read_factor_tables(self.spark, *tables, "item_id")
 
     @cached_property
     def category_model(self) -> FactorModel:
-        users, categories = self.path("category_model_users"), self.path("category_model_categories")
-        return read_factor_tables(self.spark, users, categories, "category_id")
+        tables = self.path("category_model_users"), self.path("category_model_categories")
+        return read_factor_tables(self.spark, *tables, "category_id")
 
     def stream(
-        self, table: str, schema: StructType, bytes_per_batch: int | None = BYTES_PER_BATCH
+        self, table: str, schema: StructType, bytes_per_batch: int | None = readers.BYTES_PER_BATCH
     ) -> DataFrame:
-        """Read a table as a stream of its files; `None` puts all that have arrived in one batch."""
-        reader = self.spark.readStream.schema(schema)
-        if bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        """Read a table as a stream of its files."""
         # A stream can't watch a single file by its name, but it can by a pattern that matches it.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        pattern = self.path("{" + table + "}")
+        return readers.read_stream(self.spark, pattern, schema, bytes_per_batch)

@@ -84,7 +84,7 @@ class Table:
         return table
 
     def exists(self) -> bool:
-        return bool(self._commit_files())
+        return self._root.is_folder() and bool(self._commit_files())
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""

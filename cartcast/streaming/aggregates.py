@@ -13,7 +13,7 @@ from cartcast.operators.windows import tally
 from cartcast.schema import CATEGORY, EVENT, ITEM, PAIR, USER_CATEGORY
 from cartcast.settings import DECAY_TIERS, DEFAULT_FEATURES, DecayTiers
 from cartcast.sources.tables import Table
-from cartcast.streaming.ingestion import append_new_events, event_table
+from cartcast.streaming.routing import append_new_events, event_table
 from cartcast.streaming.runner import RunningStream, append_once, run_batches, upsert_groups
 
 
@@ -40,7 +40,9 @@ def maintain_weekly_category_counts(
     return upsert_groups(counts, ["window_start", *CATEGORY], f"{output}/weekly_counts", interval)
 
 
-def maintain_item_features(rows: DataFrame, output: str, interval: str | None = None) -> RunningStream:
+def maintain_item_features(
+    rows: DataFrame, output: str, interval: str | None = None
+) -> RunningStream:
     """Keep each item's event counts, conversion and buyers in the table `item_features`.
 
     The tables `item_events` and `item_buyers` tell which events and buyers are new, and only those

@@ -15,7 +15,8 @@ from cartcast.sources.tables import Table
 from cartcast.streaming.runner import RunningStream, run_batches, upsert_groups
 
 OUTCOME_SCHEMA = (
-    "user_id bigint, item_id bigint, cart_time timestamp_ntz, buy_time timestamp_ntz, outcome string"
+    "user_id bigint, item_id bigint, cart_time timestamp_ntz, "
+    "buy_time timestamp_ntz, outcome string"
 )
 
 
@@ -42,8 +43,8 @@ def follow_carts(
     A cart is "converted" by a purchase within `patience`, "abandoned" once the stream's clock, its
     latest event time, has passed that, and "pending" until then. A late purchase corrects it.
     """
-    schema = StructType.fromDDL(OUTCOME_SCHEMA)
-    table = Table.ensure(rows.sparkSession, f"{output}/cart_outcomes", schema, key=[*PAIR, "cart_time"])
+    schema, key = StructType.fromDDL(OUTCOME_SCHEMA), [*PAIR, "cart_time"]
+    table = Table.ensure(rows.sparkSession, f"{output}/cart_outcomes", schema, key=key)
     deadline = F.col("cart_time") + F.lit(patience)
 
     # A pair's state is its distinct cart and purchase hours, which the calendar bounds. Other rows

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.functions.behaviors import sum_each
+from cartcast.operators.candidates import concat_results
 from cartcast.operators.events import (
     clustered_by_date,
     dedupe_events,
     observed_dates,
-    unseen_events,
+    on_days,
     with_event_date,
 )
+from cartcast.operators.joins import absent_rows
 from cartcast.schema import EVENT
 from cartcast.session import concurrently
 from cartcast.sources.lines import BEHAVIOR_LINES, bad_lines, good_rows, parse_lines
@@ -26,7 +28,9 @@ BY_DATE = ["event_date"]
 LATENESS_SCHEMA = "delivery_no int, cutoff timestamp_ntz, on_time bigint, late bigint"
 
 
-def load_behavior_lines(lines: DataFrame, output: str, interval: str | None = None) -> RunningStream:
+def load_behavior_lines(
+    lines: DataFrame, output: str, interval: str | None = None
+) -> RunningStream:
     """Append good lines to the table `log`, divided by date, and bad ones to `log_quarantine`."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, BEHAVIOR_LINES)
@@ -54,9 +58,8 @@ def append_new_events(table: Table, batch: DataFrame, batch_id: int, *known: Dat
     The table is that memory instead, and a batch reads only its own dates of it.
     """
     days = observed_dates(batch)
-    new = dedupe_events(batch)
-    for stored in (table.read(), *known):
-        new = unseen_events(new, stored, days)
+    seen = concat_results(*(on_days(log, days).select(*EVENT) for log in (table.read(), *known)))
+    new = absent_rows(dedupe_events(batch), seen, EVENT)
     append_once(table, clustered_by_date(new), batch_id)
 
 

@@ -30,7 +30,7 @@ class RunningStream:
     query: StreamingQuery
     table: Table
 
-    def finish(self) -> DataFrame:
+    def wait(self) -> DataFrame:
         """Wait until the stream has ended and return the table's rows."""
         self.query.awaitTermination()
         return self.table.read()

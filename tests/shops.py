@@ -157,7 +157,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     log += rng.sample(log, 200) + [log[0]] * 400
     delivered = [action() for _ in range(150)] + rng.sample(log, 40)
     delivered += [(999, 888, 3, None, 20, hour("12-19 10")), (999, 9, 3, None, 0, hour("11-10 10"))]
-    catalog = [(rng.choice(items[:25]), rng.choice([None, "x"]), group) for group in categories[:-8]]
+    catalog = [(rng.choice(items[:25]), rng.choice([None, "x"]), key) for key in categories[:-8]]
     catalog += [(items[0], f"place{n}", categories[0]) for n in range(60)] + catalog[:10]
     catalog += [(777, None, 5555), (778, None, 21), (779, "x", 21)]
     export = [*catalog[5:40], (777, None, 5555), (779, None, 21), (31337, "new", 22)]

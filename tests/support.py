@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from unittest import mock
 
@@ -13,6 +15,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from cartcast.plans import Query
+
 SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -40,6 +44,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(query: Query) -> str | None:
+    """The SQL that states a query's result, if the module beside it has any."""
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
+
+
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
@@ -54,8 +64,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
     """Compare two bags of rows. Floats may differ by the relative or absolute tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        same = got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
-        assert same, f"{got} instead of {wanted}"
+        close = (_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        assert got == wanted or all(close), f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:

@@ -77,7 +77,8 @@ def test_unknown_feature_options_are_refused(option):
 
 def test_user_features_count_distinct_events(example):
     table = features.user_features(example.log.union(example.log))
-    assert rows_of(table, "user_id", *per_behavior("n"), "intensity_view", "buy_rate", *RECENCY) == [
+    columns = ["user_id", *per_behavior("n"), "intensity_view", "buy_rate", *RECENCY]
+    assert rows_of(table, *columns) == [
         (1, 3, 1, 2, 3, 1.0, 0.33, 30, 0, 20, 30),
         (2, 0, 0, 3, 1, -1.0, 0.25, 30, 2, 28, 28),
         (3, 0, 0, 1, 2, -1.0, 0.67, 0, 0, 0, 0),

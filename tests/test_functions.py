@@ -16,14 +16,16 @@ def values(spark, rows, columns, expression):
 
 def test_ratios_are_exact_quotients_rounded_half_up(spark):
     a, b = F.col("id") % 200, (F.col("id") / 200).cast("long") + 1
-    for numerator, denominator, ratio in rows_of(spark.range(40_000).select(a, b, rounded_ratio(a, b))):
+    ratios = spark.range(40_000).select(a, b, rounded_ratio(a, b))
+    for numerator, denominator, ratio in rows_of(ratios):
         exact = Decimal(numerator) / Decimal(denominator)
         assert ratio == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 def test_an_undefined_ratio_is_null_or_the_marker(spark):
     ratio = rounded_ratio(F.lit(3), F.col("id"))
-    assert rows_of(spark.range(1).select(or_sentinel(ratio, None), or_sentinel(ratio, -1))) == [(None, -1.0)]
+    marked = spark.range(1).select(or_sentinel(ratio, None), or_sentinel(ratio, -1))
+    assert rows_of(marked) == [(None, -1.0)]
 
 
 def test_decay_tiers_include_their_whole_last_day(spark):

@@ -38,10 +38,10 @@ def test_the_export_file_is_in_position_order(awkward, output):
 
 def test_feature_tables_are_written_whole_as_single_files(spark, awkward, output):
     features.extract_feature_tables(awkward.log, output, single_file=True)
-    without_ratios = f"SELECT COLUMNS(lambda c: c NOT LIKE 'cross%') FROM ({features_sql.PAIR_FEATURES})"
+    without_ratios = "COLUMNS(lambda name: name NOT LIKE 'cross%')"
     for name, sql in {
         "pair_features": features_sql.PAIR_FEATURES,
-        "pair_counts": without_ratios,
+        "pair_counts": f"SELECT {without_ratios} FROM ({features_sql.PAIR_FEATURES})",
         "user_features": features_sql.USER_FEATURES,
         "item_features": features_sql.ITEM_FEATURES,
     }.items():
@@ -111,7 +111,8 @@ def test_a_stopped_daily_run_resumes_where_it_was(spark, awkward, output):
         WITH merged AS ({MERGE_CATALOG_EXPORT}), history AS (
             FROM (FROM {shared_sql.LOG_AND_DELIVERIES} UNION ALL BY NAME ({READ_BEHAVIOR_LOG}))
             WHERE event_time <= '2014-12-20')
-        FROM (WITH item_catalog AS (FROM merged) FROM {shared_sql.prediction("history", "2014-12-20")})"""
+        FROM (WITH item_catalog AS (FROM merged)
+              FROM {shared_sql.prediction("history", "2014-12-20")})"""
     assert_matches_sql(predicted.where("by_cart").select(*PAIR), from_all_inputs, awkward.folder)
     recommended = read_result(spark, f"{output}/2014-12-20/recommendations")
     assert rows_of(predicted.where("by_model"), *PAIR) == rows_of(recommended, *PAIR) != []

@@ -14,7 +14,8 @@ from tests.support import hour, rows_of
 
 
 def as_lines(spark, texts):
-    return spark.createDataFrame([("a.csv", n, text) for n, text in enumerate(texts, 1)], TEXT_LINES)
+    rows = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, TEXT_LINES)
 
 
 def test_bad_lines_are_set_aside_with_their_first_fault(spark, output):
@@ -27,8 +28,8 @@ def test_bad_lines_are_set_aside_with_their_first_fault(spark, output):
 
 
 def test_unusual_but_good_lines_are_kept_as_they_are(spark, output):
-    texts = ['007,999999999999999999,4, "Ab\t,0,2016-02-29 23,app,v2', "1,2,1,,3,2014-10-19 00,"] * 2
-    loaded = ingestion.load_behavior_lines(as_lines(spark, texts), output)
+    texts = ['007,999999999999999999,4, "Ab\t,0,2016-02-29 23,app,v2', "1,2,1,,3,2014-10-19 00,"]
+    loaded = ingestion.load_behavior_lines(as_lines(spark, texts * 2), output)
     assert [row[2:] for row in rows_of(loaded)] == [
         (7, 999999999999999999, 4, ' "Ab\t', 0, datetime(2016, 2, 29, 23)),
         (1, 2, 1, None, 3, hour("10-19 00")),

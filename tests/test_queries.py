@@ -1,42 +1,23 @@
 """Every ready-made query against the SQL that states its result."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-from cartcast import plans
-from tests.support import assert_matches_sql, physical_plan
-
-MODULES = {
-    module.name: importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-}
-
-
-def find_queries():
-    for module_name, module in MODULES.items():
-        if module_name.endswith("_sql"):
-            continue
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                yield query, getattr(MODULES.get(f"{module_name}_sql"), name.upper(), None)
-
+from cartcast.plans import all_queries
+from tests.support import assert_matches_sql, physical_plan, sql_of
 
-WITH_SQL = [pytest.param(query, sql, id=query.__name__) for query, sql in find_queries() if sql]
+WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample, query, sql):
-    assert_matches_sql(query(spark, sample.folder), sql, sample.folder)
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_matches_sql_on_the_sample(spark, sample, query):
+    assert_matches_sql(query(spark, sample.folder), sql_of(query), sample.folder)
 
 
 @pytest.mark.usefixtures("without_broadcast")
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query, sql):
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query):
     result = query(spark, awkward.folder)
     plan = physical_plan(result)
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
-    assert_matches_sql(result, sql, awkward.folder)
+    assert_matches_sql(result, sql_of(query), awkward.folder)

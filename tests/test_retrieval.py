@@ -45,9 +45,10 @@ def test_skipping_short_vectors_loses_no_winner(tastes, products, k):
     users = [(user, taste, excluded) for user, (taste, excluded) in enumerate(tastes)]
     table = pa.Table.from_pylist([dict(zip(USERS.names, user)) for user in users], USERS)
     matrix = np.array(list(products.values())).reshape(-1, 3)
+    factors = kernels.Factors(np.array(list(products), int), matrix)
     with mock.patch.object(kernels, "PRODUCTS_AT_ONCE", 4):
-        found = kernels.top_products(table, kernels.Factors(np.array(list(products), int), matrix), k)
-    assert sorted(tuple(row.values()) for row in found.to_pylist()) == brute_force(users, products, k)
+        found = kernels.top_products(table, factors, k).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == brute_force(users, products, k)
 
 
 @pytest.mark.parametrize("block_rows", [1000, 25], ids=["broadcast", "tiled"])

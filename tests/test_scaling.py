@@ -42,7 +42,8 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, facts, lookup):
 
 
 def test_only_heavy_keys_are_listed(facts):
-    assert rows_of(heavy_keys(facts, ["key"])) == [(0, 16)]
+    # 10,010 of 20,000 rows fill a little more than 16 of the 32 slices.
+    assert rows_of(heavy_keys(facts, ["key"])) == [(0, 17)]
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def test_window_audiences_are_within_five_percent(log):
 
 def test_item_audiences_are_within_five_percent(log):
     buyer = F.when(F.col("behavior") == 4, F.col("user_id"))
-    exact = log.groupBy("item_id").agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct(buyer))
-    for got, wanted in zip(rows_of(sketches.approx_item_audiences(log)), rows_of(exact), strict=True):
+    exact = log.groupBy("item_id").agg(F.count("*"), *map(F.count_distinct, ["user_id", buyer]))
+    estimated = sketches.approx_item_audiences(log)
+    for got, wanted in zip(rows_of(estimated), rows_of(exact), strict=True):
         assert got[:2] == wanted[:2]
         assert is_near(got[2], wanted[2], 0.05, 1)
         assert is_near(got[3], wanted[3], 0.05, min(1, wanted[3]))
@@ -53,7 +55,8 @@ def test_item_audiences_are_within_five_percent(log):
 
 def test_repeating_and_reordering_rows_changes_no_estimate(log):
     repeated = log.union(log).repartition(5)
-    for estimate in (sketches.approx_item_audiences, lambda rows: sketches.approx_audience_sizes(rows, STARTS)):
+    per_window = partial(sketches.approx_audience_sizes, starts=STARTS)
+    for estimate in (sketches.approx_item_audiences, per_window):
         assert rows_of(estimate(repeated).drop("n_rows")) == rows_of(estimate(log).drop("n_rows"))
 
 
@@ -76,7 +79,8 @@ def test_every_heavy_key_is_found_and_no_light_one(log):
     rows = rows_of(log, "user_id", "item_id", "category_id")
     exact = Counter(key for row in rows for key in zip(sketches.KEY_KINDS, row))
     found = rows_of(sketches.approx_heavy_keys(log.repartition(3)))
-    assert {key for key, count in exact.items() if count >= 0.002 * len(rows)} <= {row[:2] for row in found}
+    heavy = {key for key, count in exact.items() if count >= 0.002 * len(rows)}
+    assert heavy <= {row[:2] for row in found}
     for kind, key, estimate, total in found:
         assert total == len(rows)
         assert exact[kind, key] >= 0.001 * total

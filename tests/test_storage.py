@@ -28,10 +28,14 @@ def test_a_result_reads_back_unchanged(awkward, output, write, file_format):
     assert len(data_files(output)) == (1 if write is results.write_single_file else 3)
 
 
-@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copied", "spliced"])
+# Only the second of these file systems can splice files.
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
 def test_a_single_file_is_sorted_across_its_parts(spark, output, file_system):
     numbers = spark.range(-50, 950).repartition(4)
-    choice = {"fs.file.impl": f"org.apache.hadoop.fs.{file_system}", "fs.file.impl.disable.cache": "true"}
+    choice = {
+        "fs.file.impl": f"org.apache.hadoop.fs.{file_system}",
+        "fs.file.impl.disable.cache": "true",
+    }
     with configured(spark, KEEP_PARTITIONS | choice):
         results.write_single_file(numbers, output, order_by=["id"])
     [file] = data_files(output)
@@ -67,7 +71,7 @@ def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):
 
 def test_only_the_chosen_windows_are_scanned(spark, output):
     starts = [date(2014, 12, day) for day in (1, 8, 15)]
-    rows = spark.createDataFrame([(start, start.day) for start in starts], "window_start date, id long")
+    rows = spark.createDataFrame([(day, day.day) for day in starts], "window_start date, id long")
     results.write_partitioned(rows, output, ["window_start"])
     chosen = results.read_candidates(spark, output, starts[1:])
     assert sorted(rows_of(chosen)) == [(starts[1], 8), (starts[2], 15)]
@@ -154,7 +158,8 @@ def test_a_model_is_loaded_only_for_its_own_product(spark, example, output):
 
 
 def test_models_saved_by_spark_score_as_spark_does(spark, tmp_path):
-    ratings = spark.createDataFrame([(1, 7, 3.0), (1, 8, 1.0), (2, 7, 4.0)], "user int, item int, rating double")
+    rows = [(1, 7, 3.0), (1, 8, 1.0), (2, 7, 4.0)]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating double")
     pairs = ratings.selectExpr("bigint(user) AS user_id", "bigint(item) AS item_id")
     current = ALS(rank=3, maxIter=2, numUserBlocks=1, numItemBlocks=1).fit(ratings)
     current.save(str(tmp_path / "current"))

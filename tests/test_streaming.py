@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartcast.plans import streams_sql
+from cartcast.plans import streams_sql as expected
 from cartcast.schema import BEHAVIOR_LOG, DELIVERIES
+from cartcast.session import configured
 from cartcast.sources.tables import Table
-from cartcast.streaming import aggregates, carts, ingestion, scoring
+from cartcast.streaming import aggregates, carts, routing, scoring
 from tests.shops import SCHEMAS, awkward_tables, write_rows
 from tests.support import assert_matches_sql, hour, rows_of, sql_rows, stopping_at
 
@@ -36,33 +37,48 @@ def forget_last_batch(table):
         (commits / name).unlink(missing_ok=True)
 
 
-# Per job: the streamed table, the shop's other inputs, the expected result and its table count.
-JOBS = {
-    ingestion.load_behavior_lines: ("behavior_lines", [], streams_sql.STREAM_BEHAVIOR_FILES, 2),
-    ingestion.pass_on_new_events: ("behavior_delta", ["log"], streams_sql.STREAM_DEDUPE_EVENTS, 1),
-    ingestion.divert_late_rows: ("behavior_delta", [], streams_sql.STREAM_LATE_ROWS, 3),
-    aggregates.maintain_category_affinity: ("behavior_log", [], streams_sql.STREAM_CATEGORY_AFFINITY, 1),
-    aggregates.maintain_weekly_category_counts: ("behavior_log", [], streams_sql.STREAM_WEEKLY_CATEGORY_COUNTS, 1),
-    aggregates.maintain_item_features: ("behavior_log", [], streams_sql.STREAM_ITEM_FEATURES, 3),
-    carts.maintain_open_carts: ("behavior_log", ["catalog"], streams_sql.STREAM_OPEN_CARTS, 1),
-    carts.follow_carts: ("behavior_log", [], streams_sql.STREAM_CART_OUTCOMES, 1),
-    scoring.score_actions: ("behavior_delta", ["log", "catalog", "item_model"], streams_sql.STREAM_SCORE_ACTIONS, 1),
-}
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_order_batches_and_restarts_change_nothing(spark, awkward, tmp_path, output, job):
-    table, at_rest, sql, tables_written = JOBS[job]
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def case(job, sql, table="behavior_log", at_rest=(), tables_written=1):
+    return pytest.param(job, sql, table, at_rest, tables_written, id=job.__name__)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "table", "at_rest", "tables_written"),
+    [
+        case(routing.load_behavior_lines, expected.STREAM_BEHAVIOR_FILES, "behavior_lines", [], 2),
+        case(routing.pass_on_new_events, expected.STREAM_DEDUPE_EVENTS, "behavior_delta", ["log"]),
+        case(routing.divert_late_rows, expected.STREAM_LATE_ROWS, "behavior_delta", [], 3),
+        case(aggregates.maintain_category_affinity, expected.STREAM_CATEGORY_AFFINITY),
+        case(aggregates.maintain_weekly_category_counts, expected.STREAM_WEEKLY_CATEGORY_COUNTS),
+        case(aggregates.maintain_item_features, expected.STREAM_ITEM_FEATURES, tables_written=3),
+        case(carts.maintain_open_carts, expected.STREAM_OPEN_CARTS, at_rest=["catalog"]),
+        case(carts.follow_carts, expected.STREAM_CART_OUTCOMES),
+        case(
+            scoring.score_actions,
+            expected.STREAM_SCORE_ACTIONS,
+            "behavior_delta",
+            at_rest=["log", "catalog", "item_model"],
+        ),
+    ],
+)
+def test_order_batches_and_restarts_change_nothing(
+    spark, awkward, tmp_path, output, job, sql, table, at_rest, tables_written
+):
     rows = awkward_tables()[table]
     random.Random(3).shuffle(rows)
-    if job is ingestion.divert_late_rows:
+    if job is routing.divert_late_rows:
         rows.sort(key=lambda row: row[-1])
     third = len(rows) // 3
     inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS[table])
 
     def run():
         running = job(inbox.stream, *(getattr(awkward, name) for name in at_rest), output)
-        running.finish()
+        running.wait()
         return running.table
 
     inbox.deliver(rows[:third])
@@ -99,10 +115,10 @@ def test_late_rows_go_to_their_own_table(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path / "inbox", DELIVERIES)
     arrivals = [("12-10 05", 1), ("11-20 00", 1), ("12-09 05", 3), ("12-09 04", 3)]
     inbox.deliver([(1, 1, 1, None, 1, hour(time), number) for time, number in arrivals])
-    ingestion.divert_late_rows(inbox.stream, output).finish()
+    routing.divert_late_rows(inbox.stream, output).wait()
     assert rows_of(Table(spark, f"{output}/late").read(), "event_time") == [(hour("12-09 04"),)]
     assert Table(spark, f"{output}/on_time").read().count() == 3
 
     inbox.deliver([(1, 1, 1, None, 1, hour("12-11 00"), 2)])
     with pytest.raises(StreamingQueryException, match="delivery 2 arrived after delivery 3"):
-        ingestion.divert_late_rows(inbox.stream, output).finish()
+        routing.divert_late_rows(inbox.stream, output).wait()

@@ -1,6 +1,7 @@
 """Trained models: their fit, their ids, and the least-squares steps against plain NumPy."""
 
 import dataclasses
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -44,7 +45,8 @@ def refit(ratings, fixed):
 
 
 @pytest.mark.parametrize(
-    ("query", "product"), [(training.train_category_model, "category"), (training.train_item_model, "item")]
+    ("query", "product"),
+    [(training.train_category_model, "category"), (training.train_item_model, "item")],
 )
 def test_a_stored_model_fits_its_ratings(spark, sample, query, product):
     ratings = rows_of(affinity(sample.log, ["user_id", f"{product}_id"]))
@@ -61,8 +63,8 @@ def test_training_keeps_all_64_bits_and_is_repeatable(awkward):
     ratings = user_category_affinity(awkward.log)
     first = train_model(ratings, "category_id")
     second = train_model(ratings.repartition(3), "category_id")
-    assert rows_of(first.users, "user_id") == rows_of(ratings.select("user_id").distinct())
-    assert rows_of(first.products, "category_id") == rows_of(ratings.select("category_id").distinct())
+    for side, key in ((first.users, "user_id"), (first.products, "category_id")):
+        assert rows_of(side, key) == rows_of(ratings.select(key).distinct())
     again = vectors(second.users)
     for user, features in vectors(first.users).items():
         np.testing.assert_allclose(features, again[user], atol=1e-3)
@@ -92,7 +94,7 @@ def test_implicit_recommendations_beat_the_most_popular_categories(spark, sample
     touched = set(rows_of(sample.log, "user_id", "category_id"))
     users = {user for user, _ in touched}
     rows = rows_of(training.implicit_category_recommendations(spark, sample.folder))
-    assert sorted(row[:2] for row in rows) == [(u, rank) for u in sorted(users) for rank in range(1, 11)]
+    assert sorted(row[:2] for row in rows) == sorted(itertools.product(users, range(1, 11)))
     by_popularity = sum(count for _, count in Counter(c for _, c in touched).most_common(10))
     assert sum((user, category) in touched for user, _, category, _ in rows) > by_popularity
 
@@ -122,9 +124,9 @@ def test_recommendations_follow_from_the_saved_models(spark, awkward, output):
     expected = []
     for user, features in vectors(by_item.users).items():
         own = [row for row in log if row[0] == user]
-        best = sorted({row[2] for row in own}, key=lambda c: (-tastes[user] @ categories[c], c))[:100]
+        best = sorted({row[2] for row in own}, key=lambda c: (-tastes[user] @ categories[c], c))
         mean = np.mean([features @ items[item] for item in {row[1] for row in own}])
-        offered = {item for item, category in listings if category in best and item in items}
+        offered = {item for item, category in listings if category in best[:100] and item in items}
         scores = {item: float(features @ items[item]) for item in offered}
         expected += [(user, i, s, float(mean)) for i, s in scores.items() if s > 1.2 * mean]
     assert_same_rows(rows_of(result), expected)
@@ -185,8 +187,10 @@ def test_refinement_equals_ten_plain_iterations(spark, sample):
 @pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["broadcast", "joined"])
 def test_both_ways_of_refining_give_the_same_model(awkward, max_broadcast):
     ratings, stored = user_category_affinity(awkward.log), awkward.category_model
-    model = refinement.refine_category_model(ratings, stored, AlsSettings(iterations=2), max_broadcast)
+    settings = AlsSettings(iterations=2)
+    model = refinement.refine_category_model(ratings, stored, settings, max_broadcast)
     _, users, categories = alternate(rows_of(ratings), vectors(stored.products), 2)
     for actual, expected in ((vectors(model.users), users), (vectors(model.products), categories)):
         assert actual.keys() == expected.keys()
-        np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=1e-7)
+        for key, features in expected.items():
+            np.testing.assert_allclose(actual[key], features, atol=1e-7)
