@@ -50,9 +50,11 @@ def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> Pipel
     inputs = describe_pairs(log, catalog, day)
     examples = mark_bought(inputs, purchases(on_day(log, day)))
     examples = materialize(examples.withColumn("label", F.col("bought").cast("double")), "examples")
+    names = inputs.drop(*PAIR).columns
     if examples.isEmpty():
-        raise ValueError(f"no catalog item was touched before {day}, so there is nothing to learn")
-    names = [column for column in inputs.columns if column not in PAIR]
+        # Spark fits nothing to no rows. One blank row gives the model of a day without purchases.
+        blank = dict.fromkeys([*names, "label"], F.lit(0.0))
+        examples = log.sparkSession.range(1).withColumns(blank)
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
         LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=TOLERANCE),

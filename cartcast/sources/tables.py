@@ -168,6 +168,9 @@ class Table:
 
     def _scan(self, state: Commit, versions: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(DELETED, "boolean").add(VERSION, "long")
+        if not versions:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", str(self._root))
         return reader.parquet(*self._folders(versions))
 

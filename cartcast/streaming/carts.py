@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.functions.behaviors import is_behavior, time_of
+from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.carts import is_in_cart, last_cart_and_purchase
 from cartcast.operators.events import distinct_keys
+from cartcast.operators.joins import fits_broadcast
 from cartcast.schema import BUY, CART, ITEM, PAIR
-from cartcast.session import cached
 from cartcast.sources.tables import Table
-from cartcast.streaming.runner import RunningStream, run_batches, upsert_groups
+from cartcast.streaming.runner import RunningStream, run_batches
 
 OUTCOME_SCHEMA = (
     "user_id bigint, item_id bigint, cart_time timestamp_ntz, "
@@ -27,9 +28,18 @@ def maintain_open_carts(
 
     The state remembers bought pairs too, so a cart that arrives after its purchase stays closed.
     """
-    listed = rows.join(distinct_keys(catalog, ITEM), ITEM, "left_semi")
-    latest = last_cart_and_purchase(listed)
-    return upsert_groups(latest, PAIR, f"{output}/open_carts", interval, delete=~is_in_cart())
+    items = distinct_keys(catalog, ITEM)
+    if fits_broadcast(items):
+        # This only keeps the state small. A large catalog waits until the rows are reduced.
+        rows = rows.join(F.broadcast(items), ITEM, "left_semi")
+    latest = last_cart_and_purchase(rows)
+    table = Table.ensure(rows.sparkSession, f"{output}/open_carts", latest.schema, key=PAIR)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        listed = restrict_to_catalog(changed, catalog)
+        table.upsert(listed, delete=~is_in_cart(), batch_id=batch_id)
+
+    return run_batches(latest, update, table, interval, read_once=True)
 
 
 def follow_carts(
@@ -57,22 +67,21 @@ def follow_carts(
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            latest = changed.agg(F.max("latest").cast("string")).first()[0]
-            clock = max(filter(None, [latest, table.properties.get("clock")]), default=None)
-            overdue = deadline < F.lit(clock).cast("timestamp_ntz")
-
-            in_time = F.filter("buy_times", lambda time: time.between(F.col("cart_time"), deadline))
-            touched = changed.withColumn("cart_time", F.explode("cart_times")).select(
-                *PAIR, "cart_time", F.array_min(in_time).alias("buy_time")
-            )
-            expired = table.read().where((F.col("outcome") == "pending") & overdue).drop("outcome")
-            carts = touched.unionByName(expired.join(changed, PAIR, "left_anti"))
-            outcome = (
-                F.when(F.isnotnull("buy_time"), "converted")
-                .when(overdue, "abandoned")
-                .otherwise("pending")
-            )
-            table.upsert(carts.withColumn("outcome", outcome), batch_id=batch_id, clock=clock)
-
-    return run_batches(histories, update, table, interval)
+        latest = changed.agg(F.max("latest").cast("string")).first()[0]
+        clock = max(filter(None, [latest, table.properties.get("clock")]), default=None)
+        overdue = deadline < F.lit(clock).cast("timestamp_ntz")
+
+        in_time = F.filter("buy_times", lambda time: time.between(F.col("cart_time"), deadline))
+        touched = changed.withColumn("cart_time", F.explode("cart_times")).select(
+            *PAIR, "cart_time", F.array_min(in_time).alias("buy_time")
+        )
+        expired = table.read().where((F.col("outcome") == "pending") & overdue).drop("outcome")
+        carts = touched.unionByName(expired.join(changed, PAIR, "left_anti"))
+        outcome = (
+            F.when(F.isnotnull("buy_time"), "converted")
+            .when(overdue, "abandoned")
+            .otherwise("pending")
+        )
+        table.upsert(carts.withColumn("outcome", outcome), batch_id=batch_id, clock=clock)
+
+    return run_batches(histories, update, table, interval, read_once=True)

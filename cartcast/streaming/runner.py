@@ -7,14 +7,14 @@ with its rows, so a table that already has it is left alone.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartcast.session import configured
+from cartcast.session import cached, configured
 from cartcast.sources.tables import Table
 
 # Without a watermark, state grows with the number of keys. It has to live on disk, not on the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,39 +41,47 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     table: Table,
     interval: str | None,
+    *,
+    read_once: bool = False,
 ) -> RunningStream:
-    """Pass each micro-batch, or the groups it changed, to `handle`, which writes `table` last.
-
-    With an `interval` such as "1 minute" the stream runs until it is stopped. Without one it takes
-    in what has arrived and ends. The checkpoint lies inside the table's folder, so the two can't
-    get out of step.
+    """Start a stream that passes each micro-batch, or the groups it changed, to `handle`.
+
+    Args:
+        stream: The rows or the aggregate to follow.
+        handle: Takes a batch and its number. Its last write is to `table`, with that `batch_id`.
+        table: Its folder also holds the checkpoint, so the two can't get out of step.
+        interval: With a time such as "1 minute" the stream runs until it is stopped. With `None`
+            it takes in what has arrived and ends.
+        read_once: Cache each batch first. An aggregate's state is saved by reading its batch in
+            full, which a handler that joins the batch may do twice or, if a side is empty, never.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         if is_replay(table, batch_id):
-            # Spark saves the state of an aggregate only when its batch is read.
-            batch.write.format("noop").mode("append").save()
+            _read_in_full(batch)
+        elif read_once:
+            with cached(batch):
+                _read_in_full(batch)
+                handle(batch, batch_id)
         else:
             handle(batch, batch_id)
 
+    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_once).trigger(**trigger)
-    with configured(stream.sparkSession, STATE_SETTINGS):
+    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with configured(spark, unset):
         return RunningStream(writer.start(checkpointLocation=f"{table.path}/_checkpoint"), table)
 
 
 def upsert_groups(
-    aggregate: DataFrame,
-    key: Sequence[str],
-    path: str,
-    interval: str | None,
-    delete: Column | None = None,
+    aggregate: DataFrame, key: Sequence[str], path: str, interval: str | None
 ) -> RunningStream:
     """Mirror a streaming aggregate in a table by upserting the groups that each batch changes."""
     table = Table.ensure(aggregate.sparkSession, path, aggregate.schema, key=key)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, delete=delete, batch_id=batch_id)
+        table.upsert(changed, batch_id=batch_id)
 
     return run_batches(aggregate, upsert, table, interval)
 
@@ -87,3 +95,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 def is_replay(table: Table, batch_id: int) -> bool:
     """Whether the table already has the given micro-batch."""
     return batch_id <= table.properties.get("batch_id", -1)
+
+
+def _read_in_full(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("append").save()

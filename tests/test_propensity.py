@@ -36,12 +36,7 @@ def test_the_saved_model_needs_nothing_from_the_target_day(awkward, output):
         assert_same_rows(rows_of(again), rows_of(estimated), 1e-6)
 
 
-def test_a_day_without_purchases_gives_zero_probabilities(example, output):
-    log = example.log.where("behavior <> 4")
-    estimated = estimate_purchase_probabilities(log, example.catalog, output)
+@pytest.mark.parametrize("kept", ["behavior <> 4", "user_id = 3"], ids=["no buyer", "no history"])
+def test_without_purchases_to_learn_from_all_probabilities_are_zero(example, output, kept):
+    estimated = estimate_purchase_probabilities(example.log.where(kept), example.catalog, output)
     assert set(rows_of(estimated, "probability")) == {(0.0,)}
-
-
-def test_training_without_history_is_refused(example):
-    with pytest.raises(ValueError, match="nothing to learn"):
-        propensity.train_purchase_model(example.log.where("user_id = 3"), example.catalog, LAST_DAY)
