@@ -34,6 +34,10 @@ def _location(text: str) -> dict[str, Any]:
     return {"required": True, "metavar": "PATH", "help": text}
 
 
+def _day(text: str) -> dict[str, Any]:
+    return {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": text}
+
+
 def _value(kind: Callable[[str], Any], default: Any, text: str) -> dict[str, Any]:
     return {"type": kind, "default": default, "help": f"{text} (default: %(default)s)"}
 
@@ -56,7 +60,8 @@ OPTIONS = {
     "category-model": _location("a saved model, or its user and category tables") | {"nargs": "+"},
     "item-model": _location("a saved model, or its user and item tables") | {"nargs": "+"},
     "output": _location("the folder to write into"),
-    "holdout-day": {"required": True, "type": date.fromisoformat, "help": "the day to grade on"},
+    "holdout-day": _day("the day to grade on"),
+    "to-day": _day("the day to bring the outputs to"),
     "input-format": _choice(["parquet", "csv"], "the format of log and catalog"),
     "output-format": _choice(["parquet", "csv", "json"], "the format of the tables"),
     "day": _value(date.fromisoformat, settings.TARGET_DAY, "the day to predict"),
@@ -255,23 +260,23 @@ def refresh_affinity(inputs: Inputs, args: argparse.Namespace) -> None:
     refresh.refresh_affinity(inputs.log, inputs.deliveries, args.output, args.decay)
 
 
-@command("log deliveries output input-format as-of")
+@command("log deliveries output to-day input-format")
 def refresh_user_features(inputs: Inputs, args: argparse.Namespace) -> None:
     """Bring the stored user features forward with the deliveries."""
-    refresh.refresh_user_features(inputs.log, inputs.deliveries, args.output, args.as_of)
+    refresh.refresh_user_features(inputs.log, inputs.deliveries, args.output, args.to_day)
 
 
-@command("log deliveries catalog output input-format day")
+@command("log deliveries catalog output to-day input-format")
 def refresh_prediction(inputs: Inputs, args: argparse.Namespace) -> None:
     """Move the stored prediction to a new day and write what changed."""
     sources = (inputs.log, inputs.deliveries, inputs.catalog)
-    refresh.refresh_purchase_prediction(*sources, args.output, args.day)
+    refresh.refresh_purchase_prediction(*sources, args.output, args.to_day)
 
 
-@command("tables output day decay")
+@command("tables output to-day decay")
 def daily(inputs: Inputs, args: argparse.Namespace) -> None:
     """Load, merge, rebuild features, retrain and predict, resuming after a stop."""
-    DailyRun(Shop(inputs.spark, args.tables), args.output, args.day, args.decay).run()
+    DailyRun(Shop(inputs.spark, args.tables), args.output, args.to_day, args.decay).run()
 
 
 @command("source output interval")

@@ -14,9 +14,19 @@ def event_date(time: str = "event_time") -> Column:
     return F.col(time).cast("date")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. It is passed as text, since `lit` fails for a mistyped year such as 0214."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_any_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date column has one of the given values."""
+    return day.isin([date_literal(value) for value in days])
+
+
 def midnight(day: date) -> Column:
     """Hour 00 of `day`, as a constant that Spark can push into a scan."""
-    return F.lit(day).cast("timestamp_ntz")
+    return date_literal(day).cast("timestamp_ntz")
 
 
 def day_offset(time: str = "event_time", origin: date = PERIOD_START) -> Column:

@@ -23,9 +23,6 @@ WINNERS = pa.schema(
     [("user_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64()), ("rank", pa.int32())]
 )
 
-# Positions in a matrix of users by products, as their rows and their columns.
-Cells = tuple[np.ndarray, np.ndarray]
-
 
 class Factors(NamedTuple):
     """Ids and their features, one row each."""
@@ -38,7 +35,7 @@ class Factors(NamedTuple):
         """From rows that have an id as their first column, and `features`."""
         return cls(np.asarray(rows.column(0), dtype=np.int64), to_matrix(rows["features"], rank))
 
-    def take(self, rows: np.ndarray) -> "Factors":
+    def take(self, rows: np.ndarray | slice) -> "Factors":
         return Factors(self.ids[rows], self.features[rows])
 
     def to_table(self, key: str) -> pa.Table:
@@ -118,44 +115,46 @@ def top_products(users: pa.Table | pa.RecordBatch, products: Factors, k: int) ->
     the longest down, and a user drops out once the rest are too short to reach their k-th best.
     """
     user_ids, tastes = Factors.of(users, products.features.shape[1])
-    ids, features = products.take(np.argsort(-np.linalg.norm(products.features, axis=1)))
-    rows, columns = _contenders(tastes, features, _excluded_cells(users, ids), k)
-
-    # Adding the terms in order gives equal features equal scores, which a matrix product doesn't.
-    scores = sum(taste[rows] * feature[columns] for taste, feature in zip(tastes.T, features.T))
-    order = np.lexsort((ids[columns], -scores, rows))
-    ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
-    best = order[ranks <= k]
-    winners = [user_ids[rows[best]], ids[columns[best]], scores[best], ranks[ranks <= k]]
-    return pa.table(winners, schema=WINNERS)
-
-
-def _contenders(tastes: np.ndarray, features: np.ndarray, excluded: Cells, k: int) -> Cells:
-    """The (user, product) positions whose score is, up to rounding, among the user's `k` best."""
+    longest_first = products.take(np.argsort(-np.linalg.norm(products.features, axis=1)))
     reach = np.linalg.norm(tastes, axis=1)
-    slack = SLACK * reach * np.linalg.norm(features[:1])
-    best = np.full((len(tastes), k), -np.inf)
-    bar = best[:, 0] - slack
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for start in range(0, len(features), PRODUCTS_AT_ONCE):
-        active = np.flatnonzero(reach * np.linalg.norm(features[start]) >= bar)
+    slack = SLACK * reach * np.linalg.norm(longest_first.features[:1])
+    scores = np.full((len(tastes), k), -np.inf)
+    ids = np.zeros((len(tastes), k), np.int64)
+
+    for start in range(0, len(products.ids), PRODUCTS_AT_ONCE):
+        chunk = longest_first.take(slice(start, start + PRODUCTS_AT_ONCE))
+        active = np.flatnonzero(reach * np.linalg.norm(chunk.features[0]) + slack >= scores[:, -1])
         if not len(active):
             break
-        scores = tastes[active] @ features[start : start + PRODUCTS_AT_ONCE].T
-        hidden = np.isin(excluded[0], active) & ((excluded[1] - start) // PRODUCTS_AT_ONCE == 0)
-        scores[np.searchsorted(active, excluded[0][hidden]), excluded[1][hidden] - start] = -np.inf
-        best[active] = np.partition(np.hstack([best[active], scores]), -k)[:, -k:]
-        bar = best[:, 0] - slack
-        rows, columns = np.nonzero((scores >= bar[active, None]) & (scores > -np.inf))
-        found.append((active[rows], columns + start, scores[rows, columns]))
-    rows, columns, scores = map(np.concatenate, zip(*found))
-    still_good = scores >= bar[rows]
-    return rows[still_good], columns[still_good]
-
-
-def _excluded_cells(users: pa.Table | pa.RecordBatch, ids: np.ndarray) -> Cells:
-    if "excluded" not in users.column_names:
-        return np.empty(0, int), np.empty(0, int)
-    columns = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(ids))
-    rows = pc.filter(pc.list_parent_indices(users["excluded"]), pc.is_valid(columns))
+        estimates = tastes[active] @ chunk.features.T
+        if "excluded" in users.column_names:
+            estimates[_listed_cells(users["excluded"].take(active), chunk.ids)] = -np.inf
+        bar = np.partition(np.hstack([scores[active], estimates]), -k)[:, -k] - slack[active]
+        rows, columns = np.nonzero((estimates >= bar[:, None]) & (estimates > -np.inf))
+        # Added term by term, equal features give equal scores. A matrix product doesn't ensure it.
+        exact = sum(a[rows] * b[columns] for a, b in zip(tastes[active].T, chunk.features.T))
+        leaders = scores[active], ids[active]
+        scores[active], ids[active] = _challenge(*leaders, rows, exact, chunk.ids[columns])
+
+    rows, places = np.nonzero(scores > -np.inf)
+    winners = [user_ids[rows], ids[rows, places], scores[rows, places], places + 1]
+    return pa.table(winners, schema=WINNERS)
+
+
+def _challenge(
+    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, by: np.ndarray, by_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's leading scores and ids, after entering the scores `by` in the given `rows`."""
+    count, k = scores.shape
+    rows = np.concatenate([np.repeat(np.arange(count), k), rows])
+    scores, ids = np.concatenate([scores.ravel(), by]), np.concatenate([ids.ravel(), by_ids])
+    order = np.lexsort((ids, -scores, rows))
+    leading = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
+    return scores[leading], ids[leading]
+
+
+def _listed_cells(lists: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns, in a matrix of lists by `ids`, at which a list holds the id."""
+    columns = pc.index_in(pc.list_flatten(lists), pa.array(ids))
+    rows = pc.filter(pc.list_parent_indices(lists), pc.is_valid(columns))
     return np.asarray(rows, dtype=int), np.asarray(pc.drop_null(columns), dtype=int)

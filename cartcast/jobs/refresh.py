@@ -1,8 +1,9 @@
 """Keeping stored tables current as deliveries arrive.
 
 Each job builds its table from the log on its first run. The numbers of the applied deliveries are
-committed with the rows, so a delivery takes effect once, however often it is handed in. If several
-are waiting, they share one pass over the table, with the same result as one after the other.
+committed with the rows, so a delivery takes effect once, however often it is handed in; it must be
+complete the first time. If several are waiting, they share one pass over the table, with the same
+result as one after the other.
 """
 
 from datetime import date, timedelta
@@ -111,7 +112,8 @@ def refresh_purchase_prediction(
     """Move the table `current_prediction` to `day`; write and return `prediction_changes`.
 
     A new table holds what the log alone predicts for the day before. Only added and removed pairs
-    are written to it. Late rows can shift the window starts, so the rule runs over all rows again.
+    are written to it. Late rows can shift the window starts, so the rule runs over all rows again,
+    and `deliveries` must hold all deliveries so far.
     """
     spark, report = log.sparkSession, f"{output}/prediction_changes"
     table = Table.ensure(spark, f"{output}/current_prediction", log.select(*PAIR).schema, key=PAIR)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior
-from cartcast.functions.dates import event_date
+from cartcast.functions.dates import date_literal, event_date, is_any_of
 from cartcast.functions.ratios import f1, precision, recall
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.carts import (
@@ -25,7 +25,7 @@ from cartcast.operators.evaluation import count_hits, holdout_purchases, with_me
 from cartcast.operators.events import (
     before,
     observed_dates,
-    on_day,
+    on_days,
     purchases,
     through,
     with_deliveries,
@@ -74,10 +74,11 @@ def evaluate_prediction(
     There is a row per window, with its start as `scope`, and one with the scope "all" for the
     merged prediction. Only catalog items count, for the truth as well.
     """
-    truth = restrict_to_catalog(purchases(on_day(with_deliveries(log, deliveries), day)), catalog)
+    bought = purchases(on_days(with_deliveries(log, deliveries), [day]))
+    truth = restrict_to_catalog(bought, catalog)
     spans = restrict_to_catalog(open_spans(through(log, day)), catalog)
     starts = window_starts(log, stride)
-    covers = {start.isoformat(): is_open_from(F.lit(start)) for start in starts}
+    covers = {start.isoformat(): is_open_from(date_literal(start)) for start in starts}
     covers["all"] = is_open_from_any(starts)
 
     own_scopes = F.array(*(F.when(is_open, scope) for scope, is_open in covers.items()))
@@ -113,7 +114,7 @@ def rolling_cart_backtest(
         .withColumn("lookback_days", each_lookback)
         .withColumn("holdout_day", F.explode(_days_after("cart_day", reach)))
         .where(is_open_from(F.date_sub("holdout_day", F.col("lookback_days"))))
-        .where(F.col("holdout_day").isin(days))
+        .where(is_any_of(F.col("holdout_day"), days))
         .select(
             "holdout_day",
             "lookback_days",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.operators.events import distinct_keys, purchases, within_window
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.ranking import number_rows
-from cartcast.schema import ITEM, PAIR, USER
+from cartcast.schema import ITEM, PAIR
 
 LIST_ENTRY = ["list_name", *PAIR]
 
@@ -19,11 +19,6 @@ def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(rows, distinct_keys(catalog, ITEM), ITEM, "left_semi")
 
 
-def filter_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose user is in `users`, which may be any table with a `user_id`."""
-    return lookup_join(rows, distinct_keys(users, USER), USER, "left_semi")
-
-
 def exclude_purchased(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """The pairs that have no purchase in `log`."""
     return pairs.join(purchases(log), PAIR, "left_anti").select(*pairs.columns)

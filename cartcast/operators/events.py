@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior, time_of
-from cartcast.functions.dates import day_offset, event_date, midnight
+from cartcast.functions.dates import day_offset, event_date, is_any_of, midnight
 from cartcast.schema import BEHAVIORS, BUY, EVENT, PAIR
 from cartcast.settings import PERIOD_START
 
@@ -27,17 +27,13 @@ def through(log: DataFrame, day: date) -> DataFrame:
     return log.where(F.col("event_time") <= midnight(day))
 
 
-def on_day(log: DataFrame, day: date) -> DataFrame:
-    """The rows dated `day`."""
-    return before(since(log, day), day + timedelta(days=1))
-
-
 def on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows with one of the given dates. Other files and `event_date` folders are skipped."""
     if not days:
         return log.where(F.lit(False))
     day = F.col("event_date") if "event_date" in log.columns else event_date()
-    return before(since(log, min(days)), max(days) + timedelta(days=1)).where(day.isin(list(days)))
+    end = midnight(max(days)) + F.lit(timedelta(days=1))
+    return since(log, min(days)).where((F.col("event_time") < end) & is_any_of(day, days))
 
 
 def within_window(log: DataFrame, start: date, end: date) -> DataFrame:

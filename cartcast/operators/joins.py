@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.session import shuffle_partitions
 from cartcast.sources.workspace import materialize
 
-# A heavy key is cut into slices of at most this share of an average shuffle partition.
-SLICE_OF_PARTITION = 0.25
+# A heavy key is cut into slices, of which this many fit into an average shuffle partition.
+SLICES_PER_PARTITION = 4
 # How many members of a grid's second axis travel together in one array.
 GRID_BLOCK_ROWS = 4096
 
@@ -38,7 +39,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by their input and would leave the large output to a few. The
     keys are hashed so that Spark doesn't skip this step for rows already grouped by them.
     """
-    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*keys))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +50,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    slices = F.ceil(share * _shuffle_partitions(rows) / SLICE_OF_PARTITION).alias("_slices")
+    all_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
+    slices = F.ceil(share * all_slices).alias("_slices")
     return counts.select(*keys, slices).where(F.col("_slices") > 1)
 
 
@@ -129,7 +131,3 @@ def _salted_join(
     every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
     joined = sliced(facts, own_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how)
     return joined.drop("_slice")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from cartcast.operators.activity import COUNTS, behavior_counts
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.carts import is_in_cart
 from cartcast.operators.evaluation import mark_bought
-from cartcast.operators.events import before, on_day, purchases
+from cartcast.operators.events import before, on_days, purchases
 from cartcast.operators.examples import attach_features
 from cartcast.schema import BUY, CART, ITEM, PAIR, USER
 from cartcast.sources.workspace import materialize
@@ -48,7 +48,7 @@ def describe_pairs(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
 def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> PipelineModel:
     """Fit a logistic regression to which of the pairs known before `day` were bought on it."""
     inputs = describe_pairs(log, catalog, day)
-    examples = mark_bought(inputs, purchases(on_day(log, day)))
+    examples = mark_bought(inputs, purchases(on_days(log, [day])))
     examples = materialize(examples.withColumn("label", F.col("bought").cast("double")), "examples")
     names = inputs.drop(*PAIR).columns
     if examples.isEmpty():

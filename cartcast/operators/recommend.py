@@ -97,8 +97,7 @@ def score_shortlist(users: DataFrame, offers: DataFrame, item_model: FactorModel
     So every pair comes once, and the candidates need no shuffle to make them distinct.
     """
     entries = (
-        spread(users, USER)
-        .select("*", _each_category())
+        users.select("*", _each_category())
         .withColumn("better_categories", F.slice("categories", 1, F.col("place")))
         .withColumn("category_rank", F.col("place") + 1)
         .drop("categories", "place")
@@ -116,7 +115,7 @@ def scored_candidates(
     k: int = TOP_CATEGORIES,
 ) -> DataFrame:
     """Both stages, before any threshold."""
-    users = shortlist(log, category_model, item_model, k)
+    users = spread(shortlist(log, category_model, item_model, k), USER)
     return score_shortlist(users, catalog_offers(catalog, item_model), item_model)
 
 

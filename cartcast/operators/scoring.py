@@ -156,4 +156,7 @@ def _with_vectors(
 ) -> DataFrame:
     like = pairs if skewed_like is None else skewed_like
     rows = lookup_join(pairs, model.product_vectors, [model.product_key], how, skewed_like=like)
+    if model.product == "category":
+        # With a row per category no user is heavy, and the rows end up grouped for ranking.
+        return rows.join(model.user_vectors, USER, how)
     return lookup_join(rows, model.user_vectors, USER, how, skewed_like=like)

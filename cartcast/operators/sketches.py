@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior
-from cartcast.functions.dates import event_date
+from cartcast.functions.dates import date_literal, event_date
 from cartcast.operators.events import through
 from cartcast.operators.windows import WINDOW, in_windows
 from cartcast.schema import BUY, CATEGORY, ITEM
@@ -31,8 +31,8 @@ def approx_audience_sizes(
     the sketches of the shorter ones.
     """
     shortest = F.lit(None).cast("date")
-    for start in sorted(starts):
-        shortest = F.when(event_date() >= F.lit(start), F.lit(start)).otherwise(shortest)
+    for start in map(date_literal, sorted(starts)):
+        shortest = F.when(event_date() >= start, start).otherwise(shortest)
     segments = (
         through(log, end)
         .groupBy(shortest.alias("segment"), "behavior")

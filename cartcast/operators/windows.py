@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import count_behaviors, is_behavior, per_behavior
-from cartcast.functions.dates import date_array, event_date, midnight
+from cartcast.functions.dates import date_array, date_literal, event_date, midnight
 from cartcast.functions.features import total_actions
 from cartcast.operators.events import observed_dates, through
 from cartcast.schema import BUY, CART, PAIR, USER
@@ -61,7 +61,7 @@ def pair_window_counts(log: DataFrame, starts: Sequence[date], end: date = TARGE
 
     def counts_from(start: date) -> Column:
         inside = F.col("event_time") >= midnight(start)
-        return F.struct(F.lit(start).alias("window_start"), *count_behaviors(inside))
+        return F.struct(date_literal(start).alias("window_start"), *count_behaviors(inside))
 
     each_window = F.array(*map(counts_from, starts)).alias("windows")
     counts = through(log, end).groupBy(*PAIR).agg(each_window)

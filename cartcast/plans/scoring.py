@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators import recommend, scoring
-from cartcast.operators.candidates import concat_results, filter_users
+from cartcast.operators.candidates import concat_results
 from cartcast.schema import USER, USER_CATEGORY
 from cartcast.sources.shop import Shop
 
@@ -27,7 +27,7 @@ def score_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category scores of the recipients of the mailing."""
     shop = Shop(spark, data_dir)
     recipients = shop.candidate_lists.where(F.col("list_name") == MAILING_LIST)
-    return filter_users(scoring.score_observed(shop.log, shop.category_model), recipients)
+    return scoring.score_observed(shop.log, shop.category_model.for_users(recipients))
 
 
 def score_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:

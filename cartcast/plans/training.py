@@ -13,7 +13,7 @@ from cartcast.operators import least_squares, refinement, tuning
 from cartcast.operators.affinity import user_category_affinity, user_item_affinity
 from cartcast.operators.candidates import concat_results
 from cartcast.operators.evaluation import mark_bought
-from cartcast.operators.events import on_day, purchases, with_deliveries
+from cartcast.operators.events import on_days, purchases, with_deliveries
 from cartcast.operators.retrieval import best_products
 from cartcast.operators.scoring import score_pairs
 from cartcast.operators.training import TrainingSet, describe_model, train_model
@@ -90,7 +90,7 @@ def learn_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known catalog pair's chance of a purchase on the target day, and what then happened."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "propensity")
     probabilities = estimate_purchase_probabilities(shop.log, shop.catalog, output)
-    bought = purchases(on_day(with_deliveries(shop.log, shop.deliveries), TARGET_DAY))
+    bought = purchases(on_days(with_deliveries(shop.log, shop.deliveries), [TARGET_DAY]))
     return mark_bought(probabilities, bought)
 
 

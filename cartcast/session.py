@@ -22,6 +22,11 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartcast.functions.dates import is_any_of
 from cartcast.sources.filesystem import Location
 
 MANIFEST = "_result.json"
@@ -112,7 +113,7 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
 
 def read_candidates(spark: SparkSession, path: str, starts: Sequence[date]) -> DataFrame:
     """Read the chosen windows of a result divided by `window_start`; the rest isn't scanned."""
-    return read_result(spark, path).where(F.col("window_start").isin(list(starts)))
+    return read_result(spark, path).where(is_any_of(F.col("window_start"), starts))
 
 
 def _manifest(

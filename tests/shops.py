@@ -128,6 +128,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     edges = ["11-18 00", "11-27 23", "11-28 00", "12-07 23", "12-08 00", "12-08 23", "12-09 00"]
     edges += ["12-17 00", "12-17 23", "12-18 00", "12-18 01", "12-19 00", "12-19 01", "12-20 00"]
     times = [*map(hour, [*edges, "10-18 23", "10-19 00"]), datetime(2015, 1, 2, 3)]
+    times += [datetime(214, 12, 1, 10), datetime(9999, 12, 31, 23)]
 
     def action() -> tuple:
         user = users[0] if rng.random() < 1 / 3 else rng.choice(users)
@@ -182,5 +183,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def _field(value) -> str:
     if isinstance(value, datetime):
-        return f"{value:%Y-%m-%d %H}"
+        return value.isoformat(" ", "hours")
     return "" if value is None else str(value)

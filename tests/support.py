@@ -35,15 +35,6 @@ def hour(text: str) -> datetime:
     return datetime.strptime(f"2014-{text}", "%Y-%m-%d %H")
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table in the folder."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-    return connection
-
-
 def sql_of(query: Query) -> str | None:
     """The SQL that states a query's result, if the module beside it has any."""
     module = f"{query.__module__}_sql"
@@ -51,7 +42,13 @@ def sql_of(query: Query) -> str | None:
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    return connect(data_dir).sql(sql).fetchall()
+    """Run SQL in an in-memory DuckDB that has a view for each table in the folder."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                files = f"{table}/*.parquet" if table.is_dir() else table
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+        return connection.sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -21,3 +21,23 @@ def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query):
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
     assert_matches_sql(result, sql_of(query), awkward.folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_prediction_run",
+        "category_preferences",
+        "learn_purchase_probability",
+        "refine_category_model",
+        "recommend_items_batched",
+        "top_catalog_items",
+        "select_cart_windows",
+        "pair_window_counts",
+        "union_candidates",
+        "stream_cart_outcomes",
+        "stream_item_features",
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, empty, name):
+    assert all_queries()[name](spark, empty.folder).isEmpty()
