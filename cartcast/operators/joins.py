@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.session import shuffle_partitions
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 # A heavy key is cut into slices, of which this many fit into an average shuffle partition.
 SLICES_PER_PARTITION = 4
@@ -19,10 +19,15 @@ SLICES_PER_PARTITION = 4
 GRID_BLOCK_ROWS = 4096
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of `rows`: that of the files for a scan, and generous after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:

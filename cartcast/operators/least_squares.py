@@ -17,7 +17,7 @@ from cartcast.operators.joins import lookup_join
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import USER
 from cartcast.settings import DEFAULT_ALS, AlsSettings
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 
 def fit_users(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> DataFrame:

@@ -19,7 +19,7 @@ from cartcast.operators.evaluation import mark_bought
 from cartcast.operators.events import before, on_days, purchases
 from cartcast.operators.examples import attach_features
 from cartcast.schema import BUY, CART, ITEM, PAIR, USER
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 # Recency enters as a signal that halves after each of these numbers of hours.
 HALF_LIVES = (6, 24, 96)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

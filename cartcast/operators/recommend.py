@@ -20,8 +20,6 @@ from cartcast.operators.scoring import FactorModel, mean_scores, score_observed,
 from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.settings import DEFAULT_MEAN_SCORE, LIFT, TOP_CATEGORIES, USER_BATCHES
 
-LIST_COLUMNS = ["categories", "scores"]
-
 
 def rank_categories(scores: DataFrame) -> DataFrame:
     """Add each category's `rank` among its user's, best score first; ties go to the lower id."""
@@ -45,7 +43,7 @@ def category_lists(
     if limit is not None:
         entries = F.slice(entries, 1, limit)
     lists = scores.groupBy(*USER).agg(entries.alias("entries"))
-    return lists.select(*USER, "entries.category_id", "entries.score").toDF(*USER, *LIST_COLUMNS)
+    return lists.selectExpr(*USER, "entries.category_id AS categories", "entries.score AS scores")
 
 
 def category_rows(lists: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cartcast.operators.least_squares import refit_products, refit_users
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import CATEGORY, USER
 from cartcast.settings import DEFAULT_ALS, AlsSettings
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 MAX_BROADCAST_CATEGORIES = 20_000
 

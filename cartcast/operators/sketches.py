@@ -30,9 +30,9 @@ def approx_audience_sizes(
     Each row enters only the sketch of the shortest window that holds it, and longer windows merge
     the sketches of the shorter ones.
     """
-    shortest = F.lit(None).cast("date")
-    for start in map(date_literal, sorted(starts)):
-        shortest = F.when(event_date() >= start, start).otherwise(shortest)
+    latest_first = map(date_literal, sorted(starts, reverse=True))
+    holding = (F.when(event_date() >= start, start) for start in latest_first)
+    shortest = F.coalesce(*holding, F.lit(None).cast("date"))
     segments = (
         through(log, end)
         .groupBy(shortest.alias("segment"), "behavior")

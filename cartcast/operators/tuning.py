@@ -16,7 +16,7 @@ from cartcast.operators.training import TrainingSet
 from cartcast.schema import USER_CATEGORY
 from cartcast.session import concurrently
 from cartcast.settings import DECAY_TIERS, DEFAULT_ALS, AlsSettings, DecayTiers
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 TRIAL_SCHEMA = (
     "rank int, regularization double, train_ratings bigint, test_ratings bigint, "

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs.features import publish_affinity
 from cartcast.operators import affinity, recommend
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def user_item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cartcast.jobs.prediction import export_candidates
 from cartcast.operators import candidates, recommend, scoring
 from cartcast.settings import RECENT_START, TARGET_DAY
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

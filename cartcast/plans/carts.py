@@ -8,7 +8,7 @@ from cartcast.operators import carts, events, windows
 from cartcast.schema import BUY, CART, EVENT
 from cartcast.settings import RECENT_START, TARGET_DAY
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def predict_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

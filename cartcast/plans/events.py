@@ -6,7 +6,7 @@ from cartcast.jobs.features import export_audiences
 from cartcast.operators import events, journeys, profiles
 from cartcast.schema import PAIR
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cartcast.jobs import features as jobs
 from cartcast.operators import examples, features
 from cartcast.sources.results import write_result
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def extract_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:

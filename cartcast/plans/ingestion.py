@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs import ingestion, prediction
 from cartcast.sources.lines import validate_files
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def read_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cartcast.jobs import recommendation as jobs
 from cartcast.operators import carts, recommend
 from cartcast.operators.retrieval import best_products
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.schema import BEHAVIOR_LOG, DELIVERIES, EVENT, TEXT_LINES
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
 from cartcast.streaming import aggregates, carts, routing, scoring
+from cartcast.workspace import scratch_folder
 
 
 def stream_behavior_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from cartcast.schema import USER
 from cartcast.session import concurrently
 from cartcast.settings import DEFAULT_ALS, TARGET_DAY
 from cartcast.sources.shop import Shop
-from cartcast.sources.workspace import scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

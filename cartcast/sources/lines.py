@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cartcast.operators.joins import lookup_join
 from cartcast.schema import BEHAVIOR_LOG, ITEM_CATALOG
-from cartcast.sources.workspace import materialize
+from cartcast.workspace import materialize
 
 ORIGIN = ["file_name", "line_no"]
 TOO_SHORT = "too_short"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.filesystem import Location
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import factor_schema
 from cartcast.settings import DEFAULT_ALS
-from cartcast.sources.filesystem import Location
 from cartcast.sources.results import is_result, read_manifest, read_result, write_result
 
 # Where Spark's own model formats keep the user and product factors: `ALSModel`, and the older

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartcast.filesystem import Location
 from cartcast.functions.dates import is_any_of
-from cartcast.sources.filesystem import Location
 
 MANIFEST = "_result.json"
 PREVIOUS = "_previous"

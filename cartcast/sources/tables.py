@@ -16,27 +16,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.operators.joins import matching_rows
-from cartcast.sources.filesystem import Location
+from cartcast.filesystem import Location
+from cartcast.operators.joins import estimated_bytes, matching_rows
 
 COMMITS = "_commits"
 VERSION = "version"
 DELETED = "_deleted"
-# Once this many upserts have piled up, they are folded into the table's base rows.
+# Once this many upserts have piled up, they are merged, so that reading stays cheap.
 MAX_PENDING_UPSERTS = 16
 
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
-    """The state of a table after one write."""
+    """The state of a table after one write: its base rows, overridden by its upserts in order."""
 
-    version: int
     schema: dict[str, Any]
     key: list[str]
     partition_by: list[str]
-    base_versions: list[int]
-    upsert_versions: list[int]
-    properties: dict[str, Any]
+    version: int = 0
+    base_versions: Sequence[int] = ()
+    upsert_versions: Sequence[int] = ()
+    last_append: int | None = None
+    properties: dict[str, Any] = dataclasses.field(default_factory=dict)
 
 
 class Table:
@@ -64,7 +65,7 @@ class Table:
         """Open the table at `path`, creating it empty if there is none. Upserts need a `key`."""
         table = cls(spark, path)
         if not table.exists():
-            table._commit(Commit(0, schema.jsonValue(), list(key), list(partition_by), [], [], {}))
+            table._commit(Commit(schema.jsonValue(), list(key), list(partition_by)))
         return table
 
     @classmethod
@@ -107,14 +108,15 @@ class Table:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that have one of the given keys."""
         state = self._current()
-        history = self._scan(state, state.base_versions + state.upsert_versions)
+        history = self._scan(state, [*state.base_versions, *state.upsert_versions])
         found = matching_rows(history, keys, state.key)
         return _surviving(found, state.key).select(*_columns(state))
 
     def last_appended(self) -> DataFrame:
-        """The rows of the latest `append` or `replace`."""
+        """The rows of the latest `append`."""
         state = self._current()
-        return self._scan(state, state.base_versions[-1:]).select(*_columns(state))
+        versions = [] if state.last_append is None else [state.last_append]
+        return self._scan(state, versions).select(*_columns(state))
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make `rows` the whole content of the table."""
@@ -127,7 +129,7 @@ class Table:
             raise ValueError(f"{self._root} has a key; upsert into it instead")
         state = self._write(rows, properties)
         versions = [*state.base_versions, state.version]
-        self._commit(dataclasses.replace(state, base_versions=versions))
+        self._commit(dataclasses.replace(state, base_versions=versions, last_append=state.version))
 
     def upsert(self, rows: DataFrame, *, delete: Column | None = None, **properties: Any) -> None:
         """Insert or update `rows`, one per key. Rows for which `delete` holds are taken out."""
@@ -142,7 +144,7 @@ class Table:
         versions = [*state.upsert_versions, state.version]
         self._commit(dataclasses.replace(state, upsert_versions=versions))
         if len(versions) >= MAX_PENDING_UPSERTS:
-            self.compact()
+            self._merge_upserts()
 
     def compact(self) -> None:
         """Rewrite the current rows as one version with files of a sensible size."""
@@ -151,10 +153,20 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer need, for the owner's housekeeping."""
         state = self._current()
-        needed = {*state.base_versions, *state.upsert_versions}
+        needed = {*state.base_versions, *state.upsert_versions, state.last_append}
         stale = [n for n in self._written_versions() if n < state.version and n not in needed]
         return self._folders(stale)
 
+    def _merge_upserts(self) -> None:
+        """Make one upsert of all. The base rows are rewritten only once the upserts rival them."""
+        state = self._current()
+        changes = self._scan(state, state.upsert_versions)
+        if estimated_bytes(changes) > estimated_bytes(self._scan(state, state.base_versions)) / 2:
+            self.compact()
+        else:
+            state = self._write(_newest(changes, state.key), {}, F.col(DELETED))
+            self._commit(dataclasses.replace(state, upsert_versions=[state.version]))
+
     def _write(
         self, rows: DataFrame, properties: dict[str, Any], delete: Column | None = None
     ) -> Commit:
@@ -199,8 +211,11 @@ def _columns(state: Commit) -> list[str]:
     return StructType.fromJson(state.schema).names
 
 
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(VERSION))
+    return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+
 def _surviving(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest version of each key, unless that version deletes it."""
-    newest_first = Window.partitionBy(*key).orderBy(F.desc(VERSION))
-    newest = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    return newest.where(~F.col(DELETED).eqNullSafe(True)).drop("_age")
+    return _newest(versions, key).where(~F.col(DELETED).eqNullSafe(True)).drop("_age")

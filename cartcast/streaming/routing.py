@@ -1,10 +1,12 @@
 """Streams that sort arriving rows into tables: good from bad, new from known, on time from late."""
 
+from __future__ import annotations
+
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,12 +95,8 @@ def divert_late_rows(
     report = Table.ensure(spark, f"{output}/lateness", schema)
 
     def divert(batch: DataFrame, batch_id: int) -> None:
-        progress = _Progress(**report.properties.get("progress", {}))
-        earlier = F.when(F.lit(False), None)
-        for number, time in sorted(batch.groupBy("delivery_no").agg(F.max("event_time")).collect()):
-            progress = progress.advance(number, time)
-            earlier = earlier.when(F.col("delivery_no") == number, progress.latest_before)
-        rows = batch.withColumn("cutoff", earlier.cast("timestamp_ntz") - F.lit(allowed_delay))
+        progress, latest_before = _Progress(**report.properties.get("progress", {})).after(batch)
+        rows = batch.withColumn("cutoff", latest_before - F.lit(allowed_delay))
         is_late = (F.col("event_time") < F.col("cutoff")).eqNullSafe(True)
         concurrently(
             spark,
@@ -123,7 +121,15 @@ class _Progress:
     latest_before: str | None = None
     latest: str | None = None
 
-    def advance(self, delivery_no: int, latest_row: datetime) -> "_Progress":
+    def after(self, batch: DataFrame) -> tuple[_Progress, Column]:
+        """The progress after a batch, and for its rows the latest time of earlier deliveries."""
+        progress, cases = self, []
+        for number, time in sorted(batch.groupBy("delivery_no").agg(F.max("event_time")).collect()):
+            progress = progress._advance(number, time)
+            cases.append(F.when(F.col("delivery_no") == number, progress.latest_before))
+        return progress, F.coalesce(*cases, F.lit(None)).cast("timestamp_ntz")
+
+    def _advance(self, delivery_no: int, latest_row: datetime) -> _Progress:
         if self.delivery_no is not None and delivery_no < self.delivery_no:
             raise ValueError(f"delivery {delivery_no} arrived after delivery {self.delivery_no}")
         before = self.latest_before if delivery_no == self.delivery_no else self.latest

@@ -1,6 +1,7 @@
 """Scoring actions as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.operators.joins import lookup_join
@@ -9,8 +10,8 @@ from cartcast.operators.scoring import FactorModel, mean_scores
 from cartcast.schema import EVENT, ITEM, USER
 from cartcast.settings import LIFT
 from cartcast.sources.tables import Table
-from cartcast.sources.workspace import materialize
 from cartcast.streaming.runner import RunningStream, append_once, run_batches
+from cartcast.workspace import materialize
 
 SCORED_SCHEMA = (
     "user_id bigint, item_id bigint, behavior int, event_time timestamp_ntz, "
@@ -39,7 +40,10 @@ def score_actions(
     table = Table.ensure(rows.sparkSession, f"{output}/scored_actions", schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        joined = lookup_join(lookup_join(batch, items, ITEM), users, USER, skewed_like=batch)
+        # Every copy of a row is scored. Telling them apart lets a salted join spread them out.
+        joined = batch.withColumn("copy", F.monotonically_increasing_id())
+        joined = lookup_join(joined, items, ITEM, skewed_like=batch)
+        joined = lookup_join(joined, users, USER, skewed_like=batch)
         scored = joined.select("*", item_model.score()).withColumn("above_mean", beats_mean(lift))
         append_once(table, scored, batch_id)
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.sources.filesystem import Location
+from cartcast.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

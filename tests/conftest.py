@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # On inputs this small, the JVM's optimizing compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # These three only trim fixed costs, which dominate on inputs this small.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
@@ -47,6 +47,12 @@ def sample(spark):
     return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def small_sample(spark):
+    """A realistic shop with 6,000 log rows."""
+    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def example(spark, tmp_path_factory):
     """A shop small enough to work out by hand."""

@@ -9,8 +9,8 @@ WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items(
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample, query):
-    assert_matches_sql(query(spark, sample.folder), sql_of(query), sample.folder)
+def test_matches_sql_on_the_sample(spark, small_sample, query):
+    assert_matches_sql(query(spark, small_sample.folder), sql_of(query), small_sample.folder)
 
 
 @pytest.mark.usefixtures("without_broadcast")

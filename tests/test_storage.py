@@ -10,10 +10,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.mllib.recommendation import ALS as RddAls
 from pyspark.sql import functions as F
 
+from cartcast import workspace
+from cartcast.filesystem import Location
 from cartcast.operators.scoring import score_pairs
 from cartcast.session import configured
-from cartcast.sources import models, results, tables, workspace
-from cartcast.sources.filesystem import Location
+from cartcast.sources import models, results, tables
 from cartcast.sources.tables import Table
 from tests.support import assert_same_rows, data_files, physical_plan, rows_of, stopping_at
 
@@ -107,18 +108,24 @@ def test_an_uncommitted_write_is_never_seen(spark, prices, output):
     assert [Path(folder).name for folder in reopened.obsolete_folders()] == ["version=2"]
 
 
-def test_piled_up_upserts_are_folded_into_one_version(spark, prices):
+@pytest.mark.parametrize(("size", "versions"), [(3, 1), (5000, 2)], ids=["small", "large"])
+def test_piled_up_upserts_are_merged_and_spare_a_large_base(spark, output, size, versions):
+    rows = spark.range(size, numPartitions=1).selectExpr("id", "id AS price")
+    table = Table.seeded(output, rows, key=["id"])
     with mock.patch.object(tables, "MAX_PENDING_UPSERTS", 2):
-        prices.upsert(price_rows(spark, (1, 11)), step=1)
-        prices.upsert(price_rows(spark, (2, None)), delete=F.isnull("price"), step=2)
-    assert len({Path(file).parent for file in prices.read().inputFiles()}) == 1
-    assert (rows_of(prices.read()), prices.properties) == ([(1, 11), (3, 30)], {"step": 2})
+        table.upsert(price_rows(spark, (1, 11), (2, 22)), step=1)
+        table.upsert(price_rows(spark, (2, None)), delete=F.isnull("price"), step=2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == versions
+    assert rows_of(table.read().where("id < 3")) == [(0, 0), (1, 11)]
+    assert (table.read().count(), table.properties) == (size - 1, {"step": 2})
 
 
 def test_a_table_takes_either_appends_or_upserts(spark, prices, tmp_path):
     rows = price_rows(spark, (1, 10))
     unkeyed = Table.seeded(str(tmp_path / "unkeyed"), rows)
     unkeyed.append(rows)
+    unkeyed.compact()
+    assert rows_of(unkeyed.last_appended()) == [(1, 10)]
     assert rows_of(unkeyed.read()) == [(1, 10), (1, 10)]
     for write in (unkeyed.upsert, prices.append):
         with pytest.raises(ValueError, match="instead"):
