@@ -7,6 +7,7 @@ which leaves a table no larger than the calendar allows, and the windows are gra
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,16 @@ from cartcast.operators.events import (
 )
 from cartcast.operators.windows import date_rows, in_windows, tally, window_starts
 from cartcast.schema import BUY, CART, PAIR
-from cartcast.session import cached
+from cartcast.session import cached, local_rows
 from cartcast.settings import LAST_DAY, TARGET_DAY, WINDOW_STRIDE
 
-SELECTION_SCHEMA = (
-    "step int, window_start date, predicted bigint, hits bigint, truth bigint, f1 double"
+SELECTION_SCHEMA = pa.schema(
+    {
+        "step": pa.int32(),
+        "window_start": pa.date32(),
+        **dict.fromkeys(["predicted", "hits", "truth"], pa.int64()),
+        "f1": pa.float64(),
+    }
 )
 
 
@@ -161,7 +167,7 @@ def select_cart_windows(
             )
             chosen.append(best.window_start)
             picks.append((step, *best))
-    return log.sparkSession.createDataFrame(picks, SELECTION_SCHEMA)
+    return local_rows(log.sparkSession, picks, SELECTION_SCHEMA)
 
 
 def _cart_stretches(pair_days: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def sweep_recommender_settings(
     )
     lifts = [percent / 100 for percent in lift_percents]
     # The lowest bar is that of the smallest lift, or of the largest if the mean is negative.
-    contenders = candidates.where(beats_mean(min(lifts)) | beats_mean(max(lifts)))
+    lowest_bar = F.least(min(lifts) * F.col("mean_score"), max(lifts) * F.col("mean_score"))
+    contenders = candidates.where(F.col("score") > lowest_bar)
     settings = [
         ({"k": k, "lift_percent": percent}, (F.col("category_rank") <= k) & beats_mean(lift))
         for k, (percent, lift) in product(category_counts, zip(lift_percents, lifts))
@@ -107,13 +108,19 @@ def _grade_settings(
     pairs: DataFrame, truth: DataFrame, settings: Sequence[tuple[dict[str, int], Column]]
 ) -> DataFrame:
     """One row of measures per setting, given as its labels and its filter on `pairs`."""
+    filters = {f"chosen_{number}": chosen for number, (_, chosen) in enumerate(settings)}
+    patterns = count_hits(pairs.withColumns(filters), truth, list(filters))
+
+    def total(count: str, chosen: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(chosen), F.col(count))), F.lit(0)).alias(count)
+
     outcomes = [
         F.struct(
             *(F.lit(value).alias(name) for name, value in labels.items()),
-            F.count_if(chosen).alias("predicted"),
-            F.count_if(chosen & F.col("bought")).alias("hits"),
+            total("predicted", chosen),
+            total("hits", chosen),
         )
-        for labels, chosen in settings
+        for chosen, (labels, _) in zip(filters, settings)
     ]
-    counts = mark_bought(pairs, truth).agg(F.array(*outcomes).alias("outcomes"))
-    return with_measures(counts.select(F.inline("outcomes")), truth)
+    counts = patterns.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return with_measures(counts, truth)

@@ -15,6 +15,10 @@ from cartcast.workspace import materialize
 
 # A heavy key is cut into slices, of which this many fit into an average shuffle partition.
 SLICES_PER_PARTITION = 4
+# A Bloom filter has at most this many 64-bit words. It stands in for keys that are up to this many
+# times too large to be broadcast themselves.
+FILTER_WORDS = 1 << 20
+FILTER_SHRINKAGE = 16
 # How many members of a grid's second axis travel together in one array.
 GRID_BLOCK_ROWS = 4096
 
@@ -24,10 +28,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, shrunk_by: int = 1) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * shrunk_by
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -92,22 +96,31 @@ def lookup_join(
 
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `stored` rows whose key is in `wanted`. If that is small, `stored` isn't shuffled."""
-    wanted = wanted.select(*keys).distinct()
-    probe = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return stored.join(probe, list(keys), "left_semi")
+    """The `stored` rows whose key is in the far smaller table `wanted`."""
+    wanted = wanted.select(*keys)
+    return narrow_down(stored, wanted, keys).join(wanted.distinct(), list(keys), "left_semi")
 
 
 def absent_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `arrivals` whose key isn't in the far larger table `stored`.
+    """The `arrivals` whose key isn't in the far larger table `stored`."""
+    known = narrow_down(stored, arrivals.select(*keys), keys).select(*keys).distinct()
+    return arrivals.join(known, list(keys), "left_anti")
 
-    An anti join can't broadcast its left side, so small arrivals first narrow `stored` down to
-    their own keys in a plain scan.
+
+def narrow_down(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, before any shuffle, most `stored` rows whose key isn't in `wanted`, and no others.
+
+    The wanted keys are broadcast as a Bloom filter: each sets three bits in one of a fixed number
+    of words. If they are so many that the filter would be full, `stored` is left as it is.
     """
-    known = stored.select(*keys)
-    if fits_broadcast(arrivals):
-        known = matching_rows(known, arrivals, keys)
-    return arrivals.join(known.distinct(), list(keys), "left_anti")
+    if not fits_broadcast(wanted, shrunk_by=FILTER_SHRINKAGE):
+        return stored
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {n} & 63))" for n in (40, 46, 52)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return stored.join(F.broadcast(words), all_set, "left_semi")
 
 
 def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) -> DataFrame:

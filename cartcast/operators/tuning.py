@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,13 +15,18 @@ from cartcast.operators.events import before, since
 from cartcast.operators.scoring import root_mean_square, score_pairs
 from cartcast.operators.training import TrainingSet
 from cartcast.schema import USER_CATEGORY
-from cartcast.session import concurrently
+from cartcast.session import concurrently, local_rows
 from cartcast.settings import DECAY_TIERS, DEFAULT_ALS, AlsSettings, DecayTiers
 from cartcast.workspace import materialize
 
-TRIAL_SCHEMA = (
-    "rank int, regularization double, train_ratings bigint, test_ratings bigint, "
-    "baseline_rmse double, train_rmse double, test_rmse double, best boolean"
+TRIAL_SCHEMA = pa.schema(
+    {
+        "rank": pa.int32(),
+        "regularization": pa.float64(),
+        **dict.fromkeys(["train_ratings", "test_ratings"], pa.int64()),
+        **dict.fromkeys(["baseline_rmse", "train_rmse", "test_rmse"], pa.float64()),
+        "best": pa.bool_(),
+    }
 )
 
 
@@ -49,7 +55,7 @@ def tune_category_model(
     tested = [(e.test_rmse, point) for point, e in zip(grid, errors) if e.test_rmse is not None]
     _, best = min(tested, default=(None, None))
     rows = [(*point, *error, point == best) for point, error in zip(grid, errors)]
-    return log.sparkSession.createDataFrame(rows, TRIAL_SCHEMA)
+    return local_rows(log.sparkSession, rows, TRIAL_SCHEMA)
 
 
 def _errors(training: TrainingSet, unseen: DataFrame, settings: AlsSettings) -> Row:

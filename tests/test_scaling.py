@@ -1,9 +1,11 @@
 """What the operators do when tables are large or one key is heavy."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.operators import carts, recommend
+from cartcast.operators import carts, joins, recommend
 from cartcast.operators.joins import absent_rows, grid, heavy_keys, lookup_join
 from cartcast.operators.ranking import number_rows, top_within
 from cartcast.session import configured
@@ -59,6 +61,14 @@ def test_absent_rows_is_an_anti_join(spark, facts, threshold):
         assert rows_of(absent_rows(arrivals, facts, ["key"])) == [(997,), (998,), (999,)]
 
 
+def test_narrowing_down_keeps_every_match_and_little_else(spark):
+    stored = spark.range(-100_000, 100_000).selectExpr("id AS a", "id % 7 AS b")
+    wanted = stored.where("a % 100 = 0")
+    with mock.patch.object(joins, "FILTER_WORDS", 512):
+        kept = set(rows_of(joins.narrow_down(stored, wanted, ["a", "b"])))
+    assert set(rows_of(wanted)) < kept and len(kept) < 6000
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_a_grid_is_complete_with_many_blocks(spark):
     cells = grid(spark.range(7).toDF("row"), spark.range(50).toDF("column"), block_rows=4)
