@@ -19,6 +19,8 @@ from cartcast.schema import BUY, CART, PAIR, USER
 from cartcast.settings import TARGET_DAY, WINDOW_STRIDE
 
 WINDOW = ["window_start"]
+# With more windows than this, a row of counts for all of them gets too wide for generated code.
+MAX_WINDOWS_SIDE_BY_SIDE = 12
 
 
 def window_starts(log: DataFrame, stride: int = WINDOW_STRIDE) -> list[date]:
@@ -54,9 +56,9 @@ def tally(groups: DataFrame, *parts: DataFrame) -> DataFrame:
 def pair_window_counts(log: DataFrame, starts: Sequence[date], end: date = TARGET_DAY) -> DataFrame:
     """The rows of each behavior per window, user and item, for the pairs that a window holds.
 
-    All windows are counted side by side, so a pair is shuffled once and not once per window.
+    A few windows are counted side by side, so a pair is shuffled once and not once per window.
     """
-    if not starts:
+    if not 0 < len(starts) <= MAX_WINDOWS_SIDE_BY_SIDE:
         return assign_windows(log, starts, end).groupBy(*WINDOW, *PAIR).agg(*count_behaviors())
 
     def counts_from(start: date) -> Column:

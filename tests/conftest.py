@@ -65,6 +65,12 @@ def awkward(spark, tmp_path_factory):
     return Shop(spark, shops.write_shop(tmp_path_factory.mktemp("awkward"), shops.awkward_tables()))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def shop(request):
+    """Each of the realistic and the awkward shop in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     """A shop whose tables have no rows."""

@@ -27,6 +27,12 @@ def test_probabilities_separate_the_next_days_purchases(spark, sample):
     assert np.mean(bought[:, None] > others) >= 0.75
 
 
+def test_every_known_catalog_pair_is_estimated_and_labelled(spark, awkward):
+    result = learn_purchase_probability(spark, awkward.folder)
+    labelled = rows_of(result.where("probability BETWEEN 0 AND 1").drop("probability"))
+    assert_same_rows(labelled, sql_rows(EXAMPLES, awkward.folder))
+
+
 def test_the_saved_model_needs_nothing_from_the_target_day(awkward, output):
     estimated = estimate_purchase_probabilities(awkward.log, awkward.catalog, output)
     earlier = before(awkward.log, TARGET_DAY)

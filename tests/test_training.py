@@ -15,7 +15,7 @@ from cartcast.plans import training
 from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.sources.models import load_factor_model
 from cartcast.sources.results import read_result
-from tests.support import assert_same_rows, data_files, rows_of, sql_rows
+from tests.support import assert_same_rows, data_files, rows_of
 
 IMPLICIT = dataclasses.replace(DEFAULT_ALS, implicit=True)
 
@@ -24,10 +24,14 @@ def vectors(table, *columns):
     return {key: np.array(features) for key, features in rows_of(table, *columns)}
 
 
+def rmse(ratings, users, products):
+    errors = [users[user] @ products[product] - value for user, product, value in ratings]
+    return np.sqrt(np.mean(np.square(errors)))
+
+
 def relative_error(ratings, users, products):
     """The root mean square error, as a share of the ratings' standard deviation."""
-    errors = [users[user] @ products[product] - value for user, product, value in ratings]
-    return np.sqrt(np.mean(np.square(errors))) / np.std([value for *_, value in ratings])
+    return rmse(ratings, users, products) / np.std([value for *_, value in ratings])
 
 
 def refit(ratings, fixed):
@@ -48,9 +52,9 @@ def refit(ratings, fixed):
     ("query", "product"),
     [(training.train_category_model, "category"), (training.train_item_model, "item")],
 )
-def test_a_stored_model_fits_its_ratings(spark, sample, query, product):
-    ratings = rows_of(affinity(sample.log, ["user_id", f"{product}_id"]))
-    model = query(spark, sample.folder)
+def test_a_stored_model_fits_its_ratings(spark, shop, query, product):
+    ratings = rows_of(affinity(shop.log, ["user_id", f"{product}_id"]))
+    model = query(spark, shop.folder)
     sides = [model.where(model.side == side) for side in ("user", product)]
     for position, side in enumerate(sides):
         assert dict(rows_of(side, "id", "ratings")) == Counter(row[position] for row in ratings)
@@ -90,10 +94,10 @@ def test_the_implicit_refit_solves_the_problem_that_spark_solves(awkward):
         np.testing.assert_allclose(refitted[user], features, atol=1e-4)
 
 
-def test_implicit_recommendations_beat_the_most_popular_categories(spark, sample):
-    touched = set(rows_of(sample.log, "user_id", "category_id"))
+def test_implicit_recommendations_beat_the_most_popular_categories(spark, shop):
+    touched = set(rows_of(shop.log, "user_id", "category_id"))
     users = {user for user, _ in touched}
-    rows = rows_of(training.implicit_category_recommendations(spark, sample.folder))
+    rows = rows_of(training.implicit_category_recommendations(spark, shop.folder))
     assert sorted(row[:2] for row in rows) == sorted(itertools.product(users, range(1, 11)))
     by_popularity = sum(count for _, count in Counter(c for _, c in touched).most_common(10))
     assert sum((user, category) in touched for user, _, category, _ in rows) > by_popularity
@@ -132,30 +136,28 @@ def test_recommendations_follow_from_the_saved_models(spark, awkward, output):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_tuning_tests_on_later_pairs_of_known_ids(spark, sample):
-    trials = training.tune_category_model(spark, sample.folder).collect()
-    [sizes] = sql_rows(
-        """
-        WITH pairs AS (SELECT user_id, category_id, min(event_time) < '2014-12-16' AS early
-                       FROM behavior_log GROUP BY ALL)
-        SELECT count(*) FILTER (early),
-               count(*) FILTER (NOT early AND user_id IN (SELECT user_id FROM pairs WHERE early)
-                                AND category_id IN (SELECT category_id FROM pairs WHERE early))
-        FROM pairs
-        """,
-        sample.folder,
-    )
-    assert len(trials) == 6
-    assert {(trial.train_ratings, trial.test_ratings) for trial in trials} == {sizes}
+def test_tuning_tests_on_later_pairs_of_known_ids(spark, awkward):
+    trials = training.tune_category_model(spark, awkward.folder).collect()
+    assert [trial[:2] for trial in trials] == list(itertools.product((5, 10), (0.01, 0.1, 1)))
     assert [t for t in trials if t.best] == [min(trials, key=lambda t: t.test_rmse)]
-    for rank in (5, 10):
-        loosest = max((t for t in trials if t.rank == rank), key=lambda t: t.train_rmse)
-        assert loosest.regularization == 1
+    for same_rank in (trials[:3], trials[3:]):
+        assert max(same_rank, key=lambda t: t.train_rmse).regularization == 1
+
+    early = user_category_affinity(awkward.log.where("date(event_time) < date'2014-12-16'"))
+    model, train = train_model(early, "category_id"), rows_of(early)
+    users, categories = vectors(model.users), vectors(model.products)
+    trained_on = {row[:2] for row in train}
+    test = [
+        row
+        for row in rows_of(user_category_affinity(awkward.log))
+        if row[:2] not in trained_on and row[0] in users and row[1] in categories
+    ]
+    deviations = np.array([row[2] for row in test]) - np.mean([row[2] for row in train])
+    errors = [np.sqrt(np.mean(deviations**2)), *(rmse(r, users, categories) for r in (train, test))]
+    assert trials[3][2:7] == pytest.approx([len(train), len(test), *errors], rel=1e-3)
 
 
-@pytest.mark.parametrize("shop_name", ["sample", "awkward"])
-def test_new_users_are_folded_in_by_least_squares(spark, request, shop_name):
-    shop = request.getfixturevalue(shop_name)
+def test_new_users_are_folded_in_by_least_squares(spark, shop):
     known, categories = vectors(shop.category_model.users), vectors(shop.category_model.products)
     ratings = rows_of(user_category_affinity(shop.log))
     ratings = [row for row in ratings if row[0] not in known and row[1] in categories]
@@ -177,11 +179,11 @@ def alternate(ratings, categories, iterations):
     return ratings, users, categories
 
 
-def test_refinement_equals_ten_plain_iterations(spark, sample):
-    start = vectors(sample.category_model.products)
-    ratings, users, categories = alternate(rows_of(user_category_affinity(sample.log)), start, 10)
+def test_refinement_equals_ten_plain_iterations(spark, shop):
+    start = vectors(shop.category_model.products)
+    ratings, users, categories = alternate(rows_of(user_category_affinity(shop.log)), start, 10)
     expected = [(u, c, value, float(users[u] @ categories[c])) for u, c, value in ratings]
-    assert_same_rows(rows_of(training.refine_category_model(spark, sample.folder)), expected, 1e-6)
+    assert_same_rows(rows_of(training.refine_category_model(spark, shop.folder)), expected, 1e-6)
 
 
 @pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["broadcast", "joined"])
