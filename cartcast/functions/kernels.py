@@ -1,6 +1,6 @@
 """The few numeric steps that Spark has no function for.
 
-They run inside tasks, with NumPy and Arrow, on batches that Spark has already partitioned.
+They work with NumPy and Arrow on batches of bounded size that Spark has already partitioned.
 """
 
 import sys

@@ -64,7 +64,10 @@ def refresh_affinity(
 
     affinity = F.sqrt("squared_weight").alias("affinity")
     logged = pair_sums(log.withColumn("delivery_no", _no_delivery()))
-    table = Table.seeded(f"{output}/affinity", logged.select("*", affinity), key=PAIR)
+    decay = {str(day): rate for day, rate in tiers}
+    table = Table.seeded(f"{output}/affinity", logged.select("*", affinity), key=PAIR, decay=decay)
+    if table.properties["decay"] != decay:
+        raise ValueError(f"{table.path} was built with other decay rates; build a new table")
     if backlog := Backlog.of(table, deliveries):
         updated = merges.add_affinities(table.lookup(backlog.rows), pair_sums(backlog.rows))
         table.upsert(updated.select("*", affinity), deliveries=backlog.applied_after)

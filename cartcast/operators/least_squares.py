@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import kernels
 from cartcast.operators.joins import lookup_join
-from cartcast.operators.scoring import FactorModel
+from cartcast.operators.scoring import FactorModel, join_by_user
 from cartcast.schema import USER
 from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.workspace import materialize
@@ -28,7 +28,7 @@ def fit_users(ratings: DataFrame, model: FactorModel, settings: AlsSettings) ->
 
 def fit_products(ratings: DataFrame, model: FactorModel, settings: AlsSettings) -> DataFrame:
     """The best `features` for the products of `ratings`, given the model's users."""
-    rated = lookup_join(ratings, model.users, USER)
+    rated = join_by_user(ratings, model.users, model)
     return _best_fit(rated, model.product_key, model.users, model.rank, settings)
 
 
@@ -36,7 +36,7 @@ def fold_in_users(
     ratings: DataFrame, model: FactorModel, settings: AlsSettings = DEFAULT_ALS
 ) -> DataFrame:
     """`features` for the users that the model lacks, from their `ratings` of products it knows."""
-    newcomers = lookup_join(ratings, model.users.select(*USER), USER, "left_anti")
+    newcomers = join_by_user(ratings, model.users.select(*USER), model, "left_anti")
     return fit_users(newcomers, model, settings)
 
 

@@ -82,6 +82,22 @@ class FactorModel:
         return cls(users, products, product_key, rank)
 
 
+def join_by_user(
+    pairs: DataFrame,
+    users: DataFrame,
+    model: FactorModel,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join distinct pairs of users and the model's products to a table of users.
+
+    With one row per category no user is heavy, so only pairs with items need a salted join.
+    """
+    if model.product == "category":
+        return pairs.join(users, USER, how)
+    return lookup_join(pairs, users, USER, how, skewed_like=skewed_like)
+
+
 def score_pairs(
     pairs: DataFrame,
     model: FactorModel,
@@ -156,7 +172,4 @@ def _with_vectors(
 ) -> DataFrame:
     like = pairs if skewed_like is None else skewed_like
     rows = lookup_join(pairs, model.product_vectors, [model.product_key], how, skewed_like=like)
-    if model.product == "category":
-        # With a row per category no user is heavy, and the rows end up grouped for ranking.
-        return rows.join(model.user_vectors, USER, how)
-    return lookup_join(rows, model.user_vectors, USER, how, skewed_like=like)
+    return join_by_user(rows, model.user_vectors, model, how, like)

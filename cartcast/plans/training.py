@@ -21,7 +21,7 @@ from cartcast.schema import USER
 from cartcast.session import concurrently
 from cartcast.settings import DEFAULT_ALS, TARGET_DAY
 from cartcast.sources.shop import Shop
-from cartcast.workspace import scratch_folder
+from cartcast.workspace import materialize, scratch_folder
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +70,10 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the stored category model to the log, save it, and score the ratings with it."""
     shop = Shop(spark, data_dir)
-    ratings = user_category_affinity(shop.log)
+    ratings = materialize(user_category_affinity(shop.log), "ratings")
     refined = refinement.refine_category_model(ratings, shop.category_model)
     stored = jobs.publish_model(refined, scratch_folder(spark, "models"))
-    return score_pairs(ratings, stored, skewed_like=shop.log)
+    return score_pairs(ratings, stored)
 
 
 def republish_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:

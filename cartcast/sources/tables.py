@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,6 +52,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._root = Location(spark, path)
+        self._commits_seen = 0
 
     @classmethod
     def ensure(
@@ -85,7 +87,7 @@ class Table:
         return table
 
     def exists(self) -> bool:
-        return self._root.is_folder() and bool(self._commit_files())
+        return self._root.is_folder() and self._commit_file(0).exists()
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
@@ -154,8 +156,8 @@ class Table:
         """Folders that the current rows no longer need, for the owner's housekeeping."""
         state = self._current()
         needed = {*state.base_versions, *state.upsert_versions, state.last_append}
-        stale = [n for n in self._written_versions() if n < state.version and n not in needed]
-        return self._folders(stale)
+        unneeded = (self._folder(n) for n in range(1, state.version) if n not in needed)
+        return [str(folder) for folder in unneeded if folder.exists()]
 
     def _merge_upserts(self) -> None:
         """Make one upsert of all. The base rows are rewritten only once the upserts rival them."""
@@ -172,10 +174,10 @@ class Table:
     ) -> Commit:
         """Write to an unused version, passing over any that a stopped run left uncommitted."""
         state = self._current()
-        version = max([state.version, *self._written_versions()]) + 1
+        version = next(n for n in count(state.version + 1) if not self._folder(n).exists())
         marker = [] if delete is None else [delete.alias(DELETED)]
-        [folder] = self._folders([version])
-        rows.select(*_columns(state), *marker).write.parquet(folder, partitionBy=state.partition_by)
+        writer = rows.select(*_columns(state), *marker).write
+        writer.parquet(str(self._folder(version)), partitionBy=state.partition_by)
         return dataclasses.replace(state, version=version, properties=state.properties | properties)
 
     def _scan(self, state: Commit, versions: Sequence[int]) -> DataFrame:
@@ -184,27 +186,31 @@ class Table:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.parquet(*self._folders(versions))
+        return reader.parquet(*(str(self._folder(version)) for version in versions))
 
-    def _folders(self, versions: Sequence[int]) -> list[str]:
-        root = str(self._root)
-        return [f"{root}/{VERSION}={version}" for version in versions]
+    def _folder(self, version: int) -> Location:
+        return self._root / f"{VERSION}={version}"
 
-    def _written_versions(self) -> list[int]:
-        names = [name for name in self._root.names() if name.startswith(f"{VERSION}=")]
-        return sorted(int(name.partition("=")[2]) for name in names)
+    def _commit_file(self, number: int) -> Location:
+        return self._root / f"{COMMITS}/{number}.json"
 
-    def _commit(self, state: Commit) -> None:
-        (self._root / f"{COMMITS}/{state.version:012d}.json").write_json(dataclasses.asdict(state))
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so after one listing it is enough to look ahead."""
+        folder = self._root / COMMITS
+        seen = self._commits_seen or sum(name.endswith(".json") for name in folder.names())
+        while self._commit_file(seen).exists():
+            seen += 1
+        self._commits_seen = seen
+        return seen
 
-    def _commit_files(self) -> list[str]:
-        return [name for name in (self._root / COMMITS).names() if name.endswith(".json")]
+    def _commit(self, state: Commit) -> None:
+        self._commit_file(self._commit_count()).write_json(dataclasses.asdict(state))
 
     def _current(self) -> Commit:
-        files = self._commit_files()
-        if not files:
+        commits = self._commit_count()
+        if not commits:
             raise FileNotFoundError(f"no table at {self._root}")
-        return Commit(**(self._root / f"{COMMITS}/{files[-1]}").read_json())
+        return Commit(**self._commit_file(commits - 1).read_json())
 
 
 def _columns(state: Commit) -> list[str]:

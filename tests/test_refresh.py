@@ -39,6 +39,12 @@ def test_a_delivery_that_was_overtaken_is_still_applied(awkward, output):
     assert_matches_sql(table, refresh_sql.REFRESH_AFFINITY, awkward.folder)
 
 
+def test_affinities_with_different_decay_are_not_mixed(example, output):
+    refresh.refresh_affinity(example.log, example.deliveries, output)
+    with pytest.raises(ValueError, match="other decay rates"):
+        refresh.refresh_affinity(example.log, example.deliveries, output, tiers=())
+
+
 def test_late_events_are_stored_under_their_own_date(awkward, output):
     refresh.merge_deliveries(awkward.log, awkward.deliveries, output)
     assert data_files(f"{output}/events/version=2/event_date=2014-11-10")
