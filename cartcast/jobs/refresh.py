@@ -1,9 +1,9 @@
 """Keeping stored tables current as deliveries arrive.
 
-Each job builds its table from the log on its first run. The numbers of the applied deliveries are
-committed with the rows, so a delivery takes effect once, however often it is handed in; it must be
-complete the first time. If several are waiting, they share one pass over the table, with the same
-result as one after the other.
+Each job reads the log only on its first run, to build its table. The numbers of the applied
+deliveries are committed with the rows, so a delivery takes effect once, however often it is handed
+in; it must be complete the first time. If several are waiting, they share one pass over the table,
+with the same result as one after the other.
 """
 
 from datetime import date, timedelta
@@ -15,7 +15,7 @@ from cartcast.functions.decay import squared_weight
 from cartcast.jobs.deliveries import Backlog, applied_deliveries
 from cartcast.operators import merges
 from cartcast.operators.activity import BOUNDARY_DAYS, SLOTS, activity_summary
-from cartcast.operators.carts import predict_purchases
+from cartcast.operators.carts import cart_history, merged_candidates
 from cartcast.operators.events import (
     clustered_by_date,
     dedupe_events,
@@ -25,6 +25,7 @@ from cartcast.operators.events import (
 )
 from cartcast.operators.features import user_feature_columns
 from cartcast.operators.joins import absent_rows, measured
+from cartcast.operators.windows import starts_among
 from cartcast.schema import EVENT, PAIR, USER
 from cartcast.settings import DECAY_TIERS, TARGET_DAY, DecayTiers, FeatureOptions
 from cartcast.sources.results import read_result, write_result
@@ -51,7 +52,7 @@ def merge_deliveries(log: DataFrame, deliveries: DataFrame, output: str) -> Tabl
 def refresh_affinity(
     log: DataFrame, deliveries: DataFrame, output: str, tiers: DecayTiers = DECAY_TIERS
 ) -> DataFrame:
-    """Upsert deliveries into the table `affinity`, without reading the log again, and return it.
+    """Upsert deliveries into the table `affinity` and return it.
 
     The log has no key, so a delivered row that equals an earlier one counts again.
     """
@@ -115,23 +116,37 @@ def refresh_purchase_prediction(
     """Move the table `current_prediction` to `day`; write and return `prediction_changes`.
 
     A new table holds what the log alone predicts for the day before. Only added and removed pairs
-    are written to it. Late rows can shift the window starts, so the rule runs over all rows again,
-    and `deliveries` must hold all deliveries so far.
+    are written to it. Late rows can shift the window starts, so the rule is applied to all pairs
+    again. It reads them from `cart_history`, which keeps the little of the log that it needs.
     """
     spark, report = log.sparkSession, f"{output}/prediction_changes"
+    history = Table.ensure(spark, f"{output}/cart_history", log.select(*EVENT).schema)
     table = Table.ensure(spark, f"{output}/current_prediction", log.select(*PAIR).schema, key=PAIR)
-    if table.is_new():
-        table.replace(predict_purchases(log, catalog, day - ONE_DAY), day=str(day - ONE_DAY))
 
-    backlog = Backlog.of(table, deliveries)
-    if backlog or table.properties["day"] != str(day):
-        prediction = predict_purchases(with_deliveries(log, deliveries), catalog, day)
-        changes = merges.prediction_changes(table.read(), prediction)
+    def prediction_for(target: date) -> DataFrame:
+        starts = starts_among(map(date.fromisoformat, history.properties["dates"]))
+        return merged_candidates(history.read(), catalog, starts, target)
+
+    if table.is_new():
+        history.replace(cart_history(log, day - ONE_DAY), dates=list(map(str, observed_dates(log))))
+        table.replace(prediction_for(day - ONE_DAY), day=str(day - ONE_DAY))
+    current_day = date.fromisoformat(table.properties["day"])
+    if day < current_day:
+        raise ValueError(f"the prediction is already for {current_day} and can't move back")
+
+    if backlog := Backlog.of(history, deliveries):
+        history.replace(
+            cart_history(with_deliveries(history.read(), backlog.rows), current_day),
+            dates=sorted({*history.properties["dates"], *map(str, backlog.days)}),
+            deliveries=backlog.applied_after,
+        )
+    if day > current_day or applied_deliveries(table) != applied_deliveries(history):
+        changes = write_result(merges.prediction_changes(table.read(), prediction_for(day)), report)
         table.upsert(
-            write_result(changes, report).where(F.col("change") != "kept"),
+            changes.where(F.col("change") != "kept"),
             delete=F.col("change") == "removed",
             day=str(day),
-            deliveries=backlog.applied_after,
+            deliveries=applied_deliveries(history),
         )
     return read_result(spark, report)
 

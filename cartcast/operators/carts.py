@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior, time_of
-from cartcast.functions.dates import date_array
+from cartcast.functions.dates import date_array, midnight
 from cartcast.operators.affinity import favorite_items, user_item_affinity
 from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.events import through, within_window
 from cartcast.operators.windows import WINDOW, in_windows, window_starts
-from cartcast.schema import BUY, CART, PAIR
+from cartcast.schema import BUY, CART, EVENT, PAIR
 from cartcast.settings import DECAY_TIERS, TARGET_DAY, WINDOW_STRIDE, DecayTiers
 
 SPAN = ["cart_day", "buy_day"]
@@ -46,6 +46,16 @@ def last_cart_and_purchase(log: DataFrame) -> DataFrame:
     )
 
 
+def cart_history(log: DataFrame, day: date) -> DataFrame:
+    """The few events that the rule needs for windows ending on `day` or later.
+
+    They are each pair's last cart and last purchase until then, and all later ones.
+    """
+    later_time = F.when(F.col("event_time") > midnight(day), F.col("event_time"))
+    groups = log.where(is_behavior(CART, BUY)).groupBy(*PAIR, "behavior", later_time)
+    return groups.agg(F.max("event_time").alias("event_time")).select(*EVENT)
+
+
 def is_in_cart() -> Column:
     """Whether `last_cart_time` is strictly later than `last_buy_time`, if there is one."""
     last_cart, last_buy = F.col("last_cart_time"), F.col("last_buy_time")
@@ -91,15 +101,22 @@ def cart_candidates(
     return in_open_windows(spans, starts).select(*WINDOW, *PAIR)
 
 
-def predict_purchases(
-    log: DataFrame, catalog: DataFrame, day: date = TARGET_DAY, stride: int = WINDOW_STRIDE
+def merged_candidates(
+    log: DataFrame, catalog: DataFrame, starts: Sequence[date], end: date = TARGET_DAY
 ) -> DataFrame:
-    """The catalog pairs that are open in any look-back window ending on `day`.
+    """The catalog pairs that are open in at least one of the windows.
 
     This is more than the longest window alone: a shorter one can leave an old purchase behind.
     """
-    spans = restrict_to_catalog(open_spans(through(log, day)), catalog)
-    return spans.where(is_open_from_any(window_starts(log, stride))).select(*PAIR)
+    spans = restrict_to_catalog(open_spans(through(log, end)), catalog)
+    return spans.where(is_open_from_any(starts)).select(*PAIR)
+
+
+def predict_purchases(
+    log: DataFrame, catalog: DataFrame, day: date = TARGET_DAY, stride: int = WINDOW_STRIDE
+) -> DataFrame:
+    """The prediction for `day`: the merged candidates of the log's look-back windows."""
+    return merged_candidates(log, catalog, window_starts(log, stride), day)
 
 
 def rank_open_carts(

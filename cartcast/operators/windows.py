@@ -4,7 +4,7 @@ A window runs from hour 00 of its start through hour 00 of the end day. The star
 list of constants, so all windows are served by one pass over the log and no range join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -24,8 +24,15 @@ MAX_WINDOWS_SIDE_BY_SIDE = 12
 
 
 def window_starts(log: DataFrame, stride: int = WINDOW_STRIDE) -> list[date]:
-    """Every `stride`-th date that has rows, from the first on, but never the last date."""
-    return observed_dates(log)[:-1:stride]
+    """The starts among the dates on which the log has rows, of any behavior."""
+    return starts_among(observed_dates(log), stride)
+
+
+def starts_among(days: Iterable[date], stride: int = WINDOW_STRIDE) -> list[date]:
+    """Every `stride`-th of the dates, from the first on, but never the last."""
+    if stride < 1:
+        raise ValueError(f"stride must be at least 1, not {stride}")
+    return sorted(days)[:-1:stride]
 
 
 def date_rows(spark: SparkSession, days: Sequence[date], name: str = "window_start") -> DataFrame:

@@ -7,21 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.jobs import recommendation as jobs
+from cartcast.jobs import models, recommendation
 from cartcast.jobs.prediction import estimate_purchase_probabilities
-from cartcast.operators import least_squares, refinement, tuning
+from cartcast.operators import least_squares, tuning
 from cartcast.operators.affinity import user_category_affinity, user_item_affinity
 from cartcast.operators.candidates import concat_results
 from cartcast.operators.evaluation import mark_bought
 from cartcast.operators.events import on_days, purchases, with_deliveries
 from cartcast.operators.retrieval import best_products
-from cartcast.operators.scoring import score_pairs
 from cartcast.operators.training import TrainingSet, describe_model, train_model
 from cartcast.schema import USER
 from cartcast.session import concurrently
 from cartcast.settings import DEFAULT_ALS, TARGET_DAY
 from cartcast.sources.shop import Shop
-from cartcast.workspace import materialize, scratch_folder
+from cartcast.workspace import scratch_folder
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +36,14 @@ def train_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a category model and publish each user's touched categories in its order."""
     output = scratch_folder(spark, "preferences")
-    return jobs.learn_category_preferences(Shop(spark, data_dir).log, output)
+    return recommendation.learn_category_preferences(Shop(spark, data_dir).log, output)
 
 
 def train_and_recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store both models, and publish the two-stage recommendations they give."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "recommendations")
-    category_model, item_model = jobs.train_models(shop.log, output)
-    return jobs.recommend_items(shop.log, shop.catalog, category_model, item_model, output)
+    trained = models.train_models(shop.log, output)
+    return recommendation.recommend_items(shop.log, shop.catalog, *trained, output)
 
 
 def implicit_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +68,15 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the stored category model to the log, save it, and score the ratings with it."""
-    shop = Shop(spark, data_dir)
-    ratings = materialize(user_category_affinity(shop.log), "ratings")
-    refined = refinement.refine_category_model(ratings, shop.category_model)
-    stored = jobs.publish_model(refined, scratch_folder(spark, "models"))
-    return score_pairs(ratings, stored)
+    shop, output = Shop(spark, data_dir), scratch_folder(spark, "models")
+    return models.refine_category_model(shop.log, shop.category_model, output)
 
 
 def republish_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both stored models, save them to a new place and return them as loaded from there."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "models")
-    models = (shop.item_model, shop.category_model)
-    stored = concurrently(spark, *(partial(jobs.publish_model, model, output) for model in models))
+    both = (shop.item_model, shop.category_model)
+    stored = concurrently(spark, *(partial(models.publish_model, model, output) for model in both))
     return concat_results(
         *(model.stacked().select(F.lit(model.product).alias("model"), "*") for model in stored)
     )
@@ -96,5 +92,5 @@ def learn_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_store(ratings: DataFrame, product_key: str) -> DataFrame:
     training = TrainingSet.of(ratings, product_key)
-    model = jobs.publish_model(training.fit(), scratch_folder(ratings.sparkSession, "models"))
+    model = models.publish_model(training.fit(), scratch_folder(ratings.sparkSession, "models"))
     return describe_model(model, training)

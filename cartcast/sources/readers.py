@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartcast.schema import DELIVERIES, TEXT_LINES
+from cartcast.schema import CANDIDATE_LISTS, DELIVERIES, TEXT_LINES
 from cartcast.sources.lines import (
     BEHAVIOR_LINES,
     CATALOG_LINES,
@@ -43,6 +43,11 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DELIVERIES).parquet(path)
 
 
+def read_candidate_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Read the pairs that other teams propose, each with its `list_name`. Ids may be null."""
+    return spark.read.schema(CANDIDATE_LISTS).parquet(path)
+
+
 def read_lines(spark: SparkSession, path: str, file_format: InputFormat = "parquet") -> DataFrame:
     """Read unparsed lines, from a Parquet table of lines or from the CSV files themselves."""
     if file_format == "csv":

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast.operators.scoring import FactorModel
-from cartcast.schema import CANDIDATE_LISTS
 from cartcast.sources import readers
 from cartcast.sources.models import read_factor_tables
 
@@ -44,7 +43,7 @@ class Shop:
 
     @cached_property
     def candidate_lists(self) -> DataFrame:
-        return self.spark.read.schema(CANDIDATE_LISTS).parquet(self.path("candidate_pairs"))
+        return readers.read_candidate_lists(self.spark, self.path("candidate_pairs"))
 
     @cached_property
     def item_model(self) -> FactorModel:

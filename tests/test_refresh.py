@@ -1,10 +1,12 @@
 """The incremental jobs, fed piecemeal, replayed and interrupted."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast.jobs import refresh
-from cartcast.plans import refresh_sql
+from cartcast.plans import refresh_sql, shared_sql
 from cartcast.schema import EVENT, PAIR
 from cartcast.sources.tables import Table
 from tests.support import assert_matches_sql, data_files, rows_of, stopping_at
@@ -15,6 +17,10 @@ def merged_events(log, deliveries, output):
     return events.select(*EVENT, "event_date", "first_delivery")
 
 
+def unreadable(log):
+    return log.where(F.raise_error(F.lit("the log was read again")).isNull())
+
+
 JOBS = [
     pytest.param(merged_events, refresh_sql.MERGE_BEHAVIOR_DELTA, id="events"),
     pytest.param(refresh.refresh_affinity, refresh_sql.REFRESH_AFFINITY, id="affinity"),
@@ -25,11 +31,11 @@ JOBS = [
 @pytest.mark.parametrize(("job", "sql"), JOBS)
 def test_deliveries_count_once_and_the_log_is_read_once(awkward, output, job, sql):
     job(awkward.log, awkward.deliveries.where("delivery_no = 1"), output)
-    unreadable = awkward.log.where(F.raise_error(F.lit("the log was read again")).isNull())
-    job(unreadable, awkward.deliveries.where("delivery_no <= 2"), output)
-    job(unreadable, awkward.deliveries.where("delivery_no >= 2"), output)
+    job(unreadable(awkward.log), awkward.deliveries.where("delivery_no <= 2"), output)
+    job(unreadable(awkward.log), awkward.deliveries.where("delivery_no >= 2"), output)
     files = data_files(output)
-    assert_matches_sql(job(unreadable, awkward.deliveries, output), sql, awkward.folder)
+    replayed = job(unreadable(awkward.log), awkward.deliveries, output)
+    assert_matches_sql(replayed, sql, awkward.folder)
     assert data_files(output) == files
 
 
@@ -71,3 +77,18 @@ def test_the_stored_prediction_becomes_the_new_one(spark, awkward, output):
         stored = Table(spark, f"{output}/current_prediction").read()
         assert rows_of(stored) == rows_of(changes.where("change <> 'removed'"), *PAIR)
     assert set(rows_of(changes, "change")) == {("added",), ("kept",), ("removed",)}
+
+
+def test_the_prediction_moves_on_without_the_log_or_old_deliveries(spark, awkward, output):
+    def move(log, deliveries, day):
+        chosen = awkward.deliveries.where(deliveries)
+        refresh.refresh_purchase_prediction(log, chosen, awkward.catalog, output, day)
+
+    move(awkward.log, "delivery_no = 1", date(2014, 12, 10))
+    move(unreadable(awkward.log), "delivery_no > 1", date(2014, 12, 17))
+    move(unreadable(awkward.log), "false", date(2014, 12, 20))
+    expected = f"FROM {shared_sql.prediction(shared_sql.LOG_AND_DELIVERIES, '2014-12-20')}"
+    stored = Table(spark, f"{output}/current_prediction").read()
+    assert_matches_sql(stored, expected, awkward.folder)
+    with pytest.raises(ValueError, match="move back"):
+        move(awkward.log, "false", date(2014, 12, 19))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cartcast.jobs import recommendation
+from cartcast.jobs.models import train_models
 from cartcast.operators import least_squares, refinement
 from cartcast.operators.affinity import affinity, user_category_affinity
 from cartcast.operators.training import TrainingSet, train_model
@@ -116,7 +117,7 @@ def test_preferences_list_every_touched_category_by_score(spark, awkward, output
 
 
 def test_recommendations_follow_from_the_saved_models(spark, awkward, output):
-    models = recommendation.train_models(awkward.log, output)
+    models = train_models(awkward.log, output)
     result = recommendation.recommend_items(awkward.log, awkward.catalog, *models, output)
 
     by_category = load_factor_model(spark, f"{output}/category_model", "category_id")
