@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.behaviors import is_behavior
 from cartcast.functions.dates import date_literal, event_date, is_any_of
 from cartcast.functions.ratios import f1, precision, recall
-from cartcast.operators.candidates import restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog, restrict_to_catalog
 from cartcast.operators.carts import (
     SPAN,
     in_open_windows,
@@ -57,7 +57,7 @@ def backtest_cart_rule(
     """
     history = before(log, day) if exclude_holdout_hour else through(log, day)
     truth = holdout_purchases(log, day)
-    spans = restrict_to_catalog(open_spans(history, include_start=False), catalog)
+    spans = open_spans(history, catalog, include_start=False)
     starts = observed_dates(log)
     counts = in_open_windows(count_hits(spans, truth, SPAN), starts)
     return with_measures(tally(date_rows(log.sparkSession, starts), counts), truth)
@@ -82,7 +82,7 @@ def evaluate_prediction(
     """
     bought = purchases(on_days(with_deliveries(log, deliveries), [day]))
     truth = restrict_to_catalog(bought, catalog)
-    spans = restrict_to_catalog(open_spans(through(log, day)), catalog)
+    spans = open_spans(through(log, day), catalog)
     starts = window_starts(log, stride)
     covers = {start.isoformat(): is_open_from(date_literal(start)) for start in starts}
     covers["all"] = is_open_from_any(starts)
@@ -104,12 +104,7 @@ def rolling_cart_backtest(
     purchase predicts the pair until its next such day, as long as the window reaches back to the
     cart but not to an earlier purchase. Only catalog items count, for the truth as well.
     """
-    pair_days = (
-        log.where(is_behavior(CART, BUY))
-        .groupBy(*PAIR, event_date().alias("day"))
-        .agg(F.bool_or(is_behavior(BUY)).alias("bought"))
-    )
-    pair_days = restrict_to_catalog(pair_days, catalog)
+    pair_days = reduce_within_catalog(log, catalog, _pair_days)
     days = observed_dates(log)
     each_lookback = F.explode(F.lit(sorted(set(lookbacks))))
 
@@ -148,7 +143,7 @@ def select_cart_windows(
     windows end just before `day`.
     """
     truth = holdout_purchases(log, day)
-    spans = restrict_to_catalog(open_spans(before(log, day)), catalog)
+    spans = open_spans(before(log, day), catalog)
     starts = observed_dates(before(log, day))
     truth_size = truth.count()
     chosen: list[date] = []
@@ -170,6 +165,15 @@ def select_cart_windows(
     return local_rows(log.sparkSession, picks, SELECTION_SCHEMA)
 
 
+def _pair_days(log: DataFrame) -> DataFrame:
+    """Each `day` on which a pair was carted or bought, and whether it was `bought`."""
+    return (
+        log.where(is_behavior(CART, BUY))
+        .groupBy(*PAIR, event_date().alias("day"))
+        .agg(F.bool_or(is_behavior(BUY)).alias("bought"))
+    )
+
+
 def _cart_stretches(pair_days: DataFrame) -> DataFrame:
     """Count the cart-only days of all pairs by their date and by what precedes and follows them.
 

@@ -1,5 +1,6 @@
 """Filtering and merging sets of proposed (user, item) pairs."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.events import distinct_keys, purchases, within_window
-from cartcast.operators.joins import lookup_join
+from cartcast.operators.joins import fits_broadcast, lookup_join
 from cartcast.operators.ranking import number_rows
 from cartcast.schema import ITEM, PAIR
 
@@ -19,6 +20,19 @@ def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(rows, distinct_keys(catalog, ITEM), ITEM, "left_semi")
 
 
+def reduce_within_catalog(
+    log: DataFrame, catalog: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregate that groups by item, among other keys, to the rows of catalog items.
+
+    A catalog that can be broadcast thins out the log before its shuffle. A larger one is joined
+    afterwards, when far fewer rows are left.
+    """
+    if fits_broadcast(distinct_keys(catalog, ITEM)):
+        return aggregate(restrict_to_catalog(log, catalog))
+    return restrict_to_catalog(aggregate(log), catalog)
+
+
 def exclude_purchased(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """The pairs that have no purchase in `log`."""
     return pairs.join(purchases(log), PAIR, "left_anti").select(*pairs.columns)

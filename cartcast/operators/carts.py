@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.behaviors import is_behavior, time_of
 from cartcast.functions.dates import date_array, midnight
 from cartcast.operators.affinity import favorite_items, user_item_affinity
-from cartcast.operators.candidates import restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog, restrict_to_catalog
 from cartcast.operators.events import through, within_window
 from cartcast.operators.windows import WINDOW, in_windows, window_starts
 from cartcast.schema import BUY, CART, EVENT, PAIR
@@ -62,14 +62,14 @@ def is_in_cart() -> Column:
     return last_cart.isNotNull() & (last_buy.isNull() | (last_cart > last_buy))
 
 
-def open_spans(log: DataFrame, *, include_start: bool = True) -> DataFrame:
-    """The pairs that are open in some window ending where `log` ends.
+def open_spans(log: DataFrame, catalog: DataFrame, *, include_start: bool = True) -> DataFrame:
+    """The catalog pairs that are open in some window ending where `log` ends.
 
     `cart_day` and `buy_day` are the latest starts whose windows hold the pair's last cart and last
     purchase. Without `include_start`, a window leaves out hour 00 of its first day.
     """
     lead = F.lit(timedelta(microseconds=0 if include_start else 1))
-    spans = last_cart_and_purchase(log).select(
+    spans = reduce_within_catalog(log, catalog, last_cart_and_purchase).select(
         *PAIR,
         (F.col("last_cart_time") - lead).cast("date").alias("cart_day"),
         (F.col("last_buy_time") - lead).cast("date").alias("buy_day"),
@@ -97,7 +97,7 @@ def cart_candidates(
     log: DataFrame, catalog: DataFrame, starts: Sequence[date], end: date = TARGET_DAY
 ) -> DataFrame:
     """For each window, the open pairs whose item is in the catalog."""
-    spans = restrict_to_catalog(open_spans(through(log, end)), catalog)
+    spans = open_spans(through(log, end), catalog)
     return in_open_windows(spans, starts).select(*WINDOW, *PAIR)
 
 
@@ -108,7 +108,7 @@ def merged_candidates(
 
     This is more than the longest window alone: a shorter one can leave an old purchase behind.
     """
-    spans = restrict_to_catalog(open_spans(through(log, end)), catalog)
+    spans = open_spans(through(log, end), catalog)
     return spans.where(is_open_from_any(starts)).select(*PAIR)
 
 

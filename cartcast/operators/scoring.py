@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.vectors import dot
 from cartcast.operators.affinity import affinity
 from cartcast.operators.events import distinct_keys
-from cartcast.operators.joins import grid, lookup_join, measured, spread
+from cartcast.operators.joins import grid, lookup_join, measured, narrow_down, spread
 from cartcast.schema import USER
 from cartcast.settings import DECAY_TIERS, DecayTiers
 
@@ -115,6 +115,11 @@ def score_observed(log: DataFrame, model: FactorModel) -> DataFrame:
     return score_pairs(distinct_keys(log, model.pair), model, skewed_like=log)
 
 
+def score_users(log: DataFrame, model: FactorModel, users: DataFrame) -> DataFrame:
+    """The observed scores of only the users that occur in `users`."""
+    return score_observed(narrow_down(log, users.select(*USER), USER), model.for_users(users))
+
+
 def mean_scores(log: DataFrame, model: FactorModel) -> DataFrame:
     """Per user: `user_features`, the number of `scored` products touched and their `mean_score`.
 

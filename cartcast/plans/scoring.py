@@ -27,7 +27,7 @@ def score_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category scores of the recipients of the mailing."""
     shop = Shop(spark, data_dir)
     recipients = shop.candidate_lists.where(F.col("list_name") == MAILING_LIST)
-    return scoring.score_observed(shop.log, shop.category_model.for_users(recipients))
+    return scoring.score_users(shop.log, shop.category_model, recipients)
 
 
 def score_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
