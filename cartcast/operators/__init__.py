@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or publishes a location."""
+"""Transformations from DataFrames to DataFrames. None of them reads or publishes a location.
+
+Results are lazy, but some operators first run a job whose answer shapes the plan: the dates of the
+log, the size of a table or its heavy keys.
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.dates import day_offset, event_date
 from cartcast.functions.decay import decay_rate, squared_weight
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.ranking import top_within
 from cartcast.schema import EVENT, PAIR, USER, USER_CATEGORY
@@ -54,6 +55,13 @@ def user_category_affinity(log: DataFrame, tiers: DecayTiers = DECAY_TIERS) -> D
     return affinity(log, USER_CATEGORY, tiers)
 
 
+def catalog_affinity(
+    log: DataFrame, catalog: DataFrame, tiers: DecayTiers = DECAY_TIERS
+) -> DataFrame:
+    """Affinity per user and catalog item."""
+    return reduce_within_catalog(log, catalog, lambda rows: user_item_affinity(rows, tiers))
+
+
 def affinity_within_categories(
     log: DataFrame, kept: DataFrame, tiers: DecayTiers = DECAY_TIERS
 ) -> DataFrame:

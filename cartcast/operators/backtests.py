@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.behaviors import is_behavior
 from cartcast.functions.dates import date_literal, event_date, is_any_of
 from cartcast.functions.ratios import f1, precision, recall
-from cartcast.operators.candidates import reduce_within_catalog, restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.carts import (
     SPAN,
     in_open_windows,
@@ -80,8 +80,8 @@ def evaluate_prediction(
     There is a row per window, with its start as `scope`, and one with the scope "all" for the
     merged prediction. Only catalog items count, for the truth as well.
     """
-    bought = purchases(on_days(with_deliveries(log, deliveries), [day]))
-    truth = restrict_to_catalog(bought, catalog)
+    whole_day = on_days(with_deliveries(log, deliveries), [day])
+    truth = reduce_within_catalog(whole_day, catalog, purchases)
     spans = open_spans(through(log, day), catalog)
     starts = window_starts(log, stride)
     covers = {start.isoformat(): is_open_from(date_literal(start)) for start in starts}

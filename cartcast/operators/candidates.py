@@ -28,9 +28,10 @@ def reduce_within_catalog(
     A catalog that can be broadcast thins out the log before its shuffle. A larger one is joined
     afterwards, when far fewer rows are left.
     """
-    if fits_broadcast(distinct_keys(catalog, ITEM)):
-        return aggregate(restrict_to_catalog(log, catalog))
-    return restrict_to_catalog(aggregate(log), catalog)
+    items = distinct_keys(catalog, ITEM)
+    if fits_broadcast(items):
+        return aggregate(log.join(F.broadcast(items), ITEM, "left_semi"))
+    return lookup_join(aggregate(log), items, ITEM, "left_semi", skewed_like=log)
 
 
 def exclude_purchased(pairs: DataFrame, log: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior, time_of
 from cartcast.functions.dates import date_array, midnight
-from cartcast.operators.affinity import favorite_items, user_item_affinity
-from cartcast.operators.candidates import reduce_within_catalog, restrict_to_catalog
+from cartcast.operators.affinity import catalog_affinity, favorite_items
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.events import through, within_window
 from cartcast.operators.windows import WINDOW, in_windows, window_starts
 from cartcast.schema import BUY, CART, EVENT, PAIR
@@ -127,6 +127,6 @@ def rank_open_carts(
     tiers: DecayTiers = DECAY_TIERS,
 ) -> DataFrame:
     """Each user's `k` predicted purchases with the highest affinity."""
-    affinities = restrict_to_catalog(user_item_affinity(log, tiers), catalog)
+    affinities = catalog_affinity(log, catalog, tiers)
     predicted = predict_purchases(log, catalog, day)
     return favorite_items(affinities.join(predicted, PAIR, "left_semi"), k)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior
 from cartcast.functions.ratios import f1, precision, recall
-from cartcast.operators.affinity import favorite_items, user_item_affinity
-from cartcast.operators.candidates import list_entries, restrict_to_catalog, union_pairs
+from cartcast.operators.affinity import catalog_affinity, favorite_items
+from cartcast.operators.candidates import list_entries, union_pairs
 from cartcast.operators.events import before, distinct_keys, purchases, since
 from cartcast.operators.recommend import beats_mean, scored_candidates
 from cartcast.operators.scoring import FactorModel
@@ -71,8 +71,7 @@ def backtest_affinity_ranking(
     tiers: DecayTiers = DECAY_TIERS,
 ) -> DataFrame:
     """How well each user's `k` favorite catalog items before `day` predict the holdout."""
-    affinities = restrict_to_catalog(user_item_affinity(before(log, day), tiers), catalog)
-    ranked = favorite_items(affinities, max(cutoffs))
+    ranked = favorite_items(catalog_affinity(before(log, day), catalog, tiers), max(cutoffs))
     settings = [({"k": k}, F.col("rank") <= k) for k in cutoffs]
     return _grade_settings(ranked, holdout_purchases(log, day), settings)
 

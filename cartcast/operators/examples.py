@@ -11,7 +11,7 @@ from cartcast.functions.dates import event_date
 from cartcast.functions.decay import squared_weight
 from cartcast.operators.activity import behavior_counts, user_totals
 from cartcast.operators.affinity import user_category_affinity
-from cartcast.operators.candidates import restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.evaluation import holdout_purchases, mark_bought
 from cartcast.operators.events import before, dedupe_events
 from cartcast.operators.features import (
@@ -43,10 +43,11 @@ def holdout_feature_table(log: DataFrame, catalog: DataFrame, day: date = LAST_D
     Rows from `day` on feed only the label.
     """
     history = before(log, day)
-    pairs = history.groupBy(*PAIR).agg(
-        *count_behaviors(), F.datediff(F.lit(day), F.max(event_date())).alias("days_since_last")
+    idle_days = F.datediff(F.lit(day), F.max(event_date())).alias("days_since_last")
+    pairs = reduce_within_catalog(
+        history, catalog, lambda rows: rows.groupBy(*PAIR).agg(*count_behaviors(), idle_days)
     )
-    table = mark_bought(restrict_to_catalog(pairs, catalog), holdout_purchases(log, day))
+    table = mark_bought(pairs, holdout_purchases(log, day))
     for side in ("user", "item"):
         volume = behavior_counts(dedupe_events(history), [f"{side}_id"]).select(
             f"{side}_id", feature.total_actions().alias("events"), feature.buy_rate()

@@ -52,16 +52,16 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would crowd a shuffle partition, with the `_slices` to cut each into.
+    """Find the keys that would crowd a shuffle partition, with the `_slices` to cut each into.
 
-    A key is listed only if it fills more than one of a fixed number of slices. So the result has
-    fewer rows than there are slices, however large `rows` is, and is safe to broadcast.
+    A key is listed only if it fills more than one of a fixed number of slices. So there are fewer
+    such keys than slices, however large `rows` is, and they are safe to collect and broadcast.
     """
-    counts = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count()
+    counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    all_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
-    slices = F.ceil(share * all_slices).alias("_slices")
-    return counts.select(*keys, slices).where(F.col("_slices") > 1)
+    slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION)
+    heavy = counts.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
+    return rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
 def lookup_join(
@@ -76,6 +76,7 @@ def lookup_join(
 
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled, with the facts
     of each heavy key spread over several tasks and only that key's lookup rows repeated for them.
+    Finding those keys runs a job right away.
 
     Args:
         facts: The left side. Its rows should be distinct, because equal rows stay together.
@@ -87,11 +88,11 @@ def lookup_join(
     key_source = facts if skewed_like is None else skewed_like
     if fits_broadcast(lookup):
         joined = facts.join(F.broadcast(lookup), list(keys), how)
-    elif fits_broadcast(key_source):
-        # So few rows can't overload a task, whatever their keys.
+    elif fits_broadcast(key_source) or (heavy := heavy_keys(key_source, keys)).isEmpty():
+        # With so few rows, or none of the keys heavy, no task can be overloaded.
         joined = facts.join(lookup, list(keys), how)
     else:
-        joined = _salted_join(facts, lookup, list(keys), how, heavy_keys(key_source, keys))
+        joined = _salted_join(facts, lookup, list(keys), how, heavy)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 

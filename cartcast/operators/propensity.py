@@ -13,11 +13,12 @@ from cartcast.functions.behaviors import count_behaviors, time_of
 from cartcast.functions.dates import hours_between, midnight
 from cartcast.functions.features import total_actions
 from cartcast.operators.activity import COUNTS, behavior_counts
-from cartcast.operators.candidates import restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.carts import is_in_cart
 from cartcast.operators.evaluation import mark_bought
 from cartcast.operators.events import before, on_days, purchases
 from cartcast.operators.examples import attach_features
+from cartcast.operators.joins import measured
 from cartcast.schema import BUY, CART, ITEM, PAIR, USER
 from cartcast.workspace import materialize
 
@@ -31,18 +32,11 @@ TOLERANCE = 1e-3
 def describe_pairs(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """The model's inputs for the catalog pairs known before `day`, from those earlier rows only."""
     history = before(log, day)
-    pairs = history.groupBy(*PAIR).agg(
-        *count_behaviors(),
-        F.max("event_time").alias("last_time"),
-        F.max(time_of(CART)).alias("last_cart_time"),
-        F.max(time_of(BUY)).alias("last_buy_time"),
-        midnight(day).alias("now"),
-    )
-    users = behavior_counts(history, USER).select(*USER, *_habit_inputs())
-    items = behavior_counts(history, ITEM).select(*ITEM, *_habit_inputs())
-    inputs = restrict_to_catalog(pairs, catalog).select(*PAIR, *_pair_inputs())
-    inputs = attach_features(inputs, users, "user", history)
-    return attach_features(inputs, restrict_to_catalog(items, catalog), "item", history)
+    pairs = reduce_within_catalog(history, catalog, _pair_histories)
+    inputs = pairs.withColumn("now", midnight(day)).select(*PAIR, *_pair_inputs())
+    inputs = attach_features(inputs, _habits(history, USER), "user", history)
+    items = reduce_within_catalog(history, catalog, lambda rows: _habits(rows, ITEM))
+    return attach_features(inputs, measured(items, "item-habits"), "item", history)
 
 
 def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> PipelineModel:
@@ -70,6 +64,15 @@ def purchase_probabilities(
     return predictions.select(*PAIR, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
+def _pair_histories(log: DataFrame) -> DataFrame:
+    return log.groupBy(*PAIR).agg(
+        *count_behaviors(),
+        F.max("event_time").alias("last_time"),
+        F.max(time_of(CART)).alias("last_cart_time"),
+        F.max(time_of(BUY)).alias("last_buy_time"),
+    )
+
+
 def _pair_inputs() -> list[Column]:
     inputs = [F.log1p(count).alias(f"log_{count}") for count in COUNTS]
     inputs.append(is_in_cart().cast("double").alias("in_cart"))
@@ -83,13 +86,14 @@ def _pair_inputs() -> list[Column]:
     return inputs
 
 
-def _habit_inputs() -> list[Column]:
-    """Volume and conversion of a user or item. The added 1 tempers shares of very few events."""
-    return [
+def _habits(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Volume and conversion of users or items. The added 1 tempers shares of very few rows."""
+    return behavior_counts(log, keys).select(
+        *keys,
         F.log1p(total_actions()).alias("log_events"),
         (F.col("n_buy") / (total_actions() + 1)).alias("buy_share"),
         (F.col("n_cart") / (total_actions() + 1)).alias("cart_share"),
-    ]
+    )
 
 
 def _freshness(time: str, half_life: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.activity import buyer_counts
-from cartcast.operators.candidates import restrict_to_catalog
+from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.events import distinct_keys, purchases
 from cartcast.operators.joins import grid, lookup_join, measured, spread
 from cartcast.operators.ranking import rank_within, top_within
@@ -137,7 +137,7 @@ def best_unbought(
     recommended: DataFrame, log: DataFrame, catalog: DataFrame, n: int = 10
 ) -> DataFrame:
     """Each user's `n` best-scoring recommendations among the items they never bought."""
-    bought = restrict_to_catalog(purchases(log), catalog)
+    bought = reduce_within_catalog(log, catalog, purchases)
     fresh = recommended.select(*PAIR, "score").join(bought, PAIR, "left_anti")
     return top_within(fresh, USER, F.desc("score"), "item_id", k=n)
 
@@ -188,7 +188,7 @@ def cold_start_recommendations(
     are paired with users.
     """
     popular_first = [F.desc("buyers"), "item_id"]
-    buyers = restrict_to_catalog(buyer_counts(log, "item_id"), catalog)
+    buyers = reduce_within_catalog(log, catalog, lambda rows: buyer_counts(rows, "item_id"))
     listings = distinct_keys(catalog, [*CATEGORY, *ITEM]).join(buyers, ITEM, "left").fillna(0)
     bestsellers = top_within(listings, CATEGORY, *popular_first, k=n).drop("rank")
     cold = distinct_keys(log, USER_CATEGORY).join(known_users, USER, "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.vectors import dot
 from cartcast.operators.affinity import affinity
+from cartcast.operators.candidates import list_entries
 from cartcast.operators.events import distinct_keys
 from cartcast.operators.joins import grid, lookup_join, measured, narrow_down, spread
 from cartcast.schema import USER
@@ -115,6 +116,11 @@ def score_observed(log: DataFrame, model: FactorModel) -> DataFrame:
     return score_pairs(distinct_keys(log, model.pair), model, skewed_like=log)
 
 
+def score_lists(lists: DataFrame, model: FactorModel) -> DataFrame:
+    """The score of every distinct entry of handed-in candidate lists."""
+    return score_pairs(list_entries(lists), model, skewed_like=lists)
+
+
 def score_users(log: DataFrame, model: FactorModel, users: DataFrame) -> DataFrame:
     """The observed scores of only the users that occur in `users`."""
     return score_observed(narrow_down(log, users.select(*USER), USER), model.for_users(users))

@@ -38,12 +38,12 @@ def exclude_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item model's score for each list entry whose ids it knows."""
     shop = Shop(spark, data_dir)
-    return scoring.score_pairs(candidates.list_entries(shop.candidate_lists), shop.item_model)
+    return scoring.score_lists(shop.candidate_lists, shop.item_model)
 
 
 def filter_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored list entries that would pass the recommender's threshold."""
     shop = Shop(spark, data_dir)
-    scored = scoring.score_pairs(candidates.list_entries(shop.candidate_lists), shop.item_model)
+    scored = scoring.score_lists(shop.candidate_lists, shop.item_model)
     means = scoring.mean_scores(shop.log, shop.item_model)
     return recommend.attach_user_mean(scored, means).where(recommend.beats_mean())
