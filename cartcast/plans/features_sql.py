@@ -14,6 +14,7 @@ from cartcast.plans.feature_groups_sql import (
     USER_TOTALS,
 )
 from cartcast.plans.shared_sql import (
+    AFFINITY,
     COUNTS,
     EVENTS,
     HISTORY,
@@ -95,21 +96,20 @@ LEFT JOIN {HOLDOUT} holdout USING (user_id, item_id)
 """
 
 WIDE_FEATURE_TABLE = rf"""
-WITH latest AS (
-    SELECT user_id, item_id, first(category_id ORDER BY event_time DESC, category_id DESC)
-           AS category_id
+WITH by_pair AS (
+    SELECT user_id, item_id, max((event_time, category_id))[2] AS category_id,
+           {AFFINITY} AS item_affinity
     FROM behavior_log GROUP BY user_id, item_id),
 users AS (SELECT user_id, COLUMNS(* EXCLUDE (user_id)) AS 'user_\0' FROM ({USER_FEATURES})),
 items AS (SELECT item_id, COLUMNS(* EXCLUDE (item_id)) AS 'item_\0' FROM ({ITEM_FEATURES}))
-SELECT pairs.*, category_id, by_item.affinity AS item_affinity,
+SELECT pairs.*, category_id, item_affinity,
        by_category.affinity AS category_affinity, category_scores.score AS category_score,
        users.* EXCLUDE (user_id), items.* EXCLUDE (item_id), item_scores.score AS item_score
 FROM ({PAIR_FEATURES}) pairs
-JOIN latest USING (user_id, item_id)
-JOIN {affinities("item")} by_item USING (user_id, item_id)
-JOIN {affinities("category")} by_category USING (user_id, category_id)
+LEFT JOIN by_pair USING (user_id, item_id)
+LEFT JOIN {affinities("category")} by_category USING (user_id, category_id)
 LEFT JOIN {observed_scores("item")} item_scores USING (user_id, item_id)
 LEFT JOIN {observed_scores("category")} category_scores USING (user_id, category_id)
-JOIN users USING (user_id)
-JOIN items USING (item_id)
+LEFT JOIN users USING (user_id)
+LEFT JOIN items USING (item_id)
 """

@@ -1,13 +1,14 @@
 """The streaming jobs, fed in shuffled pieces with restarts, failures and replays in between."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartcast.plans import streams_sql as expected
-from cartcast.schema import BEHAVIOR_LOG, DELIVERIES
+from cartcast.schema import BEHAVIOR_LOG, DELIVERIES, TEXT_LINES
 from cartcast.session import configured
 from cartcast.sources.tables import Table
 from cartcast.streaming import aggregates, carts, routing, scoring
@@ -122,3 +123,15 @@ def test_late_rows_go_to_their_own_table(spark, tmp_path, output):
     inbox.deliver([(1, 1, 1, None, 1, hour("12-11 00"), 2)])
     with pytest.raises(StreamingQueryException, match="delivery 2 arrived after delivery 3"):
         routing.divert_late_rows(inbox.stream, output).wait()
+
+
+def test_a_peak_day_is_written_by_several_tasks(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", TEXT_LINES)
+    for file in "abcd":
+        lines = [f"{n * 7919},{n},1,,3,2014-12-{12 if n else 11} 10" for n in range(3000)]
+        inbox.deliver([(file, number, line) for number, line in enumerate(lines, 1)])
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        log = routing.load_behavior_lines(inbox.stream, output).wait()
+    files = Counter(Path(file).parent.name for file in log.inputFiles())
+    assert files["event_date=2014-12-12"] > 1
+    assert log.count() == 12_000
