@@ -189,10 +189,10 @@ def refresh_prediction(inputs: Inputs, args: Namespace) -> None:
     refresh.refresh_purchase_prediction(*sources, args.output, args.to_day)
 
 
-@command("tables output to-day decay")
+@command("tables output to-day")
 def daily(inputs: Inputs, args: Namespace) -> None:
     """Load, merge, rebuild features, retrain and predict, resuming after a stop."""
-    DailyRun(Shop(inputs.spark, args.tables), args.output, args.to_day, args.decay).run()
+    DailyRun(Shop(inputs.spark, args.tables), args.output, args.to_day).run()
 
 
 @command("name tables output")

@@ -25,6 +25,11 @@ DEFAULT_MEAN_SCORE = 2.5
 USER_BATCHES = 50
 
 
+def decay_tiers_for(day: date) -> DecayTiers:
+    """The default tiers, moved so that they lie as far before `day` as before `TARGET_DAY`."""
+    return tuple((last_day + (day - TARGET_DAY), rate) for last_day, rate in DECAY_TIERS)
+
+
 @dataclass(frozen=True)
 class FeatureOptions:
     """How the feature tables measure time and mark what is undefined.

@@ -67,6 +67,8 @@ class Table:
         """Open the table at `path`, creating it empty if there is none. Upserts need a `key`."""
         table = cls(spark, path)
         if not table.exists():
+            if set(table._root.names()) - {COMMITS}:
+                raise FileExistsError(f"{path} holds something other than a table")
             table._commit(Commit(schema.jsonValue(), list(key), list(partition_by)))
         return table
 

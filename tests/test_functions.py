@@ -7,6 +7,7 @@ from cartcast.functions.dates import day_offset, event_date, hours_between, midn
 from cartcast.functions.decay import decay_rate
 from cartcast.functions.ratios import or_sentinel, rounded_ratio
 from cartcast.functions.vectors import dot
+from cartcast.settings import decay_tiers_for
 from tests.support import hour, rows_of
 
 
@@ -40,6 +41,11 @@ def test_decay_tiers_may_come_in_any_order(spark):
     assert values(spark, days, "day date", decay_rate(F.col("day"), tiers)) == [0.0, 0.5, 1.0]
 
 
+def test_decay_tiers_can_move_with_the_target_day():
+    tiers = decay_tiers_for(date(2020, 1, 23))
+    assert tiers == ((date(2020, 1, 1), 0.9025), (date(2020, 1, 11), 0.95))
+
+
 def test_day_offsets_cross_months_and_years(spark):
     times = [(hour("11-15 23"),), (hour("11-18 00"),), (datetime(2015, 3, 1, 5),)]
     assert values(spark, times, "event_time timestamp_ntz", day_offset()) == [-3, 0, 103]

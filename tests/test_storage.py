@@ -67,6 +67,8 @@ def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         results.write_result(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        Table.seeded(str(tmp_path), spark.range(1))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
