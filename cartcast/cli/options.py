@@ -13,7 +13,7 @@ from cartcast import schema, settings
 from cartcast.operators.scoring import FactorModel
 from cartcast.plans import all_queries
 from cartcast.sources import readers
-from cartcast.sources.models import load_factor_model, read_factor_tables
+from cartcast.sources.models import check_model, load_factor_model, read_factor_tables
 
 
 def decay_tiers(text: str) -> settings.DecayTiers:
@@ -127,5 +127,9 @@ class Inputs:
     def _model(self, paths: Sequence[str], product_key: str) -> FactorModel:
         if len(paths) == 1:
             return load_factor_model(self.spark, paths[0], product_key)
-        users, products = paths
-        return read_factor_tables(self.spark, users, products, product_key)
+        if len(paths) > 2:
+            raise SystemExit("a model is one folder, or its user table and its product table")
+        # Unlike a saved model, bare tables haven't been checked when they were written.
+        model = read_factor_tables(self.spark, *paths, product_key)
+        check_model(model)
+        return model

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.kernels import Factors, top_products
+from cartcast.functions.kernels import WINNERS, Factors, top_products
 from cartcast.operators.joins import spread
 from cartcast.operators.ranking import top_within
 from cartcast.operators.scoring import FactorModel
@@ -19,6 +19,8 @@ from cartcast.schema import USER
 
 # The most products, and on the shuffled path also users, that one task holds at a time.
 BLOCK_ROWS = 100_000
+# A block's users are scored this many at a time, as Spark's Arrow batches are by default.
+USERS_AT_ONCE = 10_000
 
 
 def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -46,7 +48,9 @@ def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> D
         return spread(model.users, USER).mapInArrow(search_all, schema)
 
     def search_block(users: pa.Table, products: pa.Table) -> pa.Table:
-        return top_products(users, Factors.of(products, rank), k).rename_columns({"id": key})
+        block = Factors.of(products, rank)
+        found = [top_products(batch, block, k) for batch in users.to_batches(USERS_AT_ONCE)]
+        return pa.concat_tables([WINNERS.empty_table(), *found]).rename_columns({"id": key})
 
     user_blocks = max(1, math.ceil(model.users.count() / block_rows))
     tile = ["_user_block", "_product_block"]
