@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cartcast.functions import features as feature
 from cartcast.functions.behaviors import count_behaviors, is_behavior, per_behavior, sum_each
 from cartcast.functions.dates import event_date
-from cartcast.operators.joins import lookup_join
+from cartcast.operators.events import with_ids
+from cartcast.operators.joins import computed_once, lookup_join
 from cartcast.schema import BEHAVIORS, BUY, PAIR, USER
 from cartcast.settings import DEFAULT_FEATURES, FeatureOptions
 
@@ -42,6 +43,16 @@ def per_slot(counts: DataFrame, keys: Sequence[str], slot: str, *also_sum: str)
     return counts.groupBy(*keys, start.alias("event_time")).agg(*sum_each(*COUNTS, *also_sum))
 
 
+def hourly_counts(log: DataFrame) -> DataFrame:
+    """`n_*` per user, item and hour: all that the pair, user and item features need of the log."""
+    return per_slot(as_counts(with_ids(log)), PAIR, "hour")
+
+
+def as_events(hourly: DataFrame) -> DataFrame:
+    """Hourly counts of distinct events: 1 for each behavior that occurs in the hour at all."""
+    return hourly.withColumns({count: F.least(count, F.lit(1)) for count in COUNTS})
+
+
 def summarize(slots: DataFrame, keys: Sequence[str], *also_sum: str) -> DataFrame:
     """Reduce per-slot counts to one activity summary per key."""
     active = [F.count_if(F.col(count) > 0).alias(name) for count, name in zip(COUNTS, SLOTS)]
@@ -86,14 +97,20 @@ def mark_after_first_purchase(hourly: DataFrame) -> DataFrame:
     )
 
 
-def user_totals(log: DataFrame) -> DataFrame:
-    """`total_*`: each user's rows of each behavior."""
-    return behavior_counts(log, USER).toDF(*USER, *per_behavior("total"))
+def summed_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up `n_*` to a coarser grain."""
+    return counts.groupBy(*keys).agg(*sum_each(*COUNTS))
+
+
+def user_totals(counts: DataFrame) -> DataFrame:
+    """`total_*`: the sums of each user's counts."""
+    return summed_counts(counts, USER).toDF(*USER, *per_behavior("total"))
 
 
-def attach_user_totals(groups: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the totals that each group's user has in the whole log."""
-    return lookup_join(groups, user_totals(log), USER, skewed_like=log)
+def attach_user_totals(groups: DataFrame) -> DataFrame:
+    """To counts that divide a log among them, add their users' totals. The log isn't read again."""
+    groups = computed_once(groups, "counts")
+    return lookup_join(groups, user_totals(groups), USER)
 
 
 def buyer_counts(log: DataFrame, key: str) -> DataFrame:
@@ -146,7 +163,7 @@ def cross_ratios(
     log: DataFrame, keys: Sequence[str], options: FeatureOptions = DEFAULT_FEATURES
 ) -> DataFrame:
     """`cross_*`: the user's rows of each behavior over the key's. `keys` must hold `user_id`."""
-    counts = attach_user_totals(behavior_counts(log, keys), log)
+    counts = attach_user_totals(behavior_counts(log, keys))
     return counts.select(*keys, *feature.cross_ratios(options))
 
 
@@ -161,5 +178,5 @@ def distinct_buyers(
 
 def events_after_first_purchase(log: DataFrame) -> DataFrame:
     """Each pair's rows, of any behavior, that follow its first purchase; 0 without one."""
-    hourly = mark_after_first_purchase(per_slot(as_counts(log), PAIR, "hour"))
+    hourly = mark_after_first_purchase(hourly_counts(log))
     return hourly.groupBy(*PAIR).agg(*sum_each(AFTER_FIRST_BUY))

@@ -68,7 +68,7 @@ def affinity_within_categories(
     """User-item affinity over only the rows whose (user, category) is in `kept`."""
     sums = squared_weights(log, [*USER_CATEGORY, "item_id"], tiers)
     kept = kept.select(*USER_CATEGORY)
-    inside = lookup_join(sums, kept, USER_CATEGORY, "left_semi", skewed_like=log)
+    inside = lookup_join(sums, kept, USER_CATEGORY, "left_semi")
     return inside.groupBy(*PAIR).agg(F.sqrt(F.sum("squared_weight")).alias("affinity"))
 
 

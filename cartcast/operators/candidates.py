@@ -31,7 +31,7 @@ def reduce_within_catalog(
     items = distinct_keys(catalog, ITEM)
     if fits_broadcast(items):
         return aggregate(log.join(F.broadcast(items), ITEM, "left_semi"))
-    return lookup_join(aggregate(log), items, ITEM, "left_semi", skewed_like=log)
+    return lookup_join(aggregate(log), items, ITEM, "left_semi")
 
 
 def exclude_purchased(pairs: DataFrame, log: DataFrame) -> DataFrame:

@@ -51,11 +51,18 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
+def with_ids(log: DataFrame) -> DataFrame:
+    """Tell the optimizer that ids are never null.
+
+    That keeps joins by user and by item from each pushing down a null check of its own, so a query
+    that needs one aggregate for both shuffles it once.
+    """
+    return log.where(F.isnotnull("user_id") & F.isnotnull("item_id"))
+
+
 def dedupe_events(log: DataFrame) -> DataFrame:
     """The distinct events. Rows that differ only in geohash or category are one event."""
-    # Ids are never null. Saying so keeps joins by user and by item from each pushing down a null
-    # check of its own, so a query that needs the events for both shuffles them once.
-    return distinct_keys(log.where(F.isnotnull("user_id") & F.isnotnull("item_id")), EVENT)
+    return distinct_keys(with_ids(log), EVENT)
 
 
 def purchases(log: DataFrame) -> DataFrame:

@@ -6,21 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions import features as feature
-from cartcast.functions.behaviors import count_behaviors
+from cartcast.functions.behaviors import sum_each
 from cartcast.functions.dates import event_date
 from cartcast.functions.decay import squared_weight
-from cartcast.operators.activity import behavior_counts, user_totals
-from cartcast.operators.affinity import user_category_affinity
+from cartcast.operators.activity import COUNTS, as_events, hourly_counts, summed_counts, user_totals
 from cartcast.operators.candidates import reduce_within_catalog
-from cartcast.operators.evaluation import holdout_purchases, mark_bought
-from cartcast.operators.events import before, dedupe_events
-from cartcast.operators.features import (
-    item_features,
-    pair_feature_columns,
-    pair_summary,
-    user_features,
-)
-from cartcast.operators.joins import lookup_join
+from cartcast.operators.evaluation import mark_bought
+from cartcast.operators.events import before, distinct_keys, since
+from cartcast.operators.features import item_table, pair_feature_columns, pair_summary, user_table
+from cartcast.operators.joins import computed_once, lookup_joins
 from cartcast.operators.scoring import FactorModel, score_pairs
 from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.settings import DECAY_TIERS, DEFAULT_FEATURES, LAST_DAY, DecayTiers, FeatureOptions
@@ -32,9 +26,9 @@ def prefixed(table: DataFrame, side: str) -> DataFrame:
     return table.withColumnsRenamed({column: f"{side}_{column}" for column in features})
 
 
-def attach_features(pairs: DataFrame, table: DataFrame, side: str, log: DataFrame) -> DataFrame:
-    """Append the prefixed features of each pair's "user" or "item"."""
-    return lookup_join(pairs, prefixed(table, side), [f"{side}_id"], skewed_like=log)
+def attach_features(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Append the prefixed features of each pair's user and item."""
+    return lookup_joins(pairs, [(prefixed(users, "user"), USER), (prefixed(items, "item"), ITEM)])
 
 
 def holdout_feature_table(log: DataFrame, catalog: DataFrame, day: date = LAST_DAY) -> DataFrame:
@@ -42,17 +36,16 @@ def holdout_feature_table(log: DataFrame, catalog: DataFrame, day: date = LAST_D
 
     Rows from `day` on feed only the label.
     """
-    history = before(log, day)
+    hourly = computed_once(hourly_counts(log), "hourly-counts")
+    history = before(hourly, day)
     idle_days = F.datediff(F.lit(day), F.max(event_date())).alias("days_since_last")
     pairs = reduce_within_catalog(
-        history, catalog, lambda rows: rows.groupBy(*PAIR).agg(*count_behaviors(), idle_days)
+        history, catalog, lambda rows: rows.groupBy(*PAIR).agg(*sum_each(*COUNTS), idle_days)
     )
-    table = mark_bought(pairs, holdout_purchases(log, day))
-    for side in ("user", "item"):
-        volume = behavior_counts(dedupe_events(history), [f"{side}_id"]).select(
-            f"{side}_id", feature.total_actions().alias("events"), feature.buy_rate()
-        )
-        table = attach_features(table, volume, side, history)
+    truth = distinct_keys(since(hourly, day).where(F.col("n_buy") > 0), PAIR)
+    volume = [feature.total_actions().alias("events"), feature.buy_rate()]
+    sides = (summed_counts(as_events(history), key).select(*key, *volume) for key in (USER, ITEM))
+    table = attach_features(mark_bought(pairs, truth), *sides)
     return table.select(*table.drop("bought").columns, "bought")
 
 
@@ -67,39 +60,42 @@ def wide_feature_table(
 
     A pair's `category_id` is the one it was logged with last. A score is null if its model lacks
     one of the ids. All that belongs to a user, or to an item, is put together first, so that the
-    pairs are joined to each only once.
+    pairs are joined to each only once. The log is read twice: for the counts and for the weights.
     """
-    user_table = prefixed(user_features(log, options), "user")
-    item_table = prefixed(item_features(log, options), "item")
-    users = user_table.join(user_totals(log), USER).join(item_model.user_vectors, USER, "left")
-    items = item_table.join(item_model.product_vectors, ITEM, "left")
-    categories = score_pairs(
-        user_category_affinity(log, tiers), category_model, keep_unknown=True, skewed_like=log
-    ).withColumnsRenamed({"affinity": "category_affinity", "score": "category_score"})
-
-    table = pair_summary(log, options.slot).join(_affinity_and_category(log, tiers), PAIR)
-    table = lookup_join(table, categories, USER_CATEGORY, skewed_like=log)
-    table = lookup_join(table, users, USER, skewed_like=log).select(
+    hourly = computed_once(hourly_counts(log), "hourly-counts")
+    weights = computed_once(_weights(log, tiers), "weights")
+    affinity = F.sqrt(F.sum("squared_weight"))
+
+    user_features = prefixed(user_table(hourly, options), "user")
+    item_features = prefixed(item_table(hourly, options), "item")
+    users = user_features.join(user_totals(hourly), USER)
+    category_affinities = weights.groupBy(*USER_CATEGORY).agg(affinity.alias("category_affinity"))
+    categories = score_pairs(category_affinities, category_model, keep_unknown=True)
+    pair_affinities = weights.groupBy(*PAIR).agg(
+        F.max(F.struct("last_time", "category_id"))["category_id"].alias("category_id"),
+        affinity.alias("item_affinity"),
+    )
+    lookups = [
+        (categories.withColumnRenamed("score", "category_score"), USER_CATEGORY),
+        (users.join(item_model.user_vectors, USER, "left"), USER),
+        (item_features.join(item_model.product_vectors, ITEM, "left"), ITEM),
+    ]
+    pairs = pair_summary(hourly, options.slot).join(pair_affinities, PAIR)
+    return lookup_joins(pairs, lookups).select(
         *PAIR,
         *pair_feature_columns(options),
         *CATEGORY,
         "item_affinity",
         "category_affinity",
         "category_score",
-        *user_table.drop(*USER).columns,
-        "user_features",
+        *user_features.drop(*USER).columns,
+        *item_features.drop(*ITEM).columns,
+        item_model.score().alias("item_score"),
     )
-    table = lookup_join(table, items, ITEM, skewed_like=log)
-    table = table.withColumn("item_score", item_model.score())
-    return table.drop("user_features", "product_features")
 
 
-def _affinity_and_category(log: DataFrame, tiers: DecayTiers) -> DataFrame:
-    """Each pair's `item_affinity` and latest `category_id`; within one hour, the highest id."""
-    per_category = log.groupBy(*PAIR, *CATEGORY).agg(
+def _weights(log: DataFrame, tiers: DecayTiers) -> DataFrame:
+    """Per pair and category it was logged under: its `squared_weight` and `last_time`."""
+    return log.groupBy(*PAIR, *CATEGORY).agg(
         F.sum(squared_weight(tiers)).alias("squared_weight"), F.max("event_time").alias("last_time")
     )
-    return per_category.groupBy(*PAIR).agg(
-        F.max(F.struct("last_time", "category_id"))["category_id"].alias("category_id"),
-        F.sqrt(F.sum("squared_weight")).alias("item_affinity"),
-    )

@@ -5,8 +5,10 @@ side is usually an aggregate on the join key, which rules that out, so heavy key
 """
 
 import math
+import re
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ from cartcast.workspace import materialize
 
 # A heavy key is cut into slices, of which this many fit into an average shuffle partition.
 SLICES_PER_PARTITION = 4
-# A Bloom filter has at most this many 64-bit words. It stands in for keys that are up to this many
-# times too large to be broadcast themselves.
-FILTER_WORDS = 1 << 20
-FILTER_SHRINKAGE = 16
 # How many members of a grid's second axis travel together in one array.
 GRID_BLOCK_ROWS = 4096
+# Steps of a logical plan that are too costly to repeat.
+COSTLY_STEP = re.compile(r"\b(Aggregate|Join|Window)\b")
+
+# A table to look rows up in, and the columns to join it on.
+Lookup = tuple[DataFrame, Sequence[str]]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,10 +31,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(rows: DataFrame, shrunk_by: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit * shrunk_by
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def computed_once(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` for several uses: written out, unless they are cheap to compute again.
+
+    They are cheap if they come straight from stored tables, or from ones small enough to broadcast.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    is_cheap = _has_small_sources(rows) or not COSTLY_STEP.search(plan.toString())
+    return rows if is_cheap else materialize(rows, label)
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -51,77 +63,68 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the keys that would crowd a shuffle partition, with the `_slices` to cut each into.
+def heavy_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
+    """Find, in one pass, the values of each set of columns that would crowd a shuffle partition.
 
-    A key is listed only if it fills more than one of a fixed number of slices. So there are fewer
-    such keys than slices, however large `rows` is, and they are safe to collect and broadcast.
+    Each table has the `_key` hash of such values and the `_slices` to cut them into; it is None if
+    there are none. A value is listed only if it fills more than one of a fixed number of slices. So
+    they are fewer than the slices, however large `rows` is, and safe to collect and broadcast.
     """
-    counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION)
-    heavy = counts.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
-    return rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
+    spark = rows.sparkSession
+    hashes = rows.select(F.posexplode(F.array(*map(_key_hash, key_sets))).alias("_set", "_key"))
+    counts = hashes.groupBy("_set", "_key").count()
+    share = F.col("count") * len(key_sets) / counts.select(F.sum("count")).scalar()
+    slices = F.ceil(share * shuffle_partitions(spark) * SLICES_PER_PARTITION)
+    heavy = counts.select("_set", "_key", slices.alias("_slices")).where("_slices > 1").toArrow()
+    tables = (heavy.filter(pc.field("_set") == number) for number in range(len(key_sets)))
+    return [spark.createDataFrame(table).drop("_set") if len(table) else None for table in tables]
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    skewed_like: DataFrame | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts`, where a key may be heavy, to a `lookup` table, whose columns are appended.
+    """`lookup_joins` with one table."""
+    return lookup_joins(facts, [(lookup, keys)], how)
+
+
+def lookup_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+    """Join `facts`, where keys may be heavy, to each lookup table and append its columns.
 
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled, with the facts
     of each heavy key spread over several tasks and only that key's lookup rows repeated for them.
-    Finding those keys runs a job right away.
+    For that the facts are computed right away, once, and all joins' keys are counted together.
 
     Args:
         facts: The left side. Its rows should be distinct, because equal rows stay together.
-        lookup: The right side.
-        keys: The columns to join on.
+        lookups: The right sides, each with columns of `facts` to join on.
         how: "inner", "left", "left_semi" or "left_anti".
-        skewed_like: The table that `facts` was reduced from, if it is cheaper to count keys there.
     """
-    key_source = facts if skewed_like is None else skewed_like
-    if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), list(keys), how)
-    elif fits_broadcast(key_source) or (heavy := heavy_keys(key_source, keys)).isEmpty():
-        # With so few rows, or none of the keys heavy, no task can be overloaded.
-        joined = facts.join(lookup, list(keys), how)
-    else:
-        joined = _salted_join(facts, lookup, list(keys), how, heavy)
-    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
+    large = {n: keys for n, (lookup, keys) in enumerate(lookups) if not fits_broadcast(lookup)}
+    heavy = {}
+    if large and not _has_small_sources(facts):
+        facts = computed_once(facts, "facts")
+        heavy = dict(zip(large, heavy_keys(facts, list(large.values())), strict=True))
+    for number, (lookup, keys) in enumerate(lookups):
+        if heavy.get(number) is not None:
+            joined = _salted_join(facts, lookup, list(keys), how, heavy[number])
+        else:
+            joined = facts.join(lookup if number in large else F.broadcast(lookup), list(keys), how)
+        facts = joined.select(*dict.fromkeys(facts.columns + joined.columns))
+    return facts
 
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `stored` rows whose key is in the far smaller table `wanted`."""
-    wanted = wanted.select(*keys)
-    return narrow_down(stored, wanted, keys).join(wanted.distinct(), list(keys), "left_semi")
+    """The `stored` rows whose key is in `wanted`. If that fits a broadcast, none is shuffled."""
+    wanted = wanted.select(*keys).distinct()
+    right = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return stored.join(right, list(keys), "left_semi")
 
 
 def absent_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `arrivals` whose key isn't in the far larger table `stored`."""
-    known = narrow_down(stored, arrivals.select(*keys), keys).select(*keys).distinct()
-    return arrivals.join(known, list(keys), "left_anti")
-
-
-def narrow_down(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, before any shuffle, most `stored` rows whose key isn't in `wanted`, and no others.
-
-    The wanted keys are broadcast as a Bloom filter: each sets three bits in one of a fixed number
-    of words. If they are so many that the filter would be full, `stored` is left as it is.
-    """
-    if not fits_broadcast(wanted, shrunk_by=FILTER_SHRINKAGE):
-        return stored
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {n} & 63))" for n in (40, 46, 52)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
-    return stored.join(F.broadcast(words), all_set, "left_semi")
+    if fits_broadcast(arrivals.select(*keys)):
+        stored = matching_rows(stored, arrivals, keys)
+    return arrivals.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) -> DataFrame:
@@ -137,13 +140,29 @@ def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) ->
     return lookup_join(numbered, packed, ["_block"]).select(*rows.columns, F.inline("_members"))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _has_small_sources(rows: DataFrame) -> bool:
+    """Whether all the tables that `rows` is computed from would fit one broadcast together."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    return sum(sizes) <= _broadcast_threshold(rows)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashes a key's text, which is the same on both sides even if their integer types differ."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame
 ) -> DataFrame:
     """Join on the keys and a slice number, which is 0 for all but the heavy keys."""
 
     def sliced(rows: DataFrame, number: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(heavy), keys, "left")
+        marked = rows.join(F.broadcast(heavy), _key_hash(keys) == F.col("_key"), "left")
         return marked.select(*rows.columns, number.alias("_slice"))
 
     own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))

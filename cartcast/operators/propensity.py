@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from cartcast.functions.behaviors import count_behaviors, time_of
 from cartcast.functions.dates import hours_between, midnight
 from cartcast.functions.features import total_actions
-from cartcast.operators.activity import COUNTS, behavior_counts
-from cartcast.operators.candidates import reduce_within_catalog
+from cartcast.operators.activity import COUNTS, summed_counts
+from cartcast.operators.candidates import restrict_to_catalog
 from cartcast.operators.carts import is_in_cart
 from cartcast.operators.evaluation import mark_bought
 from cartcast.operators.events import before, on_days, purchases
 from cartcast.operators.examples import attach_features
-from cartcast.operators.joins import measured
+from cartcast.operators.joins import computed_once, measured
 from cartcast.schema import BUY, CART, ITEM, PAIR, USER
 from cartcast.workspace import materialize
 
@@ -31,12 +31,10 @@ TOLERANCE = 1e-3
 
 def describe_pairs(log: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """The model's inputs for the catalog pairs known before `day`, from those earlier rows only."""
-    history = before(log, day)
-    pairs = reduce_within_catalog(history, catalog, _pair_histories)
-    inputs = pairs.withColumn("now", midnight(day)).select(*PAIR, *_pair_inputs())
-    inputs = attach_features(inputs, _habits(history, USER), "user", history)
-    items = reduce_within_catalog(history, catalog, lambda rows: _habits(rows, ITEM))
-    return attach_features(inputs, measured(items, "item-habits"), "item", history)
+    pairs = computed_once(_pair_histories(before(log, day)), "pair-histories")
+    listed = computed_once(restrict_to_catalog(pairs, catalog), "pair-histories")
+    inputs = listed.withColumn("now", midnight(day)).select(*PAIR, *_pair_inputs())
+    return attach_features(inputs, _habits(pairs, USER), measured(_habits(listed, ITEM), "habits"))
 
 
 def train_purchase_model(log: DataFrame, catalog: DataFrame, day: date) -> PipelineModel:
@@ -86,9 +84,9 @@ def _pair_inputs() -> list[Column]:
     return inputs
 
 
-def _habits(log: DataFrame, keys: list[str]) -> DataFrame:
+def _habits(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Volume and conversion of users or items. The added 1 tempers shares of very few rows."""
-    return behavior_counts(log, keys).select(
+    return summed_counts(pairs, keys).select(
         *keys,
         F.log1p(total_actions()).alias("log_events"),
         (F.col("n_buy") / (total_actions() + 1)).alias("buy_share"),

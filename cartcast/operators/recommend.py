@@ -192,7 +192,7 @@ def cold_start_recommendations(
     listings = distinct_keys(catalog, [*CATEGORY, *ITEM]).join(buyers, ITEM, "left").fillna(0)
     bestsellers = top_within(listings, CATEGORY, *popular_first, k=n).drop("rank")
     cold = distinct_keys(log, USER_CATEGORY).join(known_users, USER, "left_anti")
-    offered = lookup_join(cold, measured(bestsellers, "bestsellers"), CATEGORY, skewed_like=log)
+    offered = lookup_join(cold, measured(bestsellers, "bestsellers"), CATEGORY)
     return top_within(distinct_keys(offered, [*PAIR, "buyers"]), USER, *popular_first, k=n)
 
 

@@ -15,9 +15,17 @@ from cartcast.functions.vectors import dot
 from cartcast.operators.affinity import affinity
 from cartcast.operators.candidates import list_entries
 from cartcast.operators.events import distinct_keys
-from cartcast.operators.joins import grid, lookup_join, measured, narrow_down, spread
+from cartcast.operators.joins import (
+    fits_broadcast,
+    grid,
+    lookup_join,
+    lookup_joins,
+    matching_rows,
+    measured,
+    spread,
+)
 from cartcast.schema import USER
-from cartcast.settings import DECAY_TIERS, DecayTiers
+from cartcast.settings import DECAY_TIERS, AlsSettings, DecayTiers
 
 
 @dataclasses.dataclass(frozen=True)
@@ -29,12 +37,14 @@ class FactorModel:
         products: `product_key` and `features`, one row per item or category.
         product_key: "item_id" or "category_id".
         rank: The length of every feature vector.
+        settings: How the model was first trained, if that is known.
     """
 
     users: DataFrame
     products: DataFrame
     product_key: str
     rank: int
+    settings: AlsSettings | None = None
 
     @property
     def product(self) -> str:
@@ -84,11 +94,7 @@ class FactorModel:
 
 
 def join_by_user(
-    pairs: DataFrame,
-    users: DataFrame,
-    model: FactorModel,
-    how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    pairs: DataFrame, users: DataFrame, model: FactorModel, how: str = "inner"
 ) -> DataFrame:
     """Join distinct pairs of users and the model's products to a table of users.
 
@@ -96,34 +102,33 @@ def join_by_user(
     """
     if model.product == "category":
         return pairs.join(users, USER, how)
-    return lookup_join(pairs, users, USER, how, skewed_like=skewed_like)
+    return lookup_join(pairs, users, USER, how)
 
 
-def score_pairs(
-    pairs: DataFrame,
-    model: FactorModel,
-    *,
-    keep_unknown: bool = False,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
+def score_pairs(pairs: DataFrame, model: FactorModel, *, keep_unknown: bool = False) -> DataFrame:
     """Add the `score` of each row. With `keep_unknown`, rows without one stay, with a null."""
-    joined = _with_vectors(pairs, model, "left" if keep_unknown else "inner", skewed_like)
+    joined = _with_vectors(pairs, model, "left" if keep_unknown else "inner")
     return joined.select(*pairs.columns, model.score())
 
 
 def score_observed(log: DataFrame, model: FactorModel) -> DataFrame:
     """The score of every distinct user and product that occur together in the log."""
-    return score_pairs(distinct_keys(log, model.pair), model, skewed_like=log)
+    return score_pairs(distinct_keys(log, model.pair), model)
 
 
 def score_lists(lists: DataFrame, model: FactorModel) -> DataFrame:
     """The score of every distinct entry of handed-in candidate lists."""
-    return score_pairs(list_entries(lists), model, skewed_like=lists)
+    return score_pairs(list_entries(lists), model)
 
 
 def score_users(log: DataFrame, model: FactorModel, users: DataFrame) -> DataFrame:
-    """The observed scores of only the users that occur in `users`."""
-    return score_observed(narrow_down(log, users.select(*USER), USER), model.for_users(users))
+    """The observed scores of only the users that occur in `users`.
+
+    A list that can be broadcast thins out the log before its shuffle.
+    """
+    if fits_broadcast(users.select(*USER)):
+        log = matching_rows(log, users, USER)
+    return score_observed(log, model.for_users(users))
 
 
 def mean_scores(log: DataFrame, model: FactorModel) -> DataFrame:
@@ -132,9 +137,7 @@ def mean_scores(log: DataFrame, model: FactorModel) -> DataFrame:
     The mean of dot products is the dot product with the mean vector. So the product features are
     summed per user first, and a user's own features are joined once and not once per product.
     """
-    touched = lookup_join(
-        distinct_keys(log, model.pair), model.products, [model.product_key], skewed_like=log
-    )
+    touched = lookup_join(distinct_keys(log, model.pair), model.products, [model.product_key])
     summed = F.array(*(F.sum(F.col("features")[position]) for position in range(model.rank)))
     sums = touched.groupBy(*USER).agg(
         F.count("*").alias("scored"), summed.alias("product_features")
@@ -178,9 +181,8 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(F.pow(error, 2)))
 
 
-def _with_vectors(
-    pairs: DataFrame, model: FactorModel, how: str, skewed_like: DataFrame | None
-) -> DataFrame:
-    like = pairs if skewed_like is None else skewed_like
-    rows = lookup_join(pairs, model.product_vectors, [model.product_key], how, skewed_like=like)
-    return join_by_user(rows, model.user_vectors, model, how, like)
+def _with_vectors(pairs: DataFrame, model: FactorModel, how: str) -> DataFrame:
+    products = (model.product_vectors, [model.product_key])
+    if model.product == "category":
+        return join_by_user(lookup_joins(pairs, [products], how), model.user_vectors, model, how)
+    return lookup_joins(pairs, [products, (model.user_vectors, USER)], how)

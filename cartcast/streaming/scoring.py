@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.operators.joins import lookup_join
+from cartcast.operators.joins import lookup_joins
 from cartcast.operators.recommend import beats_mean
 from cartcast.operators.scoring import FactorModel, mean_scores
 from cartcast.schema import EVENT, ITEM, USER
@@ -42,8 +42,7 @@ def score_actions(
     def append(batch: DataFrame, batch_id: int) -> None:
         # Every copy of a row is scored. Telling them apart lets a salted join spread them out.
         joined = batch.withColumn("copy", F.monotonically_increasing_id())
-        joined = lookup_join(joined, items, ITEM, skewed_like=batch)
-        joined = lookup_join(joined, users, USER, skewed_like=batch)
+        joined = lookup_joins(joined, [(items, ITEM), (users, USER)])
         scored = joined.select("*", item_model.score()).withColumn("above_mean", beats_mean(lift))
         append_once(table, scored, batch_id)
 

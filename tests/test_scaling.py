@@ -1,7 +1,5 @@
 """What the operators do when tables are large or one key is heavy."""
 
-from unittest import mock
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +43,9 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, facts, lookup):
 
 def test_only_heavy_keys_are_listed(facts):
     # 10,010 of 20,000 rows fill a little more than 16 of the 32 slices.
-    assert rows_of(heavy_keys(facts, ["key"])) == [(0, 17)]
+    by_key, by_id = heavy_keys(facts, [["key"], ["id"]])
+    [(zero,)] = rows_of(facts.limit(1).select(F.xxhash64(F.lit("0"))))
+    assert (rows_of(by_key), by_id) == ([(zero, 17)], None)
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
@@ -61,12 +61,10 @@ def test_absent_rows_is_an_anti_join(spark, facts, threshold):
         assert rows_of(absent_rows(arrivals, facts, ["key"])) == [(997,), (998,), (999,)]
 
 
-def test_narrowing_down_keeps_every_match_and_little_else(spark):
-    stored = spark.range(-100_000, 100_000).selectExpr("id AS a", "id % 7 AS b")
-    wanted = stored.where("a % 100 = 0")
-    with mock.patch.object(joins, "FILTER_WORDS", 512):
-        kept = set(rows_of(joins.narrow_down(stored, wanted, ["a", "b"])))
-    assert set(rows_of(wanted)) < kept and len(kept) < 6000
+def test_few_wanted_keys_spare_the_stored_rows_a_shuffle(spark, facts):
+    found = joins.matching_rows(facts, spark.range(1, 3).toDF("key"), ["key"])
+    assert rows_of(found, "id") == rows_of(facts.where("key IN (1, 2)"), "id")
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(found)
 
 
 @pytest.mark.usefixtures("without_broadcast")
