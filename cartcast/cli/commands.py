@@ -14,7 +14,7 @@ from cartcast.sources.results import write_result
 from cartcast.sources.shop import Shop
 from cartcast.streaming import aggregates, carts, routing, scoring
 
-TRAINING = "decay rank iterations regularization seed"
+TRAINING = "decay rank iterations regularization seed blocks"
 RECOMMENDING = "log catalog category-model item-model output input-format categories lift"
 
 Job = Callable[[Inputs, Namespace], None]

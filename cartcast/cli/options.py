@@ -73,6 +73,7 @@ OPTIONS = {
     "iterations": _value(int, settings.DEFAULT_ALS.iterations, "training iterations"),
     "regularization": _value(float, settings.DEFAULT_ALS.regularization, "the penalty on features"),
     "seed": _value(int, settings.DEFAULT_ALS.seed, "the seed of the random start"),
+    "blocks": _value(int, settings.DEFAULT_ALS.blocks, "one for every ten million ratings"),
     "categories": _value(int, settings.TOP_CATEGORIES, "categories to keep per user"),
     "lift": _value(float, settings.LIFT, "the multiple of the user's mean that a score must beat"),
     "order": _choice(["id", "score"], "which categories stay if there are too many"),

@@ -60,6 +60,9 @@ class AlsSettings:
 
     With `implicit`, an affinity is not a rating to reproduce; it raises the confidence, to
     1 + affinity, that the user likes the product.
+
+    Each side is divided into `blocks` tasks; aim at no more than ten million ratings in one. The
+    random start follows the blocks as well as the seed, so their number is part of the model.
     """
 
     rank: int = 10
@@ -67,10 +70,11 @@ class AlsSettings:
     regularization: float = 0.01
     implicit: bool = False
     seed: int = 20141219
+    blocks: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.iterations, self.regularization) <= 0:
-            raise ValueError("rank, iterations and regularization must be positive")
+        if min(self.rank, self.iterations, self.regularization, self.blocks) <= 0:
+            raise ValueError("rank, iterations, regularization and blocks must be positive")
 
 
 DEFAULT_FEATURES = FeatureOptions()

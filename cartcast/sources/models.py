@@ -1,12 +1,14 @@
 """Storing and loading factor models."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.filesystem import Location
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import factor_schema
-from cartcast.settings import DEFAULT_ALS
+from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.sources.results import is_result, read_manifest, read_result, write_result
 
 # Where Spark's own model formats keep the user and product factors: `ALSModel`, and the older
@@ -35,9 +37,10 @@ def check_model(model: FactorModel) -> None:
 
 
 def save_factor_model(model: FactorModel, path: str) -> None:
-    """Check a model and publish both its sides and its rank in one step."""
+    """Check a model and publish both its sides, its rank and its settings in one step."""
     check_model(model)
-    description = {"product_key": model.product_key, "rank": model.rank}
+    settings = model.settings and dataclasses.asdict(model.settings)
+    description = {"product_key": model.product_key, "rank": model.rank, "settings": settings}
     write_result(model.stacked(), path, partition_by=["side"], properties=description)
 
 
@@ -47,7 +50,9 @@ def load_factor_model(spark: SparkSession, path: str, product_key: str) -> Facto
         description = read_manifest(spark, path)
         if description.get("product_key") != product_key:
             raise InvalidModelError(f"{path} holds no model for {product_key}")
-        return FactorModel.from_stacked(read_result(spark, path), product_key, description["rank"])
+        model = FactorModel.from_stacked(read_result(spark, path), product_key, description["rank"])
+        settings = description.get("settings")
+        return dataclasses.replace(model, settings=settings and AlsSettings(**settings))
     root = Location(spark, path)
     for users, products in SPARK_LAYOUTS:
         if all((root / f"{side}/_SUCCESS").exists() for side in (users, products)):
@@ -75,6 +80,10 @@ def _spark_factors(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def _from_tables(users: DataFrame, products: DataFrame) -> FactorModel:
+    """A model with the rank of its first product. Reading a list of another length fails."""
     sample = products.select(F.size("features")).first()
     rank = DEFAULT_ALS.rank if sample is None else sample[0]
+    complaint = F.raise_error(F.lit(f"the model has feature lists whose length isn't {rank}"))
+    features = F.when(F.size("features") == rank, F.col("features")).otherwise(complaint)
+    users, products = (side.withColumn("features", features) for side in (users, products))
     return FactorModel(users, products, products.columns[0], rank)

@@ -15,7 +15,9 @@ from cartcast.filesystem import Location
 from cartcast.operators.scoring import score_pairs
 from cartcast.session import configured
 from cartcast.sources import models, results, tables
+from cartcast.sources.shop import Shop
 from cartcast.sources.tables import Table
+from tests import shops
 from tests.support import assert_same_rows, data_files, physical_plan, rows_of, stopping_at
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -152,6 +154,14 @@ def test_a_faulty_model_is_not_saved(spark, example, output, extra_user, complai
     assert not Path(output).exists()
 
 
+def test_a_longer_vector_is_not_scored_by_its_beginning(spark, tmp_path):
+    tables = shops.example_tables()
+    tables["item_model_users"].append((4, [1, 1, 1]))
+    shop = Shop(spark, shops.write_shop(tmp_path, tables))
+    with pytest.raises(Exception, match="length isn't 2"):
+        score_pairs(shop.log, shop.item_model).collect()
+
+
 def test_a_half_written_model_is_not_loaded(spark, example, output):
     with stopping_at(Location, "write_json"):
         models.save_factor_model(example.item_model, output)

@@ -3,18 +3,21 @@
 import dataclasses
 import itertools
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cartcast.jobs import recommendation
 from cartcast.jobs.models import train_models
 from cartcast.operators import least_squares, refinement
 from cartcast.operators.affinity import affinity, user_category_affinity
-from cartcast.operators.training import TrainingSet, train_model
+from cartcast.operators.training import train_model
 from cartcast.plans import training
+from cartcast.session import configured
 from cartcast.settings import DEFAULT_ALS, AlsSettings
-from cartcast.sources.models import load_factor_model
+from cartcast.sources.models import load_factor_model, save_factor_model
 from cartcast.sources.results import read_result
 from tests.support import assert_same_rows, data_files, rows_of
 
@@ -75,16 +78,26 @@ def test_training_keeps_all_64_bits_and_is_repeatable(awkward):
         np.testing.assert_allclose(features, again[user], atol=1e-3)
 
 
-@pytest.mark.usefixtures("without_broadcast")
-def test_heavy_ids_are_trained_in_pieces_and_refitted(sample):
-    ratings = user_category_affinity(sample.log)
-    split = TrainingSet.of(ratings, "category_id", max_ratings_per_id=100)
-    assert split.is_split
-    model, rows = split.fit(), rows_of(ratings)
-    users, categories = vectors(model.users), vectors(model.products)
-    assert relative_error(rows, users, categories) <= 0.8
-    for user, features in refit(rows, categories).items():
-        np.testing.assert_allclose(users[user], features, atol=1e-6)
+def test_the_size_of_the_cluster_does_not_alter_the_model(spark, sample):
+    def factors(cores, broadcast_threshold):
+        cluster = {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_threshold,
+        }
+        parallelism = mock.patch.object(SparkContext, "defaultParallelism", cores)
+        with configured(spark, cluster), parallelism:
+            model = train_model(user_category_affinity(sample.log), "category_id")
+        return [features for *_, features in rows_of(model.stacked())]
+
+    np.testing.assert_allclose(factors(1, "10mb"), factors(13, "-1"), atol=1e-4)
+
+
+def test_a_model_is_saved_with_its_settings(spark, example, output):
+    settings = AlsSettings(rank=2, iterations=1, blocks=3)
+    model = train_model(user_category_affinity(example.log), "category_id", settings)
+    save_factor_model(model, output)
+    assert load_factor_model(spark, output, "category_id").settings == settings
 
 
 def test_the_implicit_refit_solves_the_problem_that_spark_solves(awkward):
