@@ -5,14 +5,12 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
-
 
 class Location:
     """A file or folder, accessed with the session's Hadoop settings and credentials."""
@@ -75,35 +73,35 @@ class Location:
             stream.write(json.dumps(value, indent=2).encode())
         draft.rename(self)
 
-    def concatenate(self, parts: Sequence[Location]) -> None:
-        """Create this file from the bytes of `parts`, which may be used up.
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def can_splice(self) -> bool:
+        """Whether the file system joins files without moving their data, as HDFS does."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def splice(self, write_parts: Callable[[Location], Sequence[Location]]) -> None:
+        """Create this file, in a new folder, from the parts that `write_parts` puts there.
 
-        Where the file system can splice files, as HDFS does, no data moves. Elsewhere the parts
-        are streamed through a fixed-size buffer.
+        HDFS splices only files that aren't empty and that lie in the folder of their target.
         """
-        filled = [part for part in parts if self._fs.getFileStatus(part._path).getLen() > 0]
-        can_splice = self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-        if len(filled) == 1:
-            filled[0].rename(self)
-        elif filled and can_splice:
-            self._splice(filled)
-        else:
-            self._copy_from(filled)
-
-    def _splice(self, parts: Sequence[Location]) -> None:
+        folder = self.parent
+        if folder.exists():
+            raise FileExistsError(str(folder))
+        parts = write_parts(folder)
+        if any(str(part.parent) != str(folder) for part in parts):
+            raise ValueError(f"the parts of {self} must lie in its own folder")
+        filled = [part for part in parts if part.size()]
         gateway = self._spark.sparkContext._gateway
-        paths = gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(parts))
-        for position, part in enumerate(parts):
+        paths = gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(filled))
+        for position, part in enumerate(filled):
             paths[position] = part._path
         self._fs.create(self._path, False).close()
-        self._fs.concat(self._path, paths)
-
-    def _copy_from(self, parts: Sequence[Location]) -> None:
-        copy_bytes = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._fs.create(self._path, False)) as target:
-            for part in parts:
-                with closing(self._fs.open(part._path)) as source:
-                    copy_bytes(source, target, COPY_BUFFER_BYTES)
+        if filled:
+            self._fs.concat(self._path, paths)
+        for part in parts:
+            self._fs.delete(part._path, False)
 
     def _at(self, path: Any) -> Location:
         """Another path on the same file system."""

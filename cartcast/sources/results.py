@@ -1,8 +1,9 @@
 """Result folders that a rerun replaces as a whole.
 
-A result is written under a hidden name and renamed into place when it is complete, so its path
-never shows a partial or doubled output. Nothing is deleted: the result it replaces is kept in
-`_previous` beside it, and a folder that holds anything but a result is refused.
+A result is written under a hidden name and renamed into place when it is complete. It counts only
+once its manifest has followed, so even where a rename is a slow copy, no partial output is read as
+a result. Nothing is deleted: the result it replaces is kept in `_previous` beside it, and a folder
+that holds anything but a result is refused.
 """
 
 import uuid
@@ -28,17 +29,21 @@ WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 
 @contextmanager
 def publishing(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> Iterator[Location]:
-    """Yield a folder to write into, and publish it at `path` if the block succeeds."""
+    """Yield a folder to write into, and publish it at `path` if the block succeeds.
+
+    While a result's data moves, its manifest waits beside the folder. If a run stops just then,
+    that tells the next one whose the folder is.
+    """
     target = Location(spark, path)
-    if not is_result(spark, path) and target.names():
+    waiting = target.parent / f"_{target.name}.moving.json"
+    if target.names() and not is_result(spark, path) and not waiting.exists():
         raise FileExistsError(f"{path} holds something other than an earlier result")
     draft = target.parent.make_temporary_folder("_draft") / target.name
     yield draft
-    (draft / MANIFEST).write_json(manifest)
-    if target.exists():
-        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        target.rename(target.parent / PREVIOUS / f"{target.name}-{stamp}")
+    _set_aside(target, waiting)
+    waiting.write_json(manifest)
     draft.rename(target)
+    waiting.rename(target / MANIFEST)
 
 
 def write_result(
@@ -76,19 +81,24 @@ def write_single_file(
 ) -> DataFrame:
     """Publish `rows` as one data file in the folder `path`, for consumers that take no more.
 
-    CSV and JSON are sorted and encoded by many tasks, and only the finished parts are joined.
-    A columnar file has one footer and so needs one writer: ask for it only for small results.
+    Where the file system can splice files, CSV and JSON are sorted and written by many tasks.
+    Anywhere else, and for a columnar format, one executor task sorts and writes all rows.
     """
+
+    def write_parts(folder: Location) -> list[Location]:
+        ordered = rows.orderBy(*order_by) if order_by else rows
+        ordered.write.save(str(folder), file_format, **WRITE_OPTIONS)
+        return _part_files(folder)
+
     with publishing(rows.sparkSession, path, _manifest(rows, file_format)) as draft:
-        if file_format in LINE_FORMATS:
-            parts = draft.parent / f"{draft.name}.parts"
-            ordered = rows.orderBy(*order_by) if order_by else rows
-            ordered.write.save(str(parts), file_format, **WRITE_OPTIONS)
-            (draft / f"part-00000.{file_format}").concatenate(_part_files(parts))
+        if file_format in LINE_FORMATS and draft.can_splice():
+            (draft / f"part-00000.{file_format}").splice(write_parts)
         else:
             gathered = rows.repartition(1)
             ordered = gathered.sortWithinPartitions(*order_by) if order_by else gathered
-            ordered.write.save(str(draft), file_format)
+            ordered.write.save(str(draft), file_format, maxRecordsPerFile=0, **WRITE_OPTIONS)
+            [part] = _part_files(draft)
+            part.rename(draft / f"part-00000.{file_format}")
     return read_result(rows.sparkSession, path)
 
 
@@ -116,6 +126,18 @@ def read_candidates(spark: SparkSession, path: str, starts: Sequence[date]) -> D
     return read_result(spark, path).where(is_any_of(F.col("window_start"), starts))
 
 
+def _set_aside(target: Location, waiting: Location) -> None:
+    """Move an earlier result, or what a stopped run left of one, to `_previous`."""
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    previous = target.parent / f"{PREVIOUS}/{target.name}-{stamp}"
+    if is_complete := (target / MANIFEST).exists():
+        (target / MANIFEST).rename(waiting)
+    if target.exists():
+        target.rename(previous)
+    if waiting.exists():
+        waiting.rename(previous / (MANIFEST if is_complete else "_incomplete.json"))
+
+
 def _manifest(
     rows: DataFrame, file_format: str, properties: Mapping[str, Any] | None = None
 ) -> dict[str, Any]:

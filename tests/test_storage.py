@@ -45,6 +45,33 @@ def test_a_single_file_is_sorted_across_its_parts(spark, output, file_system):
     assert file.read_text().split() == [str(number) for number in range(-50, 950)]
 
 
+def test_parts_are_spliced_only_within_the_folder_of_their_target(spark, tmp_path):
+    (tmp_path / "part").write_text("1\n")
+    target, part = (Location(spark, str(tmp_path / name)) for name in ("new/whole", "part"))
+    with pytest.raises(ValueError, match="its own folder"):
+        target.splice(lambda folder: [part])
+    with pytest.raises(FileExistsError):
+        (part.parent / "whole").splice(lambda folder: [part])
+    assert part.exists()
+
+
+def test_without_splicing_an_executor_writes_the_single_file(spark, output):
+    few_per_file = {"spark.sql.files.maxRecordsPerFile": "7"}
+    with configured(spark, few_per_file), mock.patch.object(Location, "splice") as splice:
+        assert results.write_single_file(spark.range(100), output).count() == 100
+    assert not splice.called and len(data_files(output)) == 1
+
+
+# The renames are: manifest out, data out, manifest after it, new manifest, data in, manifest in.
+@pytest.mark.parametrize("rename", range(2, 7))
+def test_a_stop_while_a_result_moves_shows_no_result_and_blocks_no_rerun(spark, output, rename):
+    results.write_result(spark.range(5), output)
+    with stopping_at(Location, "rename", call=rename):
+        results.write_result(spark.range(3), output)
+    assert not results.is_result(spark, output)
+    assert results.write_result(spark.range(2), output).count() == 2
+
+
 def test_an_empty_result_still_has_its_file_and_columns(spark, output):
     assert results.write_single_file(spark.range(0), output).columns == ["id"]
     assert [file.read_text() for file in data_files(output)] == [""]
