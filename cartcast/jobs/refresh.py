@@ -1,9 +1,9 @@
 """Keeping stored tables current as deliveries arrive.
 
-Each job reads the log only on its first run, to build its table. The numbers of the applied
-deliveries are committed with the rows, so a delivery takes effect once, however often it is handed
-in; it must be complete the first time. If several are waiting, they share one pass over the table,
-with the same result as one after the other.
+Each job reads the log only on its first run, to build its table. A fingerprint of each applied
+delivery is committed with the rows, so a delivery takes effect once, however often it is handed in,
+and one that has grown since gets its remainder applied. If several are waiting, they share one
+pass, with the same result as one after the other.
 """
 
 from datetime import date, timedelta
@@ -38,41 +38,58 @@ def merge_deliveries(log: DataFrame, deliveries: DataFrame, output: str) -> Tabl
     """Merge deliveries into the table `events`, which holds each event once.
 
     Late events go under their own `event_date`. `first_delivery` tells which delivery brought an
-    event; it is null for those of the log.
+    event; it is null for those of the log. `merge_no` counts the runs that added events, from 1.
     """
-    logged = clustered_by_date(dedupe_events(log)).withColumn("first_delivery", _no_delivery())
-    events = Table.seeded(f"{output}/events", logged, partition_by=["event_date"])
+    origin = {"first_delivery": _no_delivery(), "merge_no": F.lit(0)}
+    logged = clustered_by_date(dedupe_events(log)).withColumns(origin)
+    events = Table.seeded(f"{output}/events", logged, partition_by=["event_date"], merges=0)
     if backlog := Backlog.of(events, deliveries):
+        merge_no = events.properties["merges"] + 1
         arrived = backlog.rows.groupBy(*EVENT).agg(F.min("delivery_no").alias("first_delivery"))
         new = absent_rows(arrived, on_days(events.read(), backlog.days), EVENT)
-        events.append(clustered_by_date(new), deliveries=backlog.applied_after)
+        new = clustered_by_date(new).withColumn("merge_no", F.lit(merge_no))
+        events.append(new, deliveries=backlog.applied_after, merges=merge_no)
     return events
 
 
 def refresh_affinity(
     log: DataFrame, deliveries: DataFrame, output: str, tiers: DecayTiers = DECAY_TIERS
 ) -> DataFrame:
-    """Upsert deliveries into the table `affinity` and return it.
+    """Add deliveries to the table `affinity` and return the current affinities.
 
-    The log has no key, so a delivered row that equals an earlier one counts again.
+    Squared weights add up, so a delivery is stored as increments and costs no more than its own
+    rows; `read_affinity` sums them. The log has no key, so a delivered row that equals an earlier
+    one counts again. A delivery that is handed in again must still hold all that it held.
     """
 
-    def pair_sums(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR).agg(
-            F.sum(squared_weight(tiers)).alias("squared_weight"),
-            F.max("delivery_no").alias("last_delivery"),
-        )
+    def increments(rows: DataFrame) -> DataFrame:
+        by_delivery = rows.groupBy(*PAIR, "delivery_no")
+        return by_delivery.agg(F.sum(squared_weight(tiers)).alias("squared_weight"))
 
-    affinity = F.sqrt("squared_weight").alias("affinity")
-    logged = pair_sums(log.withColumn("delivery_no", _no_delivery()))
+    logged = increments(log.withColumn("delivery_no", _no_delivery()))
     decay = {str(day): rate for day, rate in tiers}
-    table = Table.seeded(f"{output}/affinity", logged.select("*", affinity), key=PAIR, decay=decay)
+    table = Table.seeded(f"{output}/affinity", logged, decay=decay)
     if table.properties["decay"] != decay:
         raise ValueError(f"{table.path} was built with other decay rates; build a new table")
     if backlog := Backlog.of(table, deliveries):
-        updated = merges.add_affinities(table.lookup(backlog.rows), pair_sums(backlog.rows))
-        table.upsert(updated.select("*", affinity), deliveries=backlog.applied_after)
-    return table.read().select(*PAIR, "affinity", "last_delivery")
+        new = increments(backlog.rows)
+        if backlog.changed:
+            stored = table.read().where(F.col("delivery_no").isin(backlog.changed))
+            new = merges.remaining_increments(new, stored)
+        table.append(new, deliveries=backlog.applied_after)
+    return read_affinity(table)
+
+
+def read_affinity(table: Table) -> DataFrame:
+    """Each pair's `affinity` and `last_delivery`, from the table that `refresh_affinity` keeps."""
+    return (
+        table.read()
+        .groupBy(*PAIR)
+        .agg(
+            F.sqrt(F.sum("squared_weight")).alias("affinity"),
+            F.max("delivery_no").alias("last_delivery"),
+        )
+    )
 
 
 def refresh_user_features(
@@ -81,7 +98,8 @@ def refresh_user_features(
     """Bring the table `user_features` forward to `day` and return it.
 
     A new table describes the log as of the day before. Beside the features it stores each user's
-    activity summary, to which only the events that are new to the table `events` are added.
+    activity summary, to which only the events that are new to the table `events` are added. A
+    refresh writes once: the touched users on the same day, or all, for their recency, on a new one.
     """
 
     def with_features(summaries: DataFrame, as_of: date) -> DataFrame:
@@ -89,20 +107,21 @@ def refresh_user_features(
         return summaries.select(*USER, *features, *SLOTS, *BOUNDARY_DAYS)
 
     store = merge_deliveries(log, deliveries, output)
-    events, from_log = store.read(), F.isnull("first_delivery")
-    initial = with_features(activity_summary(events.where(from_log), USER), day - ONE_DAY)
-    table = Table.seeded(f"{output}/user_features", initial, key=USER, as_of=str(day - ONE_DAY))
-    as_of = date.fromisoformat(table.properties["as_of"])
-
-    if applied_deliveries(table) != applied_deliveries(store):
-        counted = from_log | F.col("first_delivery").isin(applied_deliveries(table))
+    events, merged = store.read(), store.properties["merges"]
+    initial = with_features(activity_summary(events.where("merge_no = 0"), USER), day - ONE_DAY)
+    path = f"{output}/user_features"
+    table = Table.seeded(path, initial, key=USER, as_of=str(day - ONE_DAY), merges=0)
+    has_new_day = table.properties["as_of"] != str(day)
+
+    if has_new_day or table.properties["merges"] < merged:
+        counted = F.col("merge_no") <= table.properties["merges"]
         new_events = measured(events.where(~counted), "new-events")
         old_events = on_days(events.where(counted), observed_dates(new_events))
         increments = merges.user_summary_increments(new_events, old_events)
-        updated = merges.add_user_summaries(table.lookup(new_events), increments)
-        table.upsert(with_features(updated, as_of), deliveries=applied_deliveries(store))
-    if as_of != day:
-        table.replace(with_features(table.read(), day), as_of=str(day))
+        stored = table.read() if has_new_day else table.lookup(new_events)
+        write = table.replace if has_new_day else table.upsert
+        updated = with_features(merges.add_user_summaries(stored, increments), day)
+        write(updated, as_of=str(day), merges=merged)
     return table.read().drop(*SLOTS, *BOUNDARY_DAYS)
 
 

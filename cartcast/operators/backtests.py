@@ -55,14 +55,22 @@ def backtest_cart_rule(
     part of the holdout too, unless `exclude_holdout_hour` keeps it out of the windows. Only
     catalog items are predicted, while every purchase counts for the truth.
     """
-    history = before(log, day) if exclude_holdout_hour else through(log, day)
     truth = holdout_purchases(log, day)
-    spans = open_spans(history, catalog, include_start=False)
+    spans = _tested_spans(log, catalog, day, exclude_holdout_hour)
     starts = observed_dates(log)
     counts = in_open_windows(count_hits(spans, truth, SPAN), starts)
     return with_measures(tally(date_rows(log.sparkSession, starts), counts), truth)
 
 
+def cart_rule_hits(
+    log: DataFrame, catalog: DataFrame, day: date = LAST_DAY, *, exclude_holdout_hour: bool = False
+) -> DataFrame:
+    """The pairs behind the `hits` of `backtest_cart_rule`, under each `window_start`."""
+    spans = _tested_spans(log, catalog, day, exclude_holdout_hour)
+    bought = spans.join(holdout_purchases(log, day), PAIR, "left_semi")
+    return in_open_windows(bought, observed_dates(log))
+
+
 def backtest_holdout_items(log: DataFrame, day: date = LAST_DAY) -> DataFrame:
     """The backtest limited to items that anyone bought in the holdout: the gain of hindsight."""
     return backtest_cart_rule(log, holdout_purchases(log, day), day)
@@ -165,6 +173,11 @@ def select_cart_windows(
     return local_rows(log.sparkSession, picks, SELECTION_SCHEMA)
 
 
+def _tested_spans(log: DataFrame, catalog: DataFrame, day: date, exclude_hour: bool) -> DataFrame:
+    history = before(log, day) if exclude_hour else through(log, day)
+    return open_spans(history, catalog, include_start=False)
+
+
 def _pair_days(log: DataFrame) -> DataFrame:
     """Each `day` on which a pair was carted or bought, and whether it was `bought`."""
     return (

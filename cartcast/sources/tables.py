@@ -23,8 +23,9 @@ from cartcast.operators.joins import estimated_bytes, matching_rows
 COMMITS = "_commits"
 VERSION = "version"
 DELETED = "_deleted"
-# Once this many upserts have piled up, they are merged, so that reading stays cheap.
+# Once this many upserts or appends have piled up, some are merged, so that reading stays cheap.
 MAX_PENDING_UPSERTS = 16
+MAX_APPENDS = 16
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,6 +38,7 @@ class Commit:
     version: int = 0
     base_versions: Sequence[int] = ()
     upsert_versions: Sequence[int] = ()
+    staged_versions: Sequence[int] = ()
     last_append: int | None = None
     properties: dict[str, Any] = dataclasses.field(default_factory=dict)
 
@@ -134,6 +136,21 @@ class Table:
         state = self._write(rows, properties)
         versions = [*state.base_versions, state.version]
         self._commit(dataclasses.replace(state, base_versions=versions, last_append=state.version))
+        if len(versions) >= MAX_APPENDS:
+            self._merge_appends()
+
+    def stage(self, rows: DataFrame, *, first: bool, last: bool, **properties: Any) -> None:
+        """Store one part of a new content. Readers see the old one until the `last` part is in."""
+        state = self._write(rows, properties)
+        staged = [*(() if first else state.staged_versions), state.version]
+        if last:
+            state, staged = dataclasses.replace(state, base_versions=staged, upsert_versions=[]), []
+        self._commit(dataclasses.replace(state, staged_versions=staged))
+
+    def last_staged(self) -> DataFrame:
+        """The rows of the latest write, if that was `stage`."""
+        state = self._current()
+        return self._scan(state, [state.version]).select(*_columns(state))
 
     def upsert(self, rows: DataFrame, *, delete: Column | None = None, **properties: Any) -> None:
         """Insert or update `rows`, one per key. Rows for which `delete` holds are taken out."""
@@ -157,10 +174,24 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer need, for the owner's housekeeping."""
         state = self._current()
-        needed = {*state.base_versions, *state.upsert_versions, state.last_append}
+        needed = {*state.base_versions, *state.upsert_versions, *state.staged_versions}
+        needed.add(state.last_append)
         unneeded = (self._folder(n) for n in range(1, state.version) if n not in needed)
         return [str(folder) for folder in unneeded if folder.exists()]
 
+    def _merge_appends(self) -> None:
+        """Make one version of the latest appends, and of each older one that they outweigh.
+
+        A large version is thus rewritten only once as much again has been appended.
+        """
+        state = self._current()
+        sizes = [self._folder(version).size() for version in state.base_versions]
+        outweighed = (n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+        start = next(outweighed, len(sizes) - 2)
+        kept, merged = state.base_versions[:start], state.base_versions[start:]
+        state = self._write(self._scan(state, merged).hint("rebalance", *state.partition_by), {})
+        self._commit(dataclasses.replace(state, base_versions=[*kept, state.version]))
+
     def _merge_upserts(self) -> None:
         """Make one upsert of all. The base rows are rewritten only once the upserts rival them."""
         state = self._current()

@@ -1,10 +1,9 @@
 """Building small inputs and comparing results."""
 
-import io
 import itertools
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -14,6 +13,8 @@ from unittest import mock
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from cartcast.plans import Query
 
@@ -74,9 +75,28 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every DataFrame that the block writes."""
+    plans, writer = [], ClassicDataFrame.write
+
+    def recording(frame: DataFrame):
+        plans.append(physical_plan(frame))
+        return writer.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(recording)):
+        yield plans
+
+
+def counting_scans(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same table, and a function that tells how many times it has been read so far."""
+    size, rows_read = table.count(), table.sparkSession.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    return table.where(count_row()), lambda: rows_read.value / size
 
 
 def data_files(folder: str) -> list[Path]:

@@ -13,7 +13,9 @@ from cartcast.plans.recommendations import recommend_items_batched
 from cartcast.plans.recommendations_sql import RECOMMEND_ITEMS
 from cartcast.schema import ITEM_CATALOG, PAIR
 from cartcast.sources.results import read_result
+from cartcast.sources.shop import Shop
 from cartcast.sources.tables import Table
+from tests import shops
 from tests.support import assert_matches_sql, data_files, rows_of, stopping_at
 
 
@@ -127,3 +129,15 @@ def test_the_next_daily_run_takes_in_nothing_twice(spark, awkward, output):
         return [rows_of(Table(spark, f"{output}/store/{name}").read()) for name in names]
 
     assert stored_after(date(2014, 12, 20)) == stored_after(date(2014, 12, 21))
+
+
+def test_the_daily_run_loads_the_lines_by_which_a_file_has_grown(spark, awkward, tmp_path, output):
+    beginnings = [line for line in shops.awkward_tables()["behavior_lines"] if line[1] <= 80]
+    earlier = Shop(spark, shops.write_shop(tmp_path / "shop", {"behavior_lines": beginnings}))
+    DailyRun(earlier, output, date(2014, 12, 20)).load_files()
+    next_day = DailyRun(awkward, output, date(2014, 12, 21))
+    with stopping_at(Table, "append"):
+        next_day.load_files()
+    next_day.load_files()
+    stored = Table(spark, f"{output}/store/file_rows").read()
+    assert_matches_sql(stored, READ_BEHAVIOR_LOG, awkward.folder)

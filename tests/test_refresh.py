@@ -9,7 +9,7 @@ from cartcast.jobs import refresh
 from cartcast.plans import refresh_sql, shared_sql
 from cartcast.schema import EVENT, PAIR
 from cartcast.sources.tables import Table
-from tests.support import assert_matches_sql, data_files, rows_of, stopping_at
+from tests.support import assert_matches_sql, data_files, rows_of, stopping_at, written_plans
 
 
 def merged_events(log, deliveries, output):
@@ -39,6 +39,32 @@ def test_deliveries_count_once_and_the_log_is_read_once(awkward, output, job, sq
     assert data_files(output) == files
 
 
+@pytest.mark.parametrize(("job", "sql"), JOBS)
+def test_the_rest_of_a_delivery_is_applied_when_it_comes(awkward, output, job, sql):
+    job(awkward.log, awkward.deliveries.where("delivery_no = 1 AND behavior < 3"), output)
+    assert_matches_sql(job(awkward.log, awkward.deliveries, output), sql, awkward.folder)
+
+
+def test_a_delivery_that_lost_rows_is_refused_where_rows_count(awkward, output):
+    refresh.refresh_affinity(awkward.log, awkward.deliveries.where("behavior < 3"), output)
+    with pytest.raises(Exception, match="lacks rows that it had"):
+        refresh.refresh_affinity(awkward.log, awkward.deliveries.where("behavior >= 3"), output)
+
+
+def test_applying_a_delivery_does_not_read_the_stored_affinities(awkward, output):
+    refresh.refresh_affinity(awkward.log, awkward.deliveries.where("delivery_no = 1"), output)
+    with written_plans() as plans:
+        refresh.refresh_affinity(awkward.log, awkward.deliveries, output)
+    [plan] = plans
+    assert plan.count("ReadSchema") == 1 and "squared_weight:double" not in plan
+
+
+def test_user_features_are_written_once_in_a_refresh(awkward, output):
+    refresh.refresh_user_features(awkward.log, awkward.deliveries, output)
+    versions = {file.parent.name for file in data_files(f"{output}/user_features")}
+    assert versions == {"version=1", "version=2"}
+
+
 def test_a_delivery_that_was_overtaken_is_still_applied(awkward, output):
     refresh.refresh_affinity(awkward.log, awkward.deliveries.where("delivery_no = 4"), output)
     table = refresh.refresh_affinity(awkward.log, awkward.deliveries, output)
@@ -57,7 +83,7 @@ def test_late_events_are_stored_under_their_own_date(awkward, output):
 
 
 def test_user_features_recover_from_a_stop_between_their_two_tables(awkward, output):
-    with stopping_at(Table, "upsert"):
+    with stopping_at(Table, "replace", call=3):
         refresh.refresh_user_features(awkward.log, awkward.deliveries, output)
     table = refresh.refresh_user_features(awkward.log, awkward.deliveries, output)
     assert_matches_sql(table, refresh_sql.REFRESH_USER_FEATURES, awkward.folder)
