@@ -10,12 +10,14 @@ from cartcast.jobs.daily import DailyRun
 from cartcast.operators.backtests import backtest_cart_rule
 from cartcast.plans import all_queries
 from cartcast.sources import readers
-from cartcast.sources.results import write_result
+from cartcast.sources.lines import BEHAVIOR_LINES, good_rows, parse_lines
+from cartcast.sources.results import write_partitioned, write_result
 from cartcast.sources.shop import Shop
 from cartcast.streaming import aggregates, carts, routing, scoring
 
 TRAINING = "decay rank iterations regularization seed blocks"
-RECOMMENDING = "log catalog category-model item-model output input-format categories lift"
+FORMATS = "input-format output-format"
+RECOMMENDING = f"log catalog category-model item-model output {FORMATS} categories lift"
 
 Job = Callable[[Inputs, Namespace], None]
 COMMANDS: dict[str, tuple[Job, list[str]]] = {}
@@ -74,22 +76,28 @@ def export_audiences(inputs: Inputs, args: Namespace) -> None:
     features.export_audiences(inputs.log, args.output)
 
 
-@command("log catalog output input-format day stride")
+@command(f"log catalog output {FORMATS} day stride")
 def predict(inputs: Inputs, args: Namespace) -> None:
     """Predict a day's purchases from the carts that are still open."""
-    prediction.predict_purchases(inputs.log, inputs.catalog, args.output, args.day, args.stride)
+    prediction.require_history(inputs.log, args.day)
+    sources = (inputs.log, inputs.catalog)
+    prediction.predict_purchases(
+        *sources, args.output, args.day, args.stride, file_format=args.output_format
+    )
 
 
 @command("log catalog output day")
 def predict_from_files(inputs: Inputs, args: Namespace) -> None:
     """Predict straight from delivered text files, setting bad lines aside."""
     log, catalog = (readers.read_lines(inputs.spark, p, "csv") for p in (args.log, args.catalog))
+    prediction.require_history(good_rows(parse_lines(log, BEHAVIOR_LINES)), args.day)
     prediction.predict_purchases_from_lines(log, catalog, args.output, args.day)
 
 
 @command("log catalog output input-format day")
 def estimate_probabilities(inputs: Inputs, args: Namespace) -> None:
     """Learn how likely each known catalog pair is to be bought on a day."""
+    prediction.require_history(inputs.log, args.day)
     pairs = prediction.estimate_purchase_probabilities(
         inputs.log, inputs.catalog, args.output, args.day
     )
@@ -103,12 +111,17 @@ def export_candidates(inputs: Inputs, args: Namespace) -> None:
     prediction.export_candidates(lists, args.output)
 
 
-@command("log catalog holdout-day input-format exclude-holdout-hour")
+@command(f"log catalog holdout-day {FORMATS} exclude-holdout-hour store")
 def backtest(inputs: Inputs, args: Namespace) -> None:
     """Show precision and recall of the cart rule for every window start."""
-    measures = backtest_cart_rule(
-        inputs.log, inputs.catalog, args.holdout_day, exclude_holdout_hour=args.exclude_holdout_hour
-    )
+    sources = (inputs.log, inputs.catalog)
+    holdout = {"day": args.holdout_day, "exclude_holdout_hour": args.exclude_holdout_hour}
+    if args.store:
+        measures = prediction.publish_backtest(
+            *sources, args.store, file_format=args.output_format, **holdout
+        )
+    else:
+        measures = backtest_cart_rule(*sources, **holdout)
     report.show_summary("Backtest", measures)
 
 
@@ -152,16 +165,20 @@ def recommend_categories(inputs: Inputs, args: Namespace) -> None:
 def recommend_items(inputs: Inputs, args: Namespace) -> None:
     """Recommend catalog items from each user's best categories."""
     sources = (inputs.log, inputs.catalog, inputs.category_model, inputs.item_model)
-    recommendation.recommend_items(*sources, args.output, args.categories, args.lift)
+    recommendation.recommend_items(
+        *sources, args.output, args.categories, args.lift, file_format=args.output_format
+    )
 
 
 @command(f"{RECOMMENDING} batches")
 def recommend_items_batched(inputs: Inputs, args: Namespace) -> None:
     """Deliver the item recommendations in batches of users, resuming after a stop."""
     sources = (inputs.log, inputs.catalog, inputs.category_model, inputs.item_model)
-    recommendation.recommend_items_batched(
+    batches = recommendation.recommend_items_batched(
         *sources, args.output, args.categories, args.lift, batches=args.batches
     )
+    if args.output_format != "parquet":
+        write_partitioned(batches, f"{args.output}/batch_files", ["batch"], args.output_format)
 
 
 @command("log deliveries output input-format")

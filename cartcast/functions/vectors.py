@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, rank: int) -> Column:
-    """The dot product of two array columns of length `rank`.
+    """The dot product of two array columns of length `rank`."""
+    return F.expr(dot_sql(f"`{left}`", f"`{right}`", rank))
+
+
+def dot_sql(left: str, right: str, rank: int) -> str:
+    """The dot product of two SQL expressions.
 
     The sum is written out term by term because `aggregate` and `zip_with` are interpreted and
     would take the scoring joins out of generated code. Starting from 0 avoids negative zeros.
     """
-    terms = [f"`{left}`[{position}] * `{right}`[{position}]" for position in range(rank)]
-    return F.expr(" + ".join(["0.0D", *terms]))
+    terms = [f"{left}[{position}] * {right}[{position}]" for position in range(rank)]
+    return " + ".join(["0.0D", *terms])

@@ -36,11 +36,7 @@ def mark_bought(pairs: DataFrame, truth: DataFrame) -> DataFrame:
 
 def count_hits(predicted: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`predicted` and `hits` per group of distinct predicted pairs."""
-    return (
-        mark_bought(predicted, truth)
-        .groupBy(*by)
-        .agg(F.count("*").alias("predicted"), F.count_if("bought").alias("hits"))
-    )
+    return _count_marked(mark_bought(predicted, truth), by)
 
 
 def with_measures(counts: DataFrame, truth: DataFrame) -> DataFrame:
@@ -73,7 +69,8 @@ def backtest_affinity_ranking(
     """How well each user's `k` favorite catalog items before `day` predict the holdout."""
     ranked = favorite_items(catalog_affinity(before(log, day), catalog, tiers), max(cutoffs))
     settings = [({"k": k}, F.col("rank") <= k) for k in cutoffs]
-    return _grade_settings(ranked, holdout_purchases(log, day), settings)
+    truth = holdout_purchases(log, day)
+    return _grade_settings(mark_bought(ranked, truth), truth, settings)
 
 
 def sweep_recommender_settings(
@@ -88,10 +85,10 @@ def sweep_recommender_settings(
     """Backtest the two-stage recommender for every category count and threshold.
 
     The candidates of the widest setting are scored once, and each setting is a filter on them.
+    They are counted where they are scored, and never shuffled.
     """
-    candidates = scored_candidates(
-        before(log, day), catalog, category_model, item_model, max(category_counts)
-    )
+    sources = (before(log, day), catalog, category_model, item_model)
+    candidates = scored_candidates(*sources, max(category_counts), bought_in=since(log, day))
     lifts = [percent / 100 for percent in lift_percents]
     # The lowest bar is that of the smallest lift, or of the largest if the mean is negative.
     lowest_bar = F.least(min(lifts) * F.col("mean_score"), max(lifts) * F.col("mean_score"))
@@ -103,12 +100,17 @@ def sweep_recommender_settings(
     return _grade_settings(contenders, holdout_purchases(log, day), settings)
 
 
+def _count_marked(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = F.count("*").alias("predicted"), F.count_if("bought").alias("hits")
+    return pairs.groupBy(*by).agg(*counts)
+
+
 def _grade_settings(
     pairs: DataFrame, truth: DataFrame, settings: Sequence[tuple[dict[str, int], Column]]
 ) -> DataFrame:
-    """One row of measures per setting, given as its labels and its filter on `pairs`."""
+    """One row of measures per setting, given as its labels and its filter on marked pairs."""
     filters = {f"chosen_{number}": chosen for number, (_, chosen) in enumerate(settings)}
-    patterns = count_hits(pairs.withColumns(filters), truth, list(filters))
+    patterns = _count_marked(pairs.withColumns(filters), list(filters))
 
     def total(count: str, chosen: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col(chosen), F.col(count))), F.lit(0)).alias(count)

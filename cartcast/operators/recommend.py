@@ -5,11 +5,13 @@ category model picks each user's best categories, and the item model scores only
 """
 
 import dataclasses
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.vectors import dot_sql
 from cartcast.operators.activity import buyer_counts
 from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.events import distinct_keys, purchases
@@ -20,6 +22,14 @@ from cartcast.operators.scoring import FactorModel, mean_scores, score_observed,
 from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.settings import DEFAULT_MEAN_SCORE, LIFT, TOP_CATEGORIES, USER_BATCHES
 
+# So many categories, with their features, are sent to every task as one array.
+MAX_CATEGORIES_IN_ROW = 1 << 16
+# For each order, the value of a scored category that sorts it to the front.
+CATEGORY_PLACES = {
+    "id": lambda entry: F.bitwise_not(entry["category_id"]),
+    "score": lambda entry: -entry["score"],
+}
+
 
 def rank_categories(scores: DataFrame) -> DataFrame:
     """Add each category's `rank` among its user's, best score first; ties go to the lower id."""
@@ -32,25 +42,30 @@ def top_categories(log: DataFrame, model: FactorModel, k: int = TOP_CATEGORIES)
 
 
 def category_lists(
-    scores: DataFrame, place: Column | None = None, limit: int | None = None
+    scores: DataFrame,
+    place: Column | None = None,
+    limit: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per user: up to `limit` `categories` and their `scores`, best first or by ascending `place`.
 
-    A list has one entry per category at most, however active the user is.
+    The columns in `carry` become lists in the same order. A list has one entry per category at
+    most, however active the user is.
     """
     place = -F.col("score") if place is None else place
-    entries = F.sort_array(F.collect_list(F.struct(place, "category_id", "score")))
-    if limit is not None:
-        entries = F.slice(entries, 1, limit)
-    lists = scores.groupBy(*USER).agg(entries.alias("entries"))
-    return lists.selectExpr(*USER, "entries.category_id AS categories", "entries.score AS scores")
+    entries = F.collect_list(F.struct(place, "category_id", "score", *carry))
+    return _sorted_lists(scores.groupBy(*USER).agg(entries.alias("entries")), limit, carry)
 
 
-def category_rows(lists: DataFrame) -> DataFrame:
+def category_rows(lists: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The inverse of `category_lists`: a row per user and category, with `score` and `rank`."""
-    entries = lists.select("*", _each_category())
-    score, rank = F.col("scores")[F.col("place")], F.col("place") + 1
-    return entries.select(*USER_CATEGORY, score.alias("score"), rank.alias("rank"))
+    place = F.col("place")
+    return lists.select("*", _each_category()).select(
+        *USER_CATEGORY,
+        *(F.col(name)[place].alias(name) for name in carry),
+        F.col("scores")[place].alias("score"),
+        (place + 1).alias("rank"),
+    )
 
 
 def expand_categories(user_categories: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,14 +100,17 @@ def catalog_offers(catalog: DataFrame, item_model: FactorModel) -> DataFrame:
     """The distinct listings that the model can score, with the item's features and categories."""
     items = catalog.groupBy(*ITEM).agg(F.collect_set("category_id").alias("listed_under"))
     offers = items.join(item_model.product_vectors, ITEM)
-    return measured(offers.withColumn("category_id", F.explode("listed_under")), "offers")
+    return offers.withColumn("category_id", F.explode("listed_under"))
 
 
-def score_shortlist(users: DataFrame, offers: DataFrame, item_model: FactorModel) -> DataFrame:
+def score_shortlist(
+    users: DataFrame, offers: DataFrame, item_model: FactorModel, carry: Sequence[Column | str] = ()
+) -> DataFrame:
     """The second stage: the `score` of each user for each item of their shortlisted categories.
 
     An item is offered only under the best of its categories, whose place is the `category_rank`.
-    So every pair comes once, and the candidates need no shuffle to make them distinct.
+    So every pair comes once, and the candidates need no shuffle to make them distinct. `carry` has
+    further columns of the result, made from those of `users` and the `item_id`.
     """
     entries = (
         users.select("*", _each_category())
@@ -102,7 +120,7 @@ def score_shortlist(users: DataFrame, offers: DataFrame, item_model: FactorModel
     )
     is_repeat = (F.size("listed_under") > 1) & F.arrays_overlap("listed_under", "better_categories")
     candidates = lookup_join(entries, offers, CATEGORY).where(~is_repeat)
-    return candidates.select(*PAIR, item_model.score(), "mean_score", "category_rank")
+    return candidates.select(*PAIR, item_model.score(), "mean_score", "category_rank", *carry)
 
 
 def scored_candidates(
@@ -111,10 +129,20 @@ def scored_candidates(
     category_model: FactorModel,
     item_model: FactorModel,
     k: int = TOP_CATEGORIES,
+    bought_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Both stages, before any threshold."""
-    users = spread(shortlist(log, category_model, item_model, k), USER)
-    return score_shortlist(users, catalog_offers(catalog, item_model), item_model)
+    """Both stages, before any threshold.
+
+    With the log `bought_in`, `bought` tells whether it has a purchase of the pair. A user's bought
+    items travel with the shortlist, as a list that the catalog bounds, so no candidate is joined.
+    """
+    users, marks = shortlist(log, category_model, item_model, k), []
+    if bought_in is not None:
+        bought = reduce_within_catalog(bought_in, catalog, purchases).groupBy(*USER)
+        users = users.join(bought.agg(F.collect_list(*ITEM).alias("bought_items")), USER, "left")
+        marks = [F.array_contains("bought_items", F.col(*ITEM)).eqNullSafe(True).alias("bought")]
+    offers = measured(catalog_offers(catalog, item_model), "offers")
+    return score_shortlist(spread(users, USER), offers, item_model, marks)
 
 
 def recommend_items(
@@ -133,12 +161,18 @@ def recommend_items(
     return candidates.where(beats_mean(lift)).drop("category_rank")
 
 
-def best_unbought(
-    recommended: DataFrame, log: DataFrame, catalog: DataFrame, n: int = 10
+def recommend_unbought_items(
+    log: DataFrame,
+    catalog: DataFrame,
+    category_model: FactorModel,
+    item_model: FactorModel,
+    n: int = 10,
+    k: int = TOP_CATEGORIES,
+    lift: float = LIFT,
 ) -> DataFrame:
     """Each user's `n` best-scoring recommendations among the items they never bought."""
-    bought = reduce_within_catalog(log, catalog, purchases)
-    fresh = recommended.select(*PAIR, "score").join(bought, PAIR, "left_anti")
+    candidates = scored_candidates(log, catalog, category_model, item_model, k, bought_in=log)
+    fresh = candidates.where(beats_mean(lift) & ~F.col("bought")).select(*PAIR, "score")
     return top_within(fresh, USER, F.desc("score"), "item_id", k=n)
 
 
@@ -159,15 +193,29 @@ def recommend_categories(
 
     The mean is over the categories the user touched. A user with more than `limit` such categories
     keeps those with the highest ids, or with the best scores if `order` is "score".
+
+    The categories are scored, filtered and cut inside each user's row, so no score is shuffled.
+    Only a catalog with too many categories for one row is unfolded into a grid instead.
     """
-    places = {"id": F.bitwise_not("category_id"), "score": -F.col("score")}
-    if order not in places:
+    if order not in CATEGORY_PLACES:
         raise ValueError(f"order must be 'id' or 'score', not {order!r}")
-    means = mean_scores(log, model).select(*USER, "mean_score")
-    users = model.for_users(log).user_vectors.join(means, USER, "left")
-    users = spread(users.fillna({"mean_score": DEFAULT_MEAN_SCORE}), USER)
-    scores = grid(users, model.for_products(catalog).product_vectors).select("*", model.score())
-    return category_lists(scores.where(beats_mean(lift)), places[order], limit)
+    place, categories = CATEGORY_PLACES[order], model.for_products(catalog).product_vectors
+    users = mean_scores(log, model, keep_unscored=True).fillna({"mean_score": DEFAULT_MEAN_SCORE})
+    users = spread(users, USER)
+    if categories.count() > MAX_CATEGORIES_IN_ROW:
+        scores = grid(users, categories).select("*", model.score()).where(beats_mean(lift))
+        return category_lists(scores, place(F.struct("category_id", "score")), limit)
+
+    offered = categories.agg(F.collect_list(F.struct("category_id", "product_features"))).scalar()
+    score = dot_sql("user_features", "c.product_features", model.rank)
+    scored = F.expr(f"transform(offered, c -> struct(c.category_id, {score} AS score))")
+    passing = F.filter(scored, lambda entry: entry["score"] > lift * F.col("mean_score"))
+    entries = F.transform(
+        passing, lambda e: F.struct(place(e), *(e[n].alias(n) for n in ("category_id", "score")))
+    )
+    # Behind a generator, the filter on the entries can't make Spark compute them a second time.
+    listed = users.withColumn("offered", offered).select(*USER, F.explode(F.array(entries)))
+    return _sorted_lists(listed.toDF(*USER, "entries").where(F.size("entries") > 0), limit)
 
 
 def recommend_unseen_categories(
@@ -203,6 +251,14 @@ def blend(cart_pairs: DataFrame, model_pairs: DataFrame) -> DataFrame:
     return carts.join(models, PAIR, "full").fillna(False)
 
 
+def _sorted_lists(users: DataFrame, limit: int | None, carry: Sequence[str] = ()) -> DataFrame:
+    """Sort and cut each user's `entries`, and give each of their fields a list of its own."""
+    entries = F.sort_array("entries")
+    cut = users.withColumn("entries", entries if limit is None else F.slice(entries, 1, limit))
+    lists = ["category_id AS categories", "score AS scores", *carry]
+    return cut.selectExpr(*USER, *(f"entries.{field}" for field in lists))
+
+
 def _each_category() -> Column:
     """Unpack the list `categories` into `category_id` and its `place`, counted from 0."""
     return F.posexplode("categories").alias("place", "category_id")

@@ -131,19 +131,21 @@ def score_users(log: DataFrame, model: FactorModel, users: DataFrame) -> DataFra
     return score_observed(log, model.for_users(users))
 
 
-def mean_scores(log: DataFrame, model: FactorModel) -> DataFrame:
+def mean_scores(log: DataFrame, model: FactorModel, *, keep_unscored: bool = False) -> DataFrame:
     """Per user: `user_features`, the number of `scored` products touched and their `mean_score`.
 
     The mean of dot products is the dot product with the mean vector. So the product features are
     summed per user first, and a user's own features are joined once and not once per product.
+    With `keep_unscored`, a known user who touched no known product stays, with a null mean.
     """
-    touched = lookup_join(distinct_keys(log, model.pair), model.products, [model.product_key])
-    summed = F.array(*(F.sum(F.col("features")[position]) for position in range(model.rank)))
+    how = "left" if keep_unscored else "inner"
+    touched = lookup_join(distinct_keys(log, model.pair), model.products, [model.product_key], how)
+    summed = ", ".join(f"sum(features[{position}])" for position in range(model.rank))
     sums = touched.groupBy(*USER).agg(
-        F.count("*").alias("scored"), summed.alias("product_features")
+        F.count("features").alias("scored"), F.expr(f"array({summed})").alias("product_features")
     )
     return sums.join(model.user_vectors, USER).select(
-        *USER, "user_features", "scored", (model.score() / F.col("scored")).alias("mean_score")
+        *USER, "user_features", "scored", F.try_divide(model.score(), "scored").alias("mean_score")
     )
 
 
@@ -166,7 +168,7 @@ def audit_model(log: DataFrame, model: FactorModel, tiers: DecayTiers = DECAY_TI
     """One row: how many of the log's affinities the model can score, and its `rmse` on them."""
     has_user = F.col("user_features").isNotNull()
     has_product = F.col("product_features").isNotNull()
-    return _with_vectors(affinity(log, model.pair, tiers), model, "left", log).agg(
+    return _with_vectors(affinity(log, model.pair, tiers), model, "left").agg(
         F.lit(model.product).alias("model"),
         F.count("*").alias("ratings"),
         F.count_if(~has_user).alias("unknown_user"),

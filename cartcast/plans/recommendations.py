@@ -28,13 +28,16 @@ def recommend_items_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_unbought_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best recommendations among the items they haven't bought."""
     shop = Shop(spark, data_dir)
-    return recommend.best_unbought(_recommended(shop), shop.log, shop.catalog)
+    models = (shop.category_model, shop.item_model)
+    return recommend.recommend_unbought_items(shop.log, shop.catalog, *models)
 
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart rule's pairs and the recommender's together, marked by where they came from."""
     shop = Shop(spark, data_dir)
-    return recommend.blend(carts.predict_purchases(shop.log, shop.catalog), _recommended(shop))
+    models = (shop.category_model, shop.item_model)
+    recommended = recommend.recommend_items(shop.log, shop.catalog, *models)
+    return recommend.blend(carts.predict_purchases(shop.log, shop.catalog), recommended)
 
 
 def recommend_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,3 @@ def top_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     best = best_products(shop.item_model.for_products(shop.catalog), 10)
     return best.select("user_id", "rank", "item_id", "score")
-
-
-def _recommended(shop: Shop) -> DataFrame:
-    return recommend.recommend_items(shop.log, shop.catalog, shop.category_model, shop.item_model)

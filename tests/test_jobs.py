@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, also after a stop."""
 
+import dataclasses
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -91,15 +92,30 @@ def test_a_stopped_delivery_keeps_its_finished_batches(spark, awkward, output):
             awkward.log, awkward.catalog, *models, output, batches=6, batches_per_commit=2
         )
 
-    with stopping_at(Table, "append", call=2):
+    with stopping_at(Table, "stage", call=3):
         deliver()
-    finished = set(Table(spark, f"{output}/batches").read().inputFiles())
+    finished = {file.name for file in data_files(output)}
     resumed = deliver()
-    assert finished and finished < set(resumed.inputFiles())
+    assert finished and finished < {Path(file).name for file in resumed.inputFiles()}
     assert_matches_sql(resumed.drop("batch"), RECOMMEND_ITEMS, awkward.folder)
     assert rows_of(deliver()) == rows_of(resumed)
 
 
+def test_a_delivery_never_shows_or_mixes_unfinished_batches(spark, awkward, output):
+    def deliver(item_model):
+        sources = (awkward.log, awkward.catalog, awkward.category_model, item_model)
+        return recommendation.recommend_items_batched(
+            *sources, output, batches=4, batches_per_commit=2
+        )
+
+    complete = rows_of(deliver(awkward.item_model))
+    users = awkward.item_model.users.selectExpr("user_id", "reverse(features) AS features")
+    with stopping_at(Table, "stage", call=2):
+        deliver(dataclasses.replace(awkward.item_model, users=users))
+    assert rows_of(Table(spark, f"{output}/batches").read()) == complete
+    assert rows_of(deliver(awkward.item_model)) == complete
+
+
 def test_a_stopped_daily_run_resumes_where_it_was(spark, awkward, output):
     run = DailyRun(awkward, output, date(2014, 12, 20))
     with stopping_at(recommendation, "recommend_items"):

@@ -1,14 +1,20 @@
 """What the operators do when tables are large or one key is heavy."""
 
+import re
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.operators import carts, joins, recommend
+from cartcast.jobs.recommendation import recommend_items_batched
+from cartcast.operators import carts, evaluation, joins, recommend
 from cartcast.operators.joins import absent_rows, grid, heavy_keys, lookup_join
 from cartcast.operators.ranking import number_rows, top_within
+from cartcast.plans import all_queries
 from cartcast.session import configured
 from cartcast.settings import RECENT_START
-from tests.support import physical_plan, rows_of
+from cartcast.sources.shop import Shop
+from tests.support import counting_scans, physical_plan, rows_of, written_plans
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -93,7 +99,62 @@ def test_window_filters_and_columns_reach_the_scan(example):
     assert "geohash" not in read and "category_id" not in read
 
 
-def test_item_candidates_are_never_shuffled(example):
-    models = (example.category_model, example.item_model)
-    plan = physical_plan(recommend.recommend_items(example.log, example.catalog, *models))
-    assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("job", [recommend.recommend_items, evaluation.sweep_recommender_settings])
+def test_item_candidates_are_never_shuffled(example, job):
+    sources = (example.log, example.catalog, example.category_model, example.item_model)
+    shuffles = shuffled_columns(physical_plan(job(*sources)))
+    assert shuffles and not any({"score", "chosen_0"} & s and "item_id" in s for s in shuffles)
+
+
+def test_batches_are_scored_and_written_without_a_shuffle(example, output):
+    sources = (example.log, example.catalog, example.category_model, example.item_model)
+    with written_plans() as plans:
+        recommend_items_batched(*sources, output, batches=4, batches_per_commit=2)
+    assert [shuffled_columns(plan) for plan in plans[2:]] == [[], []]
+
+
+def test_unbought_candidates_are_cut_before_their_only_shuffle(example):
+    sources = (example.log, example.catalog, example.category_model, example.item_model)
+    plan = physical_plan(recommend.recommend_unbought_items(*sources))
+    assert sum({"item_id", "score"} <= columns for columns in shuffled_columns(plan)) == 1
+    assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
+
+
+@pytest.mark.parametrize("order", ["id", "score"])
+def test_category_scores_are_shuffled_only_for_a_huge_catalog(awkward, order):
+    def lists():
+        sources = (awkward.log, awkward.catalog, awkward.category_model)
+        return recommend.recommend_categories(*sources, limit=7, order=order)
+
+    plan = physical_plan(lists())
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    with mock.patch.object(recommend, "MAX_CATEGORIES_IN_ROW", 0):
+        from_grid = rows_of(lists())
+    assert rows_of(lists()) == from_grid
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("extract_feature_tables", 1),
+        ("pair_features", 1),
+        ("pair_cross_ratios", 1),
+        ("user_category_features", 1),
+        ("holdout_feature_table", 1),
+        ("score_observed_items", 1),
+        ("wide_feature_table", 2),
+        ("audit_stored_models", 2),
+    ],
+)
+def test_a_large_log_is_read_no_more_often_than_needed(spark, example, name, scans):
+    log, scans_so_far = counting_scans(example.log)
+    with mock.patch.object(Shop, "log", log):
+        all_queries()[name](spark, example.folder).collect()
+    assert scans_so_far() == scans
