@@ -13,7 +13,7 @@ from cartcast.sources import readers
 from cartcast.sources.lines import BEHAVIOR_LINES, good_rows, parse_lines
 from cartcast.sources.results import write_partitioned, write_result
 from cartcast.sources.shop import Shop
-from cartcast.streaming import aggregates, carts, routing, scoring
+from cartcast.streaming import aggregates, carts, lateness, routing, scoring
 
 TRAINING = "decay rank iterations regularization seed blocks"
 FORMATS = "input-format output-format"
@@ -233,7 +233,7 @@ def stream_new_events(inputs: Inputs, args: Namespace) -> None:
 @command("source output interval")
 def stream_late_rows(inputs: Inputs, args: Namespace) -> None:
     """Divert delivered rows that are more than a day late."""
-    routing.divert_late_rows(inputs.stream(schema.DELIVERIES), args.output, args.interval).wait()
+    lateness.divert_late_rows(inputs.stream(schema.DELIVERIES), args.output, args.interval).wait()
 
 
 @command("source output interval decay")

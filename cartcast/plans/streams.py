@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.schema import BEHAVIOR_LOG, DELIVERIES, EVENT, TEXT_LINES
 from cartcast.sources.shop import Shop
-from cartcast.streaming import aggregates, carts, routing, scoring
+from cartcast.streaming import aggregates, carts, lateness, routing, scoring
 from cartcast.workspace import scratch_folder
 
 
@@ -23,9 +23,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert delivered rows that are more than a day late, and report on each delivery."""
-    # The table's files needn't be in delivery order, so the backlog isn't cut between files.
-    rows = Shop(spark, data_dir).stream("behavior_delta", DELIVERIES, bytes_per_batch=None)
-    return routing.divert_late_rows(rows, scratch_folder(spark, "stream")).wait()
+    rows = Shop(spark, data_dir).stream("behavior_delta", DELIVERIES)
+    return lateness.divert_late_rows(rows, scratch_folder(spark, "stream")).wait()
 
 
 def stream_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

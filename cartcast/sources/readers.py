@@ -56,15 +56,10 @@ def read_lines(spark: SparkSession, path: str, file_format: InputFormat = "parqu
 
 
 def read_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    bytes_per_batch: int | None = BYTES_PER_BATCH,
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Watch a folder for Parquet files. Without a batch size, a batch takes all that wait."""
-    reader = spark.readStream.schema(schema)
-    if bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    """Watch a folder for Parquet files."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

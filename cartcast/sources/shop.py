@@ -55,10 +55,8 @@ class Shop:
         tables = self.path("category_model_users"), self.path("category_model_categories")
         return read_factor_tables(self.spark, *tables, "category_id")
 
-    def stream(
-        self, table: str, schema: StructType, bytes_per_batch: int | None = readers.BYTES_PER_BATCH
-    ) -> DataFrame:
+    def stream(self, table: str, schema: StructType) -> DataFrame:
         """Read a table as a stream of its files."""
         # A stream can't watch a single file by its name, but it can by a pattern that matches it.
         pattern = self.path("{" + table + "}")
-        return readers.read_stream(self.spark, pattern, schema, bytes_per_batch)
+        return readers.read_stream(self.spark, pattern, schema)

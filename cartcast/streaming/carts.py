@@ -13,7 +13,7 @@ from cartcast.operators.events import distinct_keys
 from cartcast.operators.joins import fits_broadcast
 from cartcast.schema import BUY, CART, ITEM, PAIR
 from cartcast.sources.tables import Table
-from cartcast.streaming.runner import RunningStream, run_batches
+from cartcast.streaming.runner import RunningStream, is_replay, run_batches
 
 OUTCOME_SCHEMA = (
     "user_id bigint, item_id bigint, cart_time timestamp_ntz, "
@@ -52,9 +52,13 @@ def follow_carts(
 
     A cart is "converted" by a purchase within `patience`, "abandoned" once the stream's clock, its
     latest event time, has passed that, and "pending" until then. A late purchase corrects it.
+
+    A micro-batch reads only `watched_carts`, which has the pending carts and the last batch's news.
     """
     schema, key = StructType.fromDDL(OUTCOME_SCHEMA), [*PAIR, "cart_time"]
     table = Table.ensure(rows.sparkSession, f"{output}/cart_outcomes", schema, key=key)
+    marked = StructType.fromDDL(f"{OUTCOME_SCHEMA}, is_news boolean")
+    watched = Table.ensure(rows.sparkSession, f"{output}/watched_carts", marked)
     deadline = F.col("cart_time") + F.lit(patience)
 
     # A pair's state is its distinct cart and purchase hours, which the calendar bounds. Other rows
@@ -66,22 +70,27 @@ def follow_carts(
         F.max("event_time").alias("latest"),
     )
 
-    def update(changed: DataFrame, batch_id: int) -> None:
+    def watch(changed: DataFrame, batch_id: int) -> None:
         latest = changed.agg(F.max("latest").cast("string")).first()[0]
-        clock = max(filter(None, [latest, table.properties.get("clock")]), default=None)
+        clock = max(filter(None, [latest, watched.properties.get("clock")]), default=None)
         overdue = deadline < F.lit(clock).cast("timestamp_ntz")
 
         in_time = F.filter("buy_times", lambda time: time.between(F.col("cart_time"), deadline))
         touched = changed.withColumn("cart_time", F.explode("cart_times")).select(
-            *PAIR, "cart_time", F.array_min(in_time).alias("buy_time")
+            *key, F.array_min(in_time).alias("buy_time"), F.lit(True).alias("is_news")
         )
-        expired = table.read().where((F.col("outcome") == "pending") & overdue).drop("outcome")
-        carts = touched.unionByName(expired.join(changed, PAIR, "left_anti"))
+        untouched = watched.read().where("outcome = 'pending'").join(changed, PAIR, "left_anti")
+        carts = touched.union(untouched.select(*key, "buy_time", overdue))
         outcome = (
             F.when(F.isnotnull("buy_time"), "converted")
             .when(overdue, "abandoned")
             .otherwise("pending")
         )
-        table.upsert(carts.withColumn("outcome", outcome), batch_id=batch_id, clock=clock)
+        watched.replace(carts.withColumn("outcome", outcome), batch_id=batch_id, clock=clock)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        if not is_replay(watched, batch_id):
+            watch(changed, batch_id)
+        table.upsert(watched.read().where("is_news"), batch_id=batch_id)
 
     return run_batches(histories, update, table, interval, read_once=True)

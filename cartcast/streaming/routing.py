@@ -1,16 +1,7 @@
-"""Streams that sort arriving rows into tables: good from bad, new from known, on time from late."""
+"""Streams that sort arriving rows into tables: good from bad, and new from known."""
 
-from __future__ import annotations
+from pyspark.sql import DataFrame
 
-from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cartcast.functions.behaviors import sum_each
 from cartcast.operators.candidates import concat_results
 from cartcast.operators.events import (
     clustered_by_date,
@@ -21,13 +12,11 @@ from cartcast.operators.events import (
 )
 from cartcast.operators.joins import absent_rows
 from cartcast.schema import EVENT
-from cartcast.session import concurrently
 from cartcast.sources.lines import BEHAVIOR_LINES, bad_lines, good_rows, parse_lines
 from cartcast.sources.tables import Table
 from cartcast.streaming.runner import RunningStream, append_once, run_batches
 
 BY_DATE = ["event_date"]
-LATENESS_SCHEMA = "delivery_no int, cutoff timestamp_ntz, on_time bigint, late bigint"
 
 
 def load_behavior_lines(
@@ -75,62 +64,3 @@ def pass_on_new_events(
         append_new_events(table, batch, batch_id, log)
 
     return run_batches(rows.select(*EVENT), append, table, interval)
-
-
-def divert_late_rows(
-    deliveries: DataFrame,
-    output: str,
-    interval: str | None = None,
-    allowed_delay: timedelta = timedelta(hours=24),
-) -> RunningStream:
-    """Append delivered rows to the table `on_time` or `late`, and count both in `lateness`.
-
-    A row is late if it is more than `allowed_delay` older than the latest row of all earlier
-    deliveries. Deliveries must arrive in order, but a micro-batch may hold several or part of one.
-    """
-    spark = deliveries.sparkSession
-    on_time = Table.ensure(spark, f"{output}/on_time", deliveries.schema)
-    late = Table.ensure(spark, f"{output}/late", deliveries.schema)
-    schema = StructType.fromDDL(LATENESS_SCHEMA)
-    report = Table.ensure(spark, f"{output}/lateness", schema)
-
-    def divert(batch: DataFrame, batch_id: int) -> None:
-        progress, latest_before = _Progress(**report.properties.get("progress", {})).after(batch)
-        rows = batch.withColumn("cutoff", latest_before - F.lit(allowed_delay))
-        is_late = (F.col("event_time") < F.col("cutoff")).eqNullSafe(True)
-        concurrently(
-            spark,
-            partial(append_once, on_time, rows.where(~is_late), batch_id),
-            partial(append_once, late, rows.where(is_late), batch_id),
-        )
-        counts = rows.groupBy("delivery_no", "cutoff").agg(
-            F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
-        )
-        totals = counts.unionByName(report.read()).groupBy("delivery_no", "cutoff")
-        totals = totals.agg(*sum_each("on_time", "late"))
-        report.replace(totals, batch_id=batch_id, progress=asdict(progress))
-
-    return run_batches(deliveries, divert, report, interval)
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The newest delivery so far, and the latest row time before it and up to it, as ISO text."""
-
-    delivery_no: int | None = None
-    latest_before: str | None = None
-    latest: str | None = None
-
-    def after(self, batch: DataFrame) -> tuple[_Progress, Column]:
-        """The progress after a batch, and for its rows the latest time of earlier deliveries."""
-        progress, cases = self, []
-        for number, time in sorted(batch.groupBy("delivery_no").agg(F.max("event_time")).collect()):
-            progress = progress._advance(number, time)
-            cases.append(F.when(F.col("delivery_no") == number, progress.latest_before))
-        return progress, F.coalesce(*cases, F.lit(None)).cast("timestamp_ntz")
-
-    def _advance(self, delivery_no: int, latest_row: datetime) -> _Progress:
-        if self.delivery_no is not None and delivery_no < self.delivery_no:
-            raise ValueError(f"delivery {delivery_no} arrived after delivery {self.delivery_no}")
-        before = self.latest_before if delivery_no == self.delivery_no else self.latest
-        return _Progress(delivery_no, before, max(self.latest or "", latest_row.isoformat()))

@@ -151,6 +151,17 @@ def test_piled_up_upserts_are_merged_and_spare_a_large_base(spark, output, size,
     assert (table.read().count(), table.properties) == (size - 1, {"step": 2})
 
 
+def test_piled_up_appends_are_merged_and_spare_a_large_base(spark, output):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "id AS price")
+    table = Table.seeded(output, rows)
+    [base] = table.read().inputFiles()
+    with mock.patch.object(tables, "MAX_APPENDS", 4):
+        for price in range(3):
+            table.append(price_rows(spark, (-1, price)))
+    assert len(table.read().inputFiles()) == 2 and base in table.read().inputFiles()
+    assert (table.read().count(), rows_of(table.last_appended())) == (5003, [(-1, 2)])
+
+
 def test_a_table_takes_either_appends_or_upserts(spark, prices, tmp_path):
     rows = price_rows(spark, (1, 10))
     unkeyed = Table.seeded(str(tmp_path / "unkeyed"), rows)

@@ -5,13 +5,14 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from cartcast.plans import streams_sql as expected
 from cartcast.schema import BEHAVIOR_LOG, DELIVERIES, TEXT_LINES
 from cartcast.session import configured
-from cartcast.sources.tables import Table
-from cartcast.streaming import aggregates, carts, routing, scoring
+from cartcast.sources.readers import read_stream
+from cartcast.sources.tables import MAX_APPENDS, Table
+from cartcast.streaming import aggregates, carts, lateness, routing, scoring
+from cartcast.streaming.runner import append_once, run_batches
 from tests.shops import SCHEMAS, awkward_tables, write_rows
 from tests.support import assert_matches_sql, hour, rows_of, sql_rows, stopping_at
 
@@ -53,12 +54,12 @@ def case(job, sql, table="behavior_log", at_rest=(), tables_written=1):
     [
         case(routing.load_behavior_lines, expected.STREAM_BEHAVIOR_FILES, "behavior_lines", [], 2),
         case(routing.pass_on_new_events, expected.STREAM_DEDUPE_EVENTS, "behavior_delta", ["log"]),
-        case(routing.divert_late_rows, expected.STREAM_LATE_ROWS, "behavior_delta", [], 3),
+        case(lateness.divert_late_rows, expected.STREAM_LATE_ROWS, "behavior_delta", [], 3),
         case(aggregates.maintain_category_affinity, expected.STREAM_CATEGORY_AFFINITY),
         case(aggregates.maintain_weekly_category_counts, expected.STREAM_WEEKLY_CATEGORY_COUNTS),
         case(aggregates.maintain_item_features, expected.STREAM_ITEM_FEATURES, tables_written=3),
         case(carts.maintain_open_carts, expected.STREAM_OPEN_CARTS, at_rest=["catalog"]),
-        case(carts.follow_carts, expected.STREAM_CART_OUTCOMES),
+        case(carts.follow_carts, expected.STREAM_CART_OUTCOMES, tables_written=2),
         case(
             scoring.score_actions,
             expected.STREAM_SCORE_ACTIONS,
@@ -72,7 +73,7 @@ def test_order_batches_and_restarts_change_nothing(
 ):
     rows = awkward_tables()[table]
     random.Random(3).shuffle(rows)
-    if job is routing.divert_late_rows:
+    if job is lateness.divert_late_rows:
         rows.sort(key=lambda row: row[-1])
     third = len(rows) // 3
     inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS[table])
@@ -116,13 +117,48 @@ def test_late_rows_go_to_their_own_table(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path / "inbox", DELIVERIES)
     arrivals = [("12-10 05", 1), ("11-20 00", 1), ("12-09 05", 3), ("12-09 04", 3)]
     inbox.deliver([(1, 1, 1, None, 1, hour(time), number) for time, number in arrivals])
-    routing.divert_late_rows(inbox.stream, output).wait()
+    lateness.divert_late_rows(inbox.stream, output).wait()
     assert rows_of(Table(spark, f"{output}/late").read(), "event_time") == [(hour("12-09 04"),)]
     assert Table(spark, f"{output}/on_time").read().count() == 3
 
     inbox.deliver([(1, 1, 1, None, 1, hour("12-11 00"), 2)])
-    with pytest.raises(StreamingQueryException, match="delivery 2 arrived after delivery 3"):
-        routing.divert_late_rows(inbox.stream, output).wait()
+    with pytest.raises(ValueError, match="move the cutoff of routed delivery 3"):
+        lateness.divert_late_rows(inbox.stream, output).wait()
+
+
+def test_a_backlog_of_unordered_files_is_routed_delivery_by_delivery(
+    spark, awkward, tmp_path, output
+):
+    inbox = Inbox(spark, tmp_path / "inbox", DELIVERIES)
+    rows = sorted(awkward_tables()["behavior_delta"], key=lambda row: -row[-1])
+    for start in range(0, len(rows), 60):
+        inbox.deliver(rows[start : start + 60])
+    file_by_file = read_stream(spark, str(inbox.folder), DELIVERIES, bytes_per_batch=1)
+    running = lateness.divert_late_rows(file_by_file, output, interval="0 seconds")
+    try:
+        assert Table(spark, f"{output}/arrivals").properties["batch_id"] == 3
+        assert_matches_sql(running.table.read(), expected.STREAM_LATE_ROWS, awkward.folder)
+        inbox.deliver([(1, 1, 1, None, 1, hour("11-01 00"), 9)])
+        running.query.processAllAvailable()
+        assert (9, 0, 1) in rows_of(running.table.read(), "delivery_no", "on_time", "late")
+    finally:
+        running.query.stop()
+
+
+def test_a_long_stream_keeps_few_live_versions(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", TEXT_LINES)
+    for number in range(50):
+        inbox.deliver([("file", number, "line")])
+    table, live_versions = Table.ensure(spark, output, TEXT_LINES), []
+
+    def append(batch, batch_id):
+        append_once(table, batch, batch_id)
+        live_versions.append(len({Path(file).parent for file in table.read().inputFiles()}))
+
+    file_by_file = read_stream(spark, str(inbox.folder), TEXT_LINES, bytes_per_batch=1)
+    stored = run_batches(file_by_file, append, table, None).wait()
+    assert len(live_versions) == 50 and max(live_versions) < MAX_APPENDS
+    assert sorted(rows_of(stored, "line_no")) == [(number,) for number in range(50)]
 
 
 def test_a_peak_day_is_written_by_several_tasks(spark, tmp_path, output):
