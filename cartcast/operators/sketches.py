@@ -1,11 +1,11 @@
 """Estimates from mergeable sketches, which shuffle a bounded summary in place of the ids."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior
@@ -20,6 +20,8 @@ HLL_PRECISION = 14
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 KEY_KINDS = ("user", "item", "category")
+# All kinds together stay below the 128 groups at which Spark starts to sort for such an aggregate.
+SKETCHES_PER_KIND = 32
 
 
 def approx_audience_sizes(
@@ -78,26 +80,20 @@ def approx_affinity_quantiles(
 def approx_heavy_keys(log: DataFrame, share: float = 0.002) -> DataFrame:
     """The users, items and categories that hold at least `share` of the rows, in one scan.
 
-    Each batch of rows reports only the ids that hold more than a quarter of that share of the
-    batch. What goes unreported is therefore at most a quarter of the share of all rows, and that
-    is by how much `est_rows` may fall short. Keys down to two thirds of `share` may appear.
+    The ids are dealt to a few frequent-items sketches per kind, so that no task merges them all.
+    `est_rows` is never too low, and too high by at most a quarter of the share of all rows. Keys
+    down to three quarters of `share` may thus appear.
     """
-    schema = pa.schema([("kind", pa.string()), ("id", pa.int64()), ("rows", pa.int64())])
-
-    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind, ids in zip(KEY_KINDS, batch.columns):
-                tallies = ids.value_counts()
-                frequent = tallies.filter(pc.greater(tallies.field("counts"), share / 4 * len(ids)))
-                yield pa.record_batch([pa.repeat(kind, len(frequent)), *frequent.flatten()], schema)
-
+    # A sketch that tracks n ids miscounts each by less than 3.5 / n of its rows.
+    tracked = math.ceil(4 * 3.5 / share)
+    kinds = (column for kind in KEY_KINDS for column in (F.lit(kind), F.col(f"{kind}_id")))
     return (
-        log.select(*(f"{kind}_id" for kind in KEY_KINDS))
-        .mapInArrow(frequent_in_batch, "kind string, id bigint, rows bigint")
-        .groupBy("kind", "id")
-        .agg(F.sum("rows").alias("est_rows"))
-        .withColumn("total_rows", log.select(F.count("*")).scalar())
-        .where(F.col("est_rows") >= share * 2 / 3 * F.col("total_rows"))
+        log.select(F.explode(F.create_map(*kinds)).alias("kind", "id"))
+        .groupBy("kind", F.pmod(F.xxhash64("id"), F.lit(SKETCHES_PER_KIND)))
+        .agg(F.expr(f"approx_top_k(id, {tracked}, {tracked}) AS top"), F.count("*").alias("rows"))
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy("kind")))
+        .select("kind", F.inline("top").alias("id", "est_rows"), "total_rows")
+        .where(F.col("est_rows") >= F.lit(Decimal(str(share))) * F.col("total_rows"))
     )
 
 
