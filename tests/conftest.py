@@ -42,15 +42,21 @@ def output(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample(spark):
+def samples_folder():
+    """The folder with the sample tables. Tests that need it are skipped if none is named."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample(spark, samples_folder):
     """A realistic shop with 60,000 log rows."""
-    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Shop(spark, os.path.join(samples_folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def small_sample(spark):
+def small_sample(spark, samples_folder):
     """A realistic shop with 6,000 log rows."""
-    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Shop(spark, os.path.join(samples_folder, "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 import pytest
 
 from cartcast.plans import all_queries
-from tests.support import assert_matches_sql, physical_plan, sql_of
+from tests.support import assert_matches_sql, physical_plan, sql_of, written_plans
 
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 
@@ -16,8 +16,9 @@ def test_matches_sql_on_the_sample(spark, small_sample, query):
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query):
-    result = query(spark, awkward.folder)
-    plan = physical_plan(result)
+    with written_plans() as plans:
+        result = query(spark, awkward.folder)
+    plan = "".join([*plans, physical_plan(result)])
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
     assert_matches_sql(result, sql_of(query), awkward.folder)
