@@ -46,8 +46,7 @@ MATCHES = ("insult", "threat")
 ALPHABET = ("word", "slur", *FUNCTION_WORDS, *MATCHES, "end")
 
 PILED_UP_WEIGHT = 1.25
-THREAT_WEIGHT = 2.0
-ANNOUNCED_THREAT_WEIGHT = 3.0
+ANNOUNCED_WEIGHT = 1.5
 ADDRESSED_WEIGHT = 2.0
 NEGATED_WEIGHT = 0.2
 REPORTED_WEIGHT = 0.25
@@ -66,8 +65,7 @@ def threat_step(state: tuple[bool, str, int], symbol: str) -> tuple[tuple, str,
     """Violence close to a target, in either order, is a threat; a heavier one if announced."""
     announced, awaited, reach = state
     if symbol == awaited:
-        weight = ANNOUNCED_THREAT_WEIGHT if announced else THREAT_WEIGHT
-        return (announced, "", 0), "threat", weight
+        return (announced, "", 0), "threat", ANNOUNCED_WEIGHT if announced else 1.0
     if symbol in ("violence", "target"):
         awaited = "target" if symbol == "violence" else "violence"
         return (announced, awaited, THREAT_REACH), symbol, 1.0
@@ -78,7 +76,7 @@ def threat_step(state: tuple[bool, str, int], symbol: str) -> tuple[tuple, str,
 def target_step(addressed: bool, symbol: str) -> tuple[bool, str, float]:
     """A clause that addresses someone, before or after the abuse, ends with a higher weight."""
     weight = ADDRESSED_WEIGHT if addressed and symbol == "end" else 1.0
-    return addressed or symbol == "target", symbol, weight
+    return addressed or symbol in ("target", "threat"), symbol, weight
 
 
 def negation_step(reach: int, symbol: str) -> tuple[int, str, float]:
