@@ -54,6 +54,12 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def release(self) -> None:
+        """Remove a folder early. Only one that `make_temporary_folder` made in this run may go."""
+        if not self._fs.cancelDeleteOnExit(self._path):
+            raise PermissionError(f"{self} is no temporary folder of this run")
+        self._fs.delete(self._path, True)
+
     def rename(self, target: Location) -> None:
         """Move this file or folder to a name that is still free."""
         if target.exists():

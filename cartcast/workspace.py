@@ -1,12 +1,20 @@
 """Intermediate data, kept on shared storage so that it outlives any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.filesystem import Location
+from cartcast.session import configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Lets Spark remove a query's shuffle files as soon as it ends.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders made so far by the innermost running `materialize_steps`.
+_step_folders: ContextVar[list[Location]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder that lasts as long as the application."""
-    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"cartcast-{label}"))
+    return str(_new_folder(spark, label))
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -39,6 +47,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and it gives the optimizer the true size in place of an estimate.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    folder = _new_folder(rows.sparkSession, label)
+    _step_folders.get([]).append(folder)
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `steps` returns, and free the tables and shuffles that led up to it."""
+    folders: list[Location] = []
+    with configured(spark, RELEASE_SHUFFLES):
+        outer = _step_folders.set(folders)
+        try:
+            rows = steps()
+        finally:
+            _step_folders.reset(outer)
+        result = materialize(rows, label)
+    for folder in folders:
+        folder.release()
+    return result
+
+
+def _new_folder(spark: SparkSession, label: str) -> Location:
+    return Location(spark, shared_folder(spark)).make_temporary_folder(f"cartcast-{label}")

@@ -236,6 +236,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_the_tables_of_finished_steps_are_freed_but_no_other_folder(spark, tmp_path):
+    source, step_files = workspace.materialize(spark.range(3), "source"), []
+
+    def steps():
+        doubled = workspace.materialize(source.selectExpr("2 * id AS id"), "step")
+        step_files.extend(doubled.inputFiles())
+        return doubled
+
+    assert rows_of(workspace.materialize_steps(spark, steps, "result")) == [(0,), (2,), (4,)]
+    assert step_files and not any(Location(spark, file).exists() for file in step_files)
+    assert source.count() == 3
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).release()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
