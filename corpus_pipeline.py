@@ -4,8 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 corpus's tables. All but the last return the columns they were given. A null or empty text passes
 every stage and ends with no tokens, rows with equal id and text become one, and no rows give no
 rows.
+
+    python corpus_pipeline.py --tables CORPUS --output TOKENS
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +23,9 @@ from cartcast.llm.secret_scan import redact_secrets
 from cartcast.llm.texts import spare_name, without_flagged
 from cartcast.llm.tokenization import encode_texts
 from cartcast.llm.toxicity import score_toxicity
-from cartcast.workspace import materialize
+from cartcast.session import build_session
+from cartcast.sources.results import write_result
+from cartcast.workspace import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's `documents`. Their tables go to shared storage."""
     docs = Corpus(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("--tables", required=True, help="the folder with the corpus's tables")
+    parser.add_argument("--output", required=True, help="the folder to publish the token ids in")
+    args = parser.parse_args(arguments)
+    write_result(run(build_session("corpus-pipeline"), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
