@@ -36,8 +36,9 @@ def folder(spark, tmp_path_factory, tokenizer_folder):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
-    tokens = corpus_pipeline.run(spark, folder)
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, output):
+    corpus_pipeline.main(["--tables", folder, "--output", output])
+    tokens = spark.read.parquet(output)
     assert rows_of(decode_ids(tokens, load_piece_model(PIECE_MODEL_FILE)), "doc_id", "decoded") == [
         (0, TEXTS[0]),
         (4, TEXTS[4]),
