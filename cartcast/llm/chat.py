@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.texts import text_or_empty
+from cartcast.operators.ranking import number_rows
+from cartcast.workspace import materialize
 
 MESSAGES_TYPE = "array<struct<role: string, texts: array<string>>>"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -70,44 +72,33 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into formatted examples, with one shuffle.
+    """Turn rows of `conv_id`, `turn`, `role` and `text` into formatted examples.
 
-    An example holds the turn numbers from `part * turns_per_part` up to the next part, so that a
-    conversation of any length spreads over tasks. Its columns are `conv_id`, `part`, `is_whole`
-    (it is part 0 and there is no other), `formatted`, and `loss_spans`: where the texts of the
+    An example is a whole conversation, whose texts are shuffled once. One with more rows than
+    `turns_per_part` is sorted by many tasks and cut into examples of that many. The columns are
+    `conv_id`, `part` (from 0), `is_whole`, `formatted`, and `loss_spans`: where the texts of the
     trained roles stand in `formatted`. Other input columns are ignored.
 
     A null text or role is empty. Rows without a `conv_id` form one conversation, and turns without
-    a number form its null part. Turns with equal numbers are ordered by role and text, and repeated
-    rows are repeated turns. No rows give no rows.
+    a number come last. Turns with equal numbers are ordered by role and text, and repeated rows are
+    repeated turns. No rows give no rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
-    own_part = F.floor(F.col("turn") / turns_per_part)
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    # A turn of another part also sends an empty row to part 0, to tell it that it isn't alone.
-    dealt = turns.select(
-        "conv_id",
-        turn.alias("turn"),
-        own_part.alias("own_part"),
-        F.explode(F.array_distinct(F.array(own_part, F.lit(0)))).alias("part"),
+    turn = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").alias("number"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
     )
-    belongs = F.col("part").eqNullSafe(F.col("own_part"))
-    parts = dealt.groupBy("conv_id", "part").agg(
-        F.every(F.col("own_part").eqNullSafe(0)).alias("is_whole"),
-        F.sort_array(F.collect_list(F.when(belongs, F.col("turn")))).alias("turns"),
-    )
-    pieces = _pieces(_merge_adjacent(F.col("turns")), template)
     return (
-        parts.where(F.size("turns") > 0)
-        .withColumn("pieces", pieces)
-        .select(
-            "conv_id",
-            "part",
-            "is_whole",
-            F.array_join(F.col("pieces")["text"], "").alias("formatted"),
-            _loss_spans(F.col("pieces")).alias("loss_spans"),
-        )
+        _deal_into_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+        .groupBy("conv_id", "part", "is_whole")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .withColumn("pieces", _pieces(_merge_adjacent(F.col("turns")), template))
+        .withColumn("formatted", F.array_join(F.col("pieces")["text"], ""))
+        .withColumn("loss_spans", _loss_spans(F.col("pieces")))
+        .drop("turns", "pieces")
     )
 
 
@@ -139,6 +130,23 @@ def masked_texts(
     return F.transform(loss_spans, cut)
 
 
+def _deal_into_parts(turns: DataFrame, limit: int) -> DataFrame:
+    """Add each turn's `part`, so that none has more than `limit` turns, and `is_whole`."""
+    conversation = F.col("conv_id").alias("long_id")
+    sizes = turns.groupBy(conversation).count()
+    long_ones = materialize(sizes.where(F.col("count") > limit), "long-conversations")
+    whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if long_ones.isEmpty():
+        return turns.withColumns(whole)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    numbered = number_rows(turns.join(long_ones, is_long, "left_semi"), ["conv_id", "turn"])
+    firsts = numbered.groupBy(conversation).agg(F.min("position").alias("first"))
+    part = F.call_function("div", F.col("position") - F.col("first"), F.lit(limit))
+    cut = numbered.join(materialize(firsts, "first-turns"), is_long)
+    short = turns.join(long_ones, is_long, "left_anti").withColumns(whole)
+    return short.union(cut.select("conv_id", "turn", part, F.lit(False)))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold sorted turns into messages, each with a role and the texts of its run of turns."""
 
