@@ -21,12 +21,10 @@ from cartcast.llm.components import connected_components
 from cartcast.llm.shingles import Similarity
 from cartcast.llm.texts import TextReader, read_texts, spare_name, text_or_empty
 from cartcast.session import configured
-from cartcast.workspace import materialize
+from cartcast.workspace import RELEASE_SHUFFLES, materialize
 
 # The screen counts this many times the share of shingles that a partner may lack.
 SCREEN_MARGIN = 1.5
-# Each step continues from a written table, so its shuffle files can go as soon as it ends.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class JoinIndex(NamedTuple):
