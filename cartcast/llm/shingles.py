@@ -52,14 +52,13 @@ class Similarity:
         """Whether a set can be similar to any other if only `shared` of its tokens recur."""
         return self.reached(shared, size, shared)
 
-    def long_prefix(self, size: Column) -> Column:
+    def prefix_length(self, size: Column) -> Column:
         """Of any this many tokens of a set, one is in each set that is similar to it."""
-        return size - _divide_up(size * self.percent, 100) + 1
+        return F.call_function("div", size * (100 - self.percent), F.lit(100)) + 1
 
-    def short_prefix(self, size: Column) -> Column:
-        """Of any this many tokens of a set, one is in each similar set that is no smaller."""
-        return size - _divide_up(size * 2 * self.percent, 100 + self.percent) + 1
+    def surplus(self, shared: Column, size: Column) -> Column:
+        """A set's own part of the threshold, if it has at most `shared` tokens in common.
 
-
-def _divide_up(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number + (divisor - 1), F.lit(divisor))
+        Two sets are similar only if their surpluses add up to 0 or more.
+        """
+        return (100 + self.percent) * shared - 2 * self.percent * size

@@ -4,8 +4,9 @@
 2. Similar sets are put into one group: each follows the most typical set that shares a rare token
    with it. Followers similar to their leader form its *tight* group, the rest its loose one.
 3. The matrix stores the groups in blocks of bounded size, each with the union of its tokens.
-4. A set is a query against the groups that share a rare token with its own. Its overlap with a
-   block's union bounds that with every member, and the block is opened only if the bound qualifies.
+4. Two groups are paired if they share a rare token after which enough tokens are left for a link.
+5. A set is a query against the groups paired with its own. Its overlap with a block's union bounds
+   that with every member, and the block is opened only if the bound qualifies.
 
 How sets are grouped affects the work, never the result. A tight group is known to be connected, so
 finding components never opens it for its own members, however many near copies it holds.
@@ -37,36 +38,54 @@ TOKENS_PER_PRODUCT = 4096
 def build_matrix(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Group rows of `node` and distinct `tokens`, and store a row for each block of a group.
 
-    Its columns are `leader`, `tight`, `block`, `n_blocks`, `members`, `token_union` and the unions
-    of the members' `long_prefix` and `short_prefix`. Sets that can have no partner are left out.
+    Its columns are `leader`, `tight`, `block`, `n_blocks`, `members` and `token_union`. Sets that
+    can have no partner are left out.
     """
     ordered = materialize(_rarest_first(sets, similarity), "ordered-sets")
     grouped = materialize(_follow_leaders(ordered, similarity), "grouped-sets")
     fill = F.greatest(F.size("tokens") / BLOCK_TOKENS, F.lit(1 / BLOCK_MEMBERS))
     sizes = grouped.groupBy(GROUP).agg(F.least(F.ceil(F.sum(fill)), F.count("*")).alias("n_blocks"))
-
-    def union(part_of_member) -> Column:
-        return F.array_distinct(F.flatten(F.transform("members", part_of_member)))
-
     blocks = (
         grouped.join(materialize(sizes, "group-sizes"), GROUP)
         .groupBy(*GROUP, F.pmod(F.xxhash64("node"), "n_blocks").alias("block"), "n_blocks")
         .agg(F.collect_list(F.struct("node", "size", "tokens")).alias("members"))
-        .withColumn("token_union", union(lambda member: member["tokens"]))
-        .withColumn("long_prefix", union(lambda member: _prefix(member, similarity.long_prefix)))
-        .withColumn("short_prefix", union(lambda member: _prefix(member, similarity.short_prefix)))
+        .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
     )
     return materialize(blocks, "token-group-matrix")
 
 
+def pair_groups(matrix: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups that may hold similar sets, as the `query`, which has fewer blocks, and `target`.
+
+    The rarest token that two similar sets share is in the prefix of both, and they share nothing
+    before it. Under each token, a group is judged by the member with the most left to share. So a
+    crowd that shares a template, but too little else, is ruled out as a whole.
+    """
+    postings = (
+        matrix.select(F.struct("n_blocks", *GROUP).alias("group"), F.inline("members"))
+        .withColumn("n_listed", F.size("tokens").cast("long"))
+        .select("group", "size", "n_listed", F.posexplode(_prefix(similarity)).alias("at", "token"))
+    )
+    surplus = similarity.surplus(F.col("n_listed") - F.col("at"), F.col("size"))
+    best = postings.groupBy("token", "group").agg(F.max(surplus).alias("surplus"))
+    offers, groups = materialize(best, "group-prefixes"), ("x.group", "y.group")
+    return (
+        offers.alias("x")
+        .join(offers.where("surplus >= 0").alias("y"), "token")
+        .where("x.surplus + y.surplus >= 0")
+        .select(F.least(*groups).alias("query"), F.greatest(*groups).alias("target"))
+        .distinct()
+    )
+
+
 def all_links(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of similar sets once, as nodes `a` and `b`."""
-    return _search(matrix, _group_pairs(matrix), similarity, spanning=False)
+    return _search(matrix, pair_groups(matrix, similarity), similarity, spanning=False)
 
 
 def spanning_links(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges `a` to `b` with the same components as `all_links`, but about as few as the sets."""
-    pairs = _group_pairs(matrix).where("query != target OR NOT query.tight")
+    pairs = pair_groups(matrix, similarity).where("query != target OR NOT query.tight")
     to_leaders = matrix.where("tight").select(F.explode("members.node").alias("a"), "leader")
     return _search(matrix, pairs, similarity, spanning=True).union(to_leaders)
 
@@ -92,17 +111,16 @@ def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _prefix(member: Column, length) -> Column:
-    """A set's rarest tokens. Those that it alone has come first, and need not be listed."""
-    n_private = member["size"] - F.size(member["tokens"])
-    listed = F.greatest(length(member["size"]) - n_private, F.lit(0))
-    return F.slice(member["tokens"], 1, listed.cast("int"))
+def _prefix(similarity: Similarity) -> Column:
+    """The rarest of a set's `tokens`. Those that it alone has come first, and aren't listed."""
+    n_private = F.col("size") - F.size("tokens")
+    listed = F.greatest(similarity.prefix_length(F.col("size")) - n_private, F.lit(0))
+    return F.slice("tokens", 1, listed.cast("int"))
 
 
 def _follow_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each set's `leader`, and whether the two are similar as `tight`."""
-    rare = _prefix(F.struct("size", "tokens"), similarity.long_prefix)
-    postings = sets.select("node", "size", "oddity", F.explode(rare).alias("token"))
+    postings = sets.select("node", "size", "oddity", F.explode(_prefix(similarity)).alias("token"))
     typical = postings.groupBy("token").agg(F.min(F.struct("oddity", "node", "size")).alias("best"))
     sizes = F.col("size"), F.col("best.size")
     misfit = ~similarity.reached(F.least(*sizes), *sizes)
@@ -119,21 +137,6 @@ def _follow_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.select("node", "size", "tokens", "leader", tight.alias("tight"))
 
 
-def _group_pairs(matrix: DataFrame) -> DataFrame:
-    """The groups that may hold similar sets, with the one of fewer blocks as the `query`.
-
-    Two similar sets share a token of the smaller one's short and the larger one's long prefix.
-    """
-
-    def groups_by_token(prefix: str, name: str) -> DataFrame:
-        group = F.struct("n_blocks", *GROUP).alias(name)
-        return matrix.select(F.explode(prefix).alias("token"), group).distinct()
-
-    probes, indexed = groups_by_token("long_prefix", "x"), groups_by_token("short_prefix", "y")
-    ends = F.least("x", "y").alias("query"), F.greatest("x", "y").alias("target")
-    return probes.join(indexed, "token").select(*ends).distinct()
-
-
 def _search(
     matrix: DataFrame, pairs: DataFrame, similarity: Similarity, spanning: bool
 ) -> DataFrame:

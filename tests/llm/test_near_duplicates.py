@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cartcast.llm import token_groups
 from cartcast.llm.components import connected_components
@@ -77,6 +79,13 @@ def test_every_link_is_listed_once(spark, similarity):
     assert digests[:5] == digests[-5:] and len(set(digests)) == len(texts)
 
 
+@given(st.integers(1, 100), st.integers(1, 50), st.integers(0, 20), st.integers(0, 20))
+def test_two_surpluses_add_up_to_the_threshold(percent, overlap, own, other_own):
+    similarity, sizes = Similarity(percent=percent), (overlap + own, overlap + other_own)
+    surplus = sum(similarity.surplus(overlap, size) for size in sizes)
+    assert (surplus >= 0) == similarity.reached(overlap, *sizes)
+
+
 def test_the_threshold_itself_links_and_odd_rows_keep_their_place(spark):
     one, other = prose(104, seed=1).split(), prose(104, seed=2).split()
     cuts = enumerate([one, one[:84], other, other[:83]], 20)
@@ -109,6 +118,18 @@ def test_a_crowd_of_near_copies_needs_one_link_for_each(spark):
     assert sorted(rows_of(links)) == [(node, 0) for node in range(3000)]
 
 
+def test_a_crowd_that_shares_only_a_template_opens_no_block(spark):
+    """Sets with 10 or 15 tokens of their own are connected. Those with 20 link with nothing."""
+    template = list(range(100))
+    pages = [template + [-(100 * n + at + 1) for at in range(10 + n % 3 * 5)] for n in range(3000)]
+    sets = table(spark, list(enumerate(pages)), "node long, tokens array<long>")
+    matrix = token_groups.build_matrix(sets, Similarity())
+    pairs = token_groups.pair_groups(matrix, Similarity())
+    assert rows_of(pairs.selectExpr("query = target", "query.tight")) == [(True, True)]
+    links = token_groups.spanning_links(matrix, Similarity())
+    assert sorted(rows_of(links)) == [(node, 0) for node in range(3000) if node % 3 < 2]
+
+
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1300)]
     labels = dict(rows_of(connected_components(table(spark, edges, "a long, b long"))))
