@@ -108,16 +108,20 @@ def solve_ridge(equations: np.ndarray, rank: int, regularization: float) -> np.n
     return np.linalg.solve(systems, equations[:, len(i) : -1, None])[:, :, 0]
 
 
-def top_products(users: pa.Table | pa.RecordBatch, products: Factors, k: int) -> pa.Table:
+def top_products(
+    users: pa.Table | pa.RecordBatch, products: Factors, k: int, decimals: int | None = None
+) -> pa.Table:
     """Each user's `k` best products by score, then id, apart from any that are `excluded`.
 
     A score can't exceed the product of the two vectors' lengths. So the products are visited from
     the longest down, and a user drops out once the rest are too short to reach their k-th best.
+    With `decimals`, scores are compared as rounded half up to so many places.
     """
     user_ids, tastes = Factors.of(users, products.features.shape[1])
     longest_first = products.take(np.argsort(-np.linalg.norm(products.features, axis=1)))
     reach = np.linalg.norm(tastes, axis=1)
-    slack = SLACK * reach * np.linalg.norm(longest_first.features[:1])
+    tie_width = 0.0 if decimals is None else 10.0**-decimals
+    slack = tie_width + SLACK * reach * np.linalg.norm(longest_first.features[:1])
     scores = np.full((len(tastes), k), -np.inf)
     ids = np.zeros((len(tastes), k), np.int64)
 
@@ -133,8 +137,8 @@ def top_products(users: pa.Table | pa.RecordBatch, products: Factors, k: int) ->
         rows, columns = np.nonzero((estimates >= bar[:, None]) & (estimates > -np.inf))
         # Added term by term, equal features give equal scores. A matrix product doesn't ensure it.
         exact = sum(a[rows] * b[columns] for a, b in zip(tastes[active].T, chunk.features.T))
-        leaders = scores[active], ids[active]
-        scores[active], ids[active] = _challenge(*leaders, rows, exact, chunk.ids[columns])
+        leaders, challengers = (scores[active], ids[active]), (rows, exact, chunk.ids[columns])
+        scores[active], ids[active] = _challenge(*leaders, *challengers, decimals)
 
     rows, places = np.nonzero(scores > -np.inf)
     winners = [user_ids[rows], ids[rows, places], scores[rows, places], places + 1]
@@ -142,17 +146,29 @@ def top_products(users: pa.Table | pa.RecordBatch, products: Factors, k: int) ->
 
 
 def _challenge(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, by: np.ndarray, by_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    by: np.ndarray,
+    by_ids: np.ndarray,
+    decimals: int | None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's leading scores and ids, after entering the scores `by` in the given `rows`."""
     count, k = scores.shape
     rows = np.concatenate([np.repeat(np.arange(count), k), rows])
     scores, ids = np.concatenate([scores.ravel(), by]), np.concatenate([ids.ravel(), by_ids])
-    order = np.lexsort((ids, -scores, rows))
+    order = np.lexsort((ids, -_comparable(scores, decimals), rows))
     leading = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
     return scores[leading], ids[leading]
 
 
+def _comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    """Scores as they are, or in whole units of their last decimal place with halves going up."""
+    if decimals is None:
+        return scores
+    return np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
+
+
 def _listed_cells(lists: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns, in a matrix of lists by `ids`, at which a list holds the id."""
     columns = pc.index_in(pc.list_flatten(lists), pa.array(ids))

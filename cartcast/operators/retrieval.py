@@ -23,7 +23,9 @@ BLOCK_ROWS = 100_000
 USERS_AT_ONCE = 10_000
 
 
-def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def best_products(
+    model: FactorModel, k: int, block_rows: int = BLOCK_ROWS, decimals: int | None = None
+) -> DataFrame:
     """The `k` best products of each of the model's users, ranked; ties go to the lower id.
 
     Args:
@@ -31,6 +33,7 @@ def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> D
         k: How many products to keep per user.
         block_rows: Up to this many products are broadcast. More are cut into blocks of about this
             size, and the winners of all blocks compete again.
+        decimals: If given, scores that are equal when rounded to so many places count as a tie.
     """
     key, rank = model.product_key, model.rank
     schema = f"user_id bigint, {key} bigint, score double, rank int"
@@ -43,13 +46,13 @@ def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> D
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             products = Factors.of(shared.value, rank)
             for users in batches:
-                yield from top_products(users, products, k).to_batches()
+                yield from top_products(users, products, k, decimals).to_batches()
 
         return spread(model.users, USER).mapInArrow(search_all, schema)
 
     def search_block(users: pa.Table, products: pa.Table) -> pa.Table:
-        block = Factors.of(products, rank)
-        found = [top_products(batch, block, k) for batch in users.to_batches(USERS_AT_ONCE)]
+        block, batches = Factors.of(products, rank), users.to_batches(USERS_AT_ONCE)
+        found = [top_products(batch, block, k, decimals) for batch in batches]
         return pa.concat_tables([WINNERS.empty_table(), *found]).rename_columns({"id": key})
 
     user_blocks = max(1, math.ceil(model.users.count() / block_rows))
@@ -58,7 +61,8 @@ def best_products(model: FactorModel, k: int, block_rows: int = BLOCK_ROWS) -> D
     products = _tiled(model.products, key, own=(tile[1], blocks), every=(tile[0], user_blocks))
     tiles = users.groupBy(*tile).cogroup(products.groupBy(*tile))
     winners = tiles.applyInArrow(search_block, schema).drop("rank")
-    return top_within(winners, USER, F.desc("score"), key, k=k)
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    return top_within(winners, USER, score.desc(), key, k=k)
 
 
 def _tiled(rows: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:

@@ -24,6 +24,10 @@ LIFT = 1.2
 DEFAULT_MEAN_SCORE = 2.5
 USER_BATCHES = 50
 
+# Item-to-item recommendations list TOP_ITEMS items, drawn from each purchase's ITEM_NEIGHBORS.
+TOP_ITEMS = 10
+ITEM_NEIGHBORS = 100
+
 
 def decay_tiers_for(day: date) -> DecayTiers:
     """The default tiers, moved so that they lie as far before `day` as before `TARGET_DAY`."""
