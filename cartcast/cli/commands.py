@@ -5,8 +5,18 @@ from collections.abc import Callable
 
 from cartcast import schema, settings
 from cartcast.cli.options import Inputs
-from cartcast.jobs import features, ingestion, models, prediction, recommendation, refresh, report
+from cartcast.jobs import (
+    exports,
+    features,
+    ingestion,
+    models,
+    prediction,
+    recommendation,
+    refresh,
+    report,
+)
 from cartcast.jobs.daily import DailyRun
+from cartcast.operators import neighbors, recommend
 from cartcast.operators.backtests import backtest_cart_rule
 from cartcast.plans import all_queries
 from cartcast.sources import readers
@@ -111,20 +121,29 @@ def export_candidates(inputs: Inputs, args: Namespace) -> None:
     prediction.export_candidates(lists, args.output)
 
 
-@command(f"log catalog holdout-day {FORMATS} exclude-holdout-hour store")
+@command("log catalog holdout-day input-format exclude-holdout-hour")
 def backtest(inputs: Inputs, args: Namespace) -> None:
     """Show precision and recall of the cart rule for every window start."""
-    sources = (inputs.log, inputs.catalog)
-    holdout = {"day": args.holdout_day, "exclude_holdout_hour": args.exclude_holdout_hour}
-    if args.store:
-        measures = prediction.publish_backtest(
-            *sources, args.store, file_format=args.output_format, **holdout
-        )
-    else:
-        measures = backtest_cart_rule(*sources, **holdout)
+    measures = backtest_cart_rule(
+        inputs.log, inputs.catalog, args.holdout_day, exclude_holdout_hour=args.exclude_holdout_hour
+    )
     report.show_summary("Backtest", measures)
 
 
+@command(f"log catalog holdout-day output {FORMATS} exclude-holdout-hour single-file")
+def export_backtest_sets(inputs: Inputs, args: Namespace) -> None:
+    """Write the cart rule's backtest with the pairs behind it: truth, predictions and hits."""
+    prediction.export_backtest_sets(
+        inputs.log,
+        inputs.catalog,
+        args.output,
+        args.holdout_day,
+        exclude_holdout_hour=args.exclude_holdout_hour,
+        file_format=args.output_format,
+        single_files=args.single_file,
+    )
+
+
 @command(f"log output input-format {TRAINING}")
 def train(inputs: Inputs, args: Namespace) -> None:
     """Train and store the category model and the item model."""
@@ -181,6 +200,29 @@ def recommend_items_batched(inputs: Inputs, args: Namespace) -> None:
         write_partitioned(batches, f"{args.output}/batch_files", ["batch"], args.output_format)
 
 
+@command("log catalog category-model item-model output input-format categories lift day batches")
+def export_text_results(inputs: Inputs, args: Namespace) -> None:
+    """Write the item recommendations, their user batches and the weekly cart lists as text."""
+    prediction.require_history(inputs.log, args.day)
+    sources, stored = (inputs.log, inputs.catalog), (inputs.category_model, inputs.item_model)
+    pairs = recommend.recommend_items(*sources, *stored, args.categories, args.lift)
+    exports.export_text_results(pairs, *sources, args.output, args.day, batches=args.batches)
+
+
+@command(f"log catalog output {FORMATS} items neighbors")
+def recommend_also_bought(inputs: Inputs, args: Namespace) -> None:
+    """Recommend to each buyer what buyers of the same items also bought. No model is needed."""
+    pairs = neighbors.recommend_also_bought(inputs.log, inputs.catalog, args.items, args.neighbors)
+    write_result(pairs, f"{args.output}/also_bought", args.output_format)
+
+
+@command(f"catalog item-model output {FORMATS} items")
+def similar_items(inputs: Inputs, args: Namespace) -> None:
+    """Find the most similar catalog items for every item that the item model knows."""
+    pairs = neighbors.similar_catalog_items(inputs.item_model, inputs.catalog, args.items)
+    write_result(pairs, f"{args.output}/similar_items", args.output_format)
+
+
 @command("log deliveries output input-format")
 def merge_deliveries(inputs: Inputs, args: Namespace) -> None:
     """Merge deliveries into the de-duplicated event store."""

@@ -78,8 +78,9 @@ OPTIONS = {
     "lift": _value(float, settings.LIFT, "the multiple of the user's mean that a score must beat"),
     "order": _choice(["id", "score"], "which categories stay if there are too many"),
     "batches": _value(int, settings.USER_BATCHES, "the number of user batches"),
+    "items": _value(int, settings.TOP_ITEMS, "the length of each list of items"),
+    "neighbors": _value(int, settings.ITEM_NEIGHBORS, "the items that each purchase proposes"),
     "interval": {"help": 'keep running, with batches this far apart, such as "1 minute"'},
-    "store": {"metavar": "PATH", "help": "a folder for the measures and the pairs behind them"},
     "single-file": _switch("write each result as one file"),
     "exclude-holdout-hour": _switch("keep hour 00 of the holdout day out of the windows"),
 }

@@ -55,20 +55,20 @@ def backtest_cart_rule(
     part of the holdout too, unless `exclude_holdout_hour` keeps it out of the windows. Only
     catalog items are predicted, while every purchase counts for the truth.
     """
-    truth = holdout_purchases(log, day)
-    spans = _tested_spans(log, catalog, day, exclude_holdout_hour)
-    starts = observed_dates(log)
-    counts = in_open_windows(count_hits(spans, truth, SPAN), starts)
-    return with_measures(tally(date_rows(log.sparkSession, starts), counts), truth)
+    spans = holdout_spans(log, catalog, day, exclude_holdout_hour)
+    return grade_windows(spans, holdout_purchases(log, day), observed_dates(log))
 
 
-def cart_rule_hits(
-    log: DataFrame, catalog: DataFrame, day: date = LAST_DAY, *, exclude_holdout_hour: bool = False
-) -> DataFrame:
-    """The pairs behind the `hits` of `backtest_cart_rule`, under each `window_start`."""
-    spans = _tested_spans(log, catalog, day, exclude_holdout_hour)
-    bought = spans.join(holdout_purchases(log, day), PAIR, "left_semi")
-    return in_open_windows(bought, observed_dates(log))
+def holdout_spans(log: DataFrame, catalog: DataFrame, day: date, exclude_hour: bool) -> DataFrame:
+    """The catalog pairs that the cart rule predicts for the holdout `day`, with their spans."""
+    history = before(log, day) if exclude_hour else through(log, day)
+    return open_spans(history, catalog, include_start=False)
+
+
+def grade_windows(spans: DataFrame, truth: DataFrame, starts: Sequence[date]) -> DataFrame:
+    """Precision and recall, against `truth`, of the pairs that are open in each window."""
+    counts = in_open_windows(count_hits(spans, truth, SPAN), starts)
+    return with_measures(tally(date_rows(spans.sparkSession, starts), counts), truth)
 
 
 def backtest_holdout_items(log: DataFrame, day: date = LAST_DAY) -> DataFrame:
@@ -173,11 +173,6 @@ def select_cart_windows(
     return local_rows(log.sparkSession, picks, SELECTION_SCHEMA)
 
 
-def _tested_spans(log: DataFrame, catalog: DataFrame, day: date, exclude_hour: bool) -> DataFrame:
-    history = before(log, day) if exclude_hour else through(log, day)
-    return open_spans(history, catalog, include_start=False)
-
-
 def _pair_days(log: DataFrame) -> DataFrame:
     """Each `day` on which a pair was carted or bought, and whether it was `bought`."""
     return (

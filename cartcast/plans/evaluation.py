@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.jobs import prediction
 from cartcast.operators import backtests, evaluation
 from cartcast.sources.shop import Shop
+from cartcast.workspace import scratch_folder
 
 
 def holdout_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,12 @@ def backtest_cart_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.backtest_cart_rule(shop.log, shop.catalog)
 
 
+def export_backtest_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pairs behind that backtest: the truth, and each window's predictions and hits."""
+    shop, output = Shop(spark, data_dir), scratch_folder(spark, "backtest")
+    return prediction.export_backtest_sets(shop.log, shop.catalog, output)
+
+
 def backtest_holdout_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same backtest if it were known beforehand which items get bought."""
     return backtests.backtest_holdout_items(Shop(spark, data_dir).log)

@@ -29,13 +29,16 @@ def _graded(groups: str, keys: str, predicted: str, truth: str = HOLDOUT) -> str
         GROUP BY {keys})"""
 
 
-def _backtest(item_filter: str) -> str:
-    predicted = f"""(
+def _predicted(item_filter: str) -> str:
+    return f"""(
         SELECT window_start, user_id, item_id
         FROM {_DATES} JOIN behavior_log
           ON event_time > window_start::TIMESTAMP AND event_time <= TIMESTAMP '2014-12-18'
         WHERE {item_filter} GROUP BY ALL HAVING {IS_OPEN})"""
-    return _graded(_DATES, "window_start", predicted)
+
+
+def _backtest(item_filter: str) -> str:
+    return _graded(_DATES, "window_start", _predicted(item_filter))
 
 
 def _selection_step(step: int) -> str:
@@ -134,3 +137,11 @@ SWEEP_RECOMMENDER_SETTINGS = _graded(
     f"""(FROM {_SETTINGS} JOIN {scored_candidates(HISTORY)}
          ON category_rank <= k AND score > lift_percent / 100 * mean_score)""",
 )
+
+EXPORT_BACKTEST_SETS = f"""
+SELECT 'truth' AS kind, DATE '2014-12-18' AS start_day, * FROM {HOLDOUT}
+UNION ALL
+SELECT 'predicted', * FROM {_predicted(IN_CATALOG)}
+UNION ALL
+SELECT 'hits', * FROM {_predicted(IN_CATALOG)} SEMI JOIN {HOLDOUT} USING (user_id, item_id)
+"""

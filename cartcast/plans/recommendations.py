@@ -1,10 +1,14 @@
 """Queries that recommend items and categories with the stored models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartcast.jobs import exports
 from cartcast.jobs import recommendation as jobs
-from cartcast.operators import carts, recommend
+from cartcast.operators import carts, neighbors, recommend
+from cartcast.operators.candidates import concat_results
 from cartcast.operators.retrieval import best_products
+from cartcast.sources.results import read_result_lines
 from cartcast.sources.shop import Shop
 from cartcast.workspace import scratch_folder
 
@@ -63,3 +67,32 @@ def top_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     best = best_products(shop.item_model.for_products(shop.catalog), 10)
     return best.select("user_id", "rank", "item_id", "score")
+
+
+def export_text_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand over the recommendations, their batches and the cart lists as text; list every line."""
+    shop, output = Shop(spark, data_dir), scratch_folder(spark, "text-results")
+    pairs = recommend.recommend_items(shop.log, shop.catalog, shop.category_model, shop.item_model)
+    exports.export_text_results(pairs, shop.log, shop.catalog, output)
+
+    def lines(folder: str, name: Column, batch: Column) -> DataFrame:
+        written = read_result_lines(spark, f"{output}/{folder}")
+        return written.select(name.alias("output"), batch.cast("int").alias("batch"), "line")
+
+    return concat_results(
+        lines("recommendations", F.lit("recommendations"), F.lit(None)),
+        lines("batches", F.lit("batches"), F.col("part")),
+        lines("windows", F.col("part"), F.lit(None)),
+    )
+
+
+def recommend_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each buyer, ten catalog items that buyers of the same items also bought."""
+    shop = Shop(spark, data_dir)
+    return neighbors.recommend_also_bought(shop.log, shop.catalog)
+
+
+def similar_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar catalog items for each item of the item model, listed or not."""
+    shop = Shop(spark, data_dir)
+    return neighbors.similar_catalog_items(shop.item_model, shop.catalog)

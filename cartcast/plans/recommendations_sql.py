@@ -1,11 +1,18 @@
 """The results of the recommendation queries, stated in SQL."""
 
 from cartcast.plans.scoring_sql import SCORE_ALL_CATEGORIES
-from cartcast.plans.shared_sql import IN_CATALOG, RECOMMENDED, observed_scores, prediction, scores
+from cartcast.plans.shared_sql import (
+    IN_CATALOG,
+    RECOMMENDED,
+    cart_candidates,
+    observed_scores,
+    prediction,
+    scores,
+)
 
 
-def _rank_by(order: str) -> str:
-    return f"row_number() OVER (PARTITION BY user_id ORDER BY {order})::INT AS rank"
+def _rank_by(order: str, within: str = "user_id") -> str:
+    return f"row_number() OVER (PARTITION BY {within} ORDER BY {order})::INT AS rank"
 
 
 RECOMMEND_ITEMS = f"FROM {RECOMMENDED}"
@@ -53,3 +60,41 @@ TOP_CATALOG_ITEMS = f"""
 SELECT user_id, {_rank_by("score DESC, item_id")}, item_id, score
 FROM {scores(_EVERY_ITEM, "item")} QUALIFY rank <= 10
 """
+
+RECOMMEND_ALSO_BOUGHT = f"""
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS buyers
+    FROM (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 4 AND {IN_CATALOG})),
+similarities AS (
+    SELECT a.item_id, b.item_id AS neighbor_id, count(*) / sqrt(a.buyers * b.buyers) AS similarity
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id != b.item_id
+    GROUP BY a.item_id, b.item_id, a.buyers, b.buyers),
+neighbors AS (
+    SELECT *, {_rank_by("round(similarity, 6) DESC, neighbor_id", "item_id")}
+    FROM similarities QUALIFY rank <= 100),
+candidates AS (
+    SELECT user_id, neighbor_id AS item_id, sum(similarity) AS score
+    FROM bought JOIN neighbors USING (item_id) GROUP BY user_id, neighbor_id)
+SELECT *, {_rank_by("round(score, 6) DESC, item_id")}
+FROM candidates ANTI JOIN bought USING (user_id, item_id) QUALIFY rank <= 10
+"""
+
+SIMILAR_CATALOG_ITEMS = f"""
+WITH items AS (
+    SELECT *, sqrt(list_dot_product(features, features)) AS norm
+    FROM item_model_items WHERE norm > 0),
+similarities AS (
+    SELECT a.item_id, b.item_id AS similar_item_id,
+           list_dot_product(a.features, b.features) / (a.norm * b.norm) AS similarity
+    FROM items a JOIN (FROM items WHERE {IN_CATALOG}) b ON a.item_id != b.item_id)
+SELECT *, {_rank_by("round(similarity, 6) DESC, similar_item_id", "item_id")}
+FROM similarities QUALIFY rank <= 10
+"""
+
+# The exported lines without their batch, which follows from a hash of Spark's.
+TEXT_RESULT_LINES = f"""
+SELECT unnest(['recommendations', 'batches']) AS output, user_id || ',' || item_id AS line
+FROM {RECOMMENDED}
+UNION ALL
+SELECT window_start::VARCHAR, user_id || ',' || item_id FROM {cart_candidates()}
+"""

@@ -53,10 +53,12 @@ def write_result(
     *,
     partition_by: Sequence[str] = (),
     properties: Mapping[str, Any] | None = None,
+    **options: str,
 ) -> DataFrame:
     """Publish `rows` at `path`, each task writing its own files, and return them as read back."""
+    options = WRITE_OPTIONS | options
     with publishing(rows.sparkSession, path, _manifest(rows, file_format, properties)) as draft:
-        rows.write.save(str(draft), file_format, partitionBy=list(partition_by), **WRITE_OPTIONS)
+        rows.write.save(str(draft), file_format, partitionBy=list(partition_by), **options)
     return read_result(rows.sparkSession, path)
 
 
@@ -67,13 +69,19 @@ def write_partitioned(
     file_format: str = "parquet",
     *,
     order_by: Sequence[str] = (),
+    single_files: bool = False,
 ) -> DataFrame:
     """Publish one subfolder per value of `by`; a large one is written by many tasks.
 
-    With `order_by`, the files of each subfolder, taken in name order, are sorted by it.
+    With `order_by`, the files of each subfolder, taken in name order, are sorted by it. With
+    `single_files`, each subfolder has one file, which one task writes.
     """
-    ordered = rows.orderBy(*by, *order_by) if order_by else rows
-    return write_result(ordered, path, file_format, partition_by=by)
+    if single_files:
+        rows = rows.repartition(*by).sortWithinPartitions(*by, *order_by)
+    elif order_by:
+        rows = rows.orderBy(*by, *order_by)
+    options = {"maxRecordsPerFile": "0"} if single_files else {}
+    return write_result(rows, path, file_format, partition_by=by, **options)
 
 
 def write_single_file(
@@ -121,6 +129,15 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, manifest["format"], schema).select(*schema.names)
 
 
+def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of a result in a text format, and the value in its subfolder's name as `part`."""
+    if read_manifest(spark, path)["format"] not in LINE_FORMATS:
+        raise ValueError(f"the result at {path} isn't text")
+    part = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(part.alias("part"), F.col("value").alias("line"))
+
+
 def read_candidates(spark: SparkSession, path: str, starts: Sequence[date]) -> DataFrame:
     """Read the chosen windows of a result divided by `window_start`; the rest isn't scanned."""
     return read_result(spark, path).where(is_any_of(F.col("window_start"), starts))

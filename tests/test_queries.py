@@ -2,7 +2,8 @@
 
 import pytest
 
-from cartcast.plans import all_queries
+from cartcast.plans import all_queries, recommendations
+from cartcast.plans.recommendations_sql import TEXT_RESULT_LINES
 from tests.support import assert_matches_sql, physical_plan, sql_of, written_plans
 
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
@@ -33,6 +34,10 @@ def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query):
         "refine_category_model",
         "recommend_items_batched",
         "top_catalog_items",
+        "recommend_also_bought",
+        "similar_catalog_items",
+        "export_backtest_sets",
+        "export_text_results",
         "select_cart_windows",
         "pair_window_counts",
         "union_candidates",
@@ -42,3 +47,14 @@ def test_matches_sql_on_awkward_rows_with_shuffled_joins(spark, awkward, query):
 )
 def test_empty_tables_give_an_empty_result(spark, empty, name):
     assert all_queries()[name](spark, empty.folder).isEmpty()
+
+
+def test_exported_lines_match_sql_and_give_each_user_one_batch(spark, awkward):
+    lines = recommendations.export_text_results(spark, awkward.folder)
+    assert_matches_sql(lines.drop("batch"), TEXT_RESULT_LINES, awkward.folder)
+    batch_of = {}
+    for output, batch, line in lines.collect():
+        if output == "batches":
+            assert batch in range(50) and batch_of.setdefault(line.split(",")[0], batch) == batch
+        else:
+            assert batch is None
