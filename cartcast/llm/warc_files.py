@@ -18,6 +18,7 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -51,6 +52,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BLANK_LINE = b"\r\n\r\n"
 SUFFIX = ".warc.gz"
 COMPRESSION_LEVEL = 3
+RENAMES_AT_ONCE = 32
 
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = 100_000) -> None:
@@ -64,10 +66,7 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = 100_00
     lines = records.select(*HEADER_COLUMNS, *BLOCK_COLUMNS).mapInArrow(encode, "line binary")
     writer = lines.select(F.col("line").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-    folder = Location(records.sparkSession, path)
-    for name in folder.names():
-        if name.startswith("part-"):
-            (folder / name).rename(folder / (name.removesuffix(".txt") + SUFFIX))
+    _name_as_archives(Location(records.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -85,6 +84,16 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     ).mapInArrow(partial(_parse_files, to_arrow_schema(schema)), schema)
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Give the text sink's files their suffix, many at a time, as each waits on the file system."""
+
+    def rename(name: str) -> None:
+        (folder / name).rename(folder / (name.removesuffix(".txt") + SUFFIX))
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in folder.names() if name.startswith("part-"))))
+
+
 def _record_bytes(record: dict[str, Any]) -> bytes:
     is_revisit = record["record_type"] == "revisit"
     block = record["http_head"] + (b"" if is_revisit else record["payload"] or b"")
