@@ -107,10 +107,14 @@ def user_totals(counts: DataFrame) -> DataFrame:
     return summed_counts(counts, USER).toDF(*USER, *per_behavior("total"))
 
 
-def attach_user_totals(groups: DataFrame) -> DataFrame:
-    """To counts that divide a log among them, add their users' totals. The log isn't read again."""
-    groups = computed_once(groups, "counts")
-    return lookup_join(groups, user_totals(groups), USER)
+def attach_user_totals(groups: DataFrame, source: DataFrame) -> DataFrame:
+    """To `groups` that divide the counts of `source` among them, add their users' totals.
+
+    Groups that are costly to compute are written out and summed, so a large log isn't read again.
+    Otherwise the source is summed directly, which saves grouping it a second time.
+    """
+    once = computed_once(groups, "counts")
+    return lookup_join(once, user_totals(source if once is groups else once), USER)
 
 
 def buyer_counts(log: DataFrame, key: str) -> DataFrame:
@@ -163,7 +167,7 @@ def cross_ratios(
     log: DataFrame, keys: Sequence[str], options: FeatureOptions = DEFAULT_FEATURES
 ) -> DataFrame:
     """`cross_*`: the user's rows of each behavior over the key's. `keys` must hold `user_id`."""
-    counts = attach_user_totals(behavior_counts(log, keys))
+    counts = attach_user_totals(behavior_counts(log, keys), as_counts(log))
     return counts.select(*keys, *feature.cross_ratios(options))
 
 
