@@ -18,6 +18,9 @@ def build_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Every sort and hash table starts with a whole page, by default of up to 64 MB. Pages of
+        # this size still let a task address 32 GB.
+        "spark.buffer.pageSize": "4m",
         **(config or {}),
     }
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
