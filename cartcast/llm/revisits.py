@@ -19,6 +19,8 @@ HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 NO_URL = "about:blank"
+# The columns that the id of a new response is made from.
+IDENTITY = ("page_id", "target_uri", "date", "payload_digest")
 # Below this size a revisit's extra headers would save little or nothing.
 MIN_REVISIT_BYTES = 1000
 
@@ -45,8 +47,7 @@ def page_records(pages: DataFrame, fetched_at: datetime | None = None) -> DataFr
         F.format_string(HTTP_HEAD, F.length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )
-    record_id = _new_id("page_id", "target_uri", "date", "payload_digest")
-    return records.withColumn("record_id", record_id)
+    return records.withColumn("record_id", _new_id(*IDENTITY))
 
 
 def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -54,12 +55,19 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
     The one with the largest `page_id` stays; null counts as smallest, and `record_id` breaks ties.
     Rows that repeat that very record stay with it. A new revisit gets a new id and loses its
-    payload. Revisits in the input are left as they are. Other input columns are ignored.
+    payload. Revisits in the input stay revisits. A record without a type is a response, and a
+    missing id, or a response's missing digest, is computed. Other input columns are ignored.
 
     Payloads are shuffled only if the repeated digests are too many to broadcast.
     """
-    records = records.select(*HEADER_COLUMNS, *BLOCK_COLUMNS)
     is_response = F.col("record_type") == "response"
+    own_digest = F.when(is_response, F.sha1(F.coalesce("payload", F.lit(b""))))
+    records = (
+        records.select(*HEADER_COLUMNS, *BLOCK_COLUMNS)
+        .fillna({"record_type": "response"})
+        .withColumn("payload_digest", F.coalesce("payload_digest", own_digest))
+        .withColumn("record_id", F.coalesce("record_id", _new_id(*IDENTITY)))
+    )
     originals = _originals(records.where(is_response & (F.length("payload") >= min_bytes)))
     repeated = materialize(originals.where("copies > 1").drop("copies"), "repeated-payloads")
     repeats = is_response & (F.col("record_id") != F.col("first.record_id"))

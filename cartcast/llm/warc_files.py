@@ -3,13 +3,14 @@
 The bytes go through Spark's text source and sink. So archives can lie on any file system that Spark
 reaches, a failed task leaves no file behind, and no archive is ever held in memory as a whole.
 
-A record is a row with these columns, of which the last three may be null in any record:
+A record is a row with these columns:
 
 - `record_type`: `response` or `revisit`;
 - `record_id`, `target_uri` and `date`, as in the headers;
 - `payload_digest`: the SHA-1 of the full payload in lower-case hex;
-- `http_head`: the HTTP status line and headers, with the blank line after them;
-- `payload`: the HTTP body, which a revisit doesn't store;
+- `http_head`: the HTTP status line and headers, with the blank line after them; empty in a record
+  of another protocol, such as DNS;
+- `payload`: what follows the head, which a revisit doesn't store;
 - `page_id`: the page's number in the corpus, kept in the extension header `WARC-Page-ID`;
 - `original`: the `record_id`, `target_uri` and `date` of the response that a revisit repeats.
 """
@@ -49,6 +50,7 @@ ORIGINAL_HEADERS = {
     "date": "WARC-Refers-To-Date",
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_TYPE, OTHER_TYPE = "application/http; msgtype=response", "application/octet-stream"
 BLANK_LINE = b"\r\n\r\n"
 SUFFIX = ".warc.gz"
 COMPRESSION_LEVEL = 3
@@ -56,7 +58,12 @@ RENAMES_AT_ONCE = 32
 
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = 100_000) -> None:
-    """Write records to a new folder, each task its own files. Lengths and digests are made anew."""
+    """Write records to a new folder, each task its own files.
+
+    Lengths and block digests are made anew. A record without a type is a response, a null head or
+    payload is empty, and any other null leaves its header out. Line breaks in a header's value are
+    percent-encoded. Repeated rows are repeated records, and other columns are ignored.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -96,10 +103,11 @@ def _name_as_archives(folder: Location) -> None:
 
 def _record_bytes(record: dict[str, Any]) -> bytes:
     is_revisit = record["record_type"] == "revisit"
-    block = record["http_head"] + (b"" if is_revisit else record["payload"] or b"")
+    head = record["http_head"] or b""
+    block = head + (b"" if is_revisit else record["payload"] or b"")
     original = record["original"] or {}
     headers = {
-        "WARC-Type": record["record_type"],
+        "WARC-Type": record["record_type"] or "response",
         "WARC-Record-ID": record["record_id"],
         "WARC-Date": record["date"],
         "WARC-Target-URI": record["target_uri"],
@@ -108,10 +116,11 @@ def _record_bytes(record: dict[str, Any]) -> bytes:
         **{header: original.get(field) for field, header in ORIGINAL_HEADERS.items()},
         "WARC-Payload-Digest": _labelled_digest(record["payload_digest"]),
         "WARC-Block-Digest": _labelled_digest(hashlib.sha1(block).hexdigest()),
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": HTTP_TYPE if head else OTHER_TYPE,
         "Content-Length": len(block),
     }
-    lines = (f"{name}: {value}" for name, value in headers.items() if value is not None)
+    fields = (f"{name}: {value}" for name, value in headers.items() if value is not None)
+    lines = (field.replace("\r", "%0D").replace("\n", "%0A") for field in fields)
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 

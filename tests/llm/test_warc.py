@@ -6,6 +6,7 @@ import zlib
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.llm.revisits import deduplicate, page_records, resolve_revisits
 from cartcast.llm.warc_files import read_archives, write_archives
@@ -82,6 +83,34 @@ def test_archives_can_be_deduplicated_into_new_ones(spark, tmp_path, output):
     assert rows_of(found, "page_id", "refers_to") == [(0, 2), (1, 2), (2, None)]
 
 
+def test_records_of_nothing_but_a_number_and_a_payload_are_deduplicated(spark, output):
+    htmls = [LARGE, LARGE, "no\r\n\r\nhead", ""]
+    records = page_records(table(spark, [(n, None, html) for n, html in enumerate(htmls)], PAGES))
+    nulls = {name: F.lit(None).cast(kind) for name, kind in records.dtypes if name != "page_id"}
+    bare = records.withColumns(nulls | {"payload": F.nullif("payload", F.lit(b""))})
+    write_archives(deduplicate(bare), output)
+    found = resolve_revisits(read_archives(spark, output))
+    assert rows_of(found, "page_id", "http_head", "payload", "refers_to") == [
+        (n, b"", html.encode(), None if n else 1) for n, html in enumerate(htmls)
+    ]
+
+
+def test_a_response_of_another_protocol_keeps_its_payload_when_written_again(spark, tmp_path):
+    answer = b"example.com. 60 IN A 192.0.2.1"
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: text/dns\r\n"
+    record += b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(answer), answer)
+    (tmp_path / "dns.warc.gz").write_bytes(gzip.compress(record))
+    write_archives(read_archives(spark, str(tmp_path)), str(tmp_path / "copy"))
+    assert rows_of(read_archives(spark, str(tmp_path / "copy")), "payload") == [(answer,)]
+
+
+def test_a_line_break_in_a_value_forges_no_header(spark, output):
+    records = page_records(table(spark, [(1, None, "x")], PAGES))
+    write_archives(records.withColumn("date", F.lit("now\r\nWARC-Type: revisit")), output)
+    found = rows_of(read_archives(spark, output), "record_type", "date")
+    assert found == [("response", "now%0D%0AWARC-Type: revisit")]
+
+
 def test_a_record_of_more_than_sixteen_mebibytes_stays_whole(spark, output):
     found = archived(spark, [(1, None, "x" * 17_000_000), (2, None, "y")], output)
     assert rows_of(found, "page_id", "payload_bytes") == [(1, 17_000_000), (2, 1)]
