@@ -5,8 +5,12 @@ starts. Its cost doesn't depend on the number of rules. Only the marked places a
 find where their matches end.
 """
 
-from collections.abc import Iterator, Sequence
+import heapq
+from array import array
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,25 +98,32 @@ class SecretScanner:
         return placeholder.encode().join([*kept, data[position:]]).decode(errors="replace")
 
     def _byte_spans(self, data: bytes) -> list[tuple[int, int, int]]:
-        found, free_from = [], [0] * len(self.rules)
-        for position, matching in reversed(list(self._starts(data))):
-            for number, rule in enumerate(self.rules):
-                if not (matching >> number & 1 and position >= free_from[number]):
-                    continue
-                if span := self._secret_at(data, position, number):
-                    start, free_from[number] = span
-                    if free_from[number] - start >= rule.min_bytes:
-                        found.append((start, number, free_from[number]))
+        if not (starts := self._starts(data)):
+            return []
+        found = []
+        for number, rule in enumerate(self.rules):
+            own = (reversed(places) for rules, places in starts.items() if rules >> number & 1)
+            free_from = 0
+            for position in heapq.merge(*own):
+                if position >= free_from and (span := self._secret_at(data, position, number)):
+                    start, free_from = span
+                    if free_from - start >= rule.min_bytes:
+                        found.append((start, number, free_from))
         return sorted(found)
 
-    def _starts(self, data: bytes) -> Iterator[tuple[int, int]]:
-        """The one pass: from the last to the first, each place where rules start to match."""
+    def _starts(self, data: bytes) -> dict[int, array]:
+        """The one pass: under each bit mask of rules, the places where they start, last first.
+
+        A match may start at every byte of a long secret, so the places are kept packed.
+        """
         transitions, accepts, state = self.finder.transitions, self.finder.accepts, START
+        starts = defaultdict(partial(array, "I"))
         remaining = iter(data.translate(self.finder.classes)[::-1])
         for byte_class in remaining:
             state = transitions[state][byte_class]
             if accepts[state]:
-                yield remaining.__length_hint__(), accepts[state]
+                starts[accepts[state]].append(remaining.__length_hint__())
+        return starts
 
     def _secret_at(self, data: bytes, position: int, number: int) -> tuple[int, int] | None:
         """Take the longest context that a secret follows, and then the longest secret."""

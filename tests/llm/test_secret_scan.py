@@ -1,6 +1,7 @@
 """The automata and the scan, against Python's `re`. All credentials are made up for the tests."""
 
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,17 @@ def test_a_value_that_is_too_short_still_uses_up_its_text():
     assert SCANNER.scan(b"token: token = madeup123") == []
 
 
+def test_a_long_secret_takes_a_few_bytes_of_memory_for_each_of_its_own():
+    dump = b"f" * 100_000
+    tracemalloc.start()
+    try:
+        found = SCANNER.scan(dump)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [("hex", 0, len(dump))] and peak < 10 * len(dump)
+
+
 def test_overlapping_secrets_get_one_placeholder(spark):
     texts = [f'😀 Token = "x{"0" * 30}y", https://made:up@example.com', "clean", None]
     redacted = redact_secrets(numbered(spark, texts))
