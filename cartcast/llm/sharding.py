@@ -23,6 +23,11 @@ RING_BITS = 48
 MAX_RING_NODES = 1 << 18
 # An arc is ranked in this many separate lanes, so that even one key spreads over many tasks.
 LANES = 1024
+LANE = ["arc", "lane"]
+# Only repeated rows can fill a lane with more than this share of all. Fewer than 512 lanes can be
+# that crowded, so they are safe to broadcast. A lane of up to MIN_CROWD rows is never cut.
+CROWDED_SHARE = 2 / LANES
+MIN_CROWD = 1000
 
 
 class Node(NamedTuple):
@@ -98,21 +103,25 @@ def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)
     """Add each row's `shard` and its `slot` there, which counts from 0 without gaps.
 
     The result depends on the rows' values, not on their order or partitioning. `rows` is read
-    twice and must be the same both times. A null key is hashed like any other. Rows with equal
-    keys, and repeated rows, get a slot each and overflow like the rest. No rows give no rows.
+    more than once and must be the same each time. A null key is hashed like any other. Rows with
+    equal keys, and repeated rows, get a slot each and overflow like the rest. No rows give no rows.
     """
     spark = rows.sparkSession
     placed = _on_ring(rows, ring, keys)
-    lanes = materialize(placed.groupBy("arc", "lane").count(), "lanes")
+    lanes = materialize(placed.groupBy(LANE).count(), "lanes")
     arc_rows = dict(lanes.groupBy("arc").sum("count").collect())
     stretches = _literal_table(spark, ring.settle(arc_rows), Stretch._fields)
+    crowded = lanes.where(F.col("count") > max(MIN_CROWD, CROWDED_SHARE * sum(arc_rows.values())))
+    if not crowded.isEmpty():
+        placed = _cut_lanes(placed, F.broadcast(crowded))
+        lanes = materialize(placed.groupBy(LANE).count(), "lanes")
 
     so_far = F.sum("count").over(Window.partitionBy("arc").orderBy("lane"))
-    offsets = lanes.select("arc", "lane", (so_far - F.col("count")).alias("offset"))
-    in_lane = Window.partitionBy("arc", "lane").orderBy("position", "fingerprint")
+    offsets = lanes.select(*LANE, (so_far - F.col("count")).alias("offset"))
+    in_lane = Window.partitionBy(LANE).orderBy("position", "fingerprint")
     rank = F.col("offset") + F.row_number().over(in_lane) - 1
     return (
-        placed.join(offsets.hint("merge"), ["arc", "lane"])
+        placed.join(offsets.hint("merge"), LANE)
         .withColumn("rank", rank)
         .join(F.broadcast(stretches), "arc")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
@@ -161,6 +170,19 @@ def _on_ring(rows: DataFrame, ring: Ring, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _cut_lanes(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Cut the `crowded` lanes into narrower ones that follow each other in the same order.
+
+    Equal rows are dealt out in turn. Which of them gets which rank makes no difference, but a retry
+    could deal them otherwise, so the deal is written down.
+    """
+    copy = (F.monotonically_increasing_id() % LANES).alias("copy")
+    dealt = materialize(placed.join(crowded, LANE, "left_semi").select("*", copy), "crowded-lanes")
+    cut = dealt.withColumn("lane", F.array("lane", "position", "fingerprint", "copy"))
+    whole = placed.join(crowded, LANE, "left_anti").withColumn("lane", F.array("lane"))
+    return whole.unionByName(cut.drop("copy"))
+
+
 def _literal_table(
     spark: SparkSession, rows: Sequence[Sequence[int]], names: Sequence[str]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.llm import sharding
 from cartcast.llm.sharding import RING_BITS, Ring, assign_shards, write_shards
 from cartcast.session import configured
 from tests.llm.corpora import ODD_ROWS, table, with_clashing_columns
@@ -17,6 +18,12 @@ def ids(spark):
     return spark.range(4003).toDF("doc_id")
 
 
+@pytest.fixture(scope="module")
+def lopsided(spark):
+    """Rows of which every third has no `doc_id`."""
+    return spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+
+
 def loads(sharded):
     """Each shard's number of rows, provided that its slots have no gap."""
     slots = defaultdict(list)
@@ -53,14 +60,23 @@ def test_order_and_partitioning_change_nothing_and_no_python_runs(ids):
     assert not any(step in physical_plan(shuffled) for step in ("Python", "RDD", "NestedLoop"))
 
 
-def test_a_key_with_a_third_of_the_rows_spreads_over_shards_and_tasks(spark):
-    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+@pytest.mark.parametrize("columns", [["id", "doc_id"], ["doc_id"]], ids=["one key", "one row"])
+def test_a_third_of_the_rows_that_are_alike_spread_over_shards_and_tasks(spark, lopsided, columns):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sharded = assign_shards(rows, Ring(8))
+        sharded = assign_shards(lopsided.select(columns), Ring(8))
         tasks = [size for _, size in sharded.groupBy(F.spark_partition_id()).count().collect()]
     assert loads(sharded) == [750] * 8 and max(tasks) < 1200
 
 
+def test_cutting_crowded_lanes_moves_no_row(lopsided, monkeypatch):
+    rows, ring = lopsided.select("doc_id"), Ring(2, virtual_nodes=1)
+    monkeypatch.setattr(sharding, "CROWDED_SHARE", 1)
+    uncut = rows_of(assign_shards(rows, ring))
+    monkeypatch.setattr(sharding, "CROWDED_SHARE", 0)
+    monkeypatch.setattr(sharding, "MIN_CROWD", 3)
+    assert rows_of(assign_shards(rows, ring)) == uncut
+
+
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, output):
     sharded = assign_shards(with_clashing_columns(table(spark, ODD_ROWS)), Ring(4))
     assert loads(sharded) == [4, 4, 3, 3]
