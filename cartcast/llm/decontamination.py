@@ -3,18 +3,23 @@
 Both sides are normalized alike: A to Z become lower case, and every ASCII character that is no
 letter or digit parts words. Each run of `window_words` words of an item is a pattern, and so is an
 item that has fewer. One scan of a text finds all of them, and no text is shuffled.
+
+A benchmark too large for one automaton is cut into blocks. The automata of the further blocks read
+only the suspects: the distinct texts in which the hash of one of their windows occurs.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.shingles import hash_runs, hash_words
 from cartcast.llm.texts import read_texts, spare_name, text_or_empty
 from cartcast.workspace import materialize
 
@@ -23,6 +28,8 @@ NORMAL_BYTES = bytes(b if WORD.match(chr(b)) else ord(" ") for b in range(256)).
 SPANS_TYPE = "array<struct<start: long, end: long, start_word: long, end_word: long>>"
 # An automaton takes several hundred bytes of memory for each byte of benchmark text.
 BENCHMARK_BYTES_PER_SCAN = 1 << 20
+# A screen takes at most four bytes for each, so one pass over the corpus serves this many blocks.
+BLOCKS_PER_SCREEN = 32
 
 
 class WindowScanner:
@@ -54,6 +61,26 @@ class WindowScanner:
         return len(words), _original_spans(text, hits), sorted(set().union(*owners))
 
 
+class WindowScreen:
+    """The sorted hashes of the windows of some UTF-8 texts, by the windows' number of words."""
+
+    def __init__(self, texts: Iterable[bytes], window_words: int) -> None:
+        windows = defaultdict(list)
+        for words in filter(None, map(_normal_words, texts)):
+            width = min(window_words, len(words))
+            windows[width].append(hash_runs(hash_words(words), width))
+        self._hashes = {width: np.sort(np.concatenate(runs)) for width, runs in windows.items()}
+
+    def __call__(self, text: bytes) -> tuple[bool]:
+        """Whether a text may hold a window. One that does always passes."""
+        words = hash_words(_normal_words(text))
+        for width, known in self._hashes.items():
+            runs = hash_runs(words, width)
+            if (known.take(known.searchsorted(runs), mode="clip") == runs).any():
+                return (True,)
+        return (False,)
+
+
 def mark_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -77,14 +104,15 @@ def mark_contamination(
         fields: The benchmark's text columns, such as question and answer. No window spans two.
         window_words: How many consecutive words make a match.
         bytes_per_scan: About how much benchmark text goes into one automaton, which every task
-            holds. A larger benchmark takes several scans of the corpus, with the same result.
+            holds. A larger benchmark gives the same result, with one more pass over the corpus
+            for every `BLOCKS_PER_SCREEN` times as much.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     first, *others = _benchmark_blocks(benchmark, fields, bytes_per_scan)
     marked = _scan(docs, first, window_words)
     if others:
-        marked = _with_findings(marked, [_findings(docs, block, window_words) for block in others])
+        marked = _with_findings(marked, _screened_findings(docs, others, window_words))
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["start_word"]
     )
@@ -131,6 +159,23 @@ def _scan(docs: DataFrame, block: DataFrame, window_words: int) -> DataFrame:
     return read_texts(docs, partial(WindowScanner, items, window_words), schema)
 
 
+def _screened_findings(
+    docs: DataFrame, blocks: Sequence[DataFrame], window_words: int
+) -> Iterator[DataFrame]:
+    """The findings of each block, from the suspects that it shares with its neighbors."""
+    for start in range(0, len(blocks), BLOCKS_PER_SCREEN):
+        neighbors = blocks[start : start + BLOCKS_PER_SCREEN]
+        suspects = _suspects(docs, neighbors, window_words)
+        yield from (_findings(suspects, block, window_words) for block in neighbors)
+
+
+def _suspects(docs: DataFrame, blocks: Sequence[DataFrame], window_words: int) -> DataFrame:
+    texts = (bytes(item.text) for block in blocks for item in block.collect())
+    screen = WindowScreen(texts, window_words)
+    screened = read_texts(docs.select("text"), lambda: screen, "is_suspect boolean")
+    return materialize(screened.where("is_suspect").select("text").distinct(), "suspects")
+
+
 def _findings(docs: DataFrame, block: DataFrame, window_words: int) -> DataFrame:
     """What one block finds, once for each distinct contaminated text."""
     found = _scan(docs.select("text"), block, window_words).where(F.size("spans") > 0)
@@ -138,7 +183,7 @@ def _findings(docs: DataFrame, block: DataFrame, window_words: int) -> DataFrame
     return materialize(keyed.distinct(), "contamination")
 
 
-def _with_findings(marked: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+def _with_findings(marked: DataFrame, findings: Iterable[DataFrame]) -> DataFrame:
     """Merge what further blocks found into the marks of the first."""
     key, more = spare_name(marked, "_digest"), spare_name(marked, "_more")
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))

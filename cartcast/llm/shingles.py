@@ -14,6 +14,21 @@ Number = TypeVar("Number", Column, np.ndarray)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def hash_runs(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of each run of `width` words; none if there are fewer words."""
+    runs = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
+    for offset in range(width):
+        runs += word_hashes[offset : offset + len(runs)]
+        runs *= MIXER
+        runs ^= runs >> np.uint64(32)
+    return runs.view(np.int64)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are similar if they share `percent` or more of the shingles that either has.
@@ -34,14 +49,7 @@ class Similarity:
         words = text.lower().split()
         if not words:
             return np.empty(0, np.int64)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        width = min(self.shingle_words, len(words))
-        shingles = np.zeros(len(words) - width + 1, np.uint64)
-        for offset in range(width):
-            shingles += hashes[offset : offset + len(shingles)]
-            shingles *= MIXER
-            shingles ^= shingles >> np.uint64(32)
-        ordered = np.sort(shingles.view(np.int64))
+        ordered = np.sort(hash_runs(hash_words(words), min(self.shingle_words, len(words))))
         return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
     def reached(self, overlap: Number, size: Number, other_size: Number) -> Number:

@@ -4,12 +4,16 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from cartcast.llm.decontamination import mark_contamination
+from cartcast.llm import decontamination
+from cartcast.llm.decontamination import WindowScanner, WindowScreen, mark_contamination
 from tests.llm.corpora import ODD_ROWS, in_id_order, numbered, prose, table, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, counting_scans, physical_plan, rows_of
 
 ITEMS = "item_id long, text string"
+TEXTS = st.lists(st.sampled_from(["a", "A", "b", "é", ","]), max_size=9).map(" ".join)
 
 
 def words_of(text):
@@ -30,7 +34,8 @@ def compare_everywhere(text, items, width):
 
 
 @pytest.mark.parametrize("bytes_per_scan", [1 << 20, 90], ids=["one scan", "several scans"])
-def test_marks_equal_a_comparison_at_every_position(spark, bytes_per_scan):
+def test_marks_equal_a_comparison_at_every_position(spark, monkeypatch, bytes_per_scan):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCREEN", 1)
     rng = random.Random(2)
 
     def text(n_words):
@@ -49,6 +54,23 @@ def test_marks_equal_a_comparison_at_every_position(spark, bytes_per_scan):
     )
 
 
+@settings(deadline=None)
+@given(st.lists(TEXTS.map(str.encode), max_size=3), TEXTS.map(str.encode), st.integers(1, 4))
+def test_the_screen_passes_the_texts_in_which_the_automaton_finds_a_window(items, text, width):
+    _, spans, _ = WindowScanner([(None, item) for item in items], width)(text)
+    assert WindowScreen(items, width)(text) == (bool(spans),)
+
+
+def test_a_benchmark_of_many_blocks_takes_two_passes_over_the_corpus(spark):
+    items = [(number, prose(12, seed=number)) for number in range(12)]
+    texts = [text for _, text in items]
+    docs, scans = counting_scans(numbered(spark, [*texts, prose(50, seed=99)]))
+    block_bytes = len("".join(texts)) // 4
+    marked = mark_contamination(docs, table(spark, items, ITEMS), bytes_per_scan=block_bytes)
+    assert in_id_order(marked, "item_ids") == [*([str(number)] for number, _ in items), []]
+    assert scans() == 2
+
+
 def test_spans_point_into_the_original_text(spark):
     question, answer = prose(12, seed=1).replace(".", ""), "forty two"
     quoted = " --\n".join(question.upper().split())
