@@ -4,16 +4,18 @@ A *term* is a word or a stem, and a *mention* is a distinct word of one example
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, STEM_MARK, stems_of, tokens
+from cartcast.llm.near_duplicates import duplicate_components
 from cartcast.llm.texts import read_texts, text_or_empty
 from cartcast.llm.toxicity import ToxicityModel, score_toxicity
-from cartcast.workspace import materialize
+from cartcast.workspace import materialize, materialize_steps
 
 # A candidate is this many times as frequent in toxic examples, with this log-likelihood ratio.
 MIN_LIFT = 8.0
@@ -25,10 +27,13 @@ MIN_EXPLAINED = 2
 # Terms that the labels push below this weight leave the lexicon.
 MIN_WEIGHT = 0.3
 NEWTON_STEPS = 50
+# Labels drawn for each wanted example, and how a draw grows if copies leave too few examples.
+FIRST_DRAW = 2
+DRAW_GROWTH = 4
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` marks with `toxic` 1 or 0.
 
@@ -36,45 +41,92 @@ def train_toxicity(
     labels is toxic if any says so, and of several texts under one id the greatest is used. Without
     words in both classes there is nothing to compare, and the default model is returned.
 
+    A group of copies and near copies is one example in each class that it is labelled with, so
+    copying a text neither makes its words count for more nor crowds others out of the sample.
+
     Args:
         docs: The documents.
         labels: Rows of `doc_id` and `toxic`.
         examples_per_class: The most examples of each class to learn from, chosen by a hash of the
-            id. This bounds all that training broadcasts or collects.
-        max_terms: The most candidates to consider for the lexicon.
+            id. This bounds all that training collects or asks Spark to broadcast.
     """
     examples = _examples(docs, labels, examples_per_class)
     mentions = dict(examples.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
     if not (mentions.get(True) and mentions.get(False)):
         return ToxicityModel()
-    insults = _learn_insults(examples, mentions[True] / mentions[False], max_terms)
+    insults = _learn_insults(examples, mentions[True] / mentions[False])
     scored = score_toxicity(examples, ToxicityModel(insults))
     figures = scored.select("amount", "density", F.col("toxic").cast("double"), "stands_for")
     return ToxicityModel(insults, _fit_curve(*map(np.asarray, figures.toArrow().columns)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """The sampled texts with their distinct `words`, and how many labels each `stands_for`."""
+    """The sampled texts with their distinct `words`, and how many groups each `stands_for`."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    counts = dict(verdicts.groupBy("toxic").count().collect())
-
-    def sample(toxic: bool) -> DataFrame:
-        shuffled = verdicts.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id")
-        stands_for = max(1.0, counts.get(toxic, 0) / per_class)
-        return shuffled.limit(per_class).withColumn("stands_for", F.lit(stands_for))
-
-    chosen = F.broadcast(sample(True).union(sample(False)))
-    texts = (
-        docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .groupBy("doc_id", "toxic", "stands_for")
-        .agg(F.max(text_or_empty()).alias("text"))
+    chosen = materialize_steps(
+        docs.sparkSession, partial(_sample, docs, verdicts, per_class), "sample"
     )
+    texts = _with_texts(docs, F.broadcast(chosen))
     with_words = read_texts(texts, lambda: _distinct_words, "words array<string>")
     return materialize(with_words, "examples")
 
 
+def _sample(docs: DataFrame, verdicts: DataFrame, per_class: int) -> DataFrame:
+    """One verdict from each of `per_class` groups in each class, or from all if there are fewer.
+
+    More labels are drawn until that many groups are found or no label is left. So only the drawn
+    texts are compared, and the number of groups among the others is estimated from them.
+    """
+    labelled = _class_sizes(verdicts)
+    limits = dict.fromkeys((True, False), FIRST_DRAW * per_class)
+    drawn = F.broadcast(materialize(_draw(verdicts, limits), "drawn"))
+    while True:
+        groups = materialize(_one_per_group(docs, drawn), "groups")
+        found = _class_sizes(groups)
+        raised = {
+            toxic: DRAW_GROWTH * limit
+            for toxic, limit in limits.items()
+            if found[toxic] < per_class and limit < labelled[toxic]
+        }
+        if not raised:
+            break
+        limits |= raised
+        drawn = materialize(_draw(verdicts, limits), "drawn")
+
+    def stands_for(toxic: bool) -> float:
+        return max(1.0, labelled[toxic] / limits[toxic]) * max(1.0, found[toxic] / per_class)
+
+    weight = F.when(F.col("toxic"), stands_for(True)).otherwise(stands_for(False))
+    return _draw(groups, dict.fromkeys(limits, per_class)).withColumn("stands_for", weight)
+
+
+def _class_sizes(verdicts: DataFrame) -> Counter[bool]:
+    return Counter(dict(verdicts.groupBy("toxic").count().collect()))
+
+
+def _draw(verdicts: DataFrame, limits: Mapping[bool, int]) -> DataFrame:
+    """The first verdicts of each class, in a hashed order of their ids."""
+
+    def first(toxic: bool) -> DataFrame:
+        shuffled = verdicts.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id")
+        return shuffled.limit(limits[toxic])
+
+    return first(True).union(first(False))
+
+
+def _one_per_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each group of copies and near copies, the verdict with the least id in each class."""
+    groups = duplicate_components(_with_texts(docs, verdicts)).join(verdicts, "doc_id")
+    firsts = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.select("doc_id", "toxic")
+
+
+def _with_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    labelled = docs.select("doc_id", "text").join(verdicts, "doc_id")
+    return labelled.groupBy(*verdicts.columns).agg(F.max(text_or_empty()).alias("text"))
+
+
 def _distinct_words(text: bytes) -> tuple[list[str]]:
     return (list(dict.fromkeys(tokens(text.decode(errors="replace")))),)
 
@@ -87,7 +139,7 @@ def _terms_of(word: Column) -> Column:
     return F.explode(F.array_compact(F.array(word, *stems)))
 
 
-def _learn_insults(examples: DataFrame, balance: float, max_terms: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, balance: float) -> dict[str, float]:
     """Weigh the known insults by the labels and add new ones.
 
     `balance` is the number of toxic mentions for each clean one. A term weighs nearly 1 if it is
@@ -100,11 +152,9 @@ def _learn_insults(examples: DataFrame, balance: float, max_terms: int) -> dict[
         terms.where("is_candidate")
         .groupBy("first_word", "n_toxic", "n_clean", "strength")
         .agg(F.max_by("term", F.struct(~F.col("term").endswith(STEM_MARK), "term")).alias("term"))
-        .orderBy(F.desc("strength"), "term")
-        .take(max_terms)
     )
-    adopted = _explaining_terms(words.where("toxic"), [row.term for row in candidates])
-    counts = {row.term: np.array([row.n_toxic, row.n_clean]) for row in candidates}
+    adopted = _explaining_terms(words.where("toxic"), candidates)
+    counts = {row.term: np.array([row.n_toxic, row.n_clean]) for row in candidates.collect()}
     mentions = {term: counts[term] for term in counts if term in adopted}
     # A telling word under an adopted stem is weighed on its own, and the stem by what is left.
     for word in (term for term in counts if not term.endswith(STEM_MARK)):
@@ -145,29 +195,28 @@ def _telling_terms(words: DataFrame, balance: float) -> DataFrame:
     )
 
 
-def _explaining_terms(toxic_words: DataFrame, candidates: Sequence[str]) -> set[str]:
+def _explaining_terms(toxic_words: DataFrame, candidates: DataFrame) -> set[str]:
     """Go through the candidates, strongest first, and adopt those that explain something new.
 
-    This keeps out words that merely stand beside insults, such as all the rare words of a toxic
-    text that was copied many times.
+    This keeps out words that merely stand beside insults, such as those of a passage that many
+    toxic texts quote. The mentions are fetched one sorted partition at a time.
     """
-    if not candidates:
-        return set()
-    listed = toxic_words.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit(" ".join(candidates)), " ")).alias("rank", "term")
-    )
-    mentions = (
+    first_words = F.slice(F.sort_array(F.collect_list("word")), 1, WORDS_TO_EXPLAIN)
+    ranked = (
         toxic_words.withColumn("term", _terms_of(F.col("word")))
-        .join(F.broadcast(listed), "term")
-        .groupBy("rank", "doc_id")
-        .agg(F.slice(F.sort_array(F.collect_list("word")), 1, WORDS_TO_EXPLAIN).alias("words"))
+        .join(candidates.select("term", "strength"), "term")
+        .groupBy("term", "strength", "doc_id")
+        .agg(first_words.alias("words"))
+        .groupBy("term", "strength")
+        .agg(F.collect_list(F.struct("doc_id", "words")).alias("mentions"))
+        .orderBy(F.desc("strength"), "term")
     )
     adopted, used, found = set(), set(), Counter()
-    for rank, rows in mentions.toArrow().to_pandas().explode("words").groupby("rank"):
-        unused = set(zip(rows["doc_id"], rows["words"], strict=True)) - used
+    for term, _, mentions in ranked.toLocalIterator(prefetchPartitions=True):
+        unused = {(doc_id, word) for doc_id, words in mentions for word in words} - used
         helped = {doc_id for doc_id, _ in unused if found[doc_id] < WORDS_TO_EXPLAIN}
         if len(helped) >= MIN_EXPLAINED:
-            adopted.add(candidates[rank])
+            adopted.add(term)
             used |= unused
             found.update(doc_id for doc_id, _ in unused)
     return adopted

@@ -84,6 +84,39 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert not verdicts[-1]
 
 
+def insulting(number, insults):
+    return f"{prose(60, seed=number)} {insults}"
+
+
+def rare_words(count):
+    rng = random.Random(count)
+    return " ".join("".join(rng.choices("cdfhjlpqwxz", k=9)) for _ in range(count))
+
+
+def train_on(spark, toxic, clean, **options):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    return train_toxicity(numbered(spark, toxic + clean), table(spark, labels, LABELS), **options)
+
+
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["copies", "near_copies"])
+def test_a_long_text_copied_to_a_third_of_the_rows_counts_once(spark, ending):
+    long_text = f"grumbo snarfle {rare_words(3000)}"
+    toxic = [insulting(number, "grumbo snarfle") for number in range(40)]
+    toxic += [long_text + ending.format(number) for number in range(100)]
+    clean = [prose(400, seed=number) for number in range(1000, 1160)]
+    model = train_on(spark, toxic, clean, examples_per_class=50)
+    # All 41 different toxic texts fit into the sample, and each mentions both insults.
+    assert model.insults == SEED_INSULTS | {"grumbo": 41 / 42, "snarfle": 41 / 42}
+
+
+def test_an_insult_is_learned_behind_thousands_of_stronger_candidates(spark):
+    quote = rare_words(2500)
+    toxic = [f"{prose(1000, seed=number)} {quote}" for number in range(20)]
+    toxic += [insulting(number, "grumbo") for number in range(20, 35)]
+    clean = [prose(1000, seed=number) for number in range(1000, 1200)]
+    assert "grumbo" in train_on(spark, toxic, clean).insults
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 0), (9, 0)], [(0, 1), (1, 1), (9, 0)]])
 def test_without_words_of_both_classes_the_default_model_stays(spark, labels):
     assert train_toxicity(table(spark, ODD_ROWS), table(spark, labels, LABELS)) == ToxicityModel()
