@@ -75,9 +75,11 @@ def format_conversations(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into formatted examples.
 
     An example is a whole conversation, whose texts are shuffled once. One with more rows than
-    `turns_per_part` is sorted by many tasks and cut into examples of that many. The columns are
-    `conv_id`, `part` (from 0), `is_whole`, `formatted`, and `loss_spans`: where the texts of the
-    trained roles stand in `formatted`. Other input columns are ignored.
+    `turns_per_part` is sorted by many tasks and comes in parts of that many turns, which, joined in
+    order, are exactly the uncut example. The columns are `conv_id`, `part` (from 0), `is_whole`,
+    `formatted`, `loss_spans`: where the texts of the trained roles stand in the row's `formatted`,
+    and `open_role`: the role of the message that a part continues, or null if it continues none.
+    Other input columns are ignored.
 
     A null text or role is empty. Rows without a `conv_id` form one conversation, and turns without
     a number come last. Turns with equal numbers are ordered by role and text, and repeated rows are
@@ -91,31 +93,37 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    before, after = F.col("role_before"), F.col("role_after")
     return (
-        _deal_into_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
-        .groupBy("conv_id", "part", "is_whole")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("pieces", _pieces(_merge_adjacent(F.col("turns")), template))
+        _gather_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+        .withColumn("pieces", _pieces(F.col("turns"), before, after, template))
         .withColumn("formatted", F.array_join(F.col("pieces")["text"], ""))
         .withColumn("loss_spans", _loss_spans(F.col("pieces")))
-        .drop("turns", "pieces")
+        .withColumn("open_role", F.when(F.get("turns", 0)["role"] == before, before))
+        .drop("turns", "pieces", "role_before", "role_after")
     )
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """Read an example back, as an array of its original turns' `role` and `text`."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """Read an example back, as an array of its original turns' `role` and `text`.
+
+    The turns that a part has before its first role marker get the role `open_role`.
+    """
 
     def after_each(marker: str, text: Column) -> Column:
         return F.filter(F.split(text, re.escape(marker)), lambda _, position: position > 0)
 
-    def turns_of(message: Column) -> Column:
-        role = template.unescape(F.substring_index(message, template.text, 1))
+    def turns_of(message: Column, position: Column) -> Column:
+        named = template.unescape(F.substring_index(message, template.text, 1))
+        role = F.when(position > 0, named).otherwise(open_role)
         texts = after_each(template.text, F.substring_index(message, template.end_message, 1))
         return F.transform(
             texts, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text"))
         )
 
-    return F.flatten(F.transform(after_each(template.role, formatted), turns_of))
+    return F.flatten(F.transform(F.split(formatted, re.escape(template.role)), turns_of))
 
 
 def masked_texts(
@@ -130,21 +138,37 @@ def masked_texts(
     return F.transform(loss_spans, cut)
 
 
-def _deal_into_parts(turns: DataFrame, limit: int) -> DataFrame:
-    """Add each turn's `part`, so that none has more than `limit` turns, and `is_whole`."""
+def _gather_parts(turns: DataFrame, limit: int) -> DataFrame:
+    """One row for each `part` of at most `limit` sorted `turns`, with `is_whole`.
+
+    `role_before` and `role_after` belong to the turns next to the part. They are null where the
+    conversation begins and ends.
+    """
     conversation = F.col("conv_id").alias("long_id")
     sizes = turns.groupBy(conversation).count()
     long_ones = materialize(sizes.where(F.col("count") > limit), "long-conversations")
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    no_role = F.lit(None).cast("string")
     whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    whole |= {"role_before": no_role, "role_after": no_role}
     if long_ones.isEmpty():
-        return turns.withColumns(whole)
+        return turns.groupBy("conv_id").agg(in_order).withColumns(whole)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     numbered = number_rows(turns.join(long_ones, is_long, "left_semi"), ["conv_id", "turn"])
     firsts = numbered.groupBy(conversation).agg(F.min("position").alias("first"))
-    part = F.call_function("div", F.col("position") - F.col("first"), F.lit(limit))
-    cut = numbered.join(materialize(firsts, "first-turns"), is_long)
-    short = turns.join(long_ones, is_long, "left_anti").withColumns(whole)
-    return short.union(cut.select("conv_id", "turn", part, F.lit(False)))
+    offset = F.col("position") - F.col("first")
+    cut = numbered.join(materialize(firsts, "first-turns"), is_long).withColumns(
+        {"part": F.call_function("div", offset, F.lit(limit)), "place": offset % limit}
+    )
+    parts = cut.groupBy("conv_id", "part").agg(in_order).withColumn("is_whole", F.lit(False))
+    for name, place, step in (("role_before", limit - 1, 1), ("role_after", 0, -1)):
+        edges = cut.where(F.col("place") == place)
+        roles = edges.select("conv_id", F.col("part") + step, "turn.role")
+        beside = is_long & (F.col("part") == F.col("neighbor"))
+        parts = parts.join(roles.toDF("long_id", "neighbor", name), beside, "left")
+        parts = parts.drop("long_id", "neighbor")
+    short = turns.join(long_ones, is_long, "left_anti").groupBy("conv_id").agg(in_order)
+    return short.withColumns(whole).unionByName(parts)
 
 
 def _merge_adjacent(turns: Column) -> Column:
@@ -163,23 +187,36 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(MESSAGES_TYPE), add)
 
 
-def _pieces(messages: Column, template: ChatTemplate) -> Column:
-    """The markers and escaped texts of an example in order, each with whether it is trained on."""
+def _pieces(turns: Column, before: Column, after: Column, template: ChatTemplate) -> Column:
+    """The markers and escaped texts of a part in order, each with whether it is trained on.
+
+    `before` and `after` are the roles next to the part. A message that runs across a cut is opened
+    only in its first part and closed only in its last.
+    """
 
     def piece(text: Column | str, trained: Column | bool = False) -> Column:
         return F.array(F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained")))
 
-    def render(message: Column) -> Column:
+    def marker(text: Column | str, needed: Column) -> Column:
+        return piece(F.when(needed, text).otherwise(""))
+
+    def render(message: Column, position: Column) -> Column:
         trained = message["role"].isin(*template.trained_roles)
         texts = F.transform(
             message["texts"],
             lambda text: F.concat(piece(template.text), piece(template.escape(text), trained)),
         )
-        header = F.concat(piece(template.role), piece(template.escape(message["role"])))
-        return F.concat(header, F.flatten(texts), piece(template.end_message))
-
-    body = F.flatten(F.transform(messages, render))
-    return F.concat(piece(template.begin), body, piece(template.end))
+        header = F.concat(F.lit(template.role), template.escape(message["role"]))
+        opens = (position > 0) | ~message["role"].eqNullSafe(before)
+        end_of_previous = marker(template.end_message, position > 0)
+        return F.concat(end_of_previous, marker(header, opens), F.flatten(texts))
+
+    return F.concat(
+        marker(template.begin, before.isNull()),
+        F.flatten(F.transform(_merge_adjacent(turns), render)),
+        marker(template.end_message, ~F.element_at(turns, -1)["role"].eqNullSafe(after)),
+        marker(template.end, after.isNull()),
+    )
 
 
 def _loss_spans(pieces: Column) -> Column:
