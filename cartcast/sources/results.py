@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from cartcast.filesystem import Location
 from cartcast.functions.dates import is_any_of
+from cartcast.workspace import shared_folder
 
 MANIFEST = "_result.json"
 PREVIOUS = "_previous"
@@ -89,8 +91,9 @@ def write_single_file(
 ) -> DataFrame:
     """Publish `rows` as one data file in the folder `path`, for consumers that take no more.
 
-    Where the file system can splice files, CSV and JSON are sorted and written by many tasks.
-    Anywhere else, and for a columnar format, one executor task sorts and writes all rows.
+    Sorting is always done by many tasks. Where the file system can splice files, they also write
+    CSV and JSON. Anywhere else, and for a columnar format, one executor task streams the rows into
+    the file.
     """
 
     def write_parts(folder: Location) -> list[Location]:
@@ -102,9 +105,8 @@ def write_single_file(
         if file_format in LINE_FORMATS and draft.can_splice():
             (draft / f"part-00000.{file_format}").splice(write_parts)
         else:
-            gathered = rows.repartition(1)
-            ordered = gathered.sortWithinPartitions(*order_by) if order_by else gathered
-            ordered.write.save(str(draft), file_format, maxRecordsPerFile=0, **WRITE_OPTIONS)
+            with _in_one_partition(rows, order_by) as gathered:
+                gathered.write.save(str(draft), file_format, maxRecordsPerFile=0, **WRITE_OPTIONS)
             [part] = _part_files(draft)
             part.rename(draft / f"part-00000.{file_format}")
     return read_result(rows.sparkSession, path)
@@ -143,6 +145,24 @@ def read_candidates(spark: SparkSession, path: str, starts: Sequence[date]) -> D
     return read_result(spark, path).where(is_any_of(F.col("window_start"), starts))
 
 
+@contextmanager
+def _in_one_partition(rows: DataFrame, order_by: Sequence[str]) -> Iterator[DataFrame]:
+    """Yield `rows` as one partition, whose task only reads ranges that others have sorted."""
+    if not order_by:
+        yield rows.repartition(1)
+        return
+    spark = rows.sparkSession
+    scratch = Location(spark, shared_folder(spark)).make_temporary_folder("cartcast-sorted")
+    try:
+        rows.orderBy(*order_by).write.option("maxRecordsPerFile", 0).parquet(str(scratch / "rows"))
+        # One scan of the whole folder would take the files by size, not by name.
+        reader = spark.read.schema(rows.schema)
+        ranges = (reader.parquet(str(part)) for part in _part_files(scratch / "rows"))
+        yield reduce(lambda earlier, later: earlier.union(later), ranges).coalesce(1)
+    finally:
+        scratch.release()
+
+
 def _set_aside(target: Location, waiting: Location) -> None:
     """Move an earlier result, or what a stopped run left of one, to `_previous`."""
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -18,7 +18,14 @@ from cartcast.sources import models, results, tables
 from cartcast.sources.shop import Shop
 from cartcast.sources.tables import Table
 from tests import shops
-from tests.support import assert_same_rows, data_files, physical_plan, rows_of, stopping_at
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    physical_plan,
+    rows_of,
+    stopping_at,
+    written_plans,
+)
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -45,6 +52,27 @@ def test_a_single_file_is_sorted_across_its_parts(spark, output, file_system):
     assert file.read_text().split() == [str(number) for number in range(-50, 950)]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_the_task_that_writes_a_single_file_does_not_sort(spark, output, file_format):
+    numbers = spark.range(5000).repartition(4)
+    small_splits = {
+        "parquet.block.size": "1024",
+        "spark.sql.files.maxPartitionBytes": "1024",
+        "spark.sql.files.maxRecordsPerFile": "7",
+    }
+    with configured(spark, KEEP_PARTITIONS | small_splits), written_plans() as plans:
+        results.write_single_file(numbers, output, file_format, order_by=["id"])
+    assert "rangepartitioning" in plans[0]
+    assert ") Sort" not in plans[-1] and ") Exchange" not in plans[-1]
+    assert len(data_files(output)) == 1
+    assert [row.id for row in results.read_result(spark, output).collect()] == list(range(5000))
+
+
+def test_no_rows_to_sort_still_give_a_single_file(spark, output):
+    results.write_single_file(spark.range(0), output, order_by=["id"])
+    assert [file.read_text() for file in data_files(output)] == [""]
+
+
 def test_parts_are_spliced_only_within_the_folder_of_their_target(spark, tmp_path):
     (tmp_path / "part").write_text("1\n")
     target, part = (Location(spark, str(tmp_path / name)) for name in ("new/whole", "part"))
