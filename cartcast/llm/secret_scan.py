@@ -8,7 +8,7 @@ find where their matches end.
 import heapq
 from array import array
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -77,9 +77,12 @@ class SecretScanner:
         self._contexts = [compile_matcher(rule.context) for rule in rules]
         self._secrets = [compile_matcher(rule.secret) for rule in rules]
 
-    def scan(self, data: bytes) -> list[tuple[str, int, int]]:
-        """The kind, start and end of each secret in UTF-8 text, by start and then by rule."""
-        found = self._byte_spans(data)
+    def scan(self, data: bytes, with_context: Collection[str] = ()) -> list[tuple[str, int, int]]:
+        """The kind, start and end of each secret in UTF-8 text, by start and then by rule.
+
+        The kinds in `with_context` start where their context does, and so span their whole match.
+        """
+        found = self._byte_spans(data, with_context)
         characters, previous = {0: 0}, 0
         for offset in sorted({offset for start, _, end in found for offset in (start, end)}):
             between = data[previous:offset].decode(errors="replace")
@@ -97,7 +100,9 @@ class SecretScanner:
             return None
         return placeholder.encode().join([*kept, data[position:]]).decode(errors="replace")
 
-    def _byte_spans(self, data: bytes) -> list[tuple[int, int, int]]:
+    def _byte_spans(
+        self, data: bytes, with_context: Collection[str] = ()
+    ) -> list[tuple[int, int, int]]:
         if not (starts := self._starts(data)):
             return []
         found = []
@@ -108,7 +113,8 @@ class SecretScanner:
                 if position >= free_from and (span := self._secret_at(data, position, number)):
                     start, free_from = span
                     if free_from - start >= rule.min_bytes:
-                        found.append((start, number, free_from))
+                        first = position if rule.kind in with_context else start
+                        found.append((first, number, free_from))
         return sorted(found)
 
     def _starts(self, data: bytes) -> dict[int, array]:
@@ -133,13 +139,16 @@ class SecretScanner:
         return None
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, with_context: Collection[str] = ()
+) -> DataFrame:
     """Add the `secrets` of each whole text: kind, start and end, by start and then by rule.
 
     Secrets of different kinds may overlap. A null or empty text has none. Nothing is shuffled.
+    The kinds in `with_context` span their whole match, such as a name and the value assigned to it.
     """
-    scanner = SecretScanner(rules)
-    return read_texts(docs, lambda: lambda text: (scanner.scan(text),), f"secrets {SECRETS_TYPE}")
+    scan = partial(SecretScanner(rules).scan, with_context=with_context)
+    return read_texts(docs, lambda: lambda text: (scan(text),), f"secrets {SECRETS_TYPE}")
 
 
 def redact_secrets(

@@ -69,8 +69,18 @@ def test_secret_spans_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     # Credentials made up for the test.
     text = f"é ftp://made:up@host token={'0' * 24} AKIA{'X' * 16}"
     numbered(spark, [text, None]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:27:51,hex:27:51,access:52:72"
+    base = "assign:21:51,hex:27:51,access:52:72"
     assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
         (0, 1, 1, 1, sha256(base), f"url_login:8:16,{base}"),
         (1, 0, 0, 0, sha256(""), ""),
     ]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    # Credentials made up for the test.
+    texts = ['😀 "Api_Key" : "madeup"', "password = short"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 0, sha256("assign:3:21"), "assign:3:21"),
+        (1, 0, 0, 0, sha256(""), ""),
+    ]
