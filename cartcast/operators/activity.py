@@ -1,9 +1,9 @@
 """Activity summaries and the single feature groups derived from them, at any grain.
 
 The functions count the rows they are given: pass the raw log to count repeats, or its distinct
-events to count them once. A key's history is never held as a list. It is reduced in steps that
-each combine before their shuffle, so a guest account or a promoted item costs no more than any
-other key.
+events to count them once. A key's history is never held as a list. It is reduced per hour or day
+first, so a guest account or a promoted item is spread over many tasks. Their number grows with the
+log, so that each holds a bounded number of groups.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from cartcast.functions import features as feature
 from cartcast.functions.behaviors import count_behaviors, is_behavior, per_behavior, sum_each
 from cartcast.functions.dates import event_date
 from cartcast.operators.events import with_ids
-from cartcast.operators.joins import computed_once, lookup_join
+from cartcast.operators.joins import computed_once, divided, lookup_join
 from cartcast.schema import BEHAVIORS, BUY, PAIR, USER
 from cartcast.settings import DEFAULT_FEATURES, FeatureOptions
 
@@ -39,8 +39,13 @@ def as_counts(log: DataFrame) -> DataFrame:
 
 def per_slot(counts: DataFrame, keys: Sequence[str], slot: str, *also_sum: str) -> DataFrame:
     """Add up counts per key and hour or day; `event_time` becomes the start of that slot."""
-    start = F.col("event_time") if slot == "hour" else event_date().cast("timestamp_ntz")
-    return counts.groupBy(*keys, start.alias("event_time")).agg(*sum_each(*COUNTS, *also_sum))
+    slots = _at_slot_start(counts, slot).groupBy(*keys, "event_time")
+    return slots.agg(*sum_each(*COUNTS, *also_sum))
+
+
+def divided_by_slot(rows: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
+    """Divide rows among tasks by key and hour or day; `event_time` becomes that slot's start."""
+    return divided(_at_slot_start(rows, slot), [*keys, "event_time"])
 
 
 def hourly_counts(log: DataFrame) -> DataFrame:
@@ -59,9 +64,14 @@ def summarize(slots: DataFrame, keys: Sequence[str], *also_sum: str) -> DataFram
     return slots.groupBy(*keys).agg(*sum_each(*COUNTS, *also_sum), *active, *boundary_days())
 
 
+def summarize_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce counts that are `divided_by_slot` to one activity summary per key."""
+    return summarize(divided(summed_counts(counts, [*keys, "event_time"]), keys), keys)
+
+
 def activity_summary(log: DataFrame, keys: Sequence[str], slot: str = "hour") -> DataFrame:
     """Each key's counts, active slots and boundary days."""
-    return summarize(per_slot(as_counts(log), keys, slot), keys)
+    return summarize_counts(as_counts(divided_by_slot(log, keys, slot)), keys)
 
 
 def boundary_days() -> list[Column]:
@@ -184,3 +194,8 @@ def events_after_first_purchase(log: DataFrame) -> DataFrame:
     """Each pair's rows, of any behavior, that follow its first purchase; 0 without one."""
     hourly = mark_after_first_purchase(hourly_counts(log))
     return hourly.groupBy(*PAIR).agg(*sum_each(AFTER_FIRST_BUY))
+
+
+def _at_slot_start(rows: DataFrame, slot: str) -> DataFrame:
+    start_of_day = event_date().cast("timestamp_ntz")
+    return rows if slot == "hour" else rows.withColumn("event_time", start_of_day)

@@ -17,6 +17,11 @@ from cartcast.workspace import materialize
 
 # A heavy key is cut into slices, of which this many fit into an average shuffle partition.
 SLICES_PER_PARTITION = 4
+# A task that groups or joins rows gets about this much of the stored tables that they come from.
+# In a hash table or a sort, rows take some twenty times their compressed size.
+SOURCE_BYTES_PER_TASK = 6 << 20
+# Spark takes a source of unknown size to have exabytes, or a share of that for some of its columns.
+UNKNOWN_BYTES = 1 << 50
 # How many members of a grid's second axis travel together in one array.
 GRID_BLOCK_ROWS = 4096
 # Steps of a logical plan that are too costly to repeat.
@@ -63,18 +68,39 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should group or join `rows`: more as their sources grow.
+
+    It is never below the session's shuffle partitions. Sources of unknown size don't count.
+    """
+    known = sum(size for size in _source_sizes(rows) if size < UNKNOWN_BYTES)
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(known / SOURCE_BYTES_PER_TASK))
+
+
+def divided(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Divide rows that are about to be grouped by `keys` among tasks of bounded size.
+
+    Left alone, Spark holds the groups of a whole file split, and then those of a fixed share of the
+    table. That is wasteful for keys with few rows each, and only such keys should be given here:
+    nothing is combined before this shuffle. Small tables and streams stay as they are.
+    """
+    if rows.isStreaming or _has_small_sources(rows):
+        return rows
+    return rows.repartition(task_count(rows), *keys)
+
+
 def heavy_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
     """Find, in one pass, the values of each set of columns that would crowd a shuffle partition.
 
     Each table has the `_key` hash of such values and the `_slices` to cut them into; it is None if
-    there are none. A value is listed only if it fills more than one of a fixed number of slices. So
-    they are fewer than the slices, however large `rows` is, and safe to collect and broadcast.
+    there are none. A value is listed only if it fills more than one slice of a task. So they are
+    only a few for each task, however many keys `rows` has, and safe to collect and broadcast.
     """
     spark = rows.sparkSession
     hashes = rows.select(F.posexplode(F.array(*map(_key_hash, key_sets))).alias("_set", "_key"))
     counts = hashes.groupBy("_set", "_key").count()
     share = F.col("count") * len(key_sets) / counts.select(F.sum("count")).scalar()
-    slices = F.ceil(share * shuffle_partitions(spark) * SLICES_PER_PARTITION)
+    slices = F.ceil(share * task_count(rows) * SLICES_PER_PARTITION)
     heavy = counts.select("_set", "_key", slices.alias("_slices")).where("_slices > 1").toArrow()
     tables = (heavy.filter(pc.field("_set") == number) for number in range(len(key_sets)))
     return [spark.createDataFrame(table).drop("_set") if len(table) else None for table in tables]
@@ -100,15 +126,18 @@ def lookup_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner"
         how: "inner", "left", "left_semi" or "left_anti".
     """
     large = {n: keys for n, (lookup, keys) in enumerate(lookups) if not fits_broadcast(lookup)}
-    heavy = {}
+    heavy, tasks = {}, shuffle_partitions(facts.sparkSession)
     if large and not _has_small_sources(facts):
         facts = computed_once(facts, "facts")
         heavy = dict(zip(large, heavy_keys(facts, list(large.values())), strict=True))
+        tasks = task_count(facts)
     for number, (lookup, keys) in enumerate(lookups):
         if heavy.get(number) is not None:
-            joined = _salted_join(facts, lookup, list(keys), how, heavy[number])
+            joined = _salted_join(facts, lookup, list(keys), how, heavy[number], tasks)
+        elif number in large:
+            joined = _join_in_tasks(facts, lookup, list(keys), how, tasks)
         else:
-            joined = facts.join(lookup if number in large else F.broadcast(lookup), list(keys), how)
+            joined = facts.join(F.broadcast(lookup), list(keys), how)
         facts = joined.select(*dict.fromkeys(facts.columns + joined.columns))
     return facts
 
@@ -144,11 +173,23 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _source_sizes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size())]
+
+
 def _has_small_sources(rows: DataFrame) -> bool:
     """Whether all the tables that `rows` is computed from would fit one broadcast together."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
-    return sum(sizes) <= _broadcast_threshold(rows)
+    return sum(_source_sizes(rows)) <= _broadcast_threshold(rows)
+
+
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int
+) -> DataFrame:
+    """A shuffled join in `tasks` parts. Where the session has that many, Spark sizes it alone."""
+    if tasks > shuffle_partitions(left.sparkSession):
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys, how)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -157,7 +198,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame, tasks: int
 ) -> DataFrame:
     """Join on the keys and a slice number, which is 0 for all but the heavy keys."""
 
@@ -167,5 +208,5 @@ def _salted_join(
 
     own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))
     every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
-    joined = sliced(facts, own_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    sides = sliced(facts, own_slice), sliced(lookup, every_slice)
+    return _join_in_tasks(*sides, [*keys, "_slice"], how, tasks).drop("_slice")
