@@ -67,3 +67,7 @@ def test_a_lookup_join_takes_more_tasks_for_more_facts(spark, key):
 
 def test_daily_pair_features_are_divided(large):
     assert_pairs_are_divided(large, "pair_features_by_day")
+
+
+def test_extracted_feature_tables_are_divided(large):
+    assert_pairs_are_divided(large, "extract_feature_tables")
