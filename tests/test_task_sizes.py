@@ -71,3 +71,7 @@ def test_daily_pair_features_are_divided(large):
 
 def test_extracted_feature_tables_are_divided(large):
     assert_pairs_are_divided(large, "extract_feature_tables")
+
+
+def test_pair_features_are_divided(large):
+    assert_pairs_are_divided(large, "pair_features")
