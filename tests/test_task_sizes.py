@@ -75,3 +75,7 @@ def test_extracted_feature_tables_are_divided(large):
 
 def test_pair_features_are_divided(large):
     assert_pairs_are_divided(large, "pair_features")
+
+
+def test_pair_conversion_is_divided(large):
+    assert_pairs_are_divided(large, "pair_conversion")
