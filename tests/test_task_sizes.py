@@ -79,3 +79,7 @@ def test_pair_features_are_divided(large):
 
 def test_pair_conversion_is_divided(large):
     assert_pairs_are_divided(large, "pair_conversion")
+
+
+def test_active_slots_are_divided(large):
+    assert_pairs_are_divided(large, "pair_active_slots")
