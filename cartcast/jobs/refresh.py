@@ -18,7 +18,7 @@ from cartcast.operators.activity import BOUNDARY_DAYS, SLOTS, activity_summary
 from cartcast.operators.carts import cart_history, merged_candidates
 from cartcast.operators.events import (
     clustered_by_date,
-    dedupe_events,
+    events_by_date,
     observed_dates,
     on_days,
     with_deliveries,
@@ -41,7 +41,7 @@ def merge_deliveries(log: DataFrame, deliveries: DataFrame, output: str) -> Tabl
     event; it is null for those of the log. `merge_no` counts the runs that added events, from 1.
     """
     origin = {"first_delivery": _no_delivery(), "merge_no": F.lit(0)}
-    logged = clustered_by_date(dedupe_events(log)).withColumns(origin)
+    logged = events_by_date(log).withColumns(origin)
     events = Table.seeded(f"{output}/events", logged, partition_by=["event_date"], merges=0)
     if backlog := Backlog.of(events, deliveries):
         merge_no = events.properties["merges"] + 1

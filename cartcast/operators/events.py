@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behaviors import is_behavior, time_of
 from cartcast.functions.dates import day_offset, event_date, is_any_of, midnight
+from cartcast.operators.joins import divided, fits_broadcast, task_count
 from cartcast.schema import BEHAVIORS, BUY, EVENT, PAIR
 from cartcast.settings import PERIOD_START
 
@@ -62,7 +63,7 @@ def with_ids(log: DataFrame) -> DataFrame:
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """The distinct events. Rows that differ only in geohash or category are one event."""
-    return distinct_keys(with_ids(log), EVENT)
+    return distinct_keys(divided(with_ids(log), EVENT), EVENT)
 
 
 def purchases(log: DataFrame) -> DataFrame:
@@ -88,6 +89,18 @@ def clustered_by_date(log: DataFrame) -> DataFrame:
     return with_event_date(log).hint("rebalance", "event_date")
 
 
+def events_by_date(log: DataFrame) -> DataFrame:
+    """The distinct events with their `event_date`, arranged to be written as few files per date.
+
+    A large log is cut into ranges of time of bounded size. Copies of an event meet in one range,
+    so a single shuffle serves both to drop them and to gather the dates.
+    """
+    if fits_broadcast(log):
+        return clustered_by_date(dedupe_events(log))
+    ranges = with_ids(log).repartitionByRange(task_count(log), "event_time", *PAIR)
+    return with_event_date(distinct_keys(ranges, EVENT))
+
+
 def last_action(log: DataFrame) -> DataFrame:
     """Each pair's latest action. Within one hour the higher behavior code counts as later."""
     latest = log.groupBy(*PAIR).agg(

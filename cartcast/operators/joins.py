@@ -152,8 +152,10 @@ def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 def absent_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `arrivals` whose key isn't in the far larger table `stored`."""
     if fits_broadcast(arrivals.select(*keys)):
-        stored = matching_rows(stored, arrivals, keys)
-    return arrivals.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+        known = matching_rows(stored, arrivals, keys).select(*keys).distinct()
+        return arrivals.join(known, list(keys), "left_anti")
+    known = divided(stored.select(*keys), keys).distinct()
+    return _join_in_tasks(arrivals, known, list(keys), "left_anti", task_count(stored))
 
 
 def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators import activity, joins
 from cartcast.plans import all_queries
-from cartcast.schema import PAIR
+from cartcast.schema import EVENT, PAIR
 from cartcast.session import shuffle_partitions
 from tests.support import assert_matches_sql, physical_plan, rows_of, sql_of, written_plans
 
@@ -24,15 +24,27 @@ def large(awkward, without_broadcast):
         yield awkward
 
 
-def assert_pairs_are_divided(shop, name):
-    """The query is right, and no shuffle by user and item is left at the session's size."""
+def checked_plans(shop, name):
+    """The plans of all that a query writes and returns, once its result has proved right."""
     query = all_queries()[name]
     with written_plans() as plans:
         result = query(shop.spark, shop.folder)
+    plans.append(physical_plan(result))
+    assert_matches_sql(result, sql_of(query), shop.folder)
+    return plans
+
+
+def assert_pairs_are_divided(shop, name):
+    """No shuffle by user and item is left at the session's size."""
     shuffle = r"hashpartitioning\(user_id#\w+, item_id#.*?(\d+)\), [A-Z]"
-    counts = re.findall(shuffle, "\n".join([*plans, physical_plan(result)]))
+    counts = re.findall(shuffle, "\n".join(checked_plans(shop, name)))
     assert counts and min(map(int, counts)) > shuffle_partitions(shop.spark)
-    assert_matches_sql(result, sql_of(query), shop.folder)
+
+
+def most_tasks(plan, keys):
+    """The size of the plan's largest shuffle by just these keys."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)))
 
 
 def test_the_tasks_grow_with_the_sources(large):
@@ -83,3 +95,9 @@ def test_pair_conversion_is_divided(large):
 
 def test_active_slots_are_divided(large):
     assert_pairs_are_divided(large, "pair_active_slots")
+
+
+def test_stored_and_merged_events_are_divided(spark, large):
+    stored, merged, _ = checked_plans(large, "merge_behavior_delta")
+    assert re.findall(r"partitioning\(.*, (\d+)\), [A-Z]", stored) == [str(TASKS)]
+    assert most_tasks(merged, EVENT) > shuffle_partitions(spark)
