@@ -101,3 +101,9 @@ def test_stored_and_merged_events_are_divided(spark, large):
     stored, merged, _ = checked_plans(large, "merge_behavior_delta")
     assert re.findall(r"partitioning\(.*, (\d+)\), [A-Z]", stored) == [str(TASKS)]
     assert most_tasks(merged, EVENT) > shuffle_partitions(spark)
+
+
+def test_refreshed_user_features_are_divided(spark, large):
+    plans = "\n".join(checked_plans(large, "refresh_user_features"))
+    for keys in (EVENT, ["user_id", "event_time"], ["user_id", "behavior", "event_time"]):
+        assert most_tasks(plans, keys) > shuffle_partitions(spark)
