@@ -107,3 +107,8 @@ def test_refreshed_user_features_are_divided(spark, large):
     plans = "\n".join(checked_plans(large, "refresh_user_features"))
     for keys in (EVENT, ["user_id", "event_time"], ["user_id", "behavior", "event_time"]):
         assert most_tasks(plans, keys) > shuffle_partitions(spark)
+
+
+def test_the_log_that_a_stream_is_held_against_is_divided(large):
+    appended, _ = checked_plans(large, "stream_dedupe_events")
+    assert most_tasks(appended, EVENT) == TASKS
