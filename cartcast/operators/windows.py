@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.behaviors import count_behaviors, is_behavior, per_behavior
+from cartcast.functions.behaviors import count_behaviors, is_behavior, sum_each
 from cartcast.functions.dates import date_array, date_literal, event_date, midnight
 from cartcast.functions.features import total_actions
+from cartcast.operators.activity import COUNTS, divided_by_slot
 from cartcast.operators.events import observed_dates, through
+from cartcast.operators.joins import divided
 from cartcast.schema import BUY, CART, PAIR, USER
 from cartcast.settings import TARGET_DAY, WINDOW_STRIDE
 
@@ -63,19 +65,23 @@ def tally(groups: DataFrame, *parts: DataFrame) -> DataFrame:
 def pair_window_counts(log: DataFrame, starts: Sequence[date], end: date = TARGET_DAY) -> DataFrame:
     """The rows of each behavior per window, user and item, for the pairs that a window holds.
 
-    A few windows are counted side by side, so a pair is shuffled once and not once per window.
+    Pairs are counted by day first, and their days are brought together once and not once per
+    window. A few windows are then summed side by side.
     """
+    days = divided_by_slot(through(log, end), PAIR, "day").groupBy(*PAIR, "event_time")
+    daily = divided(days.agg(*count_behaviors()), PAIR)
     if not 0 < len(starts) <= MAX_WINDOWS_SIDE_BY_SIDE:
-        return assign_windows(log, starts, end).groupBy(*WINDOW, *PAIR).agg(*count_behaviors())
+        return assign_windows(daily, starts, end).groupBy(*WINDOW, *PAIR).agg(*sum_each(*COUNTS))
 
     def counts_from(start: date) -> Column:
         inside = F.col("event_time") >= midnight(start)
-        return F.struct(date_literal(start).alias("window_start"), *count_behaviors(inside))
+        sums = (F.coalesce(F.sum(F.when(inside, F.col(n))), F.lit(0)).alias(n) for n in COUNTS)
+        return F.struct(date_literal(start).alias("window_start"), *sums)
 
     each_window = F.array(*map(counts_from, starts)).alias("windows")
-    counts = through(log, end).groupBy(*PAIR).agg(each_window)
+    counts = daily.groupBy(*PAIR).agg(each_window)
     rows = counts.select(*PAIR, F.inline("windows")).where(total_actions() > 0)
-    return rows.select(*WINDOW, *PAIR, *per_behavior("n"))
+    return rows.select(*WINDOW, *PAIR, *COUNTS)
 
 
 def window_activity(log: DataFrame, starts: Sequence[date], end: date = TARGET_DAY) -> DataFrame:

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.operators import activity, joins
+from cartcast.operators import activity, joins, windows
 from cartcast.plans import all_queries
 from cartcast.schema import EVENT, PAIR
 from cartcast.session import shuffle_partitions
@@ -112,3 +112,9 @@ def test_refreshed_user_features_are_divided(spark, large):
 def test_the_log_that_a_stream_is_held_against_is_divided(large):
     appended, _ = checked_plans(large, "stream_dedupe_events")
     assert most_tasks(appended, EVENT) == TASKS
+
+
+@pytest.mark.parametrize("side_by_side", [windows.MAX_WINDOWS_SIDE_BY_SIDE, 0])
+def test_window_counts_are_divided(large, side_by_side):
+    with mock.patch.object(windows, "MAX_WINDOWS_SIDE_BY_SIDE", side_by_side):
+        assert_pairs_are_divided(large, "pair_window_counts")
