@@ -10,13 +10,14 @@ from cartcast.functions.behaviors import sum_each
 from cartcast.functions.dates import event_date
 from cartcast.functions.decay import squared_weight
 from cartcast.operators.activity import COUNTS, as_events, hourly_counts, summed_counts, user_totals
+from cartcast.operators.affinity import user_category_affinity
 from cartcast.operators.candidates import reduce_within_catalog
 from cartcast.operators.evaluation import mark_bought
 from cartcast.operators.events import before, distinct_keys, since
 from cartcast.operators.features import item_table, pair_feature_columns, pair_summary, user_table
 from cartcast.operators.joins import computed_once, lookup_joins
 from cartcast.operators.scoring import FactorModel, score_pairs
-from cartcast.schema import CATEGORY, ITEM, PAIR, USER, USER_CATEGORY
+from cartcast.schema import CATEGORY, ITEM, PAIR, USER
 from cartcast.settings import DECAY_TIERS, DEFAULT_FEATURES, LAST_DAY, DecayTiers, FeatureOptions
 
 
@@ -60,42 +61,45 @@ def wide_feature_table(
 
     A pair's `category_id` is the one it was logged with last. A score is null if its model lacks
     one of the ids. All that belongs to a user, or to an item, is put together first, so that the
-    pairs are joined to each only once. The log is read twice: for the counts and for the weights.
+    pairs are joined to each only once. That includes a user's categories, as a map with at most one
+    entry per category. The log is read twice: for the pairs and for the category affinities.
     """
-    hourly = computed_once(hourly_counts(log), "hourly-counts")
-    weights = computed_once(_weights(log, tiers), "weights")
-    affinity = F.sqrt(F.sum("squared_weight"))
+    weight = F.sum(squared_weight(tiers)).alias("squared_weight")
+    category = F.max("category_id").alias("hour_category")
+    hourly = computed_once(hourly_counts(log, weight, category), "hourly-counts")
+    pairs = pair_summary(
+        hourly,
+        options.slot,
+        latest=F.max(F.struct("event_time", "hour_category")),
+        pair_weight=F.sum("squared_weight"),
+    )
+    pairs = pairs.withColumn("category_id", F.col("latest.hour_category")).drop("latest")
 
     user_features = prefixed(user_table(hourly, options), "user")
     item_features = prefixed(item_table(hourly, options), "item")
-    users = user_features.join(user_totals(hourly), USER)
-    category_affinities = weights.groupBy(*USER_CATEGORY).agg(affinity.alias("category_affinity"))
-    categories = score_pairs(category_affinities, category_model, keep_unknown=True)
-    pair_affinities = weights.groupBy(*PAIR).agg(
-        F.max(F.struct("last_time", "category_id"))["category_id"].alias("category_id"),
-        affinity.alias("item_affinity"),
-    )
+    categories = _user_categories(log, category_model, tiers)
+    users = user_features.join(user_totals(hourly), USER).join(categories, USER)
     lookups = [
-        (categories.withColumnRenamed("score", "category_score"), USER_CATEGORY),
-        (users.join(item_model.user_vectors, USER, "left"), USER),
         (item_features.join(item_model.product_vectors, ITEM, "left"), ITEM),
+        (users.join(item_model.user_vectors, USER, "left"), USER),
     ]
-    pairs = pair_summary(hourly, options.slot).join(pair_affinities, PAIR)
-    return lookup_joins(pairs, lookups).select(
+    own_category = F.col("categories")[F.col("category_id")]
+    return lookup_joins(pairs.dropna(subset=CATEGORY), lookups).select(
         *PAIR,
         *pair_feature_columns(options),
         *CATEGORY,
-        "item_affinity",
-        "category_affinity",
-        "category_score",
+        F.sqrt("pair_weight").alias("item_affinity"),
+        own_category["affinity"].alias("category_affinity"),
+        own_category["score"].alias("category_score"),
         *user_features.drop(*USER).columns,
         *item_features.drop(*ITEM).columns,
         item_model.score().alias("item_score"),
     )
 
 
-def _weights(log: DataFrame, tiers: DecayTiers) -> DataFrame:
-    """Per pair and category it was logged under: its `squared_weight` and `last_time`."""
-    return log.groupBy(*PAIR, *CATEGORY).agg(
-        F.sum(squared_weight(tiers)).alias("squared_weight"), F.max("event_time").alias("last_time")
-    )
+def _user_categories(log: DataFrame, model: FactorModel, tiers: DecayTiers) -> DataFrame:
+    """Per user: the map `categories` from each touched category to its `affinity` and `score`."""
+    affinities = user_category_affinity(log.dropna(subset=CATEGORY), tiers)
+    entries = F.collect_list(F.struct("category_id", F.struct("affinity", "score")))
+    scored = score_pairs(affinities, model, keep_unknown=True)
+    return scored.groupBy(*USER).agg(F.map_from_entries(entries).alias("categories"))

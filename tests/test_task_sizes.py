@@ -118,3 +118,10 @@ def test_the_log_that_a_stream_is_held_against_is_divided(large):
 def test_window_counts_are_divided(large, side_by_side):
     with mock.patch.object(windows, "MAX_WINDOWS_SIDE_BY_SIDE", side_by_side):
         assert_pairs_are_divided(large, "pair_window_counts")
+
+
+def test_the_wide_table_shuffles_its_pairs_once_by_item_and_once_by_user(large):
+    *written, result = checked_plans(large, "wide_feature_table")
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput .*", result, re.MULTILINE)
+    assert sum(activity.AFTER_FIRST_BUY in columns for columns in shuffles) == 2
+    assert not any("SortMergeJoin" in plan for plan in written)
