@@ -150,12 +150,22 @@ def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 
 
 def absent_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `arrivals` whose key isn't in the far larger table `stored`."""
+    """The `arrivals` whose key isn't in the far larger table `stored`.
+
+    Tasks hold just the arrivals, which should be distinct, and let the stored rows stream past.
+    Only if the arrivals are too many for that are both sides sorted.
+    """
     if fits_broadcast(arrivals.select(*keys)):
         known = matching_rows(stored, arrivals, keys).select(*keys).distinct()
         return arrivals.join(known, list(keys), "left_anti")
+    tasks = task_count(stored)
+    if _fits_tasks(arrivals, tasks):
+        # Unlike an anti join, an outer join can keep its left side in the hash table.
+        known = stored.select(*keys, F.lit(True).alias("_known"))
+        marked = _join_in_tasks(arrivals.hint("shuffle_hash"), known, list(keys), "left", tasks)
+        return marked.where(F.isnull("_known")).drop("_known")
     known = divided(stored.select(*keys), keys).distinct()
-    return _join_in_tasks(arrivals, known, list(keys), "left_anti", task_count(stored))
+    return _join_in_tasks(arrivals, known, list(keys), "left_anti", tasks)
 
 
 def grid(rows: DataFrame, axis: DataFrame, block_rows: int = GRID_BLOCK_ROWS) -> DataFrame:
@@ -185,6 +195,11 @@ def _has_small_sources(rows: DataFrame) -> bool:
     return sum(_source_sizes(rows)) <= _broadcast_threshold(rows)
 
 
+def _fits_tasks(rows: DataFrame, tasks: int) -> bool:
+    """Whether each of so many tasks can keep its share of `rows` in a hash table."""
+    return estimated_bytes(rows) <= tasks * SOURCE_BYTES_PER_TASK
+
+
 def _join_in_tasks(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int
 ) -> DataFrame:

@@ -125,3 +125,19 @@ def test_the_wide_table_shuffles_its_pairs_once_by_item_and_once_by_user(large):
     shuffles = re.findall(r"^\(\d+\) Exchange\nInput .*", result, re.MULTILINE)
     assert sum(activity.AFTER_FIRST_BUY in columns for columns in shuffles) == 2
     assert not any("SortMergeJoin" in plan for plan in written)
+
+
+def test_a_stream_keeps_only_its_batch_in_memory_and_not_the_log(large):
+    appended, _ = checked_plans(large, "stream_dedupe_events")
+    assert "ShuffledHashJoin LeftOuter BuildLeft" in appended and "SortMergeJoin" not in appended
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize(("count", "join"), [(50, "ShuffledHashJoin"), (5000, "SortMergeJoin")])
+def test_arrivals_are_hashed_only_if_they_fit_their_tasks(spark, count, join):
+    stored = spark.range(100 * TASKS).selectExpr("nullif(id % 40, 3) AS key")
+    arrivals = spark.range(count).selectExpr("id", "nullif(id % 45, 7) AS key")
+    with mock.patch.object(joins, "SOURCE_BYTES_PER_TASK", 100 * 8):
+        absent = joins.absent_rows(arrivals, stored, ["key"])
+    assert join in physical_plan(absent)
+    assert rows_of(absent) == rows_of(arrivals.join(stored, "key", "left_anti"))
