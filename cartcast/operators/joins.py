@@ -119,6 +119,7 @@ def lookup_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner"
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled, with the facts
     of each heavy key spread over several tasks and only that key's lookup rows repeated for them.
     For that the facts are computed right away, once, and all joins' keys are counted together.
+    A task whose share of the lookup is small holds only that, and the facts stream past unsorted.
 
     Args:
         facts: The left side. Its rows should be distinct, because equal rows stay together.
@@ -135,7 +136,8 @@ def lookup_joins(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner"
         if heavy.get(number) is not None:
             joined = _salted_join(facts, lookup, list(keys), how, heavy[number], tasks)
         elif number in large:
-            joined = _join_in_tasks(facts, lookup, list(keys), how, tasks)
+            right = lookup.hint("shuffle_hash") if heavy and _fits_tasks(lookup, tasks) else lookup
+            joined = _join_in_tasks(facts, right, list(keys), how, tasks)
         else:
             joined = facts.join(F.broadcast(lookup), list(keys), how)
         facts = joined.select(*dict.fromkeys(facts.columns + joined.columns))
@@ -225,5 +227,6 @@ def _salted_join(
 
     own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))
     every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
-    sides = sliced(facts, own_slice), sliced(lookup, every_slice)
-    return _join_in_tasks(*sides, [*keys, "_slice"], how, tasks).drop("_slice")
+    left, right = sliced(facts, own_slice), sliced(lookup, every_slice)
+    right = right.hint("shuffle_hash") if _fits_tasks(lookup, tasks) else right
+    return _join_in_tasks(left, right, [*keys, "_slice"], how, tasks).drop("_slice")
