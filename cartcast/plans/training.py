@@ -42,8 +42,10 @@ def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store both models, and publish the two-stage recommendations they give."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "recommendations")
-    trained = models.train_models(shop.log, output)
-    return recommendation.recommend_items(shop.log, shop.catalog, *trained, output)
+    prepared = models.training_sets(shop.log)
+    trained = models.train_models(shop.log, output, prepared=prepared)
+    ratings = [training.ratings for training in prepared]
+    return recommendation.recommend_items(shop.log, shop.catalog, *trained, output, ratings=ratings)
 
 
 def implicit_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark import SparkContext
 from cartcast.jobs import recommendation
 from cartcast.jobs.models import train_models
 from cartcast.operators import least_squares, refinement
+from cartcast.operators import training as operators
 from cartcast.operators.affinity import affinity, user_category_affinity
 from cartcast.operators.training import train_model
 from cartcast.plans import training
@@ -19,7 +20,8 @@ from cartcast.session import configured
 from cartcast.settings import DEFAULT_ALS, AlsSettings
 from cartcast.sources.models import load_factor_model, save_factor_model
 from cartcast.sources.results import read_result
-from tests.support import assert_same_rows, data_files, rows_of
+from cartcast.sources.shop import Shop
+from tests.support import assert_same_rows, counting_scans, data_files, rows_of
 
 IMPLICIT = dataclasses.replace(DEFAULT_ALS, implicit=True)
 
@@ -210,3 +212,24 @@ def test_both_ways_of_refining_give_the_same_model(awkward, max_broadcast):
         assert actual.keys() == expected.keys()
         for key, features in expected.items():
             np.testing.assert_allclose(actual[key], features, atol=1e-7)
+
+
+def test_many_products_are_solved_on_all_cores_and_give_the_same_model(awkward):
+    ratings = operators.TrainingSet.of(affinity(awkward.log, ["user_id", "item_id"]), "item_id")
+    expected = rows_of(ratings.fit().stacked())
+    with (
+        mock.patch.object(operators, "PRODUCTS_PER_BLOCK", 2),
+        mock.patch.object(SparkContext, "defaultParallelism", 12),
+        mock.patch.object(operators, "ALS", wraps=operators.ALS) as als,
+    ):
+        actual = rows_of(ratings.fit().stacked())
+    assert [als.call_args.kwargs[f"num{side}Blocks"] for side in ("User", "Item")] == [4, 12]
+    assert [row[:2] for row in actual] == [row[:2] for row in expected]
+    np.testing.assert_allclose([row[2] for row in actual], [row[2] for row in expected], atol=1e-4)
+
+
+def test_recommending_after_training_does_not_read_the_log_again(spark, example):
+    log, scans_so_far = counting_scans(example.log)
+    with mock.patch.object(Shop, "log", log):
+        training.train_and_recommend_items(spark, example.folder).collect()
+    assert scans_so_far() == 2
