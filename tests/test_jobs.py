@@ -4,6 +4,7 @@ import dataclasses
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 from cartcast.jobs import features, ingestion, prediction, recommendation
 from cartcast.jobs.daily import DailyRun
@@ -17,7 +18,7 @@ from cartcast.sources.results import read_result
 from cartcast.sources.shop import Shop
 from cartcast.sources.tables import Table
 from tests import shops
-from tests.support import assert_matches_sql, data_files, rows_of, stopping_at
+from tests.support import assert_matches_sql, counting_scans, data_files, rows_of, stopping_at
 
 
 def folders(path):
@@ -157,3 +158,19 @@ def test_the_daily_run_loads_the_lines_by_which_a_file_has_grown(spark, awkward,
     next_day.load_files()
     stored = Table(spark, f"{output}/store/file_rows").read()
     assert_matches_sql(stored, READ_BEHAVIOR_LOG, awkward.folder)
+
+
+def test_the_daily_recommendations_do_not_wait_for_the_features(spark, awkward, output):
+    with stopping_at(features, "extract_feature_tables"):
+        DailyRun(awkward, output, date(2014, 12, 20)).run()
+    assert not read_result(spark, f"{output}/2014-12-20/recommendations").isEmpty()
+
+
+def test_the_daily_run_trains_and_recommends_from_one_pass_per_model(example, output):
+    history, scans_so_far = counting_scans(example.log)
+    run = DailyRun(example, output, date(2014, 12, 20))
+    sources = {"_history": lambda _: history, "_catalog": lambda _: example.catalog}
+    with mock.patch.multiple(DailyRun, **sources):
+        run.train_models()
+        run.recommend_items()
+    assert scans_so_far() == 2
