@@ -24,7 +24,7 @@ from cartcast.operators.events import (
     with_deliveries,
 )
 from cartcast.operators.features import user_feature_columns
-from cartcast.operators.joins import absent_rows, measured
+from cartcast.operators.joins import absent_rows, divided, measured
 from cartcast.operators.windows import starts_among
 from cartcast.schema import EVENT, PAIR, USER
 from cartcast.settings import DECAY_TIERS, TARGET_DAY, DecayTiers, FeatureOptions
@@ -45,7 +45,8 @@ def merge_deliveries(log: DataFrame, deliveries: DataFrame, output: str) -> Tabl
     events = Table.seeded(f"{output}/events", logged, partition_by=["event_date"], merges=0)
     if backlog := Backlog.of(events, deliveries):
         merge_no = events.properties["merges"] + 1
-        arrived = backlog.rows.groupBy(*EVENT).agg(F.min("delivery_no").alias("first_delivery"))
+        copies = divided(backlog.rows, EVENT).groupBy(*EVENT)
+        arrived = copies.agg(F.min("delivery_no").alias("first_delivery"))
         new = absent_rows(arrived, on_days(events.read(), backlog.days), EVENT)
         new = clustered_by_date(new).withColumn("merge_no", F.lit(merge_no))
         events.append(new, deliveries=backlog.applied_after, merges=merge_no)

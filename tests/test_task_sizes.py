@@ -127,6 +127,33 @@ def test_the_wide_table_shuffles_its_pairs_once_by_item_and_once_by_user(large):
     assert not any("SortMergeJoin" in plan for plan in written)
 
 
+def test_pairs_are_not_sorted_to_meet_their_users_totals(large):
+    plans = "\n".join(checked_plans(large, "pair_features"))
+    assert "ShuffledHashJoin Inner BuildRight" in plans and "SortMergeJoin" not in plans
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)"])
+@pytest.mark.parametrize(("count", "join"), [(900, "ShuffledHashJoin"), (5000, "SortMergeJoin")])
+def test_a_lookup_is_hashed_only_if_it_fits_its_tasks(spark, key, count, join):
+    facts = spark.range(100 * TASKS).selectExpr("id", f"{key} AS key")
+    with mock.patch.object(joins, "SOURCE_BYTES_PER_TASK", 100 * 8):
+        joined = joins.lookup_join(facts, spark.range(count).toDF("key"), ["key"])
+    assert join in physical_plan(joined)
+
+
+def test_a_refresh_lets_the_stored_events_stream_past_the_new_ones(large):
+    plans = "\n".join(checked_plans(large, "refresh_user_features"))
+    assert "ShuffledHashJoin LeftOuter BuildLeft" in plans and "LeftAnti" not in plans
+
+
+def test_large_deliveries_are_divided_by_their_own_size(large):
+    share = math.ceil(joins.estimated_bytes(large.deliveries) / TASKS)
+    with mock.patch.object(joins, "SOURCE_BYTES_PER_TASK", share):
+        _, merged, *_ = checked_plans(large, "refresh_user_features")
+    assert re.search(rf"hashpartitioning\(user_id#.*event_time#\w+, {TASKS}\)", merged)
+
+
 def test_a_stream_keeps_only_its_batch_in_memory_and_not_the_log(large):
     appended, _ = checked_plans(large, "stream_dedupe_events")
     assert "ShuffledHashJoin LeftOuter BuildLeft" in appended and "SortMergeJoin" not in appended
@@ -141,18 +168,3 @@ def test_arrivals_are_hashed_only_if_they_fit_their_tasks(spark, count, join):
         absent = joins.absent_rows(arrivals, stored, ["key"])
     assert join in physical_plan(absent)
     assert rows_of(absent) == rows_of(arrivals.join(stored, "key", "left_anti"))
-
-
-def test_pairs_are_not_sorted_to_meet_their_users_totals(large):
-    plans = "\n".join(checked_plans(large, "pair_features"))
-    assert "ShuffledHashJoin Inner BuildRight" in plans and "SortMergeJoin" not in plans
-
-
-@pytest.mark.usefixtures("without_broadcast")
-@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)"])
-@pytest.mark.parametrize(("count", "join"), [(900, "ShuffledHashJoin"), (5000, "SortMergeJoin")])
-def test_a_lookup_is_hashed_only_if_it_fits_its_tasks(spark, key, count, join):
-    facts = spark.range(100 * TASKS).selectExpr("id", f"{key} AS key")
-    with mock.patch.object(joins, "SOURCE_BYTES_PER_TASK", 100 * 8):
-        joined = joins.lookup_join(facts, spark.range(count).toDF("key"), ["key"])
-    assert join in physical_plan(joined)
