@@ -16,7 +16,7 @@ from cartcast.jobs import (
     report,
 )
 from cartcast.jobs.daily import DailyRun
-from cartcast.operators import neighbors, recommend
+from cartcast.operators import neighbors
 from cartcast.operators.backtests import backtest_cart_rule
 from cartcast.plans import all_queries
 from cartcast.sources import readers
@@ -205,8 +205,9 @@ def export_text_results(inputs: Inputs, args: Namespace) -> None:
     """Write the item recommendations, their user batches and the weekly cart lists as text."""
     prediction.require_history(inputs.log, args.day)
     sources, stored = (inputs.log, inputs.catalog), (inputs.category_model, inputs.item_model)
-    pairs = recommend.recommend_items(*sources, *stored, args.categories, args.lift)
-    exports.export_text_results(pairs, *sources, args.output, args.day, batches=args.batches)
+    exports.recommend_and_export(
+        *sources, *stored, args.output, args.categories, args.lift, args.day, batches=args.batches
+    )
 
 
 @command(f"log catalog output {FORMATS} items neighbors")

@@ -4,14 +4,44 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cartcast.functions.behaviors import is_behavior
+from cartcast.functions.dates import event_date
 from cartcast.jobs.prediction import publish_cart_candidates
 from cartcast.jobs.report import show_each
-from cartcast.operators.recommend import user_batch
-from cartcast.schema import PAIR
+from cartcast.operators.events import distinct_keys
+from cartcast.operators.joins import fits_broadcast
+from cartcast.operators.recommend import recommend_items, user_batch
+from cartcast.operators.scoring import FactorModel
+from cartcast.schema import BUY, CART, EVENT, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.session import concurrently
-from cartcast.settings import TARGET_DAY, USER_BATCHES, WINDOW_STRIDE
+from cartcast.settings import LIFT, TARGET_DAY, TOP_CATEGORIES, USER_BATCHES, WINDOW_STRIDE
 from cartcast.sources.results import write_partitioned, write_result
+from cartcast.workspace import scratch_folder
+
+
+def recommend_and_export(
+    log: DataFrame,
+    catalog: DataFrame,
+    category_model: FactorModel,
+    item_model: FactorModel,
+    output: str,
+    k: int = TOP_CATEGORIES,
+    lift: float = LIFT,
+    day: date = TARGET_DAY,
+    stride: int = WINDOW_STRIDE,
+    batches: int = USER_BATCHES,
+) -> None:
+    """`export_text_results` with the two-stage item recommendations for this log.
+
+    The log is read twice: for its user-item pairs, and for everything else. The pairs are by far
+    the most numerous groups, so they keep their tasks' memory to themselves.
+    """
+    categories, carts = _categories_and_carts(log, catalog)
+    touched = [categories, distinct_keys(log, PAIR)]
+    pairs = recommend_items(log, catalog, category_model, item_model, k, lift, ratings=touched)
+    export_text_results(pairs, carts, catalog, output, day, stride, batches)
 
 
 def export_text_results(
@@ -44,3 +74,28 @@ def export_text_results(
         write_recommendations,
         partial(publish_windows, log, catalog, output, day, stride),
     )
+
+
+def _categories_and_carts(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass: each user's distinct categories, and a short log with the same cart lists.
+
+    The short log has the distinct carts and purchases; a catalog that can be broadcast thins them
+    out before the shuffle. Of any other row only the date is left, as a window may start on it.
+    """
+    items, is_needed = distinct_keys(catalog, ITEM), is_behavior(CART, BUY)
+    if fits_broadcast(items):
+        log = log.join(F.broadcast(items.withColumn("_listed", F.lit(True))), ITEM, "left")
+        is_needed &= F.col("_listed")
+    action = [F.when(is_needed, F.col(name)) for name in [*PAIR, "behavior"]]
+    time = F.when(is_needed, F.col("event_time")).otherwise(event_date().cast("timestamp_ntz"))
+
+    columns = ["is_event", *USER, "product_id", "behavior", "event_time"]
+    as_category = [F.lit(False), *USER_CATEGORY, F.lit(None), F.lit(None)]
+    as_event = [F.lit(True), *action, time]
+    both = log.select(F.stack(F.lit(2), *as_category, *as_event).alias(*columns)).distinct()
+    folder = scratch_folder(log.sparkSession, "categories-and-carts")
+    stored = write_partitioned(both, f"{folder}/rows", ["is_event"])
+    return (
+        stored.where("NOT is_event").select(*USER, "product_id").toDF(*USER_CATEGORY),
+        stored.where("is_event").drop("is_event").toDF(*EVENT),
+    )

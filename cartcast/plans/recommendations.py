@@ -72,8 +72,9 @@ def top_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_text_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand over the recommendations, their batches and the cart lists as text; list every line."""
     shop, output = Shop(spark, data_dir), scratch_folder(spark, "text-results")
-    pairs = recommend.recommend_items(shop.log, shop.catalog, shop.category_model, shop.item_model)
-    exports.export_text_results(pairs, shop.log, shop.catalog, output)
+    exports.recommend_and_export(
+        shop.log, shop.catalog, shop.category_model, shop.item_model, output
+    )
 
     def lines(folder: str, name: Column, batch: Column) -> DataFrame:
         written = read_result_lines(spark, f"{output}/{folder}")

@@ -94,10 +94,11 @@ def write_rows(path: Path, rows: list[tuple], columns: StructType) -> None:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(columns)), path)
 
 
-def write_shop(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_shop(folder: Path, tables: dict[str, list[tuple]], *, nullable: bool = False) -> str:
     """Write all tables of a shop; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
+    for name, declared in SCHEMAS.items():
+        columns = declared.toNullable() if nullable else declared
         write_rows(folder / f"{name}.parquet", tables.get(name, []), columns)
     return str(folder)
 

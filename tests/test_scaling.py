@@ -151,6 +151,7 @@ def test_category_scores_are_shuffled_only_for_a_huge_catalog(awkward, order):
         ("score_observed_items", 1),
         ("wide_feature_table", 2),
         ("audit_stored_models", 2),
+        ("export_text_results", 2),
     ],
 )
 def test_a_large_log_is_read_no_more_often_than_needed(spark, example, name, scans):
