@@ -47,6 +47,18 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, facts, lookup):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_weights_spread_a_heavy_key_without_a_pass_over_the_facts(spark, facts, lookup):
+    weights = facts.groupBy("key").agg(F.count("*").alias("weight"))
+    counted, scans_so_far = counting_scans(facts)
+    with configured(spark, KEEP_PARTITIONS):
+        joined = lookup_join(counted, lookup, ["key"], "left", weights=weights)
+        assert scans_so_far() == 0
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"), *joined.columns)
+
+
 def test_only_heavy_keys_are_listed(facts):
     # 10,010 of 20,000 rows fill a little more than 16 of the 32 slices.
     by_key, by_id = heavy_keys(facts, [["key"], ["id"]])
