recommend_also_bought: sum and rank candidates after one shuffle

Symptom: The query shuffled 137 MB for 0.05 GB of input.
Evidence: Candidates were shuffled by user and item to be summed (71 MB), then by user to be ranked (43 MB). Scattered over all tasks, 2,137,801 of them survived the early cut for 208,832 results.
Fix: Candidates go to their user's task once and are summed, cleared of purchases and cut there. Tasks grow in number with the purchases, and a heavy user's candidates are split over several.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 810 -> 610 s, shuffle 2.22 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 436 -> 152 MB; at 6 GB of input CPU 2900 -> 1726 s, shuffle 16.71 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.36 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 269 MB; with hot keys, at 1 GB of input CPU 895 -> 683 s, shuffle 2.08 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 269 MB.

@@ -4,23 +4,35 @@ Similarities are ranked as rounded to `DECIMALS` places, so that the order in wh
 terms were added never decides a tie. Ties go to the lower id.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.vectors import dot
 from cartcast.operators.candidates import reduce_within_catalog
-from cartcast.operators.events import purchases
-from cartcast.operators.joins import lookup_join, lookup_joins, spread
+from cartcast.operators.events import distinct_keys, purchases
+from cartcast.operators.joins import (
+    SLICES_PER_PARTITION,
+    fits_broadcast,
+    lookup_join,
+    lookup_joins,
+    spread,
+)
 from cartcast.operators.ranking import top_within
 from cartcast.operators.retrieval import best_products
 from cartcast.operators.scoring import FactorModel
 from cartcast.schema import ITEM, PAIR, USER
+from cartcast.session import shuffle_partitions
 from cartcast.settings import ITEM_NEIGHBORS, TOP_ITEMS
 from cartcast.workspace import materialize
 
 DECIMALS = 6
 # A user's purchases are cut into pieces of about this many items.
 PIECE_ITEMS = 256
+USER_PIECE = [*USER, "piece"]
+# A task sums and ranks up to about this many proposals, each a purchase and one of its neighbors.
+PROPOSALS_PER_TASK = 500_000
 
 
 def recommend_also_bought(
@@ -29,17 +41,22 @@ def recommend_also_bought(
     """For each buyer, the `k` catalog items that go best with their purchases and are new to them.
 
     Each purchased catalog item proposes its `item_neighbors`. A candidate's `score` is the sum of
-    its similarities to the items that propose it.
+    its similarities to the items that propose it. One task sums, filters and ranks the candidates
+    of a user's piece, so only the best `k` of each piece travel on.
     """
-    bought = materialize(reduce_within_catalog(log, catalog, purchases), "purchases")
-    nearest = materialize(item_neighbors(bought, neighbors), "item-neighbors")
+    listed = reduce_within_catalog(log, catalog, purchases)
+    # Stored by item, purchases with the same neighbors follow each other, which compresses well.
+    bought = materialize(listed.sortWithinPartitions(*ITEM), "purchases")
     candidates = (
-        lookup_join(spread(bought, PAIR), nearest, ITEM)
-        .groupBy(*USER, F.col("neighbor_id").alias("item_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(bought, PAIR, "left_anti")
+        _proposals(bought, neighbors)
+        .groupBy(*USER_PIECE, F.col("neighbor_id").alias("item_id"))
+        .agg(F.sum("similarity").alias("score"), F.every(F.isnotnull("similarity")).alias("is_new"))
+        .where("is_new")
     )
-    return top_within(candidates, USER, _highest("score"), "item_id", k=k)
+    order = [_highest("score"), "item_id"]
+    finalists = top_within(candidates, USER_PIECE, *order, k=k).select(*PAIR, "score")
+    # The finalists are cut already, so the tasks that hold the candidates needn't sort them again.
+    return top_within(finalists.repartition(*USER), USER, *order, k=k)
 
 
 def item_neighbors(bought: DataFrame, k: int = ITEM_NEIGHBORS) -> DataFrame:
@@ -72,6 +89,45 @@ def similar_catalog_items(model: FactorModel, catalog: DataFrame, k: int = TOP_I
     return nearest.toDF("item_id", "similar_item_id", "similarity", "rank")
 
 
+def _proposals(bought: DataFrame, neighbors: int) -> DataFrame:
+    """Each purchase's `neighbor_id` and `similarity` rows, divided among tasks by `USER_PIECE`.
+
+    A known user's purchase also proposes its own item, with a null similarity. That marks the item
+    as bought without a join of all the candidates.
+    """
+    own = distinct_keys(bought, ITEM).withColumn("neighbor_id", F.col("item_id"))
+    with_own = item_neighbors(bought, neighbors).unionByName(own, allowMissingColumns=True)
+    nearest = materialize(with_own, "item-neighbors")
+    pairs, items = bought.agg(F.count("*"), F.count_distinct("item_id")).first()
+    needed = math.ceil(pairs * min(neighbors + 1, items) / PROPOSALS_PER_TASK)
+    tasks = max(shuffle_partitions(bought.sparkSession), needed)
+    pieces = _for_each_piece(bought, max(1, pairs // (tasks * SLICES_PER_PARTITION)))
+
+    def proposed_by(rows: DataFrame) -> DataFrame:
+        return (
+            lookup_join(rows, nearest, ITEM)
+            .where(F.pmod(F.xxhash64("neighbor_id"), "pieces") == F.col("piece"))
+            .where("user_id IS NOT NULL OR similarity IS NOT NULL")
+            .select(*USER_PIECE, "neighbor_id", "similarity")
+        )
+
+    # Where the neighbors can be broadcast, it is enough to shuffle the purchases.
+    if fits_broadcast(nearest):
+        return proposed_by(pieces.repartition(tasks, *USER_PIECE))
+    return proposed_by(pieces).repartition(tasks, *USER_PIECE)
+
+
+def _for_each_piece(bought: DataFrame, piece_size: int) -> DataFrame:
+    """Repeat a user's purchases for each `piece` of the `pieces` that share their candidates.
+
+    A user has one piece for every `piece_size` purchases. As that is a fixed share of a task, only
+    a few users for each task have several, and they are safe to broadcast.
+    """
+    sizes = bought.groupBy(*USER).agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
+    marked = bought.join(F.broadcast(sizes.where("pieces > 1")), USER, "left").fillna({"pieces": 1})
+    return marked.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
 def _common_buyers(bought: DataFrame) -> DataFrame:
     """The `count` of users who bought both items `a` < `b`, wherever there are any.
 

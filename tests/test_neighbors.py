@@ -2,23 +2,26 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast import schema
 from cartcast.operators import neighbors
 from cartcast.operators.retrieval import best_products
+from cartcast.session import configured
 from cartcast.sources.shop import Shop
 from tests.shops import write_shop
-from tests.support import assert_same_rows, hour, rows_of
+from tests.support import assert_same_rows, hour, physical_plan, rows_of
 
 
-def shop_of(spark, folder, listed, bought=(), **tables):
+def shop_of(spark, folder, listed, bought=(), nullable=False, **tables):
     log = [(user, item, schema.BUY, None, 1, hour("12-01 10")) for user, item in bought]
     tables |= {"behavior_log": log, "item_catalog": [(item, None, 1) for item in listed]}
-    return Shop(spark, write_shop(folder, tables))
+    return Shop(spark, write_shop(folder, tables, nullable=nullable))
 
 
 def also_bought_by_brute_force(bought, k, n_neighbors):
@@ -65,6 +68,41 @@ def test_cutting_a_large_basket_changes_nothing(spark, tmp_path):
     assert_same_rows(rows_of(found), also_bought_by_brute_force(bought, 3, 5))
 
 
+@pytest.mark.parametrize(("threshold", "shuffles"), [("10mb", 0), ("-1", 1)])
+def test_candidates_are_shuffled_at_most_once_before_the_cut(spark, tmp_path, threshold, shuffles):
+    bought = [(user, (user * step) % 23) for user in range(30) for step in (1, 2, 5)]
+    bought += [(-1, item) for item in range(15)]
+    shop = shop_of(spark, tmp_path, range(23), bought)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = neighbors.recommend_also_bought(shop.log, shop.catalog, k=3, neighbors=8)
+        plan = physical_plan(found)
+        assert_same_rows(rows_of(found), also_bought_by_brute_force(bought, 3, 8))
+    before_cut = re.split(r"\(\d+\) Window\n", plan)[0]
+    carried = re.findall(r"\) Exchange\nInput .*user_id#.*(?:neighbor_id|score)#", before_cut)
+    assert len(carried) == shuffles
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_more_proposals_take_more_tasks_even_for_one_user(spark):
+    bought = spark.range(100).selectExpr("7L AS user_id", "id AS item_id")
+    with mock.patch.object(neighbors, "PROPOSALS_PER_TASK", 500):
+        proposals = neighbors._proposals(bought, neighbors=10**6)
+    sizes = [size for _, size in proposals.groupBy(F.spark_partition_id()).count().collect()]
+    assert proposals.rdd.getNumPartitions() == 20
+    assert sum(sizes) == 100 * 100 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("threshold", ["10mb", "-1"])
+def test_purchases_without_a_user_count_but_exclude_nothing(spark, tmp_path, threshold):
+    # Deliberately incomplete and repeated purchases, made up for the test.
+    bought = [(1, 10), (1, 20), (2, 10), (2, None), (None, 10), (None, 20), (None, 30)] * 2
+    shop = shop_of(spark, tmp_path, [10, 20, 30, None], bought, nullable=True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = rows_of(neighbors.recommend_also_bought(shop.log, shop.catalog))
+    cosine = 1 / math.sqrt(3 * 2)
+    assert_same_rows(found, [(2, 20, cosine, 1), (None, 10, cosine, 1), (None, 20, cosine, 2)])
+
+
 def test_similar_items_depend_on_direction_alone(spark, tmp_path):
     features = [[3.0, 4.0], [6e200, 8e200], [-1e-200, 0.0], [0.0, 0.0], [0.0, 2.0]]
     items = list(enumerate(features, 1))
