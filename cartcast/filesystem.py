@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,6 +73,12 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
+    def first_lines(self, n: int) -> list[str]:
+        """Up to `n` lines from the start of this uncompressed text file. The rest isn't read."""
+        text = self._java("java.io.InputStreamReader")(self._fs.open(self._path), "UTF-8")
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
+            return list(islice(iter(reader.readLine, None), n))
+
     def write_json(self, value: Any) -> None:
         """Create this file. It appears complete or not at all."""
         draft = self.parent / f".{self.name}-{uuid.uuid4().hex}"

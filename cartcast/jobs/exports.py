@@ -17,9 +17,11 @@ from cartcast.operators.scoring import FactorModel
 from cartcast.schema import BUY, CART, EVENT, ITEM, PAIR, USER, USER_CATEGORY
 from cartcast.session import concurrently
 from cartcast.settings import LIFT, TARGET_DAY, TOP_CATEGORIES, USER_BATCHES, WINDOW_STRIDE
-from cartcast.sources.results import write_partitioned, write_result
+from cartcast.sources.results import read_file_heads, write_partitioned, write_result
 from cartcast.workspace import scratch_folder
 
+PREVIEW_PAIRS = 10
+
 
 def recommend_and_export(
     log: DataFrame,
@@ -62,11 +64,10 @@ def export_text_results(
 
     def write_recommendations() -> None:
         pairs = write_result(recommended.select(*PAIR), f"{output}/recommendations", "csv")
-        batched = pairs.select("*", user_batch(batches))
-        written = write_partitioned(
-            batched, f"{output}/batches", ["batch"], "csv", order_by=PAIR, single_files=True
-        )
-        show_each("Batches", written, "batch", PAIR, 10)
+        batched, path = pairs.select("*", user_batch(batches)), f"{output}/batches"
+        write_partitioned(batched, path, ["batch"], "csv", order_by=PAIR, single_files=True)
+        heads = read_file_heads(log.sparkSession, path, "batch", PREVIEW_PAIRS)
+        show_each("Batches", heads, "batch", PAIR, PREVIEW_PAIRS)
 
     publish_windows = partial(publish_cart_candidates, file_format="csv", single_files=True)
     concurrently(

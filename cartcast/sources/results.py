@@ -13,12 +13,14 @@ from datetime import date, datetime, timezone
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.filesystem import Location
 from cartcast.functions.dates import is_any_of
+from cartcast.session import local_rows
 from cartcast.workspace import shared_folder
 
 MANIFEST = "_result.json"
@@ -140,6 +142,27 @@ def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(part.alias("part"), F.col("value").alias("line"))
 
 
+def read_file_heads(spark: SparkSession, path: str, by: str, n: int) -> DataFrame:
+    """At least the first `n` rows of each file of a CSV result that is divided by one column.
+
+    It is meant for previews of a few sorted files of numbers, and reads only those lines. Files
+    that the cluster's settings have compressed are left to Spark, which reads them whole.
+    """
+    schema = StructType.fromJson(read_manifest(spark, path)["schema"])
+    root, prefix = Location(spark, path), f"{by}="
+    folders = [root / name for name in root.names() if name.startswith(prefix)]
+    files = [file for folder in folders for file in _part_files(folder)]
+    if not all(file.name.endswith(".csv") for file in files):
+        return read_result(spark, path)
+    heads = ((file.parent.name.removeprefix(prefix), file.first_lines(n)) for file in files)
+    lines = [(f"{value},{line}",) for value, head in heads for line in head]
+    fields = StructType([schema[by], *(field for field in schema if field.name != by)])
+    text = local_rows(spark, lines, pa.schema([("line", pa.string())])).coalesce(1)
+    return text.select(F.from_csv("line", fields.toDDL()).alias("row")).select(
+        *(f"row.{name}" for name in schema.names)
+    )
+
+
 def read_candidates(spark: SparkSession, path: str, starts: Sequence[date]) -> DataFrame:
     """Read the chosen windows of a result divided by `window_start`; the rest isn't scanned."""
     return read_result(spark, path).where(is_any_of(F.col("window_start"), starts))

@@ -1,14 +1,17 @@
 """The text export gives the same lines however little of its tables it reads again."""
 
+import logging
+from unittest import mock
+
 import pytest
 
 from cartcast.jobs import exports
-from cartcast.operators.recommend import recommend_items
-from cartcast.schema import BUY, CART, VIEW
+from cartcast.operators.recommend import recommend_items, user_batch
+from cartcast.schema import BUY, CART, PAIR, VIEW
 from cartcast.session import configured
 from cartcast.sources.shop import Shop
 from tests import shops
-from tests.support import data_files, hour
+from tests.support import data_files, hour, rows_of
 
 
 def lines_by_folder(output):
@@ -39,3 +42,25 @@ def test_sharing_a_pass_keeps_nulls_repeats_and_dates_without_carts(spark, tmp_p
     lines = lines_by_folder(shared)
     assert lines == lines_by_folder(separate)
     assert {",778", "100,778"} <= {line for folder, line in lines if folder.startswith("windows")}
+
+
+@pytest.mark.parametrize("compress", ["false", "true"])
+def test_the_preview_scans_no_plain_batch_file(spark, example, output, caplog, compress):
+    pairs = [(user, item) for user in (-(2**63), -5, 9, 10, 100) for item in range(95, 102)]
+    # Deliberately incomplete and repeated pairs, made up for the test.
+    pairs += [(None, 3), (9, None), (None, None), (10, 95), (2**63 - 1, 1)]
+    recommended = spark.createDataFrame(pairs, "user_id long, item_id long")
+    with (
+        configured(spark, {"mapreduce.output.fileoutputformat.compress": compress}),
+        caplog.at_level(logging.INFO, "cartcast"),
+        mock.patch.object(exports, "show_each", wraps=exports.show_each) as shown,
+    ):
+        exports.export_text_results(recommended, example.log, example.catalog, output, batches=4)
+
+    rows = rows_of(recommended.select(*PAIR, user_batch(4)))
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    firsts = [[row for row in rows if row[2] == batch][:10] for batch in range(4)]
+    lines = ["\t".join(map(str, row)) for batch in firsts for row in batch]
+    assert caplog.messages[-1].splitlines()[1:] == ["user_id\titem_id\tbatch", *lines]
+    assert len(lines) < len(pairs)
+    assert bool(shown.call_args.args[1].inputFiles()) == (compress == "true")
