@@ -85,6 +85,12 @@ def test_extracted_feature_tables_are_divided(large):
     assert_pairs_are_divided(large, "extract_feature_tables")
 
 
+def test_the_passes_that_carry_user_totals_take_more_tasks(large):
+    plans = "\n".join(checked_plans(large, "extract_feature_tables"))
+    for keys in (PAIR, ["user_id", "event_time"]):
+        assert most_tasks(plans, keys) >= 1.5 * most_tasks(plans, ["item_id", "event_time"])
+
+
 def test_pair_features_are_divided(large):
     assert_pairs_are_divided(large, "pair_features")
 
